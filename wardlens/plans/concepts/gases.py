@@ -60,6 +60,9 @@ IS_ARTERIAL = f"specimen_rank <=> {ARTERIAL}"
 
 FIRST_DAY_PO2 = ("first_po2", "avg_24_po2", "min_24_po2", "max_24_po2")
 
+# The earliest pressure. That of a patient's one panel without a time counts only if there is no other.
+_FIRST_PO2 = "coalesce(min_by(po2_first, IF(po2_count > 0, charttime, NULL)), max(po2_first))"
+
 
 def panel_values(measures: Sequence[str]) -> list[Column]:
     """Aggregates of one panel's results: its ``specimen_rank`` and the greatest finite value of each measure."""
@@ -118,9 +121,8 @@ def first_day_gases(stays: DataFrame, gases: DataFrame) -> DataFrame:
 def first_day_po2(stays: DataFrame, gases: DataFrame) -> DataFrame:
     """``FIRST_DAY_PO2`` per stay, over the patient's whole past: neither has a lower bound in time."""
     history = _po2_history(stays, gases.where("po2 IS NOT NULL"), [END_OF_FIRST_DAY])
-    first = "coalesce(min_by(po2_first, charttime), max(IF(charttime IS NULL, po2_first, NULL)))"
     return history.groupBy("icustay_id").agg(
-        *aliased({"first_po2": first, **_po2_statistics("24", f"charttime <= {END_OF_FIRST_DAY}")})
+        *aliased({"first_po2": _FIRST_PO2, **_po2_statistics("24", f"charttime <= {END_OF_FIRST_DAY}")})
     )
 
 
@@ -129,7 +131,7 @@ def within_stay_po2(stays: DataFrame, gases: DataFrame) -> DataFrame:
     history = _po2_history(stays, gases, ["intime", END_OF_FIRST_DAY, "outtime"])
     summaries = {
         "abg_count": "sum(n)",
-        "first_po2": "min_by(po2_first, IF(po2_count > 0, charttime, NULL))",
+        "first_po2": _FIRST_PO2,
         **_po2_statistics("24", f"charttime <= {END_OF_FIRST_DAY}"),
         **_po2_statistics("whole", "true"),
     }
@@ -146,7 +148,7 @@ def _po2_history(stays: DataFrame, gases: DataFrame, edges: Sequence[str]) -> Da
         "po2_units": (exact_units("po2"), "try_sum(po2_units)"),
         "po2_min": ("po2", "min(po2_min)"),
         "po2_max": ("po2", "max(po2_max)"),
-        "po2_first": ("po2", "min_by(po2_first, IF(po2_count > 0, charttime, NULL))"),
+        "po2_first": ("po2", _FIRST_PO2),
     }
     return condensed_join(
         stays.select("icustay_id", "subject_id", "intime", "outtime"),
