@@ -8,7 +8,7 @@ from wardlens.functions.expressions import ColumnLike, as_column
 UNITS_PER_ONE = 10**9
 
 # From here on a double has no fraction left to round.
-_WHOLE_DOUBLES = 2.0**52
+_WHOLE_DOUBLES = 2**52
 
 
 def is_finite(value: str) -> str:
@@ -26,30 +26,28 @@ def round_to(value: ColumnLike, digits: int, half_even: bool = False) -> Column:
     return (F.bround if half_even else F.round)(as_column(value), digits)
 
 
-def exact_units(value: ColumnLike) -> Column:
-    """A measured value as a whole number of billionths, whose sums and products are exact."""
-    return F.rint(as_column(value) * float(UNITS_PER_ONE)).try_cast("bigint").cast("decimal(19,0)")
+def exact_units(value: str) -> str:
+    """SQL text of a measured value as a whole number of billionths, whose sums and products are exact."""
+    return f"CAST(try_cast(rint(({value}) * {UNITS_PER_ONE}D) AS BIGINT) AS DECIMAL(19, 0))"
 
 
-def round_quotient(
-    quotient: ColumnLike, numerator: ColumnLike, denominator: ColumnLike, digits: int, half_even: bool = False
-) -> Column:
-    """Round a quotient as exact arithmetic would.
+def round_quotient(quotient: str, numerator: str, denominator: str, digits: int, half_even: bool = False) -> Column:
+    """Round a quotient as exact arithmetic would. All three parts are SQL text.
 
     In floating point a mean of exactly 120.005 lands just above or below the half depending on the
     order of summation, and a stay would change its group from run to run. Close to a half, the
     side is therefore decided by the whole numbers ``numerator`` and ``denominator`` (positive),
     of which ``quotient`` is the floating-point ratio.
     """
-    quotient, scale = as_column(quotient), 10**digits
-    scaled = quotient * scale
-    below = F.floor(scaled)
-    past_half = scaled - below - 0.5
-    exactly_past_half = F.try_subtract(
-        F.try_multiply(as_column(numerator).cast("decimal(38,0)"), F.lit(2 * scale)),
-        F.try_multiply(as_column(denominator).cast("decimal(38,0)"), below * 2 + 1),
+    scale = 10**digits
+    scaled = f"({quotient}) * {scale}"
+    below = f"floor({scaled})"
+    past_half = f"{scaled} - {below} - 0.5D"
+    exactly_past_half = (
+        f"try_subtract(try_multiply(CAST({numerator} AS DECIMAL(38, 0)), {2 * scale}), "
+        f"try_multiply(CAST({denominator} AS DECIMAL(38, 0)), 2 * {below} + 1))"
     )
-    side = F.coalesce(F.when(F.abs(past_half) < 1e-4, F.signum(exactly_past_half)), past_half)
-    half_goes_up = below % 2 != 0 if half_even else below >= 0
-    goes_up = F.when(side == 0, half_goes_up).otherwise(side > 0)
-    return F.when(F.abs(scaled) < _WHOLE_DOUBLES, (below + goes_up.cast("int")) / scale).otherwise(quotient)
+    side = f"sign(coalesce(IF(abs({past_half}) < 1e-4, {exactly_past_half}, NULL), {past_half}))"
+    half_goes_up = f"{below} % 2 != 0" if half_even else f"{below} >= 0"
+    rounded = f"({below} + IF({side} + IF({half_goes_up}, 1, 0) > 0, 1, 0)) / {scale}"
+    return F.expr(f"IF(abs({scaled}) < {_WHOLE_DOUBLES}, {rounded}, {quotient})")

@@ -1,30 +1,31 @@
 """Tests for a difference between groups, for many variables at once.
 
-Each test takes long rows with the columns ``group`` and ``value`` and keys that name the variable.
+Each test takes ``value_counts`` with the columns ``group`` and ``value`` and keys that name the variable.
 Rows with a null in either are left out. Each gives one row per key with ``n``, ``n_groups``,
 ``statistic``, ``df`` and ``p_value``; the last three are null where the test is undefined.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.distributions import chi_square_p, f_p
 from wardlens.functions.expressions import ColumnLike, aliased, as_column, literal
-from wardlens.operators.joins import null_safe_join
 from wardlens.operators.ordered import onward, scan, through
-from wardlens.operators.skew import Split, plan_split
+from wardlens.operators.quantiles import numeric_summary
+from wardlens.operators.skew import Split
 
 _KNOWN = "group IS NOT NULL AND value IS NOT NULL"
 
 
-def chi_square(values: DataFrame, keys: Sequence[str], correct: bool = True) -> DataFrame:
+def chi_square(counts: DataFrame, keys: Sequence[str], correct: bool = True) -> DataFrame:
     """Pearson's test of independence over the levels and groups present, with Yates' correction in 2x2 tables."""
-    cells = counts = values.where(_KNOWN).groupBy(*keys, "group", "value").agg(F.count("*").alias("observed"))
-    for margin, total in (("group", "group_total"), ("value", "level_total")):
-        totals = counts.groupBy(*keys, margin).agg(F.sum("observed").alias(total))
-        cells = null_safe_join(cells, totals, [*keys, margin], "inner")
+    # Each of these windows holds one row or one column of a contingency table.
+    margins = {
+        "group_total": F.sum("observed").over(Window.partitionBy(*keys, "group")),
+        "level_total": F.sum("observed").over(Window.partitionBy(*keys, "value")),
+    }
     sums = {
         "n": "sum(observed)",
         "n_groups": "BIGINT(rint(sum(observed / group_total)))",
@@ -33,25 +34,30 @@ def chi_square(values: DataFrame, keys: Sequence[str], correct: bool = True) ->
         "association": "sum(observed / group_total * (observed / level_total))",
         "cell": "min(struct(observed, group_total, level_total))",
     }
+    tables = (
+        counts.where(_KNOWN)
+        .withColumnRenamed("n", "observed")
+        .withColumns(margins)
+        .groupBy(*keys)
+        .agg(*aliased(sums))
+        .selectExpr("*", "cell.*", "(n_groups - 1) * (n_levels - 1) AS df")
+    )
     # In a 2x2 table every cell is equally far from its expected count, so any one cell gives the statistic.
-    deviation = f"greatest(abs(cell.observed - DOUBLE(cell.group_total) * cell.level_total / n) - {0.5 * correct}, 0)"
-    spread = "cell.group_total * (1 - cell.group_total / n) * (cell.level_total / n) * (1 - cell.level_total / n)"
-    statistic = f"CASE WHEN df = 1 THEN pow({deviation}, 2) / ({spread}) WHEN df > 1 THEN n * greatest(association - 1, 0) END"
-    tables = cells.groupBy(*keys).agg(*aliased(sums)).selectExpr("*", "(n_groups - 1) * (n_levels - 1) AS df")
+    expected = "(group_total / n * level_total)"
+    deviation = f"greatest(abs(observed - {expected}) - {0.5 * correct}, 0)"
+    two_by_two = f"pow({deviation}, 2) / ({expected} * (1 - group_total / n) * (1 - level_total / n))"
+    statistic = f"CASE WHEN df = 1 THEN {two_by_two} WHEN df > 1 THEN n * greatest(association - 1, 0) END"
     return _report(tables, keys, statistic, "df", chi_square_p("statistic", "df"))
 
 
-def kruskal_wallis(values: DataFrame, keys: Sequence[str], split: Split | None = None) -> DataFrame:
+def kruskal_wallis(counts: DataFrame, keys: Sequence[str], split: Split | None = None) -> DataFrame:
     """The rank test, with exact mid-ranks and the correction for ties."""
-    values = values.where(_KNOWN)
-    if split is None:
-        split = plan_split(values, keys, "value")
-    counts = values.groupBy(*keys, "value", "group").agg(F.count("*").alias("n"))
-    ranked = scan(counts, keys, "value", {"at_most": through(F.sum, "n"), "at_least": onward(F.sum, "n")}, split)
+    places = {"at_most": through(F.sum, "n"), "at_least": onward(F.sum, "n")}
     # A value's mid-rank lies (at_most - at_least) / 2 above the mean rank, and H is n - 1 times the
     # share of the ranks' variance that lies between the groups.
     groups = (
-        ranked.selectExpr("*", "(at_most - at_least) / 2 AS rank")
+        scan(counts.where(_KNOWN), keys, "value", places, split)
+        .selectExpr("*", "(at_most - at_least) / 2 AS rank")
         .groupBy(*keys, "group")
         .agg(*aliased({"n": "sum(n)", "ranks": "sum(n * rank)", "squares": "sum(n * rank * rank)"}))
     )
@@ -61,20 +67,18 @@ def kruskal_wallis(values: DataFrame, keys: Sequence[str], split: Split | None =
     return _report(tests, keys, statistic, "n_groups - 1", chi_square_p("statistic", "df"))
 
 
-def anova(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def anova(counts: DataFrame, keys: Sequence[str], split: Split | None = None) -> DataFrame:
     """The equal-variance F test; ``df`` is that of the numerator."""
-    values = values.where(_KNOWN)
-    groups = values.groupBy(*keys, "group").agg(
-        *aliased({"n": "count(*)", "mean": "avg(value)", "squares": "var_pop(value) * count(*)"})
-    )
-    pooled = values.groupBy(*keys).agg(F.avg("value").alias("pooled_mean"))
+    groups = numeric_summary(counts.where(_KNOWN), [*keys, "group"], quantiles={}, split=split)
+    all_groups = Window.partitionBy(*keys)
+    pooled_mean = F.expr("sum(n * mean)").over(all_groups) / F.sum("n").over(all_groups)
     sums = {
         "n": "sum(n)",
         "n_groups": "count(*)",
         "between_groups": "try_divide(sum(n * pow(mean - pooled_mean, 2)), count(*) - 1)",
-        "within_groups": "try_divide(sum(squares), sum(n) - count(*))",
+        "within_groups": "try_divide(sum((n - 1) * sd * sd), sum(n) - count(*))",
     }
-    tests = null_safe_join(groups, pooled, keys, "inner").groupBy(*keys).agg(*aliased(sums))
+    tests = groups.withColumn("pooled_mean", pooled_mean).groupBy(*keys).agg(*aliased(sums))
     statistic = "try_divide(between_groups, within_groups)"
     return _report(tests, keys, statistic, "n_groups - 1", f_p("statistic", "df", "n - n_groups"))
 

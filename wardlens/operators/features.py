@@ -53,7 +53,7 @@ def extract_fields(df: DataFrame, text: str, fields: Mapping[str, Field]) -> Dat
     """
     labels = "|".join(sorted({re.escape(field.label) for field in fields.values()}))
     # One pass over the whole text keeps the labelled lines; each field then searches only those.
-    lines = F.regexp_extract_all(text, F.lit(rf"(?i)(?:\A|[\r\n])((?:{labels}):[^\r\n]*)"), 1)
+    lines = F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(rf"[\r\n]((?i:{labels}):[^\r\n]*)"), 1)
 
     def value(field: Field) -> Column:
         entry = F.trim(F.regexp_extract("_lines", rf"(?i)(?:\A|\n){re.escape(field.label)}:([^\n]*)", 1))

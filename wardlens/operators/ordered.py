@@ -123,11 +123,11 @@ def _windows(outputs: Mapping[str, Over], partition: Sequence[str], order: Seque
     whole = Window.partitionBy(*partition)
 
     def evaluate(name: str, output: Over) -> Column:
-        if output.rows == "overall":
-            return output.fold(name).over(whole)
         window = whole.orderBy(*(map(F.desc, order) if output.rows in ("after", "onward") else order))
         if output.rows in ("before", "after"):
             window = window.rowsBetween(Window.unboundedPreceding, -1)
+        elif output.rows == "overall":
+            window = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         function = output.fold or {"previous": F.lag, "following": F.lead}[output.rows]
         return function(name).over(window)
 

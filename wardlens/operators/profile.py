@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.expressions import aliased, literal, quoted
 from wardlens.functions.numbers import is_finite
 from wardlens.operators.kinds import CATEGORICAL, CONTINUOUS, select_columns
-from wardlens.operators.quantiles import numeric_summary
+from wardlens.operators.quantiles import numeric_summary, value_counts
 from wardlens.operators.reshape import append_rows, to_long, top_rows
 from wardlens.sources.literals import literal_frame
 
@@ -20,7 +20,7 @@ _EDGE_TOLERANCE = 1e-8
 def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One ``numeric_summary`` row per column, named in ``variable``, even for an empty table."""
     variables = literal_frame(df.sparkSession, [(name,) for name in columns], "variable STRING")
-    summary = numeric_summary(to_long(df, [], columns), ["variable"])
+    summary = numeric_summary(value_counts(to_long(df, [], columns)), ["variable"])
     return variables.join(summary, "variable", "left").fillna(0, ["n", "n_missing"])
 
 

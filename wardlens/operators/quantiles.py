@@ -11,22 +11,29 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import aliased, literal
 from wardlens.operators.ordered import overall, scan, through
-from wardlens.operators.skew import Split, plan_split
+from wardlens.operators.skew import Split
+from wardlens.sources.scratch import pin
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
+def value_counts(df: DataFrame) -> DataFrame:
+    """Each distinct row with its number of copies ``n``, computed once.
+
+    Measured values repeat, so this is usually tiny, and all summaries and tests can work from it.
+    """
+    return pin(df.groupBy(*df.columns).agg(F.count("*").alias("n")))
+
+
 def numeric_summary(
-    values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = QUARTILES, split: Split | None = None
+    counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = QUARTILES, split: Split | None = None
 ) -> DataFrame:
-    """Describe the column ``value`` per key.
+    """Describe the column ``value`` per key, where each row stands for ``n`` values.
 
     Gives ``n``, ``n_missing``, ``minimum``, ``maximum``, ``mean``, the sample ``sd`` and the named
     quantiles, which interpolate linearly at position ``(n - 1) * p`` of the sorted values.
     """
-    if split is None:
-        split = plan_split(values, keys, "value")
-    counts = values.groupBy(*keys, "value").agg(*aliased({"_rows": "count(*)", "_known": "count(value)"}))
+    counts = counts.selectExpr(*keys, "value", "n AS _rows", "IF(value IS NULL, 0, n) AS _known")
     running = {
         "_through": through(F.sum, "_known"),
         "_n": overall(F.sum, "_known"),
@@ -38,7 +45,7 @@ def numeric_summary(
         "n_missing": "sum(_rows - _known)",
         "minimum": "min(value)",
         "maximum": "max(value)",
-        "mean": "try_divide(sum(_known * value), sum(_known))",
+        "mean": "IF(min(value) = max(value), min(value), try_divide(sum(_known * value), sum(_known)))",
         "sd": f"sqrt(try_divide(IF(min(value) = max(value), 0, {squares}), sum(_known) - 1))",
         **{name: _interpolated(p) for name, p in quantiles.items()},
     }

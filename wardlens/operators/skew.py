@@ -5,7 +5,7 @@ same for any split, so a split may be planned on a cheap frame (a filtered scan)
 one derived from it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,10 +62,6 @@ class Split:
         block = F.expr("coalesce(CAST(_bucket AS INT), 0)")
         return search.transform(placed).withColumn(BLOCK, block).drop("_position", "_bucket")
 
-    def colocate(self, df: DataFrame) -> DataFrame:
-        """If no key is hot, shuffle by key once for all the groupings, joins and windows that follow."""
-        return df if self else df.repartition(*self.keys)
-
 
 def block_rows(spark: SparkSession, total_rows: int) -> int:
     """The rows that one task may be given: a quarter of an average shuffle partition, or the set minimum."""
@@ -93,6 +89,18 @@ def plan_split(df: DataFrame, keys: Sequence[str], order: str, total_rows: int |
     return Split(tuple(keys), order, tuple(hot.tolist()), tuple(np.unique(cuts).tolist()))
 
 
+def hot_keys_apart(
+    df: DataFrame, keys: Sequence[str], order: str, transform: Callable[[DataFrame, Split], DataFrame]
+) -> DataFrame:
+    """Apply a transformation that works key by key, giving only the hot keys the costlier split plan.
+
+    The other rows are shuffled by key once, which serves all the groupings, joins and windows that follow.
+    """
+    split = plan_split(df, keys, order)
+    ordinary = transform(df.where(~split.is_hot()).repartition(*keys), Split(split.keys, order))
+    return ordinary.unionByName(transform(df.where(split.is_hot()), split)) if split else ordinary
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})" if keys else "0L"
 

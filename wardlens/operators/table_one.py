@@ -1,17 +1,19 @@
 """The baseline table of a clinical study: every variable by group, with a test."""
 
 from collections.abc import Collection, Mapping, Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.categories import recode
 from wardlens.functions.expressions import aliased, literal, one_of, quoted
 from wardlens.functions.text import format_fixed, format_p_value
 from wardlens.operators.compare import anova, chi_square, kruskal_wallis, standardized_difference
-from wardlens.operators.quantiles import QUARTILES, numeric_summary
+from wardlens.operators.quantiles import QUARTILES, numeric_summary, value_counts
 from wardlens.operators.reshape import append_rows, to_long
-from wardlens.operators.skew import Split, plan_split
+from wardlens.operators.skew import plan_split
+from wardlens.session import run_together
 from wardlens.sources.literals import literal_frame
 
 OVERALL = "all"
@@ -34,30 +36,21 @@ def table_one(
     ``q1``, ``q3`` and a rank test; one that is also ``normal`` has ``mean``, ``sd`` and an F test instead.
     A categorical variable has ``n`` and ``percent`` per ``level`` and a chi-square test; of two levels only
     the one after the baseline is shown. Nulls are dropped per variable. ``smd`` adds the standardized
-    difference between two groups for continuous variables and 0/1 flags. Columns that no variable uses are left out.
+    difference between two groups for continuous variables and 0/1 flags. Unused columns are left out.
     """
     rows = df.withColumn("group", F.col(by)).where(one_of("group", groups))
-    strata = {group: f"group = {literal(group)}" for group in groups}
-    if overall:
-        strata = {OVERALL: "true", **strata}
-    numbers, levels = to_long(rows, ["group"], continuous), to_long(rows, ["group"], categorical, "string")
-    is_normal = one_of("variable", normal)
+    strata = {**({OVERALL: "true"} if overall else {}), **{group: f"group = {literal(group)}" for group in groups}}
     numeric = [name for name, kind in rows.dtypes if name in categorical and kind != "string"]
 
-    parts, tests = [_sizes(rows, strata)], []
+    parts = {"sizes": lambda: _sizes(rows, strata)}
     if continuous:
-        split = plan_split(numbers, ["variable"], "value", rows.count() * len(continuous))
-        parts.append(_continuous_rows(numbers, continuous, strata, is_normal, split))
-        tests.append(kruskal_wallis(numbers.where(f"NOT {is_normal}"), ["variable"], split))
-    if normal:
-        tests.append(anova(numbers.where(is_normal), ["variable"]))
+        parts["continuous"] = lambda: _continuous_rows(rows, continuous, strata, normal)
     if categorical:
-        parts.append(_categorical_rows(levels, strata, numeric, baselines or {}))
-        tests.append(chi_square(levels, ["variable"]))
+        parts["categorical"] = lambda: _categorical_rows(rows, categorical, strata, numeric, baselines or {})
     shown = {"level": categorical, "stratum": True, "n": True, "percent": categorical}
     shown |= dict.fromkeys(("median", "q1", "q3"), continuous) | dict.fromkeys(("mean", "sd"), normal)
-    table = append_rows(parts).select("variable", *(name for name, needed in shown.items() if needed))
-    table = table.join(append_rows(tests).select("variable", "p_value"), "variable", "left")
+    table = append_rows(run_together(df.sparkSession, parts).values())
+    table = table.select("variable", *(name for name, needed in shown.items() if needed), "p_value")
     if smd:
         values = to_long(rows, ["group"], [*continuous, *numeric])
         differences = standardized_difference(values, ["variable"], groups, one_of("variable", numeric))
@@ -71,46 +64,53 @@ def _sizes(rows: DataFrame, strata: Mapping[str, str]) -> DataFrame:
 
 
 def _continuous_rows(
-    numbers: DataFrame, variables: Sequence[str], strata: Mapping[str, str], is_normal: str, split: Split
+    rows: DataFrame, variables: Sequence[str], strata: Mapping[str, str], normal: Collection[str]
 ) -> DataFrame:
-    memberships = f"explode(array({literal(OVERALL)}, group))" if OVERALL in strata else "group"
-    summary = numeric_summary(numbers.selectExpr("*", f"{memberships} AS stratum"), ["variable", "stratum"], split=split)
-    cells = [(variable, stratum) for variable in variables for stratum in strata]
+    counts = value_counts(to_long(rows, ["group"], variables))
+    split, is_normal = plan_split(counts, ["variable"], "value"), one_of("variable", normal)
+    tests = kruskal_wallis(counts.where(f"NOT {is_normal}"), ["variable"], split)
+    if normal:
+        tests = tests.unionByName(anova(counts.where(is_normal), ["variable"], split))
+    stratum = f"explode(array({literal(OVERALL)}, group))" if OVERALL in strata else "group"
+    summary = numeric_summary(counts.selectExpr("*", f"{stratum} AS stratum"), ["variable", "stratum"], split=split)
     return (
-        literal_frame(numbers.sparkSession, cells, "variable STRING, stratum STRING")
+        literal_frame(rows.sparkSession, product(variables, strata), "variable STRING, stratum STRING")
         .join(summary, ["variable", "stratum"], "left")
+        .join(tests.select("variable", "p_value"), "variable", "left")
         .selectExpr(
             "variable",
             "stratum",
             "coalesce(n, 0) AS n",
             *(f"IF({is_normal}, NULL, {name}) AS {name}" for name in QUARTILES),
             *(f"IF({is_normal}, {name}, NULL) AS {name}" for name in ("mean", "sd")),
+            "p_value",
         )
     )
 
 
 def _categorical_rows(
-    levels: DataFrame, strata: Mapping[str, str], numeric: Sequence[str], baselines: Mapping[str, str]
+    rows: DataFrame,
+    variables: Sequence[str],
+    strata: Mapping[str, str],
+    numeric: Sequence[str],
+    baselines: Mapping[str, str],
 ) -> DataFrame:
-    counts = f"array({', '.join(f'count_if({member})' for member in strata.values())})"
-    place = F.struct(
+    counts = value_counts(to_long(rows, ["group"], variables, "string").where("value IS NOT NULL"))
+    sizes = ", ".join(f"struct({literal(name)} AS stratum, sum(IF({member}, n, 0)) AS n)" for name, member in strata.items())
+    levels = Window.partitionBy("variable", "stratum")
+    baseline_first = levels.orderBy(
         ~F.col("level").eqNullSafe(recode("variable", baselines, keep_unmatched=False)),
         F.expr(f"IF({one_of('variable', numeric)}, try_cast(level AS DOUBLE), NULL)"),
         "level",
     )
-    cells = (
-        levels.where("value IS NOT NULL")
-        .groupBy("variable", F.col("value").alias("level"))
-        .agg(*aliased({"counts": counts}))
-        .withColumn("place", place)
-    )
-    totals = f"array({', '.join(f'sum(counts[{number}])' for number in range(len(strata)))})"
-    variables = cells.groupBy("variable").agg(*aliased({"totals": totals, "n_levels": "count(*)", "last": "max(place)"}))
+    is_implied = (F.count("*").over(levels) == 2) & (F.row_number().over(baseline_first) == 1)
     return (
-        cells.join(variables, "variable")
-        .where("n_levels != 2 OR level = last.level")
-        .selectExpr("*", f"posexplode(array({', '.join(map(literal, strata))})) AS (s, stratum)")
-        .selectExpr("variable", "level", "stratum", "counts[s] AS n", "try_divide(100D * counts[s], totals[s]) AS percent")
+        counts.groupBy("variable", F.col("value").alias("level"))
+        .agg(F.expr(f"array({sizes}) AS sizes"))
+        .selectExpr("variable", "level", "inline(sizes)")
+        .withColumns({"percent": F.try_divide(F.expr("100 * n"), F.sum("n").over(levels)), "implied": is_implied})
+        .where("NOT implied")
+        .join(chi_square(counts, ["variable"]).select("variable", "p_value"), "variable")
     )
 
 

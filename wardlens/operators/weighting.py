@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.expressions import aliased, quoted
 from wardlens.functions.numbers import UNITS_PER_ONE, exact_units, round_quotient
 from wardlens.functions.times import MICROS_PER_HOUR, micros_between
 from wardlens.operators.ordered import previous, row_count, scan
@@ -36,16 +37,17 @@ def sample_weights(
     )
 
 
-def weighted_mean(value: str, weight: str) -> Column:
-    """The aggregate mean of a column under weights; null where they sum to 0."""
-    return F.expr(f"try_divide(sum(`{value}` * `{weight}`), sum(`{weight}`))")
+def weighted_mean(value: str, weight: str) -> str:
+    """SQL text of the aggregate mean of a column under weights; null where they sum to 0."""
+    return f"try_divide(sum({quoted(value)} * {quoted(weight)}), sum({quoted(weight)}))"
 
 
 def rounded_weighted_mean(value: str, weight: str, digits: int) -> Column:
     """``weighted_mean`` under whole-number weights, rounded exactly, halves to even."""
-    whole_weight = F.col(weight).cast("decimal(18,0)")
-    numerator, denominator = F.try_sum(exact_units(F.col(value)) * whole_weight), F.sum(weight).cast("decimal(19,0)")
-    return round_quotient(weighted_mean(value, weight), numerator, denominator * UNITS_PER_ONE, digits, half_even=True)
+    product = f"{exact_units(quoted(value))} * CAST({quoted(weight)} AS DECIMAL(18, 0))"
+    numerator = f"try_sum({product}) FILTER (WHERE {quoted(weight)} != 0)"
+    denominator = f"CAST(sum({quoted(weight)}) AS DECIMAL(19, 0)) * {UNITS_PER_ONE}"
+    return round_quotient(weighted_mean(value, weight), numerator, denominator, digits, half_even=True)
 
 
 def time_weighted_average(
@@ -60,12 +62,10 @@ def time_weighted_average(
 ) -> DataFrame:
     """Per key with a sample: ``n_samples``, ``weight_hours`` and ``weighted_mean`` under ``sample_weights``."""
     weight = "closed_weight" if close_tail else "weight"
-    return (
-        sample_weights(samples.dropna(subset=[value]), keys, time, anchor, horizon_hours, split)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_samples"),
-            (F.sum(weight) / MICROS_PER_HOUR).alias("weight_hours"),
-            weighted_mean(value, weight).alias("weighted_mean"),
-        )
-    )
+    summaries = {
+        "n_samples": "count(*)",
+        "weight_hours": f"sum({weight}) / {MICROS_PER_HOUR}",
+        "weighted_mean": weighted_mean(value, weight),
+    }
+    weighted = sample_weights(samples.dropna(subset=[value]), keys, time, anchor, horizon_hours, split)
+    return weighted.groupBy(*keys).agg(*aliased(summaries))

@@ -3,7 +3,6 @@
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import one_of
 from wardlens.functions.flags import flag, threshold_flags

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.compare import anova, chi_square, kruskal_wallis
+from wardlens.operators.quantiles import value_counts
 from wardlens.operators.reshape import append_rows, to_long
+from wardlens.operators.skew import plan_split
 from wardlens.operators.table_one import OVERALL, print_form, table_one
 from wardlens.plans.cohort.columns import CATEGORICAL_COLUMNS, CONTINUOUS_COLUMNS, LENGTHS_OF_STAY, NOREPINEPHRINE, WORST_GASES
 from wardlens.plans.cohort.exposure import GROUPS
@@ -92,11 +94,13 @@ def group_comparison_tests(cohort: DataFrame) -> DataFrame:
     """Every applicable test of every variable between the exposure groups."""
     stays = unmask_ages(cohort).withColumnRenamed("hypero2", "group")
     categorical = [name for name in CATEGORICAL_COLUMNS if name != "hypero2"]
-    numbers, levels = to_long(stays, ["group"], CONTINUOUS_COLUMNS), to_long(stays, ["group"], categorical, "string")
+    levels = value_counts(to_long(stays, ["group"], categorical, "string"))
+    numbers = value_counts(to_long(stays, ["group"], CONTINUOUS_COLUMNS))
+    split = plan_split(numbers, ["variable"], "value")
     tests = {
         "chi_square": (categorical, chi_square(levels, ["variable"])),
-        "kruskal": (CONTINUOUS_COLUMNS, kruskal_wallis(numbers, ["variable"])),
-        "anova": (CONTINUOUS_COLUMNS, anova(numbers, ["variable"])),
+        "kruskal": (CONTINUOUS_COLUMNS, kruskal_wallis(numbers, ["variable"], split)),
+        "anova": (CONTINUOUS_COLUMNS, anova(numbers, ["variable"], split)),
     }
     expected = [(variable, test) for test, (variables, _) in tests.items() for variable in variables]
     results = append_rows(result.withColumn("test", F.lit(test)) for test, (_, result) in tests.items())

@@ -4,7 +4,6 @@ The functions take gases per patient by default, or per stay with ``key="icustay
 """
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from wardlens.functions.categories import cut, recode
 from wardlens.functions.expressions import aliased, one_of
@@ -25,6 +24,9 @@ GROUPS = ("normo", "hyper")
 IN_A_GROUP = one_of("hypero2", GROUPS)
 EXPOSED = "hypero2 = 'hyper'"
 
+CLOSED_TAIL_COLUMNS = ("twavg_closed", "hypero2_closed")
+EXPOSURE_COLUMNS = ("n_samples", "twavg_po2", "hypero2", *CLOSED_TAIL_COLUMNS)
+
 ADMISSION_TYPE_LABELS = {"EMERGENCY": "Emergency/Urgent", "URGENT": "Emergency/Urgent", "ELECTIVE": "Elective"}
 
 
@@ -77,7 +79,6 @@ def stay_exposure(stays: DataFrame, gases: DataFrame, key: str = "subject_id", c
     )
 
 
-def with_exposure(cohort: DataFrame, exposure: DataFrame) -> DataFrame:
-    """Add ``twavg_po2`` and ``hypero2`` to a cohort, and relabel its admission types for the report."""
-    labelled = cohort.withColumn("admission_type", recode("admission_type", ADMISSION_TYPE_LABELS))
-    return labelled.join(exposure, "icustay_id", "left").select(*cohort.columns, "twavg_po2", "hypero2")
+def with_report_labels(cohort: DataFrame) -> DataFrame:
+    """Merge and rename the admission types as the report shows them."""
+    return cohort.withColumn("admission_type", recode("admission_type", ADMISSION_TYPE_LABELS))

@@ -6,10 +6,9 @@ A query with an ``out_dir`` stores its tables there, by default in a new folder
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.plans.cohort import exposure, reviews, rules, selection, sensitivity
-from wardlens.plans.cohort.columns import ANALYSIS_OVERVIEW, COHORT_OVERVIEW, FEATURE_OVERVIEW
+from wardlens.plans.cohort.columns import ANALYSIS_OVERVIEW, COHORT_OVERVIEW, FEATURE_COLUMNS, FEATURE_OVERVIEW, IDS
 from wardlens.plans.cohort.study import Study
 from wardlens.plans.concepts.gases import arterial_gases
-from wardlens.plans.concepts.stays import for_every_stay
 from wardlens.sources.loads import loads_by_size
 from wardlens.sources.scratch import pin
 from wardlens.sources.store import Store
@@ -27,14 +26,15 @@ def cohort_selection_run(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def cohort_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the 61 features and flags of every stay, and show the main ones."""
-    features = Study.from_folder(spark, data_dir).features()
+    features = Study.from_folder(spark, data_dir).features().select(*FEATURE_COLUMNS)
     return Store(spark, out_dir).replace("cohort_features", features).select(*FEATURE_OVERVIEW)
 
 
 def sepsis_gases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the arterial gases of the eligible septic stays."""
     study = Study.from_folder(spark, data_dir)
-    gases = arterial_gases(study.septic_stays, study.tables["labevents"], carry=["flag_shock"])
+    septic = study.sepsis_cohort([*IDS, "flag_shock"])
+    gases = arterial_gases(septic, study.tables["labevents"], carry=["flag_shock"])
     return Store(spark, out_dir).replace("sepsis_gases", gases)
 
 
@@ -42,14 +42,14 @@ def sepsis_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Store and export the 67 columns of the eligible septic stays, and show the main ones."""
     study = Study.from_folder(spark, data_dir)
     with Store(spark, out_dir).commit("sepsis_cohort") as commit:
-        cohort = commit.replace("sepsis_cohort", study.described(study.septic_stays))
+        cohort = commit.replace("sepsis_cohort", study.sepsis_cohort())
         selection.export_cohort(commit, selection.SEPSIS_EXPORT, cohort)
     return cohort.select(*COHORT_OVERVIEW)
 
 
 def infection_source_template(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the blank form for recording the infection source of each eligible septic-shock stay."""
-    template = reviews.source_template(Study.from_folder(spark, data_dir).septic_stays)
+    template = reviews.source_template(Study.from_folder(spark, data_dir).features(IDS))
     return Store(spark, out_dir).replace("infection_source_template", template)
 
 
@@ -80,20 +80,19 @@ def analysis_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def _export_shock_cohort(study: Study, store: Store) -> None:
     with store.commit("shock_cohort") as commit:
         excluded = selection.keep_exclusion_list(commit, study.excluded_patients)
-        stays = pin(rules.shock_cohort(study.screened.where(rules.IN_SEPSIS_COHORT), excluded))
-        selection.export_cohort(commit, selection.SHOCK_EXPORT, study.described(stays))
+        selection.export_cohort(commit, selection.SHOCK_EXPORT, study.shock_cohort(excluded=excluded))
 
 
 def attrition_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stays left after each cumulative selection criterion."""
     study = Study.from_folder(spark, data_dir)
-    return rules.attrition_funnel(study.screened, reviews.ruled_out_stays(study.stays, study.excluded_patients))
+    return rules.attrition_funnel(study.features(IDS), reviews.ruled_out_stays(study.stays, study.excluded_patients))
 
 
 def cohort_flowchart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow chart's numbers: stage totals, exclusions by first failed rule, and the two group sizes."""
     study = Study.from_folder(spark, data_dir)
-    screened = pin(study.screened)
+    screened = pin(study.features(IDS))
     classes = exposure.stay_exposure(screened.where(rules.IN_SHOCK), study.gases)
     return rules.cohort_flowchart(screened, reviews.ruled_out_stays(study.stays, study.excluded_patients), classes)
 
@@ -101,21 +100,20 @@ def cohort_flowchart(spark: SparkSession, data_dir: str) -> DataFrame:
 def exposure_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oxygen samples of each shock stay, with the time weight that each gets."""
     study = Study.from_folder(spark, data_dir)
-    return exposure.exposure_samples(study.shock_stays, study.gases)
+    return exposure.exposure_samples(pin(study.shock_cohort([*IDS, "intime"])), study.gases)
 
 
 def exposure_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shock stay's time-weighted oxygen pressure, classed as low, normal or high."""
-    study = Study.from_folder(spark, data_dir)
-    return for_every_stay(study.shock_stays, exposure.stay_exposure(study.shock_stays, study.gases), {"n_samples": 0})
+    columns = ["icustay_id", "n_samples", "twavg_po2", "hypero2"]
+    return Study.from_folder(spark, data_dir).shock_cohort(columns).fillna({"n_samples": 0})
 
 
 def exposure_closed_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exposure with and without the hours between the last day-one sample and hour 24, and who changes group."""
-    study = Study.from_folder(spark, data_dir)
-    both = for_every_stay(study.shock_stays, exposure.stay_exposure(study.shock_stays, study.gases, closed_tail=True))
-    regrouped = "IF(hypero2 <=> hypero2_closed, 0, 1) AS regrouped"
-    return both.selectExpr("icustay_id", "twavg_po2", "hypero2", "twavg_closed", "hypero2_closed", regrouped)
+    columns = ["icustay_id", "twavg_po2", "hypero2", *exposure.CLOSED_TAIL_COLUMNS]
+    both = Study.from_folder(spark, data_dir).shock_cohort(columns)
+    return both.selectExpr("*", "IF(hypero2 <=> hypero2_closed, 0, 1) AS regrouped")
 
 
 def definition_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,10 +18,12 @@ ELIGIBILITY = {
     "ventilation": f"vent_first_duration >= {VENTILATION_HOURS}",
 }
 ELIGIBLE = all_of(ELIGIBILITY.values())
+ELIGIBLE_BUT_FOR_GASES = all_of(rule for name, rule in ELIGIBILITY.items() if name != "arterial_gas")
 
 # The Sepsis-3 definitions (Singer et al., 2016).
-SEPSIS = "flag_infection = 1 AND sofa >= 2"
-SEPTIC_SHOCK = f"{SEPSIS} AND lactate_max_firstday >= 2 AND vaso_firstday = 1"
+ORGAN_DYSFUNCTION, ON_VASOPRESSORS = "sofa >= 2", "vaso_firstday = 1"
+SEPSIS = f"flag_infection = 1 AND {ORGAN_DYSFUNCTION}"
+SEPTIC_SHOCK = f"{SEPSIS} AND {ON_VASOPRESSORS} AND lactate_max_firstday >= 2"
 
 IN_SEPSIS_COHORT = "flag_include = 1 AND flag_sepsis = 1"
 IN_SHOCK = "flag_include = 1 AND flag_shock = 1"
@@ -42,9 +44,8 @@ FLOWCHART = {
 
 
 def with_flags(stays: DataFrame) -> DataFrame:
-    """Add the flags for sepsis, shock and eligibility; ``infection`` becomes ``flag_infection``."""
-    flags = rule_flags({"flag_sepsis": SEPSIS, "flag_shock": SEPTIC_SHOCK, "flag_include": ELIGIBLE})
-    return stays.withColumnRenamed("infection", "flag_infection").withColumns(flags)
+    """Add the flags for sepsis, shock and eligibility."""
+    return stays.withColumns(rule_flags({"flag_sepsis": SEPSIS, "flag_shock": SEPTIC_SHOCK, "flag_include": ELIGIBLE}))
 
 
 def shock_cohort(sepsis_cohort: DataFrame, excluded_patients: DataFrame) -> DataFrame:

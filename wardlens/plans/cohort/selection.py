@@ -10,6 +10,7 @@ from wardlens.operators.reshape import append_rows
 from wardlens.operators.skew import plan_split
 from wardlens.plans.cohort import exposure, reviews, rules
 from wardlens.plans.cohort.columns import (
+    ANALYSIS_COLUMNS,
     CATEGORICAL_COLUMNS,
     COHORT_COLUMNS,
     COHORT_SCHEMA,
@@ -68,7 +69,8 @@ def select_cohorts(tables: Tables, commit: Commit) -> None:
     stored |= commit.replace_all(_derived_concepts(stays, stored))
 
     facts = assemble_features(stays, (stored[name] for name in FEATURE_INPUTS), "icustay_id")
-    features = stored["cohort_features"] = commit.replace("cohort_features", rules.with_flags(facts).select(*FEATURE_COLUMNS))
+    flagged = rules.with_flags(facts.withColumnRenamed("infection", "flag_infection"))
+    features = stored["cohort_features"] = commit.replace("cohort_features", flagged.select(*FEATURE_COLUMNS))
     excluded = keep_exclusion_list(commit, reviews.excluded_patients(stored[reviews.CURRENT_TABLE]))
     septic = features.where(rules.IN_SEPSIS_COHORT)
     details = [gases.first_day_po2(septic, arterial), stored[reviews.CURRENT_TABLE].select("icustay_id", *INFECTION_SOURCES)]
@@ -171,7 +173,8 @@ def save_analysis_cohort(store: Store, commit: Commit, oxygen: DataFrame, key: s
     ``oxygen`` holds the arterial gases per ``key``, which is the patient or the stay.
     """
     cohort = read_exported_cohort(store, SHOCK_EXPORT)
-    exposed = pin(exposure.with_exposure(cohort, exposure.stay_exposure(cohort, oxygen, key)))
+    exposed = assemble_features(cohort, [exposure.stay_exposure(cohort, oxygen, key)], "icustay_id")
+    exposed = pin(exposure.with_report_labels(exposed).select(*ANALYSIS_COLUMNS))
     commit.replace_all(
         {
             "exposure_cohort": lambda: with_kinds(exposed),

@@ -8,7 +8,6 @@ from wardlens.plans.cohort import exposure, rules
 from wardlens.plans.cohort.study import Study
 from wardlens.plans.concepts.gases import within_stay_po2
 from wardlens.plans.concepts.infection import with_antibiotic_infection
-from wardlens.sources.scratch import pin
 
 # Each variant names the columns that it replaces, and the stricter definition that replaces them.
 VARIANTS = {
@@ -36,13 +35,8 @@ def definition_sensitivity(study: Study) -> DataFrame:
 
 
 def _candidates(study: Study) -> DataFrame:
-    """The stays that pass every rule that no variant changes, with both forms of each definition."""
-    as_written = study.screened.selectExpr("*", "struct(flag_infection, abg_count) AS written").drop("flag_infection", "abg_count")
-    hopeful = rules.with_flags(as_written.selectExpr("*", "1 AS flag_infection", "1 AS abg_count")).where(rules.IN_SHOCK)
-    hopeful = rules.shock_cohort(hopeful, study.excluded_patients).drop("flag_infection", "abg_count")
-    stays = pin(hopeful.select("*", "written.*").drop("written"))
-    alternatives = [
-        within_stay_po2(stays, study.gases).selectExpr("icustay_id", "abg_count AS own_abg_count"),
-        exposure.stay_exposure(stays, study.gases, closed_tail=True),
-    ]
-    return assemble_features(with_antibiotic_infection(stays, study.tables["prescriptions"]), alternatives, "icustay_id")
+    """The stays that some variant may select, with both forms of each definition."""
+    candidates = study.candidates(f"{rules.ORGAN_DYSFUNCTION} AND {rules.ON_VASOPRESSORS}", study.excluded_patients)
+    own_gases = within_stay_po2(candidates, study.gases).selectExpr("icustay_id", "abg_count AS own_abg_count")
+    stays = assemble_features(study.described(candidates, exposure.EXPOSURE_COLUMNS), [own_gases], "icustay_id")
+    return with_antibiotic_infection(stays, study.tables["prescriptions"])

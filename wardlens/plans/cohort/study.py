@@ -1,6 +1,6 @@
 """The cohorts, derived straight from the source tables for one question at a time."""
 
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +17,9 @@ from wardlens.sources.tables import Tables
 
 
 class Study:
-    """Screens all stays on the few facts that the rules need, and describes only those that pass.
+    """Screens all stays on the rules that need no laboratory results, and describes only those that pass.
 
-    Other columns are computed only if they are asked for, so their source tables are otherwise never
+    Further columns are computed only if they are asked for, so their source tables are otherwise never
     read. To keep every table for later use, see ``selection.select_cohorts``.
     """
 
@@ -44,59 +44,73 @@ class Study:
     def excluded_patients(self) -> DataFrame:
         return reviews.excluded_patients(self.reviews)
 
-    @cached_property
-    def screened(self) -> DataFrame:
-        """Every stay with its profile, gases, organ support and the study's flags."""
+    def candidates(self, rule: str, excluded: DataFrame | None = None) -> DataFrame:
+        """The stays that may be eligible and satisfy a further rule, without those of the ``excluded`` patients."""
+
+        def screen() -> DataFrame:
+            stays = self._screening_facts().where(f"{rules.ELIGIBLE_BUT_FOR_GASES} AND {rule}")
+            return pin(stays if excluded is None else stays.join(excluded, "subject_id", "left_anti"))
+
+        return run_together(self.tables.spark, {"stays": screen, "gases": lambda: self.gases})["stays"]
+
+    def features(self, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
+        """All stays, with their flags, the facts behind those, and the chosen columns."""
+        parts = {"facts": self._screening_facts, "summaries": lambda: self._summaries(self.stays, columns)}
+        facts, summaries = run_together(self.tables.spark, parts).values()
+        return rules.with_flags(assemble_features(facts, summaries, "icustay_id"))
+
+    def described(self, candidates: DataFrame, columns: Collection[str] = ()) -> DataFrame:
+        """Like ``features``, but only for some candidates."""
+        return rules.with_flags(assemble_features(candidates, self._summaries(candidates, columns), "icustay_id"))
+
+    def sepsis_cohort(self, columns: Sequence[str] = COHORT_COLUMNS) -> DataFrame:
+        """The chosen columns of the eligible septic stays."""
+        return self.described(self.candidates(rules.SEPSIS), columns).where(rules.IN_SEPSIS_COHORT).select(*columns)
+
+    def shock_cohort(self, columns: Sequence[str] = COHORT_COLUMNS, excluded: DataFrame | None = None) -> DataFrame:
+        """The chosen columns of the eligible septic-shock stays, without the patients that chart review ruled out."""
+        excluded = self.excluded_patients if excluded is None else excluded
+        candidates = self.candidates(f"{rules.SEPSIS} AND {rules.ON_VASOPRESSORS}", excluded)
+        return self.described(candidates, columns).where(rules.IN_SHOCK).select(*columns)
+
+    def analysis_cohort(self, columns: Iterable[str] = ANALYSIS_COLUMNS) -> DataFrame:
+        """The shock stays with normal or high oxygen: the chosen columns, the stay's id and its exposure."""
+        columns = list(dict.fromkeys([*columns, "icustay_id", "admission_type", "twavg_po2", "hypero2"]))
+        return pin(exposure.with_report_labels(self.shock_cohort(columns)).where(exposure.IN_A_GROUP))
+
+    def _screening_facts(self) -> DataFrame:
         tables, stays = self.tables, self.stays
+        cultures, orders = tables["microbiologyevents"], tables["prescriptions"]
         parts = {
             "profile": lambda: stay_profile(stays, tables["admissions"], tables["patients"]),
-            "gases": lambda: gases.first_day_gases(stays, self.gases),
             "support": lambda: therapy.organ_support(stays, tables["therapyevents"]),
-            "infection": lambda: infection.suspected_infection(stays, tables["microbiologyevents"], tables["prescriptions"]),
+            "infection": lambda: infection.suspected_infection(stays, cultures, orders),
         }
         profile, *summaries = run_together(tables.spark, parts).values()
         facts = assemble_features(profile, summaries, "icustay_id")
-        return rules.with_flags(facts.fillna({**therapy.NO_SUPPORT, **infection.NO_INFECTION}))
-
-    @cached_property
-    def septic_stays(self) -> DataFrame:
-        """The screened stays that are eligible and septic."""
-        return pin(self.screened.where(rules.IN_SEPSIS_COHORT))
-
-    @cached_property
-    def shock_stays(self) -> DataFrame:
-        """The screened stays that are eligible, in septic shock and not ruled out."""
-        return pin(rules.shock_cohort(self.screened.where(rules.IN_SEPSIS_COHORT), self.excluded_patients))
+        return facts.fillna(therapy.NO_SUPPORT | infection.NO_INFECTION).withColumnRenamed("infection", "flag_infection")
 
-    def features(self, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-        """The chosen feature columns of all stays."""
-        return assemble_features(self.screened, self._summaries(self.stays, columns), "icustay_id").select(*columns)
-
-    def described(self, stays: DataFrame, columns: Sequence[str] = COHORT_COLUMNS) -> DataFrame:
-        """The chosen cohort columns of some of the screened stays."""
-        return assemble_features(stays, self._summaries(stays, columns), "icustay_id").select(*columns)
+    def _summaries(self, stays: DataFrame, columns: Collection[str]) -> list[DataFrame]:
+        """The summary of the gases, which the rules need, and each other summary that supplies one of the columns."""
+        tables, arterial = self.tables, self.gases
+        extremes = [extreme for name, extreme in labs.LAB_COLUMNS.items() if name in columns]
+        closed_tail = not set(columns).isdisjoint(exposure.CLOSED_TAIL_COLUMNS)
 
-    def analysis_cohort(self, columns: Iterable[str] = ANALYSIS_COLUMNS) -> DataFrame:
-        """The shock stays with normal or high oxygen: the chosen columns, the stay's id and its exposure."""
-        columns = list(dict.fromkeys([*columns, "icustay_id", "twavg_po2", "hypero2"]))
-        stays = self.shock_stays
-        described = assemble_features(stays, self._summaries(stays, columns), "icustay_id")
-        exposed = exposure.with_exposure(described, exposure.stay_exposure(stays, self.gases))
-        return pin(exposed.where(exposure.IN_A_GROUP).select(*columns))
-
-    def _summaries(self, stays: DataFrame, columns: Collection[str]) -> Iterator[DataFrame]:
-        tables, wanted = self.tables, set(columns).intersection
-        if wanted(labs.LAB_COLUMNS):
-            extremes = [extreme for name, extreme in labs.LAB_COLUMNS.items() if name in columns]
-            yield labs.first_day_labs(stays, tables["labevents"], extremes)
-        if wanted(gases.FIRST_DAY_PO2):
-            yield gases.first_day_po2(stays, self.gases)
-        if wanted(bedside.BODY_SIZE_COLUMNS):
-            yield bedside.first_day_body_size(stays, tables["chartevents"])
-        if wanted(diagnoses.COMORBIDITY_GROUPS):
+        def comorbidities() -> DataFrame:
             flags = diagnoses.comorbidity_flags(tables["admissions"], tables["diagnoses_icd"], tables["d_icd_diagnoses"])
-            yield diagnoses.for_stays(stays, diagnoses.comorbidity_groups(flags))
-        if wanted(diagnoses.HOSPITAL_INFECTIONS):
-            yield diagnoses.for_stays(stays, diagnoses.hospital_infection_flags(tables["diagnoses_icd"]))
-        if wanted(INFECTION_SOURCES):
-            yield self.reviews.select("icustay_id", *INFECTION_SOURCES)
+            return diagnoses.for_stays(stays, diagnoses.comorbidity_groups(flags))
+
+        def hospital_infections() -> DataFrame:
+            return diagnoses.for_stays(stays, diagnoses.hospital_infection_flags(tables["diagnoses_icd"]))
+
+        suppliers = {
+            exposure.EXPOSURE_COLUMNS: lambda: exposure.stay_exposure(stays, arterial, closed_tail=closed_tail),
+            gases.FIRST_DAY_PO2: lambda: gases.first_day_po2(stays, arterial),
+            tuple(labs.LAB_COLUMNS): lambda: labs.first_day_labs(stays, tables["labevents"], extremes),
+            bedside.BODY_SIZE_COLUMNS: lambda: bedside.first_day_body_size(stays, tables["chartevents"]),
+            tuple(diagnoses.COMORBIDITY_GROUPS): comorbidities,
+            tuple(diagnoses.HOSPITAL_INFECTIONS): hospital_infections,
+            INFECTION_SOURCES: lambda: self.reviews.select("icustay_id", *INFECTION_SOURCES),
+        }
+        needed = {supplied: build for supplied, build in suppliers.items() if not set(columns).isdisjoint(supplied)}
+        return [gases.first_day_gases(stays, arterial), *run_together(tables.spark, needed).values()]

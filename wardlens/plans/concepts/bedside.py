@@ -3,7 +3,7 @@
 A reading is the greatest finite value charted for a stay, label and time that wasn't struck out.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from wardlens.functions.numbers import UNITS_PER_ONE, exact_units, is_finite, ro
 from wardlens.operators.features import pivot_measurements
 from wardlens.operators.intervals import value_intervals
 from wardlens.operators.joins import spread_join
-from wardlens.operators.skew import Split, plan_split
+from wardlens.operators.skew import Split, hot_keys_apart, plan_split
 from wardlens.operators.temporal import as_of_join, carry_forward, interval_join
 from wardlens.operators.weighting import time_weighted_average
 from wardlens.plans.concepts.stays import END_OF_FIRST_DAY, FIRST_DAY_HOURS, LAB_LEAD_HOURS
@@ -42,53 +42,71 @@ def _readings(charted: DataFrame) -> DataFrame:
     return charted.groupBy("icustay_id", "label", "charttime").agg(F.max("valuenum").alias("value"))
 
 
-def stay_readings(stays: DataFrame, chartevents: DataFrame, labels: Iterable[str]) -> tuple[DataFrame, Split]:
-    """The readings (``label``, ``charttime``, ``value``) beside their stay's times, and the split of hot stays."""
-    charted = _charted(chartevents, labels)
-    split = plan_split(charted, ["icustay_id"], "charttime")
-    return spread_join(_readings(split.colocate(charted)), stays.select("icustay_id", "intime", "outtime"), split), split
+def _from_readings(
+    stays: DataFrame, chartevents: DataFrame, labels: Iterable[str], derive: Callable[[DataFrame, Split], DataFrame]
+) -> DataFrame:
+    """Derive something stay by stay from the readings (``label``, ``charttime``, ``value``) and the stay's times."""
+
+    def with_times(charted: DataFrame, split: Split) -> DataFrame:
+        return derive(spread_join(_readings(charted), stays.select("icustay_id", "intime", "outtime"), split), split)
+
+    return hot_keys_apart(_charted(chartevents, labels), ["icustay_id"], "charttime", with_times)
 
 
 def first_day_vitals(stays: DataFrame, chartevents: DataFrame) -> DataFrame:
     """Per stay with readings on day one: each vital sign's least, greatest and mean value, and the urine output."""
-    readings, _ = stay_readings(stays, chartevents, [*VITAL_SIGNS, "urine"])
     summaries = {
         f"{sign}_{fold}": f"{fold}(IF(label = '{sign}', value, NULL))"
         for sign in VITAL_SIGNS
         for fold in ("min", "max", "mean")
     }
     summaries["urine_total"] = "sum(IF(label = 'urine', value, NULL))"
-    return readings.where(_ON_FIRST_DAY).groupBy("icustay_id").agg(*aliased(summaries))
+
+    def summarise(readings: DataFrame, _: Split) -> DataFrame:
+        return readings.where(_ON_FIRST_DAY).groupBy("icustay_id").agg(*aliased(summaries))
+
+    return _from_readings(stays, chartevents, [*VITAL_SIGNS, "urine"], summarise)
 
 
 def time_weighted_vitals(stays: DataFrame, chartevents: DataFrame) -> DataFrame:
     """The time-weighted mean over day one of each vital sign and of the inspired oxygen."""
-    readings, split = stay_readings(stays, chartevents, [*VITAL_SIGNS, "fio2"])
-    return time_weighted_average(readings, ["icustay_id", "label"], "charttime", "value", "intime", FIRST_DAY_HOURS, split=split)
+
+    def average(readings: DataFrame, split: Split) -> DataFrame:
+        series = ["icustay_id", "label"]
+        return time_weighted_average(readings, series, "charttime", "value", "intime", FIRST_DAY_HOURS, split=split)
+
+    return _from_readings(stays, chartevents, [*VITAL_SIGNS, "fio2"], average)
 
 
 def first_day_body_size(stays: DataFrame, chartevents: DataFrame) -> DataFrame:
     """The first height and weight charted within a day of entry, and the body mass index, to two decimals."""
-    readings, _ = stay_readings(stays, chartevents.where("valuenum > 0"), ["height", "weight"])
-    near_entry = readings.where(f"charttime >= intime - INTERVAL {FIRST_DAY_HOURS} HOURS AND charttime <= {END_OF_FIRST_DAY}")
-    earliest = {label: f"min_by(value, IF(label = '{label}', charttime, NULL))" for label in ("height", "weight")}
+    labels = ("height", "weight")
+    near_entry = f"charttime >= intime - INTERVAL {FIRST_DAY_HOURS} HOURS AND charttime <= {END_OF_FIRST_DAY}"
+
+    def earliest(readings: DataFrame, _: Split) -> DataFrame:
+        firsts = {label: f"min_by(value, IF(label = '{label}', charttime, NULL))" for label in labels}
+        return readings.where(near_entry).groupBy("icustay_id").agg(*aliased(firsts))
+
     bmi = round_quotient(
         "try_divide(weight, pow(height / 100, 2))",
-        numerator=exact_units("weight") * (100**2 * UNITS_PER_ONE),
-        denominator=exact_units("height") * exact_units("height"),
+        numerator=f"{exact_units('weight')} * {100**2 * UNITS_PER_ONE}",
+        denominator=f"{exact_units('height')} * {exact_units('height')}",
         digits=2,
     )
     sizes = dict(zip(BODY_SIZE_COLUMNS, (round_to("height", 2), round_to("weight", 2), bmi)))
-    return near_entry.groupBy("icustay_id").agg(*aliased(earliest)).select("icustay_id", *aliased(sizes))
+    measured = _from_readings(stays, chartevents.where("valuenum > 0"), labels, earliest)
+    return measured.select("icustay_id", *aliased(sizes))
 
 
 def coma_assessments(stays: DataFrame, chartevents: DataFrame) -> DataFrame:
     """Every time on day one at which a part of the coma scale was charted, with all three parts filled in."""
-    readings, split = stay_readings(stays, chartevents, BEST_RESPONSES)
-    parts = pivot_measurements("label", {part: (part, "value") for part in BEST_RESPONSES})
-    charted = readings.where(_ON_FIRST_DAY).groupBy("icustay_id", "charttime").agg(*parts)
-    carried = carry_forward(charted, ["icustay_id"], "charttime", list(BEST_RESPONSES), RESPONSE_VALID_HOURS, split)
-    return carried.fillna(BEST_RESPONSES)
+
+    def assess(readings: DataFrame, split: Split) -> DataFrame:
+        parts = pivot_measurements("label", {part: (part, "value") for part in BEST_RESPONSES})
+        charted = readings.where(_ON_FIRST_DAY).groupBy("icustay_id", "charttime").agg(*parts)
+        return carry_forward(charted, ["icustay_id"], "charttime", list(BEST_RESPONSES), RESPONSE_VALID_HOURS, split)
+
+    return _from_readings(stays, chartevents, BEST_RESPONSES, assess).fillna(BEST_RESPONSES)
 
 
 def first_day_coma_score(assessments: DataFrame) -> DataFrame:
@@ -126,9 +144,12 @@ def first_day_oxygenation(stays: DataFrame, gases: DataFrame, chartevents: DataF
 
 def weight_intervals(stays: DataFrame, chartevents: DataFrame) -> DataFrame:
     """Periods that cover a stay from entry to exit, each with the weight charted at its start."""
-    readings, split = stay_readings(stays, chartevents.where("valuenum > 0"), ["weight"])
-    during_stay = readings.where("charttime >= intime AND (outtime IS NULL OR charttime < outtime)")
-    return value_intervals(during_stay, ["icustay_id"], "charttime", "outtime", split).selectExpr(
+
+    def periods(readings: DataFrame, split: Split) -> DataFrame:
+        during_stay = readings.where("charttime >= intime AND (outtime IS NULL OR charttime < outtime)")
+        return value_intervals(during_stay, ["icustay_id"], "charttime", "outtime", split)
+
+    return _from_readings(stays, chartevents.where("valuenum > 0"), ["weight"], periods).selectExpr(
         "icustay_id",
         "INT(interval_num) AS interval_num",
         "IF(interval_num = 1, intime, charttime) AS starttime",

@@ -10,7 +10,7 @@ from wardlens.functions.numbers import is_finite
 from wardlens.functions.times import hours_between
 from wardlens.operators.features import first_measurement
 from wardlens.operators.ordered import previous, scan
-from wardlens.operators.skew import plan_split
+from wardlens.operators.skew import Split, hot_keys_apart
 from wardlens.operators.temporal import interval_join
 from wardlens.plans.concepts.stays import FIRST_DAY_HOURS, LAB_LEAD_HOURS
 
@@ -66,12 +66,14 @@ def first_values(stays: DataFrame, labevents: DataFrame, carry: str) -> DataFram
 def result_changes(labevents: DataFrame) -> DataFrame:
     """Each result with the hours since, and the change from, the patient's previous result of the same item."""
     series = ["subject_id", "itemid"]
-    results = _numeric_results(labevents)
-    split = plan_split(results, series, "charttime")
-    greatest = split.colocate(results).groupBy(*series, "charttime").agg(F.max("valuenum").alias("valuenum"))
-    earlier = {"last_time": previous("charttime"), "last_value": previous("valuenum")}
-    changes = {"gap_hours": hours_between("last_time", "charttime"), "change": "valuenum - last_value"}
-    return scan(greatest, series, "charttime", earlier, split).select(*greatest.columns, *aliased(changes))
+
+    def changes(results: DataFrame, split: Split) -> DataFrame:
+        greatest = results.groupBy(*series, "charttime").agg(F.max("valuenum").alias("valuenum"))
+        earlier = {"last_time": previous("charttime"), "last_value": previous("valuenum")}
+        steps = {"gap_hours": hours_between("last_time", "charttime"), "change": "valuenum - last_value"}
+        return scan(greatest, series, "charttime", earlier, split).select(*greatest.columns, *aliased(steps))
+
+    return hot_keys_apart(_numeric_results(labevents), series, "charttime", changes)
 
 
 def _numeric_results(labevents: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from wardlens.functions.numbers import finite
 from wardlens.functions.times import MICROS_PER_HOUR, hours_between, micros_between
 from wardlens.operators.intervals import episodes, value_intervals
 from wardlens.operators.joins import spread_join
-from wardlens.operators.skew import Split, plan_split
+from wardlens.operators.skew import Split, hot_keys_apart
 from wardlens.plans.concepts.stays import END_OF_FIRST_DAY
 
 VASOPRESSORS = ("norepinephrine", "epinephrine", "dopamine", "phenylephrine", "vasopressin")
@@ -25,23 +25,21 @@ def usable_records(therapyevents: DataFrame) -> DataFrame:
     return therapyevents.where(usable).withColumn("rate", F.expr(finite("rate")))
 
 
-def _episodes(therapyevents: DataFrame) -> tuple[DataFrame, Split]:
-    records = usable_records(therapyevents)
-    split = plan_split(records, ["icustay_id"], "starttime")
+def _episodes(records: DataFrame, split: Split) -> DataFrame:
     gap = f"IF(therapy = 'ventilation', {VENTILATION_GAP}, INTERVAL 0 HOURS)"
-    merged = episodes(split.colocate(records), ["icustay_id", "therapy"], "starttime", "endtime", gap, ["rate"], split)
-    return merged.withColumn("duration_hours", hours_between("starttime", "endtime")), split
+    merged = episodes(records, ["icustay_id", "therapy"], "starttime", "endtime", gap, ["rate"], split)
+    return merged.withColumn("duration_hours", hours_between("starttime", "endtime"))
 
 
 def therapy_episodes(therapyevents: DataFrame) -> DataFrame:
     """The numbered episodes of each stay and therapy, with their durations."""
-    merged, _ = _episodes(therapyevents)
-    return merged.selectExpr("icustay_id", "therapy", "INT(episode_num) AS episode_num", "starttime", "endtime", "duration_hours")
+    return hot_keys_apart(usable_records(therapyevents), ["icustay_id"], "starttime", _episodes).selectExpr(
+        "icustay_id", "therapy", "INT(episode_num) AS episode_num", "starttime", "endtime", "duration_hours"
+    )
 
 
 def organ_support(stays: DataFrame, therapyevents: DataFrame) -> DataFrame:
     """Per treated stay: its first ventilation, support on day one, norepinephrine use and dialysis."""
-    merged, split = _episodes(therapyevents)
     ventilated = f"therapy = 'ventilation' AND endtime >= intime AND starttime <= {END_OF_FIRST_DAY}"
     started = f"starttime >= intime AND starttime <= {END_OF_FIRST_DAY} AND starttime <= outtime"
     summaries = {
@@ -52,20 +50,28 @@ def organ_support(stays: DataFrame, therapyevents: DataFrame) -> DataFrame:
         "norepinephrine_max_dose": "max(IF(therapy = 'norepinephrine', rate, NULL))",
         "rrt": "max(IF(therapy = 'dialysis', 1, 0))",
     }
-    return (
-        spread_join(merged, stays.select("icustay_id", "intime", "outtime"), split)
-        .withColumn("micros", micros_between("starttime", "endtime"))
-        .groupBy("icustay_id")
-        .agg(*aliased(summaries))
-    )
+
+    def summarise(records: DataFrame, split: Split) -> DataFrame:
+        return (
+            spread_join(_episodes(records, split), stays.select("icustay_id", "intime", "outtime"), split)
+            .withColumn("micros", micros_between("starttime", "endtime"))
+            .groupBy("icustay_id")
+            .agg(*aliased(summaries))
+        )
+
+    return hot_keys_apart(usable_records(therapyevents), ["icustay_id"], "starttime", summarise)
 
 
 def norepinephrine_dose_intervals(therapyevents: DataFrame) -> DataFrame:
     """Periods of one norepinephrine rate each, which a newer record cuts short, and the amount given in them."""
-    records = usable_records(therapyevents).where("therapy = 'norepinephrine' AND rate IS NOT NULL")
-    split = plan_split(records, ["icustay_id"], "starttime")
-    merged = split.colocate(records).groupBy("icustay_id", "starttime")
-    merged = merged.agg(*aliased({"rate": "max(rate)", "ordered_until": "max(endtime)"}))
-    amount = F.col("rate") * (micros_between("starttime", "endtime") / (MICROS_PER_HOUR // 60))
-    periods = value_intervals(merged, ["icustay_id"], "starttime", "ordered_until", split)
-    return periods.select("icustay_id", "starttime", "endtime", "rate", amount.alias("amount"))
+
+    def periods(records: DataFrame, split: Split) -> DataFrame:
+        greatest = {"rate": "max(rate)", "ordered_until": "max(endtime)"}
+        merged = records.groupBy("icustay_id", "starttime").agg(*aliased(greatest))
+        return value_intervals(merged, ["icustay_id"], "starttime", "ordered_until", split)
+
+    dosed = usable_records(therapyevents).where("therapy = 'norepinephrine' AND rate IS NOT NULL")
+    minutes = micros_between("starttime", "endtime") / (MICROS_PER_HOUR // 60)
+    return hot_keys_apart(dosed, ["icustay_id"], "starttime", periods).select(
+        "icustay_id", "starttime", "endtime", "rate", (F.col("rate") * minutes).alias("amount")
+    )

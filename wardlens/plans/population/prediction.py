@@ -16,7 +16,7 @@ from wardlens.models.design import Formula
 from wardlens.models.effects import INTERCEPT
 from wardlens.models.logistic import fitted_probability, logistic_regression
 from wardlens.operators.joins import assemble_features
-from wardlens.operators.quantiles import numeric_summary
+from wardlens.operators.quantiles import numeric_summary, value_counts
 from wardlens.operators.reshape import to_long
 from wardlens.plans.concepts import diagnoses, gases, labs
 from wardlens.plans.concepts.stays import stay_profile, unmask_ages
@@ -68,7 +68,7 @@ def prediction_inputs(tables: Tables) -> DataFrame:
 
 def train(stays: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
     """The model table learned from these stays. With no stays, every coefficient is 0."""
-    ranges = numeric_summary(to_long(stays, [], inputs), ["variable"], RANGE_QUANTILES).where("n > 0")
+    ranges = numeric_summary(value_counts(to_long(stays, [], inputs)), ["variable"], RANGE_QUANTILES).where("n > 0")
     known = sorted(Input(*row) for row in ranges.select("variable", *RANGE_QUANTILES).collect())
     terms = _terms(known)
     formula = Formula("death_icu", list(terms))

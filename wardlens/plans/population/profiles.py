@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 
 from wardlens.functions.expressions import aliased
 from wardlens.functions.numbers import finite, is_finite
-from wardlens.operators.quantiles import numeric_summary
+from wardlens.operators.quantiles import numeric_summary, value_counts
 from wardlens.operators.reshape import crosstab
-from wardlens.operators.skew import plan_split
 
 ADMISSION_TYPES = ("ELECTIVE", "EMERGENCY", "URGENT", "NEWBORN")
 
@@ -20,7 +19,7 @@ DISTINCT_RELATIVE_SD = 0.02
 def lab_value_profile(labevents: DataFrame) -> DataFrame:
     """Counts, exact quartiles and spread of every item's finite values. A redelivered result counts once."""
     deliveries = labevents.selectExpr("row_id", "itemid", f"{finite('valuenum')} AS value")
-    summary = numeric_summary(deliveries.distinct(), ["itemid"], split=plan_split(deliveries, ["itemid"], "value"))
+    summary = numeric_summary(value_counts(deliveries.distinct().drop("row_id")), ["itemid"])
     return summary.select("itemid", "n", "n_missing", "minimum", "q1", "median", "mean", "q3", "maximum", "sd")
 
 

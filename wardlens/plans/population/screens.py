@@ -13,6 +13,7 @@ from wardlens.operators.compare import anova, kruskal_wallis
 from wardlens.operators.concordance import COUNTS, concordance
 from wardlens.operators.odds import odds_ratio
 from wardlens.operators.profile import null_counts
+from wardlens.operators.quantiles import value_counts
 from wardlens.operators.reshape import to_long
 from wardlens.operators.survival import survival_at
 from wardlens.plans.cohort.columns import SEVERITY_SCORES
@@ -26,9 +27,10 @@ SURVIVAL_DAYS = (7, 14, 28)
 def lab_unit_comparison(stays: DataFrame, labevents: DataFrame) -> DataFrame:
     """Per item, the rank test and the F test of stays' first values between care units."""
     first = first_values(stays.where("first_careunit IS NOT NULL"), labevents, carry="first_careunit")
-    values = pin(first.selectExpr("itemid", "first_careunit AS group", "valuenum AS value"))
-    ranks = kruskal_wallis(values, ["itemid"]).selectExpr("itemid", "n", "n_groups", "statistic AS kruskal_h", "p_value AS kruskal_p")
-    return ranks.join(anova(values, ["itemid"]).selectExpr("itemid", "statistic AS anova_f", "p_value AS anova_p"), "itemid")
+    counts = value_counts(first.selectExpr("itemid", "first_careunit AS group", "valuenum AS value"))
+    ranks = kruskal_wallis(counts, ["itemid"]).withColumnsRenamed({"statistic": "kruskal_h", "p_value": "kruskal_p"})
+    means = anova(counts, ["itemid"]).selectExpr("itemid", "statistic AS anova_f", "p_value AS anova_p")
+    return ranks.drop("df").join(means, "itemid")
 
 
 def lab_mortality_screen(outcomes: DataFrame, labevents: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 SETTINGS = {
@@ -47,7 +48,7 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_together(spark: SparkSession, jobs: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Submit independent jobs at once, so that one job's last tasks don't leave the cluster idle."""
     inherit_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
