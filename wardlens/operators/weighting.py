@@ -8,33 +8,40 @@ from pyspark.sql import functions as F
 from wardlens.functions.expressions import aliased, quoted
 from wardlens.functions.numbers import UNITS_PER_ONE, exact_units, round_quotient
 from wardlens.functions.times import MICROS_PER_HOUR, micros_between
-from wardlens.operators.ordered import previous, row_count, scan
+from wardlens.operators.ordered import before, scan, through
 from wardlens.operators.skew import Split
 
 
 def sample_weights(
-    samples: DataFrame, keys: Sequence[str], time: str, anchor: str, horizon_hours: float, split: Split | None = None
+    samples: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    anchor: str,
+    horizon_hours: float,
+    split: Split | None = None,
 ) -> DataFrame:
-    """The samples at or after the anchor, one per key and time, with the time that each stands for.
+    """Add the time that each sample stands for. A key has one row per time.
 
-    Adds ``sample_num`` from 1 and three durations in microseconds:
+    A sample is a row at or after the anchor that has a value; other rows are kept and get nulls. Adds
+    ``sample_num`` from 1 and three durations in microseconds:
 
     - ``gap``: the time since the previous sample, or since the anchor;
     - ``weight``: the gap for the first sample and for all strictly inside the horizon, else 0;
     - ``closed_weight``: as ``weight``, but the first sample at or past the horizon covers the rest of it.
     """
     horizon = round(horizon_hours * MICROS_PER_HOUR)
-    placed = samples.where(F.col(time) >= F.col(anchor)).withColumn("_at", micros_between(F.col(anchor), F.col(time)))
-    return (
-        scan(placed, keys, time, {"sample_num": row_count(), "_last": previous("_at")}, split)
-        .selectExpr(
-            "*",
-            "_at - coalesce(_last, 0) AS gap",
-            f"CASE WHEN _last IS NULL THEN _at WHEN _at < {horizon} THEN _at - _last ELSE 0 END AS weight",
-            f"IF(_last IS NULL, _at, greatest(least(_at, {horizon}) - _last, 0)) AS closed_weight",
-        )
-        .drop("_at", "_last")
-    )
+    is_sample = F.expr(f"{quoted(time)} >= {quoted(anchor)} AND {quoted(value)} IS NOT NULL")
+    placed = samples.withColumn("_at", F.when(is_sample, micros_between(quoted(anchor), quoted(time))))
+    running = {"_number": through(F.sum, "IF(_at IS NULL, 0L, 1L)"), "_last": before(F.max, "_at")}
+    added = {
+        "sample_num": "_number",
+        "gap": "_at - coalesce(_last, 0)",
+        "weight": f"CASE WHEN _last IS NULL THEN _at WHEN _at < {horizon} THEN _at - _last ELSE 0 END",
+        "closed_weight": f"IF(_last IS NULL, _at, greatest(least(_at, {horizon}) - _last, 0))",
+    }
+    of_samples = (f"IF(_at IS NULL, NULL, {expression}) AS {name}" for name, expression in added.items())
+    return scan(placed, keys, time, running, split).selectExpr(*map(quoted, samples.columns), *of_samples)
 
 
 def weighted_mean(value: str, weight: str) -> str:
@@ -67,5 +74,5 @@ def time_weighted_average(
         "weight_hours": f"sum({weight}) / {MICROS_PER_HOUR}",
         "weighted_mean": weighted_mean(value, weight),
     }
-    weighted = sample_weights(samples.dropna(subset=[value]), keys, time, anchor, horizon_hours, split)
-    return weighted.groupBy(*keys).agg(*aliased(summaries))
+    weighted = sample_weights(samples, keys, time, value, anchor, horizon_hours, split)
+    return weighted.where("sample_num IS NOT NULL").groupBy(*keys).agg(*aliased(summaries))

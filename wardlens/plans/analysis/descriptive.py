@@ -10,10 +10,10 @@ from wardlens.operators.quantiles import value_counts
 from wardlens.operators.reshape import append_rows, to_long
 from wardlens.operators.skew import plan_split
 from wardlens.operators.table_one import OVERALL, print_form, table_one
-from wardlens.plans.cohort.columns import CATEGORICAL_COLUMNS, CONTINUOUS_COLUMNS, LENGTHS_OF_STAY, NOREPINEPHRINE, WORST_GASES
+from wardlens.plans.cohort.columns import CATEGORICAL_COLUMNS, CONTINUOUS_COLUMNS, LENGTHS_OF_STAY, NOREPINEPHRINE
 from wardlens.plans.cohort.exposure import GROUPS
 from wardlens.plans.concepts.diagnoses import COMORBIDITY_GROUPS
-from wardlens.plans.concepts.gases import FIRST_DAY_PO2
+from wardlens.plans.concepts.gas_history import FIRST_DAY_PO2, WORST_GASES
 from wardlens.plans.concepts.labs import LAB_COLUMNS
 from wardlens.plans.concepts.stays import DEATH_FLAGS, unmask_ages
 from wardlens.sources.literals import literal_frame

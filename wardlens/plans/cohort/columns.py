@@ -2,7 +2,7 @@
 
 from wardlens.plans.concepts.bedside import BODY_SIZE_COLUMNS
 from wardlens.plans.concepts.diagnoses import COMORBIDITY_GROUPS, HOSPITAL_INFECTIONS
-from wardlens.plans.concepts.gases import FIRST_DAY_PO2
+from wardlens.plans.concepts.gas_history import FIRST_DAY_PO2, WORST_GASES
 from wardlens.plans.concepts.labs import LAB_COLUMNS
 from wardlens.plans.concepts.stays import DEATH_FLAGS
 from wardlens.sources.schemas import INFECTION_SOURCES
@@ -11,7 +11,6 @@ IDS = ("subject_id", "icustay_id", "hadm_id")
 SEVERITY_SCORES = ("sofa", "sapsii", "apsiii")
 LENGTHS_OF_STAY = ("los_icu", "los_hospital")
 NOREPINEPHRINE = ("norepinephrine_max_dose", "norepinephrine_duration")
-WORST_GASES = ("lactate_max_firstday", "pco2_max_firstday", "ph_min_firstday")
 
 _STAY_MEASURES = (
     *("admission_age", *BODY_SIZE_COLUMNS, *SEVERITY_SCORES, *LENGTHS_OF_STAY),

@@ -1,18 +1,15 @@
-"""The exposure: the time-weighted arterial oxygen pressure over the first ICU day.
-
-The functions take gases per patient by default, or per stay with ``key="icustay_id"``.
-"""
+"""The exposure: the time-weighted arterial oxygen pressure over the first ICU day."""
 
 from pyspark.sql import Column, DataFrame
 
 from wardlens.functions.categories import cut, recode
-from wardlens.functions.expressions import aliased, one_of
+from wardlens.functions.expressions import ColumnLike, one_of
 from wardlens.functions.times import MICROS_PER_HOUR
 from wardlens.operators.joins import spread_join
-from wardlens.operators.skew import plan_split
-from wardlens.operators.temporal import condensed_join
+from wardlens.operators.skew import Split, plan_split
 from wardlens.operators.weighting import rounded_weighted_mean, sample_weights
-from wardlens.plans.concepts.stays import END_OF_FIRST_DAY, FIRST_DAY_HOURS
+from wardlens.plans.concepts.gas_history import gas_history, per_stay
+from wardlens.plans.concepts.stays import FIRST_DAY_HOURS
 
 # Low, normal and high oxygen pressure in mmHg; each class includes its upper bound.
 LOW_OXYGEN, HIGH_OXYGEN = 70, 120
@@ -24,8 +21,7 @@ GROUPS = ("normo", "hyper")
 IN_A_GROUP = one_of("hypero2", GROUPS)
 EXPOSED = "hypero2 = 'hyper'"
 
-CLOSED_TAIL_COLUMNS = ("twavg_closed", "hypero2_closed")
-EXPOSURE_COLUMNS = ("n_samples", "twavg_po2", "hypero2", *CLOSED_TAIL_COLUMNS)
+CLASS_OF_MEAN = {"twavg_po2": "hypero2", "twavg_closed": "hypero2_closed"}
 
 ADMISSION_TYPE_LABELS = {"EMERGENCY": "Emergency/Urgent", "URGENT": "Emergency/Urgent", "ELECTIVE": "Elective"}
 
@@ -38,8 +34,9 @@ def exposure_samples(stays: DataFrame, gases: DataFrame) -> DataFrame:
     """Each stay's oxygen samples from entry on, with the hours since the previous one and their weight."""
     samples = gases.select("subject_id", "charttime", "po2").dropna()
     split = plan_split(samples, ["subject_id"], "charttime")
-    drawn = spread_join(samples, stays.select("subject_id", "icustay_id", "intime"), split)
-    return sample_weights(drawn, ["subject_id", "icustay_id"], "charttime", "intime", FIRST_DAY_HOURS, split).selectExpr(
+    drawn = spread_join(samples, stays.select("subject_id", "icustay_id", "intime"), split).where("charttime >= intime")
+    weighted = sample_weights(drawn, ["subject_id", "icustay_id"], "charttime", "po2", "intime", FIRST_DAY_HOURS, split)
+    return weighted.selectExpr(
         "icustay_id",
         "INT(sample_num) AS sample_num",
         "charttime",
@@ -49,34 +46,37 @@ def exposure_samples(stays: DataFrame, gases: DataFrame) -> DataFrame:
     )
 
 
-def stay_exposure(stays: DataFrame, gases: DataFrame, key: str = "subject_id", closed_tail: bool = False) -> DataFrame:
-    """Per stay with a sample: ``n_samples``, the mean ``twavg_po2`` to two decimals and its class ``hypero2``.
+def with_weights(history: DataFrame, split: Split) -> DataFrame:
+    """Add time weights to a ``gas_history``, given the split of the gases behind it.
 
-    ``closed_tail`` adds ``twavg_closed`` and ``hypero2_closed``, for which the first sample after day one
-    also covers the rest of that day.
+    Of each day after day one only the first sample can have weight, so merging those days loses nothing.
     """
-    keys = list(dict.fromkeys([key, "icustay_id"]))
-    samples = gases.select(key, "charttime", "po2").dropna()
-    # Of each later day only the first sample can have weight, so the others need only be counted.
-    history = condensed_join(
-        stays.select(*keys, "intime"),
-        samples.selectExpr("*", "1L AS n"),
-        key,
-        "charttime",
-        edges=["intime", END_OF_FIRST_DAY],
-        merge={"po2": "min_by(po2, charttime)", "n": "sum(n)"},
-    )
-    means = {"twavg_po2": rounded_weighted_mean("po2", "weight", digits=2)}
-    classes = {"hypero2": oxygen_class("twavg_po2")}
-    if closed_tail:
-        means["twavg_closed"] = rounded_weighted_mean("po2", "closed_weight", digits=2)
-        classes["hypero2_closed"] = oxygen_class("twavg_closed")
-    return (
-        sample_weights(history, keys, "charttime", "intime", FIRST_DAY_HOURS, plan_split(samples, [key], "charttime"))
-        .groupBy(*keys)
-        .agg(*aliased({"n_samples": "sum(n)", **means}))
-        .select("icustay_id", "n_samples", *means, *aliased(classes))
-    )
+    keys = list(dict.fromkeys([*split.keys, "icustay_id"]))
+    return sample_weights(history, keys, "charttime", "po2_first", "intime", FIRST_DAY_HOURS, split)
+
+
+def weighted_means() -> dict[str, ColumnLike]:
+    """Aggregates of a history ``with_weights``: ``n_samples``, and the mean pressure to two decimals.
+
+    For ``twavg_closed``, unlike ``twavg_po2``, the first sample after day one also covers the rest of that day.
+    """
+    return {
+        "n_samples": "sum(IF(sample_num IS NULL, 0, po2_count))",
+        "twavg_po2": rounded_weighted_mean("po2_first", "weight", digits=2),
+        "twavg_closed": rounded_weighted_mean("po2_first", "closed_weight", digits=2),
+    }
+
+
+def with_classes(df: DataFrame) -> DataFrame:
+    """Add the oxygen class of each weighted mean that the frame has."""
+    return df.withColumns({name: oxygen_class(mean) for mean, name in CLASS_OF_MEAN.items() if mean in df.columns})
+
+
+def stay_exposure(stays: DataFrame, gases: DataFrame, key: str = "subject_id") -> DataFrame:
+    """``n_samples``, ``twavg_po2`` and ``hypero2`` of each stay with a sample, from gases per patient or per stay."""
+    history = gas_history(stays, gases, key).where("charttime >= intime AND po2_count > 0")
+    means = per_stay(with_weights(history, plan_split(gases, [key], "charttime")), weighted_means())
+    return with_classes(means.drop("twavg_closed"))
 
 
 def with_report_labels(cohort: DataFrame) -> DataFrame:

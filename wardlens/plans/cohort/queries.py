@@ -92,9 +92,8 @@ def attrition_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_flowchart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow chart's numbers: stage totals, exclusions by first failed rule, and the two group sizes."""
     study = Study.from_folder(spark, data_dir)
-    screened = pin(study.features(IDS))
-    classes = exposure.stay_exposure(screened.where(rules.IN_SHOCK), study.gases)
-    return rules.cohort_flowchart(screened, reviews.ruled_out_stays(study.stays, study.excluded_patients), classes)
+    ruled_out = reviews.ruled_out_stays(study.stays, study.excluded_patients)
+    return rules.cohort_flowchart(study.features(["hypero2"]), ruled_out)
 
 
 def exposure_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +110,7 @@ def exposure_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_closed_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exposure with and without the hours between the last day-one sample and hour 24, and who changes group."""
-    columns = ["icustay_id", "twavg_po2", "hypero2", *exposure.CLOSED_TAIL_COLUMNS]
+    columns = ["icustay_id", "twavg_po2", "hypero2", "twavg_closed", "hypero2_closed"]
     both = Study.from_folder(spark, data_dir).shock_cohort(columns)
     return both.selectExpr("*", "IF(hypero2 <=> hypero2_closed, 0, 1) AS regrouped")
 

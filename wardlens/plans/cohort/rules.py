@@ -59,9 +59,9 @@ def attrition_funnel(features: DataFrame, ruled_out: DataFrame) -> DataFrame:
     return attrition(assemble_features(features, [ruled_out], "icustay_id"), {**ELIGIBILITY, **_SELECTION})
 
 
-def cohort_flowchart(features: DataFrame, ruled_out: DataFrame, exposure: DataFrame) -> DataFrame:
-    """Every number of the flow chart. A stay leaves it at the first rule that it fails."""
+def cohort_flowchart(features: DataFrame, ruled_out: DataFrame) -> DataFrame:
+    """Every number of the flow chart, from features with ``hypero2``. A stay leaves at the first rule it fails."""
     exits = dict(zip((*_INELIGIBLE, *_EXCLUDED), (*ELIGIBILITY.values(), *_SELECTION.values()), strict=True))
-    stays = assemble_features(features, [ruled_out, exposure.select("icustay_id", "hypero2")], "icustay_id")
+    stays = assemble_features(features, [ruled_out], "icustay_id")
     leaf = first_failed(exits, otherwise="coalesce(hypero2, 'no_exposure')")
     return cohort_flow(stays, leaf, FLOWCHART).withColumnRenamed("n", "n_stays")

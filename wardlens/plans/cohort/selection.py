@@ -17,7 +17,7 @@ from wardlens.plans.cohort.columns import (
     CONTINUOUS_COLUMNS,
     FEATURE_COLUMNS,
 )
-from wardlens.plans.concepts import bedside, diagnoses, gases, infection, labs, notes, therapy
+from wardlens.plans.concepts import bedside, diagnoses, gas_history, gases, infection, labs, notes, therapy
 from wardlens.plans.concepts.organ_failure import organ_failure_points
 from wardlens.plans.concepts.stays import DEATH_FLAGS, DETAIL_COLUMNS, for_every_stay, stay_profile
 from wardlens.session import run_together
@@ -64,7 +64,7 @@ def select_cohorts(tables: Tables, commit: Commit) -> None:
     Tables are written in waves. Those of one wave are built at the same time, from the stored copies of earlier ones.
     """
     stays = tables["icustays"]
-    arterial = pin(gases.patient_gases(tables["labevents"], ["po2", "pco2", "ph", "lactate", "fio2"]))
+    arterial = pin(gases.patient_gases(tables["labevents"], [*gas_history.HISTORY_MEASURES, "fio2"]))
     stored = commit.replace_all(_concepts(tables, arterial))
     stored |= commit.replace_all(_derived_concepts(stays, stored))
 
@@ -73,7 +73,10 @@ def select_cohorts(tables: Tables, commit: Commit) -> None:
     features = stored["cohort_features"] = commit.replace("cohort_features", flagged.select(*FEATURE_COLUMNS))
     excluded = keep_exclusion_list(commit, reviews.excluded_patients(stored[reviews.CURRENT_TABLE]))
     septic = features.where(rules.IN_SEPSIS_COHORT)
-    details = [gases.first_day_po2(septic, arterial), stored[reviews.CURRENT_TABLE].select("icustay_id", *INFECTION_SOURCES)]
+    details = [
+        gas_history.per_stay(gas_history.gas_history(septic, arterial), gas_history.first_day_po2()),
+        stored[reviews.CURRENT_TABLE].select("icustay_id", *INFECTION_SOURCES),
+    ]
     stored |= commit.replace_all(
         {
             "sepsis_gases": lambda: cohort_gases(stored["arterial_gases"], septic),
@@ -105,7 +108,7 @@ def _concepts(tables: Tables, arterial: DataFrame) -> Builders:
     return {
         "arterial_gases": lambda: gases.arterial_gases(stays, labevents),
         "first_day_oxygenation": lambda: bedside.first_day_oxygenation(stays, arterial, chartevents),
-        "first_day_gases": lambda: for_every_stay(stays, gases.first_day_gases(stays, arterial)),
+        "first_day_gases": lambda: for_every_stay(stays, gas_history.first_day_gases(stays, arterial)),
         "first_day_labs": lambda: for_every_stay(stays, labs.first_day_labs(stays, labevents)),
         "first_day_body_size": lambda: for_every_stay(stays, bedside.first_day_body_size(stays, chartevents)),
         "first_day_vitals": lambda: for_every_stay(stays, bedside.first_day_vitals(stays, chartevents)),

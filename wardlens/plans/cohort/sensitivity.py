@@ -6,7 +6,7 @@ from wardlens.operators.joins import assemble_features
 from wardlens.operators.odds import odds_ratio, two_by_two
 from wardlens.plans.cohort import exposure, rules
 from wardlens.plans.cohort.study import Study
-from wardlens.plans.concepts.gases import within_stay_po2
+from wardlens.plans.concepts.gas_history import within_stay_po2
 from wardlens.plans.concepts.infection import with_antibiotic_infection
 
 # Each variant names the columns that it replaces, and the stricter definition that replaces them.
@@ -38,5 +38,5 @@ def _candidates(study: Study) -> DataFrame:
     """The stays that some variant may select, with both forms of each definition."""
     candidates = study.candidates(f"{rules.ORGAN_DYSFUNCTION} AND {rules.ON_VASOPRESSORS}", study.excluded_patients)
     own_gases = within_stay_po2(candidates, study.gases).selectExpr("icustay_id", "abg_count AS own_abg_count")
-    stays = assemble_features(study.described(candidates, exposure.EXPOSURE_COLUMNS), [own_gases], "icustay_id")
+    stays = assemble_features(study.described(candidates, ["hypero2", "hypero2_closed"]), [own_gases], "icustay_id")
     return with_antibiotic_infection(stays, study.tables["prescriptions"])

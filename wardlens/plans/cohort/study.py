@@ -6,9 +6,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators.joins import assemble_features
+from wardlens.operators.skew import plan_split
 from wardlens.plans.cohort import exposure, reviews, rules
 from wardlens.plans.cohort.columns import ANALYSIS_COLUMNS, COHORT_COLUMNS, FEATURE_COLUMNS
 from wardlens.plans.concepts import bedside, diagnoses, gases, infection, labs, therapy
+from wardlens.plans.concepts.gas_history import (
+    HISTORY_MEASURES,
+    count_and_extremes,
+    first_day_po2,
+    gas_history,
+    per_stay,
+)
 from wardlens.plans.concepts.stays import stay_profile
 from wardlens.session import run_together
 from wardlens.sources.schemas import INFECTION_SOURCES
@@ -34,7 +42,7 @@ class Study:
     @cached_property
     def gases(self) -> DataFrame:
         """Each patient's arterial gases, with the four measures that the study uses."""
-        return pin(gases.patient_gases(self.tables["labevents"], ["po2", "pco2", "ph", "lactate"]))
+        return pin(gases.patient_gases(self.tables["labevents"], HISTORY_MEASURES))
 
     @cached_property
     def reviews(self) -> DataFrame:
@@ -92,9 +100,8 @@ class Study:
 
     def _summaries(self, stays: DataFrame, columns: Collection[str]) -> list[DataFrame]:
         """The summary of the gases, which the rules need, and each other summary that supplies one of the columns."""
-        tables, arterial = self.tables, self.gases
+        tables = self.tables
         extremes = [extreme for name, extreme in labs.LAB_COLUMNS.items() if name in columns]
-        closed_tail = not set(columns).isdisjoint(exposure.CLOSED_TAIL_COLUMNS)
 
         def comorbidities() -> DataFrame:
             flags = diagnoses.comorbidity_flags(tables["admissions"], tables["diagnoses_icd"], tables["d_icd_diagnoses"])
@@ -104,13 +111,20 @@ class Study:
             return diagnoses.for_stays(stays, diagnoses.hospital_infection_flags(tables["diagnoses_icd"]))
 
         suppliers = {
-            exposure.EXPOSURE_COLUMNS: lambda: exposure.stay_exposure(stays, arterial, closed_tail=closed_tail),
-            gases.FIRST_DAY_PO2: lambda: gases.first_day_po2(stays, arterial),
+            ("abg_count",): lambda: self._gas_summary(stays, columns),
             tuple(labs.LAB_COLUMNS): lambda: labs.first_day_labs(stays, tables["labevents"], extremes),
             bedside.BODY_SIZE_COLUMNS: lambda: bedside.first_day_body_size(stays, tables["chartevents"]),
             tuple(diagnoses.COMORBIDITY_GROUPS): comorbidities,
             tuple(diagnoses.HOSPITAL_INFECTIONS): hospital_infections,
             INFECTION_SOURCES: lambda: self.reviews.select("icustay_id", *INFECTION_SOURCES),
         }
-        needed = {supplied: build for supplied, build in suppliers.items() if not set(columns).isdisjoint(supplied)}
-        return [gases.first_day_gases(stays, arterial), *run_together(tables.spark, needed).values()]
+        needed = {names: build for names, build in suppliers.items() if {"abg_count", *columns}.intersection(names)}
+        return list(run_together(tables.spark, needed).values())
+
+    def _gas_summary(self, stays: DataFrame, columns: Collection[str]) -> DataFrame:
+        wanted = {*columns, *(mean for mean, name in exposure.CLASS_OF_MEAN.items() if name in columns)}
+        history, weighted = gas_history(stays, self.gases), exposure.weighted_means()
+        if wanted.intersection(weighted):
+            history = exposure.with_weights(history, plan_split(self.gases, ["subject_id"], "charttime"))
+        chosen = {name: aggregate for name, aggregate in (first_day_po2() | weighted).items() if name in wanted}
+        return exposure.with_classes(per_stay(history, count_and_extremes() | chosen))

@@ -1,21 +1,15 @@
-"""Arterial blood gases, assembled from single laboratory results.
-
-Laboratory results name a patient but no stay. The summaries here therefore take gases per patient and
-look only at the days that matter to each stay, instead of first copying every gas to every stay.
-"""
+"""Arterial blood gases, assembled from single laboratory results."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.expressions import aliased, one_of
-from wardlens.functions.numbers import UNITS_PER_ONE, exact_units, finite, round_quotient
+from wardlens.functions.expressions import one_of
+from wardlens.functions.numbers import finite
 from wardlens.operators.features import pivot_measurements
 from wardlens.operators.joins import null_safe_join, spread_join
 from wardlens.operators.skew import Split, plan_split
-from wardlens.operators.temporal import condensed_join
-from wardlens.plans.concepts.stays import END_OF_FIRST_DAY, LAB_LEAD_HOURS
 
 # The laboratory's item codes for the parts of a blood gas. Item 50817 belongs to a panel but isn't reported.
 GAS_ITEMS = {
@@ -58,11 +52,6 @@ ARTERIAL, OVERRULED = 1, 2
 SPECIMEN_RANK = f"CASE WHEN value = 'ART' THEN {ARTERIAL} WHEN value > 'ART' THEN {OVERRULED} END"
 IS_ARTERIAL = f"specimen_rank <=> {ARTERIAL}"
 
-FIRST_DAY_PO2 = ("first_po2", "avg_24_po2", "min_24_po2", "max_24_po2")
-
-# The earliest pressure. That of a patient's one panel without a time counts only if there is no other.
-_FIRST_PO2 = "coalesce(min_by(po2_first, IF(po2_count > 0, charttime, NULL)), max(po2_first))"
-
 
 def panel_values(measures: Sequence[str]) -> list[Column]:
     """Aggregates of one panel's results: its ``specimen_rank`` and the greatest finite value of each measure."""
@@ -99,76 +88,3 @@ def arterial_gases(stays: DataFrame, labevents: DataFrame, carry: Sequence[str]
     """Every arterial gas of a patient, with all its items, once for each of the patient's stays."""
     split = plan_split(labevents.where(f"itemid = {GAS_ITEMS['specimen']}"), ["subject_id"], "charttime")
     return attach_to_stays(full_panels(labevents).where(IS_ARTERIAL), stays, split, carry)
-
-
-def first_day_gases(stays: DataFrame, gases: DataFrame) -> DataFrame:
-    """Per stay whose patient has gases: their number, and the worst lactate, pCO2 and pH around day one."""
-    opens = f"intime - INTERVAL {LAB_LEAD_HOURS} HOURS"
-    worst = {"lactate": "max", "pco2": "max", "ph": "min"}
-    history = condensed_join(
-        stays.select("icustay_id", "subject_id", "intime"),
-        gases.selectExpr("*", "1L AS n"),
-        "subject_id",
-        "charttime",
-        edges=[opens, "intime", END_OF_FIRST_DAY],
-        merge={"n": "sum(n)", **{name: f"{fold}({name})" for name, fold in worst.items()}},
-    )
-    in_window = f"charttime >= {opens} AND charttime <= {END_OF_FIRST_DAY}"
-    extremes = {f"{name}_{fold}_firstday": f"{fold}(IF({in_window}, {name}, NULL))" for name, fold in worst.items()}
-    return history.groupBy("icustay_id").agg(*aliased({"abg_count": "sum(n)", **extremes}))
-
-
-def first_day_po2(stays: DataFrame, gases: DataFrame) -> DataFrame:
-    """``FIRST_DAY_PO2`` per stay, over the patient's whole past: neither has a lower bound in time."""
-    history = _po2_history(stays, gases.where("po2 IS NOT NULL"), [END_OF_FIRST_DAY])
-    return history.groupBy("icustay_id").agg(
-        *aliased({"first_po2": _FIRST_PO2, **_po2_statistics("24", f"charttime <= {END_OF_FIRST_DAY}")})
-    )
-
-
-def within_stay_po2(stays: DataFrame, gases: DataFrame) -> DataFrame:
-    """The count and oxygen pressures, on day one and overall, of the gases drawn between entry and exit."""
-    history = _po2_history(stays, gases, ["intime", END_OF_FIRST_DAY, "outtime"])
-    summaries = {
-        "abg_count": "sum(n)",
-        "first_po2": _FIRST_PO2,
-        **_po2_statistics("24", f"charttime <= {END_OF_FIRST_DAY}"),
-        **_po2_statistics("whole", "true"),
-    }
-    during_stay = history.where("charttime >= intime AND (outtime IS NULL OR charttime <= outtime)")
-    return during_stay.groupBy("icustay_id").agg(*aliased(summaries))
-
-
-def _po2_history(stays: DataFrame, gases: DataFrame, edges: Sequence[str]) -> DataFrame:
-    # Each partial result: its value for a single gas, and the aggregate that merges a day of them.
-    partials = {
-        "n": ("1L", "sum(n)"),
-        "po2_count": ("IF(po2 IS NULL, 0L, 1L)", "sum(po2_count)"),
-        "po2_sum": ("po2", "sum(po2_sum)"),
-        "po2_units": (exact_units("po2"), "try_sum(po2_units)"),
-        "po2_min": ("po2", "min(po2_min)"),
-        "po2_max": ("po2", "max(po2_max)"),
-        "po2_first": ("po2", _FIRST_PO2),
-    }
-    return condensed_join(
-        stays.select("icustay_id", "subject_id", "intime", "outtime"),
-        gases.select(*PANEL_KEY, *aliased({name: value for name, (value, _) in partials.items()})),
-        "subject_id",
-        "charttime",
-        edges,
-        merge={name: merge for name, (_, merge) in partials.items()},
-    )
-
-
-def _po2_statistics(span: str, condition: str) -> dict[str, Column | str]:
-    def over(fold: str, partial: str) -> str:
-        return f"{fold}(IF({condition}, {partial}, NULL))"
-
-    count = over("sum", "po2_count")
-    mean = f"try_divide({over('sum', 'po2_sum')}, {count})"
-    exact_count = f"CAST({count} AS DECIMAL(19, 0)) * {UNITS_PER_ONE}"
-    return {
-        f"avg_{span}_po2": round_quotient(mean, over("try_sum", "po2_units"), exact_count, digits=2),
-        f"min_{span}_po2": over("min", "po2_min"),
-        f"max_{span}_po2": over("max", "po2_max"),
-    }

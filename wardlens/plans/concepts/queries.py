@@ -8,7 +8,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.functions.categories import Bands
-from wardlens.plans.concepts import bedside, diagnoses, gases, infection, labs, notes, organ_failure, physiology, therapy
+from wardlens.plans.concepts import (
+    bedside,
+    diagnoses,
+    gas_history,
+    gases,
+    infection,
+    labs,
+    notes,
+    organ_failure,
+    physiology,
+    therapy,
+)
 from wardlens.plans.concepts.stays import DEATH_FLAGS, DETAIL_COLUMNS, for_every_stay, stay_profile
 from wardlens.sources.scratch import pin
 from wardlens.sources.store import Store
@@ -36,15 +47,15 @@ def arterial_gases(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def first_day_gases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's number of arterial gases, and its worst lactate, carbon dioxide and pH around day one."""
     stays, labevents = read_tables(spark, data_dir, "icustays", "labevents")
-    arterial = pin(gases.patient_gases(labevents, ["lactate", "pco2", "ph"]))
-    return for_every_stay(stays, gases.first_day_gases(stays, arterial))
+    arterial = pin(gases.patient_gases(labevents, list(gas_history.WORST)))
+    return for_every_stay(stays, gas_history.first_day_gases(stays, arterial))
 
 
 def within_stay_po2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's oxygen pressures from only the gases drawn during that stay."""
     stays, labevents = read_tables(spark, data_dir, "icustays", "labevents")
     arterial = pin(gases.patient_gases(labevents, ["po2"]))
-    return for_every_stay(stays, gases.within_stay_po2(stays, arterial), {"abg_count": 0})
+    return for_every_stay(stays, gas_history.within_stay_po2(stays, arterial), {"abg_count": 0})
 
 
 def first_day_labs(spark: SparkSession, data_dir: str) -> DataFrame:

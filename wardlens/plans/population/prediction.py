@@ -18,7 +18,7 @@ from wardlens.models.logistic import fitted_probability, logistic_regression
 from wardlens.operators.joins import assemble_features
 from wardlens.operators.quantiles import numeric_summary, value_counts
 from wardlens.operators.reshape import to_long
-from wardlens.plans.concepts import diagnoses, gases, labs
+from wardlens.plans.concepts import diagnoses, gas_history, gases, labs
 from wardlens.plans.concepts.stays import stay_profile, unmask_ages
 from wardlens.sources.literals import literal_frame
 from wardlens.sources.scratch import pin
@@ -58,7 +58,7 @@ def prediction_inputs(tables: Tables) -> DataFrame:
     stays, labevents = tables["icustays"], tables["labevents"]
     conditions = diagnoses.comorbidity_flags(tables["admissions"], tables["diagnoses_icd"], tables["d_icd_diagnoses"])
     summaries = [
-        gases.first_day_gases(stays, pin(gases.patient_gases(labevents, ["lactate", "pco2", "ph"]))),
+        gas_history.first_day_gases(stays, pin(gases.patient_gases(labevents, list(gas_history.WORST)))),
         labs.first_day_labs(stays, labevents, [labs.LAB_COLUMNS[name] for name in INPUTS if name in labs.LAB_COLUMNS]),
         diagnoses.for_stays(stays, diagnoses.comorbidity_groups(conditions)),
     ]

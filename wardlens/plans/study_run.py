@@ -28,7 +28,8 @@ def _chart_flow(tables: Tables, store: Store, commit: Commit) -> None:
     features = store.read("cohort_features")
     excluded = read_id_list(store.spark, store.location(selection.EXCLUSION_LIST), "subject_id")
     ruled_out = reviews.ruled_out_stays(features, excluded)
-    commit.replace("cohort_flowchart", rules.cohort_flowchart(features, ruled_out, store.read("exposure_cohort")))
+    classed = features.join(store.read("exposure_cohort").select("icustay_id", "hypero2"), "icustay_id", "left")
+    commit.replace("cohort_flowchart", rules.cohort_flowchart(classed, ruled_out))
 
 
 def _explore(tables: Tables, store: Store, commit: Commit) -> None:
