@@ -5,6 +5,7 @@ every block about the rows outlasting it, and one task per block for the block's
 by very many rows is always a cut, and the events at cuts are handled from the grouped sums alone.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from wardlens.models.effects import Fit, linear_predictor
 from wardlens.models.likelihoods import efron_block, efron_ties
 from wardlens.models.newton import Evaluation, maximise, solve
 from wardlens.operators.concordance import concordance
-from wardlens.operators.skew import BLOCK, Split, plan_split
+from wardlens.operators.skew import BLOCK, Split, block_rows, plan_split
 
 # The parts of a block in time order: events at its cut, rows censored at its cut, and rows after the cut.
 _DYING, _CENSORED, _INSIDE = range(3)
@@ -49,8 +50,9 @@ def cox_regression(df: DataFrame, time: str, event: str, terms: Sequence[str]) -
     )
     rows = complete.selectExpr(f"DOUBLE({quoted(time)}) AS time", f"DOUBLE({quoted(event)}) AS event", "1D AS x0", *standardized)
     split = plan_split(rows, [], "time", scaled.n)
+    partitions = math.ceil(scaled.n / block_rows(df.sparkSession, scaled.n))
     visited = []
-    with cached(_in_blocks(rows, split)) as blocks:
+    with cached(_in_blocks(rows, split, partitions)) as blocks:
 
         def evaluate(point: np.ndarray) -> Evaluation:
             visited.append(_evaluate(blocks, split, point))
@@ -69,14 +71,14 @@ def cox_regression(df: DataFrame, time: str, event: str, terms: Sequence[str]) -
     return CoxFit.at(optimum, np.diag(1 / scaled.scales), tuple(terms), scaled.n, n_events=n_events, **tests)
 
 
-def _in_blocks(rows: DataFrame, split: Split) -> DataFrame:
+def _in_blocks(rows: DataFrame, split: Split, partitions: int) -> DataFrame:
     """Partition by block, except that the rows at a cut, which are only ever summed, spread over all partitions."""
     at_cut = split.is_at_cut()
     placed = {
         "part": F.when(at_cut, F.expr(f"IF(event = 1, {_DYING}, {_CENSORED})")).otherwise(_INSIDE),
         "spread": F.when(at_cut, F.xxhash64(*rows.columns)).otherwise(0),
     }
-    return split.assign(rows).withColumns(placed).repartition(BLOCK, "spread")
+    return split.assign(rows).withColumns(placed).repartition(partitions, BLOCK, "spread")
 
 
 def _evaluate(blocks: DataFrame, split: Split, point: np.ndarray) -> Evaluation:

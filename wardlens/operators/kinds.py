@@ -45,8 +45,3 @@ def select_columns(
     if between:
         fields = fields[df.columns.index(between[0]) : df.columns.index(between[1]) + 1]
     return [f.name for f in fields if f.name.startswith(prefix) and kind in (None, f.metadata.get("kind"))]
-
-
-def levels_of(df: DataFrame, column: str) -> list:
-    """The declared levels of a categorical column, baseline first."""
-    return list(df.schema[column].metadata["levels"])

@@ -119,9 +119,10 @@ def print_form(table: DataFrame, strata: Sequence[str]) -> DataFrame:
 
     Cells read ``median [q1, q3]``, ``mean (sd)`` or ``n (percent)``.
     """
-    count = F.col("n").cast("string")
     digits = {"percent": 1, "median": 2, "q1": 2, "q3": 2, "mean": 2, "sd": 2}
-    percent, median, q1, q3, mean, sd = (format_fixed(name if name in table.columns else "NULL", digits[name]) for name in digits)
+    table = table.selectExpr("*", *(f"STRING(NULL) AS {name}" for name in {"level", *digits} - set(table.columns)))
+    count = F.col("n").cast("string")
+    percent, median, q1, q3, mean, sd = map(format_fixed, digits, digits.values())
     cell = F.coalesce(
         F.when(F.col("variable") == "n", count),
         F.concat(count, F.lit(" ("), percent, F.lit(")")),

@@ -9,7 +9,7 @@ from wardlens.operators.compare import anova, chi_square, kruskal_wallis
 from wardlens.operators.quantiles import value_counts
 from wardlens.operators.reshape import append_rows, to_long
 from wardlens.operators.skew import plan_split
-from wardlens.operators.table_one import OVERALL, print_form, table_one
+from wardlens.operators.table_one import table_one
 from wardlens.plans.cohort.columns import CATEGORICAL_COLUMNS, CONTINUOUS_COLUMNS, LENGTHS_OF_STAY, NOREPINEPHRINE
 from wardlens.plans.cohort.exposure import GROUPS
 from wardlens.plans.concepts.diagnoses import COMORBIDITY_GROUPS
@@ -85,11 +85,6 @@ def descriptive_table(cohort: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def printed_table(table: DataFrame, layout: Layout) -> DataFrame:
-    """A ``descriptive_table`` as the text that goes into a manuscript."""
-    return print_form(table, [OVERALL, *layout.groups] if layout.overall else layout.groups)
-
-
 def group_comparison_tests(cohort: DataFrame) -> DataFrame:
     """Every applicable test of every variable between the exposure groups."""
     stays = unmask_ages(cohort).withColumnRenamed("hypero2", "group")

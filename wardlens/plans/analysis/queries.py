@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.models.effects import effect_table
 from wardlens.operators.profile import missing_profile
-from wardlens.plans.analysis import adjusted, crude, descriptive, exploration, outcomes
+from wardlens.plans.analysis import adjusted, crude, descriptive, exploration, outcomes, report
 from wardlens.plans.cohort.columns import ANALYSIS_COLUMNS, CONTINUOUS_COLUMNS, LENGTHS_OF_STAY
 from wardlens.plans.cohort.selection import with_kinds
 from wardlens.plans.cohort.study import Study
@@ -90,7 +90,7 @@ def table_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_demographics_printed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demographics table as manuscript text, with the strata side by side."""
-    return descriptive.printed_table(table_demographics(spark, data_dir), descriptive.DEMOGRAPHICS)
+    return report.printed_table(table_demographics(spark, data_dir), descriptive.DEMOGRAPHICS)
 
 
 def table_infection_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +123,11 @@ def crude_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return crude.crude_odds_ratios(_cohort(spark, data_dir))
 
 
+def crude_effect_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled, rounded unadjusted odds ratios behind their forest plot."""
+    return report.crude_effect_table(crude_odds_ratios(spark, data_dir))
+
+
 def cutoff_sweep_crude(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unadjusted odds ratio of ICU death under other definitions of high oxygen."""
     return crude.cutoff_sweep_crude(_cohort(spark, data_dir))

@@ -1,6 +1,6 @@
 """Typed copies of the source tables that analysts can query while the sources move on."""
 
-from collections.abc import Iterable
+import re
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -28,8 +28,8 @@ def snapshot_profile(store: Store) -> DataFrame:
     )
 
 
-def sql_query(store: Store, text: str, names: Iterable[str] = tuple(SCHEMAS)) -> DataFrame:
-    """Run SQL on stored tables, by default the snapshot's, which become temporary views under their names."""
-    for name in names:
+def sql_query(store: Store, text: str) -> DataFrame:
+    """Run SQL on a store. Each table whose name occurs in the text becomes a temporary view of that name."""
+    for name in set(re.findall(r"\w+", text.lower())).intersection(store.names()):
         store.read(name).createOrReplaceTempView(name)
     return store.spark.sql(text)

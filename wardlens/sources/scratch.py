@@ -1,10 +1,12 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,11 +15,12 @@ _choosing_folder = threading.Lock()
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a local session may do without the setting."""
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_folder(context.master))
-    return context.getCheckpointDir()
+        current = context.getCheckpointDir()
+        if current is None or (named and f"{posixpath.normpath(urlparse(named).path)}/" not in current):
+            context.setCheckpointDir(named or _local_folder(context.master))
+        return context.getCheckpointDir()
 
 
 def _local_folder(master: str) -> str:

@@ -53,6 +53,10 @@ class Store:
         """The labels of all commits, oldest first: the record of which stages and loads are done."""
         return list(self._commits().values())
 
+    def names(self) -> list[str]:
+        """The names of all committed tables and exports."""
+        return [name for name in list_names(self.spark, self.root) if not name.startswith("_") and self.exists(name)]
+
     def exists(self, name: str) -> bool:
         return bool(self._current(name))
 

@@ -1,10 +1,12 @@
 """The source tables, wherever they are kept."""
 
 from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardlens.session import run_together
 from wardlens.sources.jdbc import read_jdbc
 from wardlens.sources.schemas import SCHEMAS
 
@@ -62,8 +64,9 @@ class Tables:
     def check(self, names: Iterable[str] = tuple(SCHEMAS)) -> None:
         """Raise a ``SchemaError`` that lists every missing or mistyped column. Reads no rows."""
         problems = []
-        for name in names:
-            stored = {field.name.lower(): field.dataType.simpleString() for field in self._stored_schema(name)}
+        schemas = run_together(self.spark, {name: partial(self._stored_schema, name) for name in names})
+        for name, schema in schemas.items():
+            stored = {field.name.lower(): field.dataType.simpleString() for field in schema}
             for field in _declared(name):
                 expected, found = field.dataType.simpleString(), stored.get(field.name, "missing")
                 if found != expected:

@@ -9,6 +9,8 @@ CSV_DIALECT = {
     "header": True,
     "nullValue": "NA",
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "encoding": "UTF-8",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
