@@ -21,10 +21,29 @@ ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -3.0)
 ODD_TEXTS = (None, "", " ", "NA", 'say "no"', "a,b\\", "two\nlines", "cr\r\nlf\r", " é😀 ", "￮", "#1")
 CODES = ("0389", "038.9", "99731", " 99731", "99664", "99932", "99931", "V10", None, *(f"C{n}" for n in range(17)))
 NOTE_LINES = (
-    *("Study time: 2207-03-08 02:30", "STUDY TIME: 2207-02-30 10:00", "Study time: 2207-03-04 24:00", "Study time:2207-3-4 1:05"),
+    *(
+        "Study time: 2207-03-08 02:30",
+        "STUDY TIME: 2207-02-30 10:00",
+        "Study time: 2207-03-04 24:00",
+        "Study time:2207-3-4 1:05",
+    ),
     *("Indication:  fever: new\t ", "Indication:", " Indication: padded", "image quality: a b", "Image quality: NA"),
-    *("Height (cm): 172.50", "Height (cm): 1720", "Height (cm): 172.", "Weight (kg): 080", "Weight (Kg): 70", "Weight (kg): ٧٠"),
-    *("BP (mmHg): 120/80", "BP (mmHg): 120 / 80", "BP (mmHg): 120/8000", "Heart rate: 61", "Heart rate: 61\t", "see Heart rate: 99"),
+    *(
+        "Height (cm): 172.50",
+        "Height (cm): 1720",
+        "Height (cm): 172.",
+        "Weight (kg): 080",
+        "Weight (Kg): 70",
+        "Weight (kg): ٧٠",
+    ),
+    *(
+        "BP (mmHg): 120/80",
+        "BP (mmHg): 120 / 80",
+        "BP (mmHg): 120/8000",
+        "Heart rate: 61",
+        "Heart rate: 61\t",
+        "see Heart rate: 99",
+    ),
 )
 
 
@@ -56,13 +75,27 @@ class _Records:
         if self.usually(True, False, odds=0.02):
             flag = self.usually(int(died is not None), None, 0, 1)
             gender = self.usually(self.pick("FM"), None, "NA", "")
-            self.add("patients", subject_id=subject_id, gender=gender, dob=self.usually(born, None), dod=died, expire_flag=flag)
+            self.add(
+                "patients",
+                subject_id=subject_id,
+                gender=gender,
+                dob=self.usually(born, None),
+                dod=died,
+                expire_flag=flag,
+            )
         for number in range(admissions):
-            self.admission(subject_id, admitted + timedelta(days=3 * number), stays if number == 0 else 1, bulk if number == 0 else 1)
+            self.admission(
+                subject_id,
+                admitted + timedelta(days=3 * number),
+                stays if number == 0 else 1,
+                bulk if number == 0 else 1,
+            )
 
     def admission(self, subject_id: int, admitted: datetime, stays: int, bulk: int) -> None:
         ids = {"subject_id": subject_id, "hadm_id": next(self.ids)}
-        left = self.usually(admitted + timedelta(days=round(self.random.expovariate(0.1), 1)), None, admitted - timedelta(1))
+        left = self.usually(
+            admitted + timedelta(days=round(self.random.expovariate(0.1), 1)), None, admitted - timedelta(1)
+        )
         kind = self.usually(self.pick(["EMERGENCY", "URGENT", "ELECTIVE"]), None, "NEWBORN", "urgent", "\\NA", odds=0.1)
         if self.usually(True, False, odds=0.02):
             self.add("admissions", **ids, admittime=admitted, dischtime=left, admission_type=kind)
@@ -72,7 +105,9 @@ class _Records:
         category = self.usually("Echo", " ECHO ", "Echo\n", "Nursing", None, odds=0.3)
         self.add("noteevents", **ids, row_id=next(self.ids), category=category, text=self.usually(text, None, ""))
         for number in range(stays):
-            self.stay(ids, admitted + timedelta(hours=12 * self.random.randrange(number + 1)), bulk if number == 0 else 1)
+            self.stay(
+                ids, admitted + timedelta(hours=12 * self.random.randrange(number + 1)), bulk if number == 0 else 1
+            )
 
     def stay(self, ids: dict, intime: datetime, bulk: int) -> None:
         ids = {**ids, "icustay_id": next(self.ids)}
@@ -93,7 +128,10 @@ class _Records:
             self.treatments(ids, intime + timedelta(hours=40 * batch))
         for _ in range(self.pick([0, 1, 1, 1, 1, 2, 3])):
             sources = {name: self.usually(self.pick([0, 0, 1]), None, 9, odds=0.02) for name in INFECTION_SOURCES}
-            verdict = {"not_sepsis": self.usually(0, 1, None, -1) if bulk == 1 else 0, "reviewed_at": self.pick([None, START, intime])}
+            verdict = {
+                "not_sepsis": self.usually(0, 1, None, -1) if bulk == 1 else 0,
+                "reviewed_at": self.pick([None, START, intime]),
+            }
             self.add("chart_reviews", review_id=next(self.ids), **ids, **sources, **verdict)
 
     def laboratory(self, subject_id: int, intime: datetime) -> None:
@@ -110,7 +148,12 @@ class _Records:
             result(50821, drawn, valuenum=self.number(usual_po2 - 0.02, usual_po2 + self.pick([0.02, 0.02, 40]), 2))
             for itemid, low, high in ((50813, 1.5, 6), (50818, 20, 70), (50820, 7, 7.7), (50816, 10, 150)):
                 result(self.usually(itemid, 50801, 50817, 50828, 50829), drawn, valuenum=self.number(low, high, 2))
-            result(self.usually(50807, 51400, 51401), drawn, value=self.pick(ODD_TEXTS), valuenum=self.usually(None, 1.0, odds=0.5))
+            result(
+                self.usually(50807, 51400, 51401),
+                drawn,
+                value=self.pick(ODD_TEXTS),
+                valuenum=self.usually(None, 1.0, odds=0.5),
+            )
         for itemid in LAB_ITEMS.values():
             for hours in (EDGE_HOURS, (-6, 2, 2, 24)):
                 result(itemid, self.near(intime, hours), valuenum=self.number(0.5, self.pick([3, 14, 200])))
@@ -138,11 +181,24 @@ class _Records:
             start = self.near(intime, starts)
             end = self.near(start or intime, self.usually(lengths, (0, -1)))
             stay = self.usually(ids["icustay_id"], None, 1, odds=0.02)
-            self.add("therapyevents", True, icustay_id=stay, therapy=therapy, starttime=start, endtime=end, rate=self.number(0, 2))
+            self.add(
+                "therapyevents",
+                True,
+                icustay_id=stay,
+                therapy=therapy,
+                starttime=start,
+                endtime=end,
+                rate=self.number(0, 2),
+            )
         for _ in range(3):
-            times = {"charttime": self.usually(self.near(intime), None), "chartdate": self.near(intime, (-48, -24, 4, 28))}
+            times = {
+                "charttime": self.usually(self.near(intime), None),
+                "chartdate": self.near(intime, (-48, -24, 4, 28)),
+            }
             hadm_id, organism = self.usually(ids["hadm_id"], None), self.pick([None, None, "", " ", "MADE-UP GERM"])
-            self.add("microbiologyevents", True, subject_id=ids["subject_id"], hadm_id=hadm_id, org_name=organism, **times)
+            self.add(
+                "microbiologyevents", True, subject_id=ids["subject_id"], hadm_id=hadm_id, org_name=organism, **times
+            )
             self.add(
                 "prescriptions",
                 copies=True,

@@ -1,8 +1,7 @@
 import pytest
 
 from tests.awkward_records import awkward_records
-from tests.support import write_sources
-from wardlens.operators.skew import BLOCK_ROWS_SETTING
+from tests.support import TINY_BLOCKS, write_sources
 from wardlens.session import build_session, settings_applied
 
 
@@ -25,8 +24,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def tiny_blocks(spark):
-    """Makes any key with more than a handful of rows hot, so that small inputs take the paths meant for huge ones."""
-    with settings_applied(spark, {BLOCK_ROWS_SETTING: "4"}):
+    with settings_applied(spark, TINY_BLOCKS):
         yield
 
 
@@ -40,8 +38,3 @@ def either_path(request):
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("awkward"), awkward_records())
-
-
-@pytest.fixture(scope="session")
-def empty_folder(tmp_path_factory):
-    return write_sources(tmp_path_factory.mktemp("empty"), {})

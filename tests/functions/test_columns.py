@@ -136,7 +136,9 @@ def test_printed_numbers(evaluate):
 
 def test_tails_match_their_closed_forms(evaluate):
     statistics = [0.0, 0.5, 3.841459, 40.0]
-    assert evaluate(chi_square_p("x", "1"), statistics) == pytest.approx([math.erfc((x / 2) ** 0.5) for x in statistics])
+    assert evaluate(chi_square_p("x", "1"), statistics) == pytest.approx(
+        [math.erfc((x / 2) ** 0.5) for x in statistics]
+    )
     assert evaluate(chi_square_p("x", "2"), statistics) == pytest.approx([math.exp(-x / 2) for x in statistics])
     assert evaluate(f_p("x", "2", "10"), statistics) == pytest.approx([(1 + x / 5) ** -5 for x in statistics])
 

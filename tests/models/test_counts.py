@@ -10,7 +10,9 @@ from wardlens.models.design import Formula
 def assert_maximises_truncated_likelihood(x: np.ndarray, y: np.ndarray, estimates: np.ndarray, errors: np.ndarray):
     axes = np.eye(len(estimates)) * 1e-3
     axes[:-1, :-1] = textbook.even_steps(x)
-    score, information = textbook.derivatives(lambda at: textbook.truncated_negbin_log_likelihood(x, y, at), estimates, axes)
+    score, information = textbook.derivatives(
+        lambda at: textbook.truncated_negbin_log_likelihood(x, y, at), estimates, axes
+    )
     covariance = np.linalg.inv(information)
     assert covariance @ score / errors == pytest.approx(0, abs=1e-4)
     assert errors == pytest.approx(np.sqrt(np.diag(covariance)), rel=1e-4)
@@ -28,7 +30,9 @@ def test_fits_whole_days_from_one_on_and_only_overdispersed_ones(spark):
     }
     days["spread"][:3] = np.nan, -4, 0.99
 
-    fits = truncated_negbin(spark.createDataFrame(pd.DataFrame({"x": x, **days})), {name: Formula(name, ["x"]) for name in days})
+    fits = truncated_negbin(
+        spark.createDataFrame(pd.DataFrame({"x": x, **days})), {name: Formula(name, ["x"]) for name in days}
+    )
 
     assert {name: (fit.converged, fit.n) for name, fit in fits.items()} == {
         name: (name == "spread", (values >= 1).sum()) for name, values in days.items()

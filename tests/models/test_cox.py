@@ -20,7 +20,9 @@ def assert_matches_efron(x, time, event, estimates, errors, summary):
     assert (summary.n, summary.n_events) == (len(time), event.sum())
     assert summary.lr_statistic == pytest.approx(2 * (log_likelihood(estimates) - log_likelihood(zero)))
     assert summary.wald_statistic == pytest.approx(estimates @ information @ estimates, rel=1e-4)
-    assert summary.score_statistic == pytest.approx(null_score @ np.linalg.solve(null_information, null_score), rel=1e-4)
+    assert summary.score_statistic == pytest.approx(
+        null_score @ np.linalg.solve(null_information, null_score), rel=1e-4
+    )
     assert summary.concordance == pytest.approx((concordant + tied / 2) / (concordant + discordant + tied))
 
 
@@ -46,7 +48,12 @@ def test_a_third_of_the_rows_at_one_time(spark, either_path):
 
 
 @pytest.mark.parametrize(
-    "event, term", [("0", "id % 2"), ("1", "3"), ("1", "id"), ("id % 2", "id % 2")], ids=["no events", "constant", "ordered", "immune"]
+    "event, term", [("0", "id % 2"), ("1", "3"), ("1", "id"), ("id % 2", "id % 2")], ids=[
+        "no events",
+        "constant",
+        "ordered",
+        "immune",
+    ]
 )
 def test_no_finite_fit(spark, event, term):
     rows = spark.range(30).selectExpr("id AS time", f"{event} AS event", f"{term} AS x")

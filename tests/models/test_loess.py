@@ -7,7 +7,9 @@ from wardlens.models.loess import loess
 
 
 def smooth(spark, x, y):
-    return loess(spark.createDataFrame(pd.DataFrame({"x": x, "y": y}), "x DOUBLE, y DOUBLE"), "x", "y", points=20).collect()
+    return loess(
+        spark.createDataFrame(pd.DataFrame({"x": x, "y": y}), "x DOUBLE, y DOUBLE"), "x", "y", points=20
+    ).collect()
 
 
 def test_curve_and_band_follow_the_local_least_squares_fit(spark, either_path):

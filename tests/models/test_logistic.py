@@ -28,7 +28,11 @@ def test_one_flag_reproduces_the_two_by_two_table(spark, trial):
     assert intercept.high == pytest.approx(math.exp(-1.386294 + 1.959964 * 0.25), abs=1e-6)
     assert (slope.estimate, slope.std_error, slope.p_value) == pytest.approx((0.538997, 0.331842, 0.104321), abs=1e-6)
     assert (slope.low, slope.high) == pytest.approx((0.899768, 3.321816), abs=1e-6)
-    assert (statistics.deviance, statistics.null_deviance, statistics.aic) == pytest.approx((222.253345, 224.934058, 226.253345))
+    assert (
+        statistics.deviance,
+        statistics.null_deviance,
+        statistics.aic,
+    ) == pytest.approx((222.253345, 224.934058, 226.253345))
     assert tuple(effect_table(coefficient_table(spark, fits), {"exposed": "Exposure"}).first()) == (
         (1, 1, "Exposure", 1.71, "[0.9-3.32]", 0.104)
     )
@@ -40,7 +44,9 @@ def test_probabilities_sum_to_the_events(trial):
 
 
 def test_a_model_without_a_finite_fit_leaves_the_others_alone(trial):
-    rows = trial.selectExpr("*", "7.1 AS constant", "2 * exposed AS twice", "died * exposed AS fatal", "DOUBLE(NULL) AS blank")
+    rows = trial.selectExpr(
+        "*", "7.1 AS constant", "2 * exposed AS twice", "died * exposed AS fatal", "DOUBLE(NULL) AS blank"
+    )
     terms = {
         "fine": ["exposed"],
         "constant": ["constant"],
@@ -49,18 +55,24 @@ def test_a_model_without_a_finite_fit_leaves_the_others_alone(trial):
         "partly separated": ["fatal"],
         "no rows": ["blank"],
     }
-    fits = logistic_regression(rows, {name: Formula("died", columns) for name, columns in terms.items()}, profile=["exposed"])
+    fits = logistic_regression(
+        rows, {name: Formula("died", columns) for name, columns in terms.items()}, profile=["exposed"]
+    )
     assert [name for name, fit in fits.items() if fit.converged] == ["fine"]
     assert (fits["no rows"].n, fits["separated"].n, fits["separated"].n_events) == (0, 200, 50)
 
 
 def test_each_model_uses_its_own_complete_rows_in_any_partitioning(spark, monkeypatch):
     random = np.random.default_rng(1)
-    rows = pd.DataFrame({"a": random.normal(7.3, 0.05, 300), "b": random.normal(0, 900, 300), "y": random.integers(0, 2, 300)})
+    rows = pd.DataFrame(
+        {"a": random.normal(7.3, 0.05, 300), "b": random.normal(0, 900, 300), "y": random.integers(0, 2, 300)}
+    )
     rows.loc[::7, "a"] = np.nan
     monkeypatch.setattr(design, "MAX_COLLECTED_SUMS", 2)
 
-    fits = logistic_regression(spark.createDataFrame(rows).repartition(7), {name: Formula("y", [name]) for name in "ab"})
+    fits = logistic_regression(
+        spark.createDataFrame(rows).repartition(7), {name: Formula("y", [name]) for name in "ab"}
+    )
 
     for name, fit in fits.items():
         known = rows.dropna(subset=name)
@@ -70,7 +82,9 @@ def test_each_model_uses_its_own_complete_rows_in_any_partitioning(spark, monkey
 
 
 def test_design_matrix_codes_declared_levels_against_the_baseline(spark):
-    rows = spark.createDataFrame([(1, "low", 3), (2, "mid", 4), (3, "top", 5), (4, None, 6), (5, "low", None)], "id INT, dose STRING, age INT")
+    rows = spark.createDataFrame(
+        [(1, "low", 3), (2, "mid", 4), (3, "top", 5), (4, None, 6), (5, "low", None)], "id INT, dose STRING, age INT"
+    )
     matrix = design_matrix(declare_kinds(rows, ["age"], ["dose"], {"dose": "mid"}), ["dose", "age"], keep=["id"])
     assert matrix.columns == ["doselow", "dosetop", "age", "id"]
     assert sorted(map(tuple, matrix.collect())) == [(0, 0, 4, 2), (0, 1, 5, 3), (1, 0, 3, 1)]
@@ -88,11 +102,15 @@ def test_screen_fits_every_key_whose_outcomes_overlap(spark, either_path):
     }
     rows = [(key, float(x), int(y)) for key, columns in series.items() for x, y in zip(*columns)] + [("small", None, 1)]
 
-    screen = univariate_odds_ratios(spark.createDataFrame(rows, "key STRING, x DOUBLE, y INT"), "key", "x", "y").collect()
+    screen = univariate_odds_ratios(
+        spark.createDataFrame(rows, "key STRING, x DOUBLE, y INT"), "key", "x", "y"
+    ).collect()
 
     assert {row.key for row in screen if row.converged} == {"large", "outlier", "small"}
     for row in screen:
         x, y = map(np.array, series[row.key])
         estimates, errors, _ = textbook.logistic_fit(textbook.with_intercept(x), y)
         assert (row.n, row.n_events) == (len(y), y.sum())
-        assert (row.estimate, row.std_error) == (pytest.approx((estimates[1], errors[1]), abs=1e-6) if row.converged else (None, None))
+        assert (row.estimate, row.std_error) == (
+            pytest.approx((estimates[1], errors[1]), abs=1e-6) if row.converged else (None, None)
+        )

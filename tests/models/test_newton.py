@@ -33,7 +33,9 @@ def test_searches_share_their_evaluations():
 
     def evaluate(points):
         calls.append(set(points))
-        return {key: Evaluation(-((at[0] - peaks[key]) ** 2) / 2, peaks[key] - at, np.eye(1)) for key, at in points.items()}
+        return {
+            key: Evaluation(-((at[0] - peaks[key]) ** 2) / 2, peaks[key] - at, np.eye(1)) for key, at in points.items()
+        }
 
     optima = solve_together({key: maximise(np.zeros(1), 1) for key in peaks}, evaluate)
 

@@ -11,7 +11,9 @@ from wardlens.operators.concordance import concordance, count_pairs
 @given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 1), st.integers(-9, 9), st.integers(1, 3)), min_size=1))
 def test_a_block_counts_what_all_pairs_give(cells):
     time, event, risk, n = np.array(cells).T
-    assert count_pairs(time, event == 0, risk, n, n * event) == textbook.pair_counts(*np.repeat([time, event, risk], n, axis=1))
+    assert count_pairs(time, event == 0, risk, n, n * event) == textbook.pair_counts(
+        *np.repeat([time, event, risk], n, axis=1)
+    )
 
 
 def test_counts_may_exceed_64_bits():

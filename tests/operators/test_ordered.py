@@ -69,11 +69,10 @@ def test_scan_equals_a_walk_through_each_key(rows, series, either_path):
 
 
 def test_tied_rows_share_their_running_totals_and_numbers(rows, series, either_path):
-    tied = rows.selectExpr("coalesce(key, -1) AS key", "floor(place / 500) AS place")
-    split = plan_split(tied, ["key"], "place")
-    counted = ordered.scan(tied, ["key"], "place", {"at_most": ordered.through(F.sum, "1")}, split)
+    tied = rows.selectExpr("coalesce(key, -1) AS key", "floor(place / 500) AS place", "place AS id")
+    counted = ordered.scan(tied, ["key"], "place", {"at_most": ordered.through(F.sum, "1")})
 
-    result = ordered.dense_number(counted, split, "number").toPandas()
+    result = ordered.dense_number(counted, plan_split(tied, ["key"], "id"), "place", "number").toPandas()
 
     places = result.groupby("key").place
     assert len(result) == len(series)
@@ -84,7 +83,9 @@ def test_tied_rows_share_their_running_totals_and_numbers(rows, series, either_p
 def test_null_and_infinite_places_keep_their_order_in_any_split(spark):
     places = [None, float("-inf"), -1.0, -0.0, 2.0, float("inf"), float("nan")]
     rows = spark.createDataFrame(list(enumerate(places, 1)), "rank LONG, place DOUBLE")
-    numbered = ordered.scan(rows, [], "place", {"number": ordered.row_count()}, Split((), "place", (0,), (-1.0, 0.0, 5.0)))
+    numbered = ordered.scan(
+        rows, [], "place", {"number": ordered.row_count()}, Split((), "place", (0,), (-1.0, 0.0, 5.0))
+    )
     assert rows_of(numbered, "rank", "number") == [(rank, rank) for rank in range(1, 8)]
 
 

@@ -44,8 +44,16 @@ def test_missing_profile(people):
 
 def test_histogram_bins_are_centred_on_multiples_of_their_width(spark):
     rows = spark.createDataFrame([(x,) for x in (0.0, 5.0, 5.1, 30.0, math.nan, math.inf)], "x DOUBLE")
-    bins = profile.histogram(rows.selectExpr("x", "7 AS constant", "DOUBLE(NULL) AS blank"), ["x", "constant", "blank"], 4)
-    assert rows_of(bins) == [("constant", 1, 7, 0, 6), ("x", 1, 0, 10, 2), ("x", 2, 10, 10, 1), ("x", 3, 20, 10, 0), ("x", 4, 30, 10, 1)]
+    bins = profile.histogram(
+        rows.selectExpr("x", "7 AS constant", "DOUBLE(NULL) AS blank"), ["x", "constant", "blank"], 4
+    )
+    assert rows_of(bins) == [
+        ("constant", 1, 7, 0, 6),
+        ("x", 1, 0, 10, 2),
+        ("x", 2, 10, 10, 1),
+        ("x", 3, 20, 10, 0),
+        ("x", 4, 30, 10, 1),
+    ]
 
 
 def test_the_lowest_edge_belongs_to_the_first_bin(people):
@@ -55,7 +63,9 @@ def test_the_lowest_edge_belongs_to_the_first_bin(people):
 
 
 def test_correlations_use_complete_rows_and_skip_constants(people):
-    matrix = profile.correlation_matrix(people.selectExpr("id + 1e9 AS id", "ward", "0.1 AS flat"), ["id", "ward", "flat"])
+    matrix = profile.correlation_matrix(
+        people.selectExpr("id + 1e9 AS id", "ward", "0.1 AS flat"), ["id", "ward", "flat"]
+    )
     cells = {(row.variable_a, row.variable_b): row.correlation for row in matrix.where("n = 4").collect()}
     assert len(cells) == 9 and cells["id", "id"] == 1
     assert cells["id", "ward"] == cells["ward", "id"] == pytest.approx(-1 / math.sqrt(5))
@@ -65,21 +75,31 @@ def test_correlations_use_complete_rows_and_skip_constants(people):
 def test_reshaping(people):
     assert rows_of(to_long(people.where("id = 5"), ["id"], ["id", "ward"])) == [(5, "id", 5), (5, "ward", None)]
     assert to_long(people, ["id"], []).isEmpty()
-    assert rows_of(crosstab(people, "ward", "word", {"b": "b", "z": "z"}, "other")) == [(9, 1, 0, 1, 2), (10, 1, 0, 0, 1)]
+    assert rows_of(
+        crosstab(people, "ward", "word", {"b": "b", "z": "z"}, "other")
+    ) == [(9, 1, 0, 1, 2), (10, 1, 0, 0, 1)]
     assert rows_of(top_k_counts(people, ["word"], 3), "position", "word") == [(1, "b"), (2, ""), (3, "B")]
 
 
 def test_events_become_columns(spark):
     rows = [(1, "a", 5, 90), (1, "a", 5, 95), (1, "b", 6, 99), (1, "a", None, 1), (1, "b", 1, None), (2, None, 1, 7)]
     events = spark.createDataFrame(rows, "key INT, item STRING, time INT, value INT")
-    wide = events.groupBy("key").agg(*pivot_measurements("item", {"a": ("a", "value")}), *code_flags("item", {"has": "bz"}))
+    wide = events.groupBy("key").agg(
+        *pivot_measurements("item", {"a": ("a", "value")}), *code_flags("item", {"has": "bz"})
+    )
     assert rows_of(wide) == [(1, 95, 1), (2, None, 0)]
     assert rows_of(first_measurement(events, ["key"], "time", "value")) == [(1, 95), (2, 7)]
 
 
 def test_only_the_first_labelled_line_is_read_wherever_it_stands(spark):
     # Made-up report texts.
-    texts = {"Rate (x): 61 ": 61, "words\n" * 30_000 + "\rRATE (X):7": 7, "Rate (x): fast\nRate (x): 8": None, "a Rate (x): 9": None, None: None}
+    texts = {
+        "Rate (x): 61 ": 61,
+        "words\n" * 30_000 + "\rRATE (X):7": 7,
+        "Rate (x): fast\nRate (x): 8": None,
+        "a Rate (x): 9": None,
+        None: None,
+    }
     notes = spark.createDataFrame(list(zip(texts)), "text STRING")
     assert dict(extract_fields(notes, "text", {"rate": Field("Rate (x)", "([0-9]+)", "int")}).collect()) == texts
 

@@ -21,12 +21,18 @@ def grouped(spark, groups):
 
 
 def outcome(test, spark, groups, **options):
-    return test(value_counts(grouped(spark, groups)), ["variable"], **options).select("n", "statistic", "df", "p_value").first()
+    return test(
+        value_counts(grouped(spark, groups)), ["variable"], **options
+    ).select("n", "statistic", "df", "p_value").first()
 
 
 def test_summary_equals_numpy(spark, either_path):
     random = np.random.default_rng(7)
-    series = {"wide": random.normal(1e9, 1, 700), "tied": random.integers(0, 4, 300).astype(float), "one": np.array([2.5])}
+    series = {
+        "wide": random.normal(1e9, 1, 700),
+        "tied": random.integers(0, 4, 300).astype(float),
+        "one": np.array([2.5]),
+    }
     rows = [(key, float(value)) for key, values in series.items() for value in values] + [("one", None), ("none", None)]
     counts = value_counts(spark.createDataFrame(rows, "key STRING, value DOUBLE"))
 
@@ -37,7 +43,9 @@ def test_summary_equals_numpy(spark, either_path):
         values = series[key]
         quantiles = np.quantile(values, [0, 0.25, 0.5, 0.75, 1])
         assert (row.minimum, row.q1, row.median, row.q3, row.maximum) == pytest.approx(quantiles, rel=1e-14)
-        assert (row.n, row.mean, row.sd) == pytest.approx((len(values), values.mean(), values.std(ddof=1) if row.n > 1 else None))
+        assert (row.n, row.mean, row.sd) == pytest.approx(
+            (len(values), values.mean(), values.std(ddof=1) if row.n > 1 else None)
+        )
     assert dict(order_statistic(counts.dropna(), ["key"], 500).collect())["wide"] == np.sort(series["wide"])[499]
 
 
@@ -65,7 +73,9 @@ def test_f_test_needs_variation_within_a_group(spark):
 
 def test_standardized_difference(spark):
     assert standardized_difference(grouped(spark, MEASURED), [], "ab").first().smd == pytest.approx(1.475608)
-    assert standardized_difference(grouped(spark, TRIAL), [], "ab", "true").first().smd == pytest.approx(0.232495, abs=1e-6)
+    assert standardized_difference(grouped(spark, TRIAL), [], "ab", "true").first().smd == pytest.approx(
+        0.232495, abs=1e-6
+    )
     assert standardized_difference(grouped(spark, {"a": [1, 2], "b": [3]}), [], "ab").first().smd is None
 
 
@@ -105,7 +115,14 @@ def endings(spark):
 
 
 def test_kaplan_meier(endings, either_path):
-    curve = rows_of(kaplan_meier(endings, "time", "event", ["arm"]).where("arm = 0"), "step", "n_risk", "survival", "std_error", "high")
+    curve = rows_of(
+        kaplan_meier(endings, "time", "event", ["arm"]).where("arm = 0"),
+        "step",
+        "n_risk",
+        "survival",
+        "std_error",
+        "high",
+    )
     assert curve == [
         pytest.approx((1, 5, 0.8, 0.8 * math.sqrt(1 / 20), 1)),
         pytest.approx((2, 4, 0.6, 0.6 * math.sqrt(1 / 20 + 1 / 12), 1)),
@@ -116,8 +133,17 @@ def test_kaplan_meier(endings, either_path):
 
 def test_survival_and_numbers_at_chosen_times(endings, either_path):
     points = survival_at(endings, "time", "event", ["arm"], [1, 4, 5]).where("arm = 1").drop("arm")
-    assert rows_of(points) == [(1, 5, 5, 0, 1), pytest.approx((4, 5, 3, 2, 8 / 15)), pytest.approx((5, 5, 2, 3, 4 / 15))]
-    assert rows_of(number_at_risk(endings, "time", "arm", [1, 2], [0, 4])) == [(1, 0, 5), (1, 4, 3), (2, 0, 0), (2, 4, 0)]
+    assert rows_of(points) == [
+        (1, 5, 5, 0, 1),
+        pytest.approx((4, 5, 3, 2, 8 / 15)),
+        pytest.approx((5, 5, 2, 3, 4 / 15)),
+    ]
+    assert rows_of(number_at_risk(endings, "time", "arm", [1, 2], [0, 4])) == [
+        (1, 0, 5),
+        (1, 4, 3),
+        (2, 0, 0),
+        (2, 4, 0),
+    ]
 
 
 def test_log_rank(endings, either_path):

@@ -11,26 +11,36 @@ from wardlens.operators.weighting import time_weighted_average
 def timed(spark, rows, schema):
     """A frame whose time columns are given in hours."""
     is_time = ["TIME" in column.split()[1] for column in schema.split(",")]
-    return spark.createDataFrame([[hour(v) if timely else v for v, timely in zip(row, is_time)] for row in rows], schema)
+    return spark.createDataFrame(
+        [[hour(v) if timely else v for v, timely in zip(row, is_time)] for row in rows], schema
+    )
 
 
 def test_interval_join_includes_both_ends_and_serves_overlapping_windows(spark):
-    anchors = timed(spark, [(1, 0, "early"), (1, 30, "late"), (2, None, "undated")], "key INT, at TIMESTAMP_NTZ, name STRING")
-    events = timed(spark, [(1, t, t) for t in (-7, -6, 24, 25, None)] + [(2, 0, 0)], "key INT, time TIMESTAMP_NTZ, id INT")
+    anchors = timed(
+        spark, [(1, 0, "early"), (1, 30, "late"), (2, None, "undated")], "key INT, at TIMESTAMP_NTZ, name STRING"
+    )
+    events = timed(
+        spark, [(1, t, t) for t in (-7, -6, 24, 25, None)] + [(2, 0, 0)], "key INT, time TIMESTAMP_NTZ, id INT"
+    )
     pairs = rows_of(interval_join(anchors, events, "key", "at", "time", 6, 24), "name", "id")
     assert pairs == [("early", -6), ("early", 24), ("late", 24), ("late", 25)]
 
 
 def test_either_time_suffices_and_a_pair_comes_once(spark):
     times = [(1, 2), (-20, 20), (None, 3), (99, 3), (3, 99), (25, 24), (99, None), (None, None)]
-    events = timed(spark, [(1, *pair, n) for n, pair in enumerate(times)], "key INT, a TIMESTAMP_NTZ, b TIMESTAMP_NTZ, id INT")
+    events = timed(
+        spark, [(1, *pair, n) for n, pair in enumerate(times)], "key INT, a TIMESTAMP_NTZ, b TIMESTAMP_NTZ, id INT"
+    )
     joined = interval_join(timed(spark, [(1, 0)], "key INT, at TIMESTAMP_NTZ"), events, "key", "at", ["a", "b"], 24, 24)
     assert rows_of(joined, "id") == [(n,) for n in range(6)]
 
 
 def test_condensed_history_gives_the_sums_of_the_full_one(spark):
     generator = random.Random(1)
-    events = [(generator.randrange(3), generator.choice([None, *range(400)]), generator.randrange(99)) for _ in range(3000)]
+    events = [
+        (generator.randrange(3), generator.choice([None, *range(400)]), generator.randrange(99)) for _ in range(3000)
+    ]
     anchors = [(n % 4, n, generator.randrange(200), generator.choice([None, *range(150, 400, 50)])) for n in range(40)]
 
     history = condensed_join(
@@ -44,7 +54,9 @@ def test_condensed_history_gives_the_sums_of_the_full_one(spark):
 
     inside = history.where("time >= opens AND (closes IS NULL OR time <= closes)").groupBy("id").sum("value")
     assert dict(inside.collect()) == {
-        n: sum(value for k, time, value in events if k == key and time is not None and opens <= time <= (closes or time))
+        n: sum(
+            value for k, time, value in events if k == key and time is not None and opens <= time <= (closes or time)
+        )
         for key, n, opens, closes in anchors
         if key < 3 and opens <= (closes or opens)
     }
@@ -54,7 +66,9 @@ def test_condensed_history_gives_the_sums_of_the_full_one(spark):
 
 def test_as_of_join_takes_the_latest_reading_that_is_not_too_old(spark, either_path):
     asked = timed(spark, [(1, t, t) for t in range(-1, 30)] + [(2, 1, 99)], "key INT, time TIMESTAMP_NTZ, id INT")
-    readings = timed(spark, [(1, 0, 10), (1, 2, 20), (1, 2, 25), (1, 3, None), (1, 20, 30)], "key INT, time TIMESTAMP_NTZ, v INT")
+    readings = timed(
+        spark, [(1, 0, 10), (1, 2, 20), (1, 2, 25), (1, 3, None), (1, 20, 30)], "key INT, time TIMESTAMP_NTZ, v INT"
+    )
     found = dict(as_of_join(asked, readings, ["key"], "time", hours=4).select("id", "v").collect())
     held = {0: 10, 1: 10, **dict.fromkeys(range(2, 7), 25), **dict.fromkeys(range(20, 25), 30)}
     assert found == {n: held.get(n) for n in (*range(-1, 30), 99)}
@@ -62,7 +76,11 @@ def test_as_of_join_takes_the_latest_reading_that_is_not_too_old(spark, either_p
 
 def test_episodes_equal_a_sequential_merge(spark, either_path):
     generator = random.Random(2)
-    records = [(n % 2, start, start + generator.choice([1, 2, 3, 90])) for n in range(300) for start in [generator.randrange(5000)]]
+    records = [
+        (n % 2, start, start + generator.choice([1, 2, 3, 90]))
+        for n in range(300)
+        for start in [generator.randrange(5000)]
+    ]
     records += [records[0]] * 100
 
     merged = []

@@ -6,16 +6,27 @@ import pytest
 from tests import textbook
 from tests.models.test_counts import assert_maximises_truncated_likelihood
 from tests.models.test_cox import assert_matches_efron
-from tests.support import data_folder, expected
-from wardlens.plans.analysis import queries
+from tests.support import data_folder, expected, run_queries
 from wardlens.plans.analysis.adjusted import TERM_LABELS, TERMS
 
+FITTED = """
+    mortality_models mortality_model_fit mortality_effect_table fitted_icu_risk risk_exposure_curve
+    cutoff_sweep_adjusted crude_odds_ratios crude_effect_table stay_length_models stay_length_model_fit
+    cox_model cox_model_tests cox_effect_table propensity_balance
+""".split()
+
 
 @pytest.fixture(scope="module", params=["typical", "awkward"])
 def folder(request):
     return data_folder("sf0.01") if request.param == "typical" else request.getfixturevalue("awkward_folder")
 
 
+@pytest.fixture(scope="module")
+def result(spark, folder):
+    finished = run_queries(spark, folder, FITTED)
+    return lambda name: spark.createDataFrame(finished[name].result())
+
+
 @pytest.fixture(scope="module")
 def design(folder):
     return expected("model_design_matrix", folder).to_pandas().set_index("icustay_id")
@@ -33,47 +44,57 @@ def icu_risk(design, x):
 
 def assert_profiled_effect(row, x, y, term):
     estimates, errors, _ = textbook.logistic_fit(x, y)
-    assert np.log([row.ratio, row.low, row.high]) == pytest.approx([estimates[term], *textbook.profile_limits(x, y, term)], abs=1e-6)
+    assert np.log([row.ratio, row.low, row.high]) == pytest.approx(
+        [estimates[term], *textbook.profile_limits(x, y, term)], abs=1e-6
+    )
     assert row.p_value == pytest.approx(textbook.two_sided_p(estimates[term] / errors[term]), rel=1e-5)
 
 
-def test_mortality_models(spark, folder, design, x):
-    rows = queries.mortality_models(spark, folder).collect()
+def test_mortality_models(result, design, x):
+    rows = result("mortality_models").collect()
     assert len(rows) == 33
     for row in rows:
         assert_profiled_effect(row, x, design[row.outcome].to_numpy(), ("intercept", *TERMS).index(row.term))
 
 
-def test_mortality_model_fit(spark, folder, design, x):
-    for row in queries.mortality_model_fit(spark, folder).collect():
+def test_mortality_model_fit(result, folder, design, x):
+    for row in result("mortality_model_fit").collect():
         y, n = design[row.outcome].to_numpy(), len(design)
         best, null = textbook.logistic_fit(x, y)[2], textbook.logistic_fit(x[:, :1], y)[2]
         dropped = expected("analysis_cohort", folder).num_rows - n
-        assert row[1:-1] == pytest.approx((n, y.sum(), dropped, -2 * null, n - 1, -2 * best, n - 11, best, 22 - 2 * best))
+        assert row[1:-1] == pytest.approx(
+            (n, y.sum(), dropped, -2 * null, n - 1, -2 * best, n - 11, best, 22 - 2 * best)
+        )
 
 
-def test_mortality_effect_table(spark, folder, design, x):
-    rows = sorted(queries.mortality_effect_table(spark, folder).collect())
-    assert [row[:3] for row in rows] == [(place, 11 - place, label) for place, label in enumerate(TERM_LABELS.values(), 1)]
+def test_mortality_effect_table(result, design, x):
+    rows = sorted(result("mortality_effect_table").collect())
+    assert [row[:3] for row in rows] == [
+        (place, 11 - place, label) for place, label in enumerate(TERM_LABELS.values(), 1)
+    ]
     for row in rows:
         limits = np.exp(textbook.profile_limits(x, design.death_icu.to_numpy(), row.position))
-        assert row.ci_95 == "[{}-{}]".format(*(np.format_float_positional(limit.round(2), trim="-") for limit in limits))
+        assert row.ci_95 == "[{}-{}]".format(
+            *(np.format_float_positional(limit.round(2), trim="-") for limit in limits)
+        )
 
 
-def test_fitted_icu_risk(spark, folder, design, icu_risk):
-    risks = queries.fitted_icu_risk(spark, folder).select("icustay_id", "probability")
+def test_fitted_icu_risk(result, design, icu_risk):
+    risks = result("fitted_icu_risk").select("icustay_id", "probability")
     assert dict(risks.collect()) == pytest.approx(dict(zip(design.index, icu_risk)))
 
 
-def test_risk_exposure_curve(spark, folder, design, icu_risk):
+def test_risk_exposure_curve(result, design, icu_risk):
     po2 = design.twavg_po2.to_numpy()
-    curve = sorted(queries.risk_exposure_curve(spark, folder).collect())
-    assert [row.smoothed for row in curve] == pytest.approx([textbook.loess_at(po2, icu_risk, at) for at in np.linspace(po2.min(), po2.max(), 80)])
+    curve = sorted(result("risk_exposure_curve").collect())
+    assert [row.smoothed for row in curve] == pytest.approx(
+        [textbook.loess_at(po2, icu_risk, at) for at in np.linspace(po2.min(), po2.max(), 80)]
+    )
     assert all(row.low < row.smoothed < row.high for row in curve)
 
 
-def test_cutoff_sweep_adjusted(spark, folder, design, x):
-    rows = queries.cutoff_sweep_adjusted(spark, folder).collect()
+def test_cutoff_sweep_adjusted(result, design, x):
+    rows = result("cutoff_sweep_adjusted").collect()
     assert sorted(row.cutoff for row in rows) == [100, 200, 300]
     for row in rows:
         swapped = np.column_stack([x[:, 0], design.twavg_po2 > row.cutoff, x[:, 2:]])
@@ -81,9 +102,10 @@ def test_cutoff_sweep_adjusted(spark, folder, design, x):
         assert_profiled_effect(row, swapped, design.death_icu.to_numpy(), 1)
 
 
-def test_crude_odds_ratios(spark, folder):
+def test_crude_odds_ratios(result, folder):
     cohort = expected("analysis_cohort", folder).to_pandas()
-    rows = queries.crude_odds_ratios(spark, folder).collect()
+    rows = result("crude_odds_ratios").collect()
+    assert [row.ratio for row in sorted(result("crude_effect_table").collect())] == [round(r.ratio, 2) for r in rows]
     assert len(rows) == 5
     for row in rows:
         known = cohort.dropna(subset=row.outcome)
@@ -93,12 +115,14 @@ def test_crude_odds_ratios(spark, folder):
             assert_profiled_effect(row, x, exposed, 1)
         else:
             (_, estimate), (_, error), _ = textbook.logistic_fit(x, exposed)
-            assert np.log([row.low, row.ratio, row.high]) == pytest.approx(estimate + 1.959964 * error * np.array([-1, 0, 1]))
+            assert np.log([row.low, row.ratio, row.high]) == pytest.approx(
+                estimate + 1.959964 * error * np.array([-1, 0, 1])
+            )
 
 
-def test_stay_length_models(spark, folder, design, x):
-    table = queries.stay_length_models(spark, folder).toPandas().set_index(["outcome", "term"])
-    for summary in queries.stay_length_model_fit(spark, folder).collect():
+def test_stay_length_models(result, design, x):
+    table = result("stay_length_models").toPandas().set_index(["outcome", "term"])
+    for summary in result("stay_length_model_fit").collect():
         fit, used = table.loc[summary.outcome].loc[["intercept", *TERMS, "log_size"]], design[summary.outcome] >= 1
         days, estimates = np.floor(design[summary.outcome][used]), fit.estimate.to_numpy()
         assert set(fit.n) == {summary.n} == {used.sum()}
@@ -106,19 +130,19 @@ def test_stay_length_models(spark, folder, design, x):
         assert summary.aic == pytest.approx(24 - 2 * textbook.truncated_negbin_log_likelihood(x[used], days, estimates))
 
 
-def test_cox_model(spark, folder, design, x):
-    fit = queries.cox_model(spark, folder).toPandas().set_index("term").loc[list(TERMS)]
+def test_cox_model(result, design, x):
+    fit = result("cox_model").toPandas().set_index("term").loc[list(TERMS)]
     ends = design.los_icu.to_numpy(), design.death_icu.to_numpy()
-    summary = queries.cox_model_tests(spark, folder).first()
+    summary = result("cox_model_tests").first()
     assert_matches_efron(x[:, 1:], *ends, fit.estimate.to_numpy(), fit.std_error.to_numpy(), summary)
-    assert [row.ratio for row in sorted(queries.cox_effect_table(spark, folder).collect())] == list(fit.ratio.round(2))
+    assert [row.ratio for row in sorted(result("cox_effect_table").collect())] == list(fit.ratio.round(2))
 
 
-def test_propensity_balance(spark, folder, design, x):
+def test_propensity_balance(result, design, x):
     hyper, covariates = x[:, 1] == 1, np.delete(x, 1, axis=1)
     propensity = 1 / (1 + np.exp(-covariates @ textbook.logistic_fit(covariates, x[:, 1])[0]))
     weights = 1 / np.where(hyper, propensity, 1 - propensity)
-    rows = queries.propensity_balance(spark, folder).collect()
+    rows = result("propensity_balance").collect()
     assert len(rows) == 12
     for row in rows:
         values, groups = design[row.variable].to_numpy(), (~hyper, hyper)

@@ -39,7 +39,11 @@ def test_validation_stores_each_failing_row_with_its_rule(spark, tmp_path):
     }
     queries.source_validation(spark, write_sources(tmp_path / "in", rows), tmp_path / "out")
     store = Store(spark, tmp_path / "out")
-    assert rows_of(store.read("invalid_icustays"), "rule") == [("stay_admission",), ("stay_after_death",), ("stay_times",)]
+    assert rows_of(store.read("invalid_icustays"), "rule") == [
+        ("stay_admission",),
+        ("stay_after_death",),
+        ("stay_times",),
+    ]
     assert rows_of(store.read("invalid_prescriptions"), "icustay_id") == [(None,), (7,), (7,)]
 
 
@@ -65,11 +69,19 @@ def test_gases_are_right_after_every_load(spark, tmp_path):
     loads = [
         ([(None, 50821, None, 80), (0, 50807, "note", None), (1, 50800, "ART", None)], [(hour(1), None, None)]),
         ([], [(hour(1), None, None)]),
-        ([(None, 50800, "ART", None), (0, 50800, "ART", None), (1, 50800, "VEN", None)], [(None, 80, None), (hour(0), None, "note")]),
-        ([(None, 50821, None, 85), (0, 50807, "a", None), (1, 50800, "ART", None)], [(None, 85, None), (hour(0), None, "note")]),
+        (
+            [(None, 50800, "ART", None), (0, 50800, "ART", None), (1, 50800, "VEN", None)],
+            [(None, 80, None), (hour(0), None, "note")],
+        ),
+        (
+            [(None, 50821, None, 85), (0, 50807, "a", None), (1, 50800, "ART", None)],
+            [(None, 85, None), (hour(0), None, "note")],
+        ),
     ]
     for number, (rows, gases) in enumerate(loads):
-        results = [{"subject_id": 1, "charttime": hour(t), "itemid": i, "value": v, "valuenum": n} for t, i, v, n in rows]
+        results = [
+            {"subject_id": 1, "charttime": hour(t), "itemid": i, "value": v, "valuenum": n} for t, i, v, n in rows
+        ]
         store, load = Store(spark, tmp_path), source_frame(spark, "labevents", results)
         assert [gas_refresh.apply_load(store, stays, load, f"load {number}") for _ in range(2)] == [True, False]
         stored = rows_of(store.read(gas_refresh.GAS_TABLE), "icustay_id", "charttime", "po2", "comments")
@@ -97,7 +109,9 @@ def test_review_batches_may_come_in_any_order_and_twice(spark, awkward_folder, t
     store = Store(spark, tmp_path)
     assert_same_rows(store.read(reviews.CURRENT_TABLE), expected("review_merge", awkward_folder))
     slips = {
-        row.review_id: "; ".join(f"{name} is {row[name]}" for name in reviews.TYPED_FLAGS if row[name] not in (0, 1, None))
+        row.review_id: "; ".join(
+            f"{name} is {row[name]}" for name in reviews.TYPED_FLAGS if row[name] not in (0, 1, None)
+        )
         for row in typed.collect()
     }
     assert rows_of(store.read(reviews.INVALID_TABLE), "review_id", "reason") == sorted(s for s in slips.items() if s[1])

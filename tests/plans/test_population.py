@@ -37,7 +37,9 @@ def test_lab_mortality_screen(spark, folder):
 
 def test_sketched_quantiles_keep_their_rank_error(spark, folder):
     results = pd.read_parquet(f"{folder}/labevents.parquet", columns=["itemid", "valuenum"])
-    items = {item: np.sort(values) for item, values in results[np.isfinite(results.valuenum)].groupby("itemid").valuenum}
+    items = {
+        item: np.sort(values) for item, values in results[np.isfinite(results.valuenum)].groupby("itemid").valuenum
+    }
     rows = queries.lab_quantiles_approx(spark, folder).collect()
     assert {row.itemid: row.n for row in rows} == {item: len(values) for item, values in items.items()}
     for row in rows:
@@ -50,7 +52,10 @@ def test_distinct_estimates_are_close(spark, folder):
     codes = pd.read_parquet(f"{folder}/diagnoses_icd.parquet").groupby("icd9_code")
     estimates = queries.patients_per_code_approx(spark, folder).toPandas().set_index("icd9_code").sort_index()
     assert estimates.n_rows.to_dict() == codes.size().to_dict()
-    for column, true in (("approx_patients", codes.subject_id.nunique()), ("approx_admissions", codes.hadm_id.nunique())):
+    for column, true in (
+        ("approx_patients", codes.subject_id.nunique()),
+        ("approx_admissions", codes.hadm_id.nunique()),
+    ):
         error = (estimates[column] - true).abs()
         assert (error <= 0.05 * true + 1).mean() >= 0.95 and (error <= 0.15 * true + 2).all()
 

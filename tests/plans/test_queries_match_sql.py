@@ -2,14 +2,38 @@
 
 import pytest
 
-from tests.support import assert_same_rows, data_folder, expected
+from tests.support import TINY_BLOCKS, assert_same_rows, data_folder, expected, run_queries
 from wardlens.plans.catalog import QUERIES
 from wardlens.plans.plain_sql import plain_sql
+from wardlens.session import settings_applied
 
-STATED_IN_SQL = sorted(QUERIES.keys() & plain_sql().keys())
+STATED_IN_SQL = [name for name in QUERIES if name in plain_sql()]
+
+# The statistics share their cohort and their operators, so a few of them stand for the rest.
+STATISTICS = ("table_survivors", "kaplan_meier_curves", "log_rank_test")
+SPLITTING = [
+    name
+    for name in STATED_IN_SQL
+    if name in STATISTICS or QUERIES[name].__module__.split(".")[2] not in ("analysis", "study_run")
+]
+
+
+@pytest.fixture(scope="module")
+def typical(spark):
+    return run_queries(spark, data_folder("sf0.01"), STATED_IN_SQL)
+
+
+@pytest.fixture(scope="module")
+def awkward(spark, awkward_folder):
+    with settings_applied(spark, {**TINY_BLOCKS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return run_queries(spark, awkward_folder, SPLITTING)
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_typical_records(spark, name):
-    folder = data_folder("sf0.01")
-    assert_same_rows(QUERIES[name](spark, folder), expected(name, folder))
+def test_on_typical_records(typical, name):
+    assert_same_rows(typical[name].result(), expected(name, data_folder("sf0.01")))
+
+
+@pytest.mark.parametrize("name", SPLITTING)
+def test_on_awkward_records_with_hot_keys_split_and_nothing_broadcast(awkward, awkward_folder, name):
+    assert_same_rows(awkward[name].result(), expected(name, awkward_folder))

@@ -68,7 +68,9 @@ def test_exports_have_a_header_and_lose_nothing(store):
         assert_same_rows(selection.read_exported_cohort(store, export), store.read(table), tolerance=0)
         files = Path(store.location(export)).glob("*.csv")
         exported = [row for file in files for row in csv.DictReader(file.read_text("utf-8").splitlines())]
-        assert sum(row["bmi_firstday"] == "NA" for row in exported) == store.read(table).where("bmi_firstday IS NULL").count() > 0
+        assert sum(
+            row["bmi_firstday"] == "NA" for row in exported
+        ) == store.read(table).where("bmi_firstday IS NULL").count() > 0
 
 
 def test_saved_cohorts_keep_kinds_and_levels(store):

@@ -54,7 +54,9 @@ def test_merges_behave_like_a_dictionary_across_compactions(spark, tmp_path, mon
         model = {key: value for key, value in model.items() if (key, step, True) not in changes}
 
         with Store(spark, tmp_path).commit(f"step {step}") as commit:
-            merged = commit.merge("table", literal_frame(spark, changes, f"key INT, value INT, {DELETED} BOOLEAN"), ["key"])
+            merged = commit.merge(
+                "table", literal_frame(spark, changes, f"key INT, value INT, {DELETED} BOOLEAN"), ["key"]
+            )
 
         assert rows_of(merged) == rows_of(Store(spark, tmp_path).read("table"))
         assert set(rows_of(merged)) == set(model.items()) and merged.count() == len(model)

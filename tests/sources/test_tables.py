@@ -20,8 +20,12 @@ def test_check_names_every_missing_and_mistyped_column(spark, tmp_path):
     Tables.from_folder(spark, folder).check()
 
     patients = source_rows("patients", PATIENTS).drop_columns("dod")
-    pq.write_table(patients.set_column(0, "subject_id", patients["subject_id"].cast("string")), tmp_path / "patients.parquet")
-    with pytest.raises(SchemaError, match="patients.subject_id should be bigint but is string; patients.dod .* missing"):
+    pq.write_table(
+        patients.set_column(0, "subject_id", patients["subject_id"].cast("string")), tmp_path / "patients.parquet"
+    )
+    with pytest.raises(
+        SchemaError, match="patients.subject_id should be bigint but is string; patients.dod .* missing"
+    ):
         Tables.from_folder(spark, folder).check()
 
 

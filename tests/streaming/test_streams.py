@@ -62,7 +62,10 @@ def test_late_samples_reweigh_and_remove_a_stay(spark, feeds):
     stays = source_frame(spark, "icustays", [{"icustay_id": n, "subject_id": n, "intime": hour(0)} for n in (1, 2)])
     other = (2, 1, 60, "hypo")
     for delivery, exposures in (
-        ([result(1, 8, 150), result(2, 8, "ART"), result(3, 1, 60, 2), result(4, 1, "ART", 2)], [(1, 1, 150, "hyper"), other]),
+        (
+            [result(1, 8, 150), result(2, 8, "ART"), result(3, 1, 60, 2), result(4, 1, "ART", 2)],
+            [(1, 1, 150, "hyper"), other],
+        ),
         ([result(5, 6, 100), result(6, 6, "ART"), result(1, 8, 150)], [(1, 2, 112.5, "normo"), other]),
         ([result(7, 6, "VEN"), result(8, 8, "MIX")], [other]),
     ):
@@ -110,7 +113,9 @@ def test_streamed_episodes_of_hot_stays_equal_the_batch_ones(feeds, awkward_fold
 
     store = feeds.run(ventilation.track_ventilation_episodes, feeds.stream("therapyevents"))
 
-    streamed, batch = store.read(ventilation.EPISODE_TABLE).drop("reached_24h"), expected("therapy_episodes", awkward_folder)
+    streamed, batch = store.read(ventilation.EPISODE_TABLE).drop("reached_24h"), expected(
+        "therapy_episodes", awkward_folder
+    )
     is_ventilation = [therapy == "ventilation" for therapy in batch["therapy"].to_pylist()]
     assert_same_rows(streamed, batch.filter(is_ventilation).select(streamed.columns))
 
@@ -128,5 +133,7 @@ def test_each_signal_is_written_once_whichever_side_comes_first(feeds):
     ):
         feeds.deliver("microbiologyevents", cultures)
         feeds.deliver("prescriptions", prescriptions)
-        store = feeds.run(infection.track_infection_signals, feeds.stream("microbiologyevents"), feeds.stream("prescriptions"))
+        store = feeds.run(
+            infection.track_infection_signals, feeds.stream("microbiologyevents"), feeds.stream("prescriptions")
+        )
         assert rows_of(infection.stored_signals(store), "hours_to_antibiotic") == list(zip(gaps))

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -14,11 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardlens.operators.skew import BLOCK_ROWS_SETTING
+from wardlens.plans.catalog import QUERIES
 from wardlens.plans.plain_sql import plain_sql
 from wardlens.sources.schemas import SCHEMAS
 
 START = datetime(2207, 3, 7, 20, 0)
 
+# Makes any key with more than a handful of rows hot, so that small inputs take the paths meant for huge ones.
+TINY_BLOCKS = {BLOCK_ROWS_SETTING: "4"}
+
 
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -59,6 +65,12 @@ def expected(name: str, folder: str) -> pa.Table:
     return run_sql(plain_sql()[name], folder)
 
 
+def run_queries(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, Future[pa.Table]]:
+    """Run queries side by side, which is much faster on small data. A failure surfaces when its result is asked for."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """A small frame's rows as sorted tuples, nulls first."""
     rows = map(tuple, (df.select(*columns) if columns else df).collect())

@@ -14,7 +14,9 @@ def with_intercept(x: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(x)), x])
 
 
-def logistic_fit(x: np.ndarray, y: np.ndarray, offset: np.ndarray | float = 0.0) -> tuple[np.ndarray, np.ndarray, float]:
+def logistic_fit(
+    x: np.ndarray, y: np.ndarray, offset: np.ndarray | float = 0.0
+) -> tuple[np.ndarray, np.ndarray, float]:
     """Estimates, standard errors and log-likelihood, by damped iteratively reweighted least squares."""
 
     def log_likelihood(beta: np.ndarray) -> float:
@@ -74,7 +76,9 @@ def derivatives(f: Callable[[np.ndarray], float], at: np.ndarray, axes: np.ndarr
     """The score and information by central differences, stepping along the columns of ``axes``."""
     steps, back = axes.T, np.linalg.inv(axes)
     score = np.array([f(at + a) - f(at - a) for a in steps]) / 2
-    second = np.array([[f(at + a + b) - f(at + a - b) - f(at - a + b) + f(at - a - b) for a in steps] for b in steps]) / 4
+    second = np.array(
+        [[f(at + a + b) - f(at + a - b) - f(at - a + b) + f(at - a - b) for a in steps] for b in steps]
+    ) / 4
     return back.T @ score, -back.T @ second @ back
 
 

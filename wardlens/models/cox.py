@@ -48,7 +48,9 @@ def cox_regression(df: DataFrame, time: str, event: str, terms: Sequence[str]) -
         f"({quoted(term)} - {literal(centre)}) / {literal(scale)} AS x{number}"
         for number, (term, centre, scale) in enumerate(zip(terms, scaled.centres, scaled.scales), 1)
     )
-    rows = complete.selectExpr(f"DOUBLE({quoted(time)}) AS time", f"DOUBLE({quoted(event)}) AS event", "1D AS x0", *standardized)
+    rows = complete.selectExpr(
+        f"DOUBLE({quoted(time)}) AS time", f"DOUBLE({quoted(event)}) AS event", "1D AS x0", *standardized
+    )
     split = plan_split(rows, [], "time", scaled.n)
     partitions = math.ceil(scaled.n / block_rows(df.sparkSession, scaled.n))
     visited = []
@@ -96,7 +98,9 @@ def _evaluate(blocks: DataFrame, split: Split, point: np.ndarray) -> Evaluation:
     return Evaluation.unpack(at_cuts.packed() + decoded_sum(inside.toArrow()))
 
 
-def _sum_over_cuts(blocks: DataFrame, split: Split, names: Sequence[str], point: np.ndarray) -> tuple[Evaluation, np.ndarray]:
+def _sum_over_cuts(
+    blocks: DataFrame, split: Split, names: Sequence[str], point: np.ndarray
+) -> tuple[Evaluation, np.ndarray]:
     """What the events at the cuts add to the likelihood, and per block the moments of the rows that outlast it."""
     size, n_parts = len(names), 3 * (len(split.cuts) + 1)
     moments, event_sums = np.zeros((n_parts, size, size)), np.zeros((n_parts, size))

@@ -136,7 +136,9 @@ def decoded_sum(vectors: pa.Table | pa.RecordBatch) -> np.ndarray:
     return sum(np.frombuffer(vector) for vector in vectors["sums"].to_pylist())
 
 
-def _add_up(of_batch: Callable[[pa.RecordBatch], np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_up(
+    of_batch: Callable[[pa.RecordBatch], np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     total = sum(map(of_batch, batches))
     if isinstance(total, np.ndarray):
         yield pa.record_batch({"sums": [total.tobytes()]})

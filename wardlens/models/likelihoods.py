@@ -61,7 +61,9 @@ def efron_block(time: np.ndarray, event: np.ndarray, x: np.ndarray, point: np.nd
     dying = np.add.reduceat(x * (risk * event)[:, None], starts)
     leaving = np.add.reduceat(x * (risk * (1 - event))[:, None], starts)
     leaving[1:] += dying[:-1]
-    ties, surviving_hazard, dying_hazard = efron_ties(np.add.reduceat(event, starts), dying, later[0] + leaving.cumsum(axis=0))
+    ties, surviving_hazard, dying_hazard = efron_ties(
+        np.add.reduceat(event, starts), dying, later[0] + leaving.cumsum(axis=0)
+    )
 
     # A row is in the risk set of every time up to its own, so its products count with the hazard summed so far.
     survived = np.append(surviving_hazard[::-1].cumsum()[::-1], 0)
@@ -71,7 +73,9 @@ def efron_block(time: np.ndarray, event: np.ndarray, x: np.ndarray, point: np.nd
     return Evaluation(ties.value + observed @ point, ties.score + observed, ties.information + products[1:, 1:])
 
 
-def efron_ties(events: np.ndarray, dying: np.ndarray, surviving: np.ndarray) -> tuple[Evaluation, np.ndarray, np.ndarray]:
+def efron_ties(
+    events: np.ndarray, dying: np.ndarray, surviving: np.ndarray
+) -> tuple[Evaluation, np.ndarray, np.ndarray]:
     """Efron's denominators at each time, in constant work however many events tie.
 
     ``dying`` and ``surviving`` hold per time the sums of ``exp(predictor) * x`` over its events and over

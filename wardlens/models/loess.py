@@ -81,7 +81,9 @@ def _residual_margin(cells: DataFrame, n: int, grid: np.ndarray, smoothed: np.nd
     squares, parameters = (
         cells.selectExpr("*", f"(x - {literal(grid[0])}) / {literal(grid[1] - grid[0])} AS place")
         .withColumn("below", F.expr(f"least(INT(place), {len(grid) - 2})"))
-        .selectExpr(f"sum(n * (variance + pow(mean - {interpolated(smoothed)}, 2)))", f"sum(n * {interpolated(leverage)})")
+        .selectExpr(
+            f"sum(n * (variance + pow(mean - {interpolated(smoothed)}, 2)))", f"sum(n * {interpolated(leverage)})"
+        )
         .first()
     )
     df = max(n - parameters, 1)

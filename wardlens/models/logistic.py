@@ -47,7 +47,9 @@ def logistic_regression(
 
     fits = {}
     for model, scaled in rows.scaled.items():
-        found = {term: (limits[model, term, -1], limits[model, term, 1]) for term in profile if (model, term, 1) in limits}
+        found = {
+            term: (limits[model, term, -1], limits[model, term, 1]) for term in profile if (model, term, 1) in limits
+        }
         details = {"n_events": round(scaled.outcome_sum), "profile_limits": found}
         fits[model] = Fit.at(optima.get(model), scaled.unscaling(), terms[model], scaled.n, **details)
     return fits
@@ -60,7 +62,9 @@ def _start(scaled: Scaled) -> np.ndarray:
 
 def _penalised(plain: Evaluation, point: np.ndarray, ridge: float) -> Evaluation:
     value, score, information = plain
-    return Evaluation(value - ridge * float(point @ point) / 2, score - ridge * point, information + ridge * np.eye(len(point)))
+    return Evaluation(
+        value - ridge * float(point @ point) / 2, score - ridge * point, information + ridge * np.eye(len(point))
+    )
 
 
 def fitted_probability(estimates: Mapping[str, float]) -> Column:
@@ -70,7 +74,9 @@ def fitted_probability(estimates: Mapping[str, float]) -> Column:
 
 def fit_statistics(spark: SparkSession, fits: Mapping[str, Fit]) -> DataFrame:
     """Deviances, degrees of freedom, log-likelihood and AIC per ``model``; only the counts without a fit."""
-    rows = [(model, fit.n, fit.n_events, len(fit.terms), fit.log_likelihood, fit.converged) for model, fit in fits.items()]
+    rows = [
+        (model, fit.n, fit.n_events, len(fit.terms), fit.log_likelihood, fit.converged) for model, fit in fits.items()
+    ]
     schema = "model STRING, n BIGINT, n_events BIGINT, n_terms INT, log_likelihood DOUBLE, converged BOOLEAN"
     intercept_only = "n_events * ln(n_events / n) + (n - n_events) * ln(1 - n_events / n)"
     return literal_frame(spark, rows, schema).selectExpr(

@@ -50,7 +50,9 @@ def univariate_odds_ratios(df: DataFrame, key: str, value: str, outcome: str) ->
         slopes = slopes.unionByName(_fit_in_passes(standardized(large), key, large_keys))
     return (
         keys.join(slopes, key, "left")
-        .selectExpr(quoted(key), "n", "n_events", "slope / scale AS estimate", "error / scale AS std_error", "converged")
+        .selectExpr(
+            quoted(key), "n", "n_events", "slope / scale AS estimate", "error / scale AS std_error", "converged"
+        )
         .withColumns(wald_effect("estimate", "std_error"))
     )
 
@@ -60,7 +62,9 @@ def _fit_in_tasks(cells: DataFrame, key: str) -> DataFrame:
         x, y, copies = (table[name].to_numpy() for name in ("x", "y", "copies"))
         terms = np.column_stack([np.ones(len(x)), x])
         slope, error = _slope(solve(maximise(np.zeros(2), rows=0), lambda point: logistic(y, terms, point, copies)))
-        return pa.table({key: table[key][:1], "slope": pa.array([slope], "double"), "error": pa.array([error], "double")})
+        return pa.table(
+            {key: table[key][:1], "slope": pa.array([slope], "double"), "error": pa.array([error], "double")}
+        )
 
     return cells.groupBy(key).applyInArrow(fit, _keyed_doubles(cells, key, "slope", "error"))
 

@@ -16,13 +16,13 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 
 from wardlens.functions.expressions import aliased, quoted
 from wardlens.functions.numbers import is_finite
+from wardlens.operators.quantiles import value_counts
 from wardlens.operators.skew import BLOCK, Split, plan_split
 from wardlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 COUNTS = ("concordant", "discordant", "tied")
-_SIZES = {"n": "count(*)", "events": "count_if(NOT censored)"}
 
 
 def concordance(df: DataFrame, time: str, event: str, risk: str, by: Sequence[str] = ()) -> DataFrame:
@@ -31,22 +31,21 @@ def concordance(df: DataFrame, time: str, event: str, risk: str, by: Sequence[st
     ``concordance`` is the concordant share, with ties counting half. The counts are decimals, since a few
     billion rows have more pairs than a BIGINT holds. A group without pairs may have no row.
     """
-    rows = (
-        df.selectExpr(*by, f"DOUBLE({quoted(time)}) AS time", f"{quoted(event)} != 1 AS censored", f"DOUBLE({quoted(risk)}) AS risk")
-        .dropna(subset=["time", "censored"])
-        .where(is_finite("risk"))
+    endings = df.selectExpr(
+        *by, f"DOUBLE({quoted(time)}) AS time", f"{quoted(event)} != 1 AS censored", f"DOUBLE({quoted(risk)}) AS risk"
     )
-    total_rows = rows.count()
-    by_time = plan_split(rows, [], "time", total_rows)
+    cells = value_counts(endings.dropna(subset=["time", "censored"]).where(is_finite("risk")))
+    n_cells = cells.count()
+    by_time = plan_split(cells, [], "time", n_cells)
     # A block has three slots in time order: events at its cut, rows censored at its cut, and the rest.
     # The first two can be huge, but no pair lies within either.
     part = F.when(by_time.is_at_cut(), F.col("censored").cast("int")).otherwise(2)
-    rows = by_time.assign(rows).withColumn("slot", F.col(BLOCK) * 3 + part).drop(BLOCK)
-    cells = rows.where("slot % 3 = 2").groupBy(*by, "slot", "time", "censored", "risk").agg(*aliased(_SIZES))
-    counts = _count_in_tasks(cells, by, "slot")
+    placed = {"slot": F.col(BLOCK) * 3 + part, "events": F.expr("IF(censored, 0, n)")}
+    cells = by_time.assign(cells).withColumns(placed).drop(BLOCK)
+    counts = _count_in_tasks(cells.where("slot % 3 = 2"), by, "slot")
     if by_time:
-        cells = _risk_blocks(rows, by, plan_split(rows, [], "risk", total_rows))
-        counts = counts.unionByName(_count_in_tasks(cells, by, BLOCK))
+        risk_blocks = _risk_blocks(cells, by, plan_split(cells, [], "risk", n_cells))
+        counts = counts.unionByName(_count_in_tasks(risk_blocks, by, BLOCK))
     return (
         counts.groupBy(*by)
         .agg(*aliased({name: f"coalesce(sum({name}), 0)" for name in COUNTS}))
@@ -56,14 +55,21 @@ def concordance(df: DataFrame, time: str, event: str, risk: str, by: Sequence[st
 
 def _risk_blocks(rows: DataFrame, by: Sequence[str], by_risk: Split) -> DataFrame:
     """Cells whose time is their slot. In each risk block, two cells per slot stand for the other blocks' rows."""
-    cells = by_risk.assign(rows.groupBy(*by, "slot", "risk").agg(*aliased(_SIZES)))
+    cells = by_risk.assign(rows.groupBy(*by, "slot", "risk").agg(*aliased({"n": "sum(n)", "events": "sum(events)"})))
     empty_grid = rows.select(*by, "slot").distinct().withColumn(BLOCK, F.explode(by_risk.all_blocks()))
-    grid = cells.unionByName(empty_grid, allowMissingColumns=True).groupBy(*by, "slot", BLOCK).agg(F.sum("n").alias("n"))
+    grid = cells.unionByName(empty_grid, allowMissingColumns=True).groupBy(*by, "slot", BLOCK).agg(
+        F.sum("n").alias("n")
+    )
     earlier = Window.partitionBy(*by, "slot").rowsBetween(Window.unboundedPreceding, -1)
-    outside = {"lower": F.sum("n").over(earlier.orderBy(BLOCK)), "higher": F.sum("n").over(earlier.orderBy(F.desc(BLOCK)))}
+    outside = {
+        "lower": F.sum("n").over(earlier.orderBy(BLOCK)),
+        "higher": F.sum("n").over(earlier.orderBy(F.desc(BLOCK))),
+    }
     stand_ins = (
         grid.withColumns(outside)
-        .selectExpr(*by, "slot", BLOCK, "stack(2, DOUBLE('-inf'), lower, DOUBLE('inf'), higher) AS (risk, n)", "0L AS events")
+        .selectExpr(
+            *by, "slot", BLOCK, "stack(2, DOUBLE('-inf'), lower, DOUBLE('inf'), higher) AS (risk, n)", "0L AS events"
+        )
         .where("n > 0")
     )
     return cells.unionByName(stand_ins).selectExpr("*", "DOUBLE(slot) AS time", "false AS censored")
@@ -75,7 +81,9 @@ def _count_in_tasks(cells: DataFrame, by: Sequence[str], block: str) -> DataFram
         totals = {name: pa.array([Decimal(total)], pa.decimal128(38, 0)) for name, total in zip(COUNTS, pairs)}
         return pa.table({**{name: pa.repeat(value, 1) for name, value in zip(by, key)}, **totals})
 
-    schema = StructType([*(cells.schema[name] for name in by), *(StructField(name, DecimalType(38)) for name in COUNTS)])
+    schema = StructType(
+        [*(cells.schema[name] for name in by), *(StructField(name, DecimalType(38)) for name in COUNTS)]
+    )
     return cells.groupBy(*by, block).applyInArrow(count, schema.toNullable())
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import ColumnLike, as_column
 from wardlens.operators.ordered import before, following, row_count, scan, through
-from wardlens.operators.skew import Split, plan_split
+from wardlens.operators.skew import BLOCK, Split, plan_split
+from wardlens.sources.scratch import pin
 
 
 def episodes(
@@ -27,13 +28,18 @@ def episodes(
     if split is None:
         split = plan_split(records, keys, start)
     greatest = [F.max(name).alias(name) for name in (end, *maxima)]
+
+    def merge(rows: DataFrame, by: Sequence[str], plan: Split) -> DataFrame:
+        reached = scan(rows, by, start, {"_reach": before(F.max, F.col(end))}, plan)
+        opens = F.when(F.col(start) <= F.col("_reach") + as_column(gap), 0).otherwise(1)
+        numbered = scan(reached, by, start, {"episode_num": through(F.sum, opens)}, plan)
+        return numbered.groupBy(*by, "episode_num").agg(F.min(start).alias(start), *greatest)
+
     if split:
-        # No cut can part records with one start, so a flood of copies is collapsed first.
-        records = records.groupBy(*keys, start).agg(*greatest)
-    reached = scan(records, keys, start, {"_reach": before(F.max, F.col(end))}, split)
-    opens = F.when(F.col(start) <= F.col("_reach") + as_column(gap), 0).otherwise(1)
-    numbered = scan(reached, keys, start, {"episode_num": through(F.sum, opens)}, split)
-    return numbered.groupBy(*keys, "episode_num").agg(F.min(start).alias(start), *greatest)
+        # Copies are collapsed and each block is merged by itself, which leaves few rows to merge across blocks.
+        distinct = split.assign(records.groupBy(*keys, start).agg(*greatest))
+        records = pin(merge(distinct, [*keys, BLOCK], Split(split.keys, start)).drop(BLOCK, "episode_num"))
+    return merge(records, keys, split)
 
 
 def value_intervals(

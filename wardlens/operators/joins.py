@@ -26,16 +26,19 @@ def assemble_features(spine: DataFrame, tables: Iterable[DataFrame], key: str) -
     return reduce(add, tables, spine)
 
 
-def spread_join(rows: DataFrame, partners: DataFrame, split: Split, how: str = "inner") -> DataFrame:
-    """An inner or left join on the split's keys, in which each block of a hot key is joined apart.
+def spread_join(
+    rows: DataFrame, partners: DataFrame, split: Split, how: str = "inner", also_on: Sequence[str] = ()
+) -> DataFrame:
+    """An inner, left, semi or anti join on the split's keys, in which each block of a hot key is joined apart.
 
     Only the partners of hot keys are copied, once per block.
     """
+    keys = [*split.keys, *also_on]
     if not split:
-        return rows.join(partners, list(split.keys), how)
+        return rows.join(partners, keys, how)
     blocks = F.when(split.is_hot(), split.all_blocks()).otherwise(F.array(F.lit(0)))
     copies = partners.withColumn(BLOCK, F.explode(blocks))
-    return split.assign(rows).join(copies, [*split.keys, BLOCK], how).drop(BLOCK)
+    return split.assign(rows).join(copies, [*keys, BLOCK], how).drop(BLOCK)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

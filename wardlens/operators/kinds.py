@@ -34,7 +34,9 @@ def declare_kinds(
         levels = sorted(typed(row.value) for row in found if row.variable == name)
         levels.sort(key=lambda level: level != first)
         metadata[name] = {"kind": CATEGORICAL, "levels": levels, **({"baseline": levels[0]} if levels else {})}
-    return df.select(*(F.col(name).alias(name, metadata=metadata[name]) if name in metadata else name for name in df.columns))
+    return df.select(
+        *(F.col(name).alias(name, metadata=metadata[name]) if name in metadata else name for name in df.columns)
+    )
 
 
 def select_columns(

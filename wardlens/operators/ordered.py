@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import ColumnLike, aliased, as_column
-from wardlens.operators.joins import null_safe_join
+from wardlens.operators.joins import spread_join
 from wardlens.operators.skew import BLOCK, Split, plan_split
 
 # An aggregate that can be applied to its own partial results, such as sum, product, min and max.
@@ -71,8 +71,9 @@ def scan(
 ) -> DataFrame:
     """Add one column per output, computed within ``keys`` in ascending ``order``.
 
-    Rows that tie in ``order`` share a task, so aggregate heavy ties first. ``split`` may be planned
-    on some of the keys; by default it is planned on ``df``.
+    Rows that tie in ``order`` share a task, so aggregate heavy ties first; ``previous`` and ``following``
+    need an order without ties or nulls. ``split`` may be planned on some of the keys. By default it is
+    planned on ``df``.
     """
     if split is None:
         split = plan_split(df, keys, order)
@@ -92,13 +93,15 @@ def scan(
     )
 
 
-def dense_number(df: DataFrame, split: Split, name: str) -> DataFrame:
-    """Number the distinct values of the split's order within its keys from 1; tied rows share a number."""
+def dense_number(df: DataFrame, split: Split, order: str, name: str) -> DataFrame:
+    """Number the distinct values of a column without nulls from 1, within the split's keys.
+
+    Tied rows share a number. There may be any number of them if the split is planned on a unique id.
+    """
     if not split:
-        return df.withColumn(name, F.dense_rank().over(Window.partitionBy(*split.keys).orderBy(split.order)))
-    place = [*split.keys, split.order]
-    numbers = scan(df.select(*place).distinct(), split.keys, split.order, {name: row_count()}, split)
-    return null_safe_join(df, numbers.withColumn(name, F.col(name).cast("int")), place, "inner")
+        return df.withColumn(name, F.dense_rank().over(Window.partitionBy(*split.keys).orderBy(order)))
+    numbers = scan(df.select(*split.keys, order).distinct(), split.keys, order, {name: row_count()})
+    return spread_join(df, numbers.withColumn(name, F.col(name).cast("int")), split, also_on=[order])
 
 
 def _stand_ins(rows: DataFrame, keys: Sequence[str], order: str, outputs: Mapping[str, Over]) -> DataFrame:
@@ -109,7 +112,7 @@ def _stand_ins(rows: DataFrame, keys: Sequence[str], order: str, outputs: Mappin
             summaries[name] = output.fold(name)
             earlier[name], later[name] = replace(output, rows="before"), replace(output, rows="after")
         else:
-            summaries[name] = (F.max_by if output.rows == "previous" else F.min_by)(name, F.struct(order))
+            summaries[name] = (F.max_by if output.rows == "previous" else F.min_by)(name, order)
             earlier[name], later[name] = previous(name), following(name)
     sides = [
         F.struct(*aliased({_SIDE: str(side), **_windows(neighbours, keys, [BLOCK])}))

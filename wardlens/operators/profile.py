@@ -68,7 +68,9 @@ def histogram(
         width = (greatest - least) / (bins - 1)
         first = math.ceil(least / width - 0.5 - _EDGE_TOLERANCE) if width else 0
         layouts.append((variable, least, width, first, bins if width else 1))
-    layout = literal_frame(df.sparkSession, layouts, "variable STRING, least DOUBLE, width DOUBLE, first LONG, bins INT")
+    layout = literal_frame(
+        df.sparkSession, layouts, "variable STRING, least DOUBLE, width DOUBLE, first LONG, bins INT"
+    )
 
     multiple = f"ceil(value / width - 0.5D - {literal(_EDGE_TOLERANCE)})"
     number = F.expr(f"IF(width = 0, 1, INT(least({multiple} - first + 1, bins))) AS bin")
@@ -125,5 +127,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         centred.selectExpr("count(*) AS n", f"array({rows}) AS sums")
         .selectExpr("*", f"posexplode({variables}) AS (a, variable_a)")
         .selectExpr("*", f"posexplode({variables}) AS (b, variable_b)")
-        .selectExpr("variable_a", "variable_b", "n", "try_divide(sums[a][b], sqrt(sums[a][a] * sums[b][b])) AS correlation")
+        .selectExpr(
+            "variable_a", "variable_b", "n", "try_divide(sums[a][b], sqrt(sums[a][a] * sums[b][b])) AS correlation"
+        )
     )

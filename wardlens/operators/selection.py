@@ -41,7 +41,8 @@ def cohort_flow(df: DataFrame, leaf: Column, parents: Mapping[str, str | None])
             below[ancestor].append(node)
             ancestor = parents[ancestor]
     nodes = ", ".join(
-        f"struct({literal(node)} AS node, STRING({literal(parent)}) AS parent, count_if({one_of('leaf', below[node])}) AS n)"
+        f"struct({literal(node)} AS node, STRING({literal(parent)}) AS parent, "
+        f"count_if({one_of('leaf', below[node])}) AS n)"
         for node, parent in parents.items()
     )
     return df.select(leaf.alias("leaf")).selectExpr(f"array({nodes}) AS nodes").selectExpr("inline(nodes)")

@@ -105,7 +105,9 @@ def log_rank(df: DataFrame, time: str, event: str, by: str, groups: Sequence[obj
     }
 
     def row(group: object) -> str:
-        sums = (f"coalesce(sum(IF(tested = {literal(group)}, {term}, NULL)), 0) AS {name}" for name, term in terms.items())
+        sums = (
+            f"coalesce(sum(IF(tested = {literal(group)}, {term}, NULL)), 0) AS {name}" for name, term in terms.items()
+        )
         return f"struct({literal(group)} AS {quoted(by)}, {', '.join(sums)})"
 
     return (

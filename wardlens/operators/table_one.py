@@ -96,7 +96,9 @@ def _categorical_rows(
     baselines: Mapping[str, str],
 ) -> DataFrame:
     counts = value_counts(to_long(rows, ["group"], variables, "string").where("value IS NOT NULL"))
-    sizes = ", ".join(f"struct({literal(name)} AS stratum, sum(IF({member}, n, 0)) AS n)" for name, member in strata.items())
+    sizes = ", ".join(
+        f"struct({literal(name)} AS stratum, sum(IF({member}, n, 0)) AS n)" for name, member in strata.items()
+    )
     levels = Window.partitionBy("variable", "stratum")
     baseline_first = levels.orderBy(
         ~F.col("level").eqNullSafe(recode("variable", baselines, keep_unmatched=False)),

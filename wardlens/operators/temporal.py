@@ -37,7 +37,9 @@ def interval_join(
     windows = windows.selectExpr("*", "explode(sequence(DATE(_from), DATE(_to))) AS _day")
     event_days = [F.to_date(time) for time in times]
     day = event_days[0] if len(times) == 1 else F.explode(F.array_distinct(F.array(*event_days)))
-    matching_time = F.coalesce(*(F.expr(f"IF(`{time}` >= _from AND `{time}` <= _to, `{time}`, NULL)") for time in times))
+    matching_time = F.coalesce(
+        *(F.expr(f"IF(`{time}` >= _from AND `{time}` <= _to, `{time}`, NULL)") for time in times)
+    )
     return (
         events.withColumn("_day", day)
         .join(windows, [key, "_day"])

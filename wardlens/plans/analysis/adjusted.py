@@ -48,7 +48,9 @@ def model_design_matrix(cohort: DataFrame) -> DataFrame:
     """The complete cases with their ten terms, exposure and outcomes."""
     carried = ["twavg_po2", *DEATH_FLAGS, *LENGTHS_OF_STAY]
     exposed = cohort.withColumn(EXPOSURE, flag(EXPOSED))
-    design = design_matrix(exposed, [EXPOSURE, *COVARIATES], dict.fromkeys(FLAG_TERMS, (0, 1)), ["icustay_id", *carried])
+    design = design_matrix(
+        exposed, [EXPOSURE, *COVARIATES], dict.fromkeys(FLAG_TERMS, (0, 1)), ["icustay_id", *carried]
+    )
     return design.select("icustay_id", *TERMS, *carried)
 
 
@@ -71,7 +73,9 @@ def mortality_models(spark: SparkSession, fits: Mapping[str, Fit]) -> DataFrame:
 def mortality_model_fit(cohort: DataFrame, fits: Mapping[str, Fit]) -> DataFrame:
     """The fit statistics, with the number of cohort stays dropped as incomplete."""
     statistics = fit_statistics(cohort.sparkSession, fits)
-    return statistics.selectExpr("model AS outcome", "n", "n_events", f"{cohort.count()} - n AS n_dropped", *statistics.columns[3:])
+    return statistics.selectExpr(
+        "model AS outcome", "n", "n_events", f"{cohort.count()} - n AS n_dropped", *statistics.columns[3:]
+    )
 
 
 def mortality_effect_table(spark: SparkSession, fit: Fit) -> DataFrame:
@@ -98,7 +102,9 @@ def stay_length_models(spark: SparkSession, fits: Mapping[str, Fit]) -> DataFram
 def stay_length_model_fit(spark: SparkSession, fits: Mapping[str, Fit]) -> DataFrame:
     """The size, log-likelihood and AIC of each count model."""
     rows = [(outcome, fit.n, len(fit.terms), fit.log_likelihood, fit.converged) for outcome, fit in fits.items()]
-    sizes = literal_frame(spark, rows, "outcome STRING, n BIGINT, n_terms INT, log_likelihood DOUBLE, converged BOOLEAN")
+    sizes = literal_frame(
+        spark, rows, "outcome STRING, n BIGINT, n_terms INT, log_likelihood DOUBLE, converged BOOLEAN"
+    )
     return sizes.selectExpr("outcome", "n", "log_likelihood", "2 * (n_terms - log_likelihood) AS aic", "converged")
 
 
@@ -119,9 +125,13 @@ def cutoff_sweep_adjusted(design: DataFrame, cutoffs: Sequence[int] = CUTOFFS) -
     """The adjusted odds ratio of ICU death for an oxygen pressure above each cutoff."""
     above = {f"above_{cutoff}": exposed for cutoff, exposed in threshold_flags("twavg_po2", cutoffs).items()}
     formulas = {term: Formula("death_icu", (term, *COVARIATE_TERMS)) for term in above}
-    effects = coefficient_table(design.sparkSession, logistic_regression(design.withColumns(above), formulas, profile=above))
+    effects = coefficient_table(
+        design.sparkSession, logistic_regression(design.withColumns(above), formulas, profile=above)
+    )
     exposed = cutoff_tables(design, cutoffs).selectExpr("cutoff", "'above_' || cutoff AS term", "a + b AS n_exposed")
-    return exposed.join(effects, "term").select("cutoff", "n", "n_exposed", "ratio", "low", "high", "p_value", "converged")
+    return exposed.join(effects, "term").select(
+        "cutoff", "n", "n_exposed", "ratio", "low", "high", "p_value", "converged"
+    )
 
 
 def propensity_balance(design: DataFrame) -> DataFrame:
@@ -132,7 +142,9 @@ def propensity_balance(design: DataFrame) -> DataFrame:
     )
     variables = [*COVARIATE_TERMS, *DEATH_FLAGS]
     is_flag = one_of("variable", [*FLAG_TERMS.values(), *DEATH_FLAGS])
-    balance = standardized_difference(to_long(weighted, ["group", "weight"], variables), ["variable"], (0, 1), is_flag, "weight")
+    balance = standardized_difference(
+        to_long(weighted, ["group", "weight"], variables), ["variable"], (0, 1), is_flag, "weight"
+    )
     return (
         literal_frame(design.sparkSession, zip(variables), "variable STRING")
         .join(balance, "variable", "left")

@@ -13,7 +13,20 @@ from wardlens.plans.concepts.diagnoses import with_titles
 from wardlens.plans.concepts.stays import unmask_ages
 from wardlens.sources.store import Commit
 
-PROFILE_COLUMNS = ("variable", "kind", "level", "n", "n_missing", "percent", "minimum", "q1", "median", "mean", "q3", "maximum")
+PROFILE_COLUMNS = (
+    "variable",
+    "kind",
+    "level",
+    "n",
+    "n_missing",
+    "percent",
+    "minimum",
+    "q1",
+    "median",
+    "mean",
+    "q3",
+    "maximum",
+)
 
 
 def explore(cohort: DataFrame, commit: Commit) -> None:

@@ -55,7 +55,10 @@ def _write_tables(cohort: DataFrame, design: DataFrame, commit: Commit) -> dict[
         {
             "cutoff_sweep_adjusted": lambda: adjusted.cutoff_sweep_adjusted(design),
             "crude_odds_ratios": lambda: crude.crude_odds_ratios(cohort),
-            **{name: partial(descriptive.descriptive_table, cohort, layout) for name, layout in descriptive.LAYOUTS.items()},
+            **{
+                name: partial(descriptive.descriptive_table, cohort, layout)
+                for name, layout in descriptive.LAYOUTS.items()
+            },
             "exposure_histogram": lambda: exploration.exposure_histogram(cohort),
             "covariate_correlations": lambda: adjusted.covariate_correlations(cohort),
             "cutoff_sweep_crude": lambda: crude.cutoff_sweep_crude(cohort),
@@ -71,7 +74,9 @@ def exposure_effects(tables: Mapping[str, DataFrame]) -> DataFrame:
     implied = {"outcome": "'death_icu'", "cutoff": str(HIGH_OXYGEN), "term": f"'{adjusted.EXPOSURE}'"}
     return append_rows(
         tables[name]
-        .selectExpr("*", *(f"{value} AS {column}" for column, value in implied.items() if column not in tables[name].columns))
+        .selectExpr(
+            "*", *(f"{value} AS {column}" for column, value in implied.items() if column not in tables[name].columns)
+        )
         .where(f"term = {implied['term']}")
         .selectExpr(f"'{name}' AS analysis", "outcome", "cutoff", f"'{measure}' AS measure", *crude.EFFECT)
         for name, measure in MEASURES.items()

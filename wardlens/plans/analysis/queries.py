@@ -166,7 +166,9 @@ def mortality_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def mortality_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deviances, log-likelihood and AIC of each mortality model."""
     cohort = _cohort(spark, data_dir, adjusted.MODEL_COLUMNS)
-    return adjusted.mortality_model_fit(cohort, adjusted.fit_mortality(adjusted.model_design_matrix(cohort), profile=()))
+    return adjusted.mortality_model_fit(
+        cohort, adjusted.fit_mortality(adjusted.model_design_matrix(cohort), profile=())
+    )
 
 
 def mortality_effect_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,15 @@ _STAY_CATEGORIES = (
     *("gender", "admission_type", "first_careunit", "first_wardid", "vaso_firstday", "rrt"),
     *(*COMORBIDITY_GROUPS, *HOSPITAL_INFECTIONS, *DEATH_FLAGS, "flag_shock"),
 )
-_SCREENING = ("icustay_seq", "culture_time", "culture_positive", "death", "flag_infection", "flag_sepsis", "flag_include")
+_SCREENING = (
+    "icustay_seq",
+    "culture_time",
+    "culture_positive",
+    "death",
+    "flag_infection",
+    "flag_sepsis",
+    "flag_include",
+)
 
 _STAY = (*IDS, "intime", "outtime", *_STAY_MEASURES, *_STAY_CATEGORIES)
 FEATURE_COLUMNS = (*_STAY, *_SCREENING)

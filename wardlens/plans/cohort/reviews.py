@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.operators.selection import annotation_template
 from wardlens.plans.cohort.columns import IDS
 from wardlens.plans.cohort.rules import IN_SHOCK
+from wardlens.plans.concepts.stays import join_stays
 from wardlens.sources.schemas import INFECTION_SOURCES
 from wardlens.sources.store import Store
 
@@ -30,17 +31,19 @@ def current_reviews(reviews: DataFrame) -> DataFrame:
     """Each stay's latest valid review, whole. An undated one is the oldest; ties go to the greatest id."""
     latest = F.max(F.struct("reviewed_at", "review_id", "subject_id", "hadm_id", *TYPED_FLAGS)).alias("latest")
     columns = ("subject_id", "hadm_id", "review_id", "reviewed_at", *TYPED_FLAGS)
-    return reviews.where(_IS_VALID).groupBy("icustay_id").agg(latest).select("icustay_id", *(f"latest.{c}" for c in columns))
+    return reviews.where(_IS_VALID).groupBy("icustay_id").agg(latest).select(
+        "icustay_id", *(f"latest.{c}" for c in columns)
+    )
 
 
 def excluded_patients(current: DataFrame) -> DataFrame:
-    """The ``subject_id`` of every current review that rules its patient out."""
-    return current.where("not_sepsis = 1").select("subject_id")
+    """The ``subject_id`` of every patient whom a current review rules out."""
+    return current.where("not_sepsis = 1").select("subject_id").distinct()
 
 
 def ruled_out_stays(stays: DataFrame, excluded: DataFrame) -> DataFrame:
     """All stays of the excluded patients, marked ``ruled_out``."""
-    return stays.join(excluded, "subject_id", "left_semi").selectExpr("icustay_id", "true AS ruled_out")
+    return join_stays(stays, excluded, "subject_id", "left_semi").selectExpr("icustay_id", "true AS ruled_out")
 
 
 def merge_reviews(store: Store, batch: DataFrame, label: str = "reviews") -> None:

@@ -133,7 +133,9 @@ def _concepts(tables: Tables, arterial: DataFrame) -> Builders:
 
 def _derived_concepts(stays: DataFrame, stored: Mapping[str, DataFrame]) -> Builders:
     return {
-        "comorbidity_groups": lambda: diagnoses.for_stays(stays, diagnoses.comorbidity_groups(stored["comorbidity_flags"])),
+        "comorbidity_groups": lambda: diagnoses.for_stays(
+            stays, diagnoses.comorbidity_groups(stored["comorbidity_flags"])
+        ),
         "organ_failure_points": lambda: organ_failure_points(
             stays,
             oxygenation=stored["first_day_oxygenation"],
@@ -148,7 +150,9 @@ def _derived_concepts(stays: DataFrame, stored: Mapping[str, DataFrame]) -> Buil
 def cohort_gases(stay_gases: DataFrame, cohort: DataFrame) -> DataFrame:
     """The gases of a cohort's stays, with each stay's ``flag_shock``."""
     split = plan_split(stay_gases, ["icustay_id"], "charttime")
-    return spread_join(stay_gases, cohort.select("icustay_id", "flag_shock"), split).select(*stay_gases.columns, "flag_shock")
+    return spread_join(
+        stay_gases, cohort.select("icustay_id", "flag_shock"), split
+    ).select(*stay_gases.columns, "flag_shock")
 
 
 def keep_exclusion_list(commit: Commit, patients: DataFrame) -> DataFrame:

@@ -96,7 +96,9 @@ class Study:
         }
         profile, *summaries = run_together(tables.spark, parts).values()
         facts = assemble_features(profile, summaries, "icustay_id")
-        return facts.fillna(therapy.NO_SUPPORT | infection.NO_INFECTION).withColumnRenamed("infection", "flag_infection")
+        return facts.fillna(therapy.NO_SUPPORT | infection.NO_INFECTION).withColumnRenamed(
+            "infection", "flag_infection"
+        )
 
     def _summaries(self, stays: DataFrame, columns: Collection[str]) -> list[DataFrame]:
         """The summary of the gases, which the rules need, and each other summary that supplies one of the columns."""
@@ -104,7 +106,9 @@ class Study:
         extremes = [extreme for name, extreme in labs.LAB_COLUMNS.items() if name in columns]
 
         def comorbidities() -> DataFrame:
-            flags = diagnoses.comorbidity_flags(tables["admissions"], tables["diagnoses_icd"], tables["d_icd_diagnoses"])
+            flags = diagnoses.comorbidity_flags(
+                tables["admissions"], tables["diagnoses_icd"], tables["d_icd_diagnoses"]
+            )
             return diagnoses.for_stays(stays, diagnoses.comorbidity_groups(flags))
 
         def hospital_infections() -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.expressions import aliased
 from wardlens.functions.flags import any_of_flags
 from wardlens.operators.features import code_flags
-from wardlens.operators.joins import spread_join
-from wardlens.operators.skew import plan_split
+from wardlens.plans.concepts.stays import join_stays
 
 # The study's comorbidity groups, each with the dictionary's conditions that belong to it.
 COMORBIDITY_GROUPS = {
@@ -44,8 +43,7 @@ def comorbidity_flags(admissions: DataFrame, diagnoses: DataFrame, dictionary: D
 
 def for_stays(stays: DataFrame, by_admission: DataFrame) -> DataFrame:
     """Give every stay the row of its admission, or nulls."""
-    split = plan_split(stays, ["hadm_id"], "icustay_id")
-    return spread_join(stays.select("icustay_id", "hadm_id"), by_admission, split, "left").drop("hadm_id")
+    return join_stays(stays.select("icustay_id", "hadm_id"), by_admission, "hadm_id", "left").drop("hadm_id")
 
 
 def comorbidity_groups(flags: DataFrame) -> DataFrame:
@@ -72,7 +70,11 @@ def with_titles(df: DataFrame, dictionary: DataFrame) -> DataFrame:
 def diagnosis_categories(diagnoses: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Diagnoses, admissions and patients per category (``depth`` 2), per chapter (1) and in all (0)."""
     grouped = diagnoses.join(dictionary, "icd9_code", "left").fillna("unmapped", ["chapter", "category"])
-    counts = {"n_rows": "count(*)", "n_admissions": "count(DISTINCT hadm_id)", "n_patients": "count(DISTINCT subject_id)"}
+    counts = {
+        "n_rows": "count(*)",
+        "n_admissions": "count(DISTINCT hadm_id)",
+        "n_patients": "count(DISTINCT subject_id)",
+    }
     rolled_up = grouped.rollup("chapter", "category").agg(*aliased(counts))
     if diagnoses.isEmpty():
         # A rollup of no rows has no grand total.

@@ -73,7 +73,9 @@ def patient_gases(labevents: DataFrame, measures: Sequence[str]) -> DataFrame:
 def full_panels(labevents: DataFrame) -> DataFrame:
     """The panels of any specimen, with all measures and the greatest comment."""
     numbers = labevents.where(IS_GAS_ITEM).groupBy(*PANEL_KEY).agg(*panel_values(MEASURES))
-    comments = labevents.where(f"itemid = {GAS_ITEMS['comments']}").groupBy(*PANEL_KEY).agg(F.max("value").alias("comments"))
+    comments = labevents.where(f"itemid = {GAS_ITEMS['comments']}").groupBy(*PANEL_KEY).agg(
+        F.max("value").alias("comments")
+    )
     return null_safe_join(numbers, comments, PANEL_KEY, "left")
 
 

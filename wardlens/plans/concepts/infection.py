@@ -61,7 +61,9 @@ def suspected_infection(
     By default any drug counts, and an order at the very time of the culture doesn't.
     """
     anchors = stays.select("icustay_id", "hadm_id", "intime")
-    taken = interval_join(anchors, cultures, "hadm_id", "intime", ["charttime", "chartdate"], CULTURE_HOURS, CULTURE_HOURS)
+    taken = interval_join(
+        anchors, cultures, "hadm_id", "intime", ["charttime", "chartdate"], CULTURE_HOURS, CULTURE_HOURS
+    )
     findings = {"culture_time": f"min({CULTURE_TIME})", "culture_positive": F.max(flag(is_present("org_name")))}
     return (
         taken.groupBy("icustay_id")

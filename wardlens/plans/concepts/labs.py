@@ -49,7 +49,9 @@ STUDY_EXTREMES = (
 LAB_COLUMNS = {f"{test}_{fold}_firstday": (test, fold) for test, fold in STUDY_EXTREMES}
 
 
-def first_day_labs(stays: DataFrame, labevents: DataFrame, extremes: Iterable[tuple[str, str]] = STUDY_EXTREMES) -> DataFrame:
+def first_day_labs(
+    stays: DataFrame, labevents: DataFrame, extremes: Iterable[tuple[str, str]] = STUDY_EXTREMES
+) -> DataFrame:
     """Per stay with results around day one, the column ``<test>_<min or max>_firstday`` over its positive values."""
     columns = {f"{test}_{fold}_firstday": (LAB_ITEMS[test], fold) for test, fold in extremes}
     results = labevents.where(one_of("itemid", sorted({item for item, _ in columns.values()}))).where("valuenum > 0")

@@ -62,7 +62,9 @@ APS_POINTS = {
     "bilirubin": Bands([2, 3, 5, 8], [0, 5, 6, 8, 16]),
     "glucose": Bands([40, 60, 200, 350], [8, 9, 0, 3, 5]),
 }
-APS_ACUTE_RENAL_FAILURE = "IF(creatinine_max_firstday >= 1.5 AND urine_total < 410 AND NOT renal_failure <=> 1, 10, NULL)"
+APS_ACUTE_RENAL_FAILURE = (
+    "IF(creatinine_max_firstday >= 1.5 AND urine_total < 410 AND NOT renal_failure <=> 1, 10, NULL)"
+)
 
 # Oxygenation is judged by the arterial pressure, or from 50% inspired oxygen on by the alveolar-arterial gradient.
 APS_PO2 = Bands([50, 70, 80], [15, 5, 2, 0])
@@ -149,7 +151,9 @@ def _two_way(table: Mapping[float, Bands], first: str, second: str) -> Column:
 
 def _worst_gases(stays: DataFrame, arterial: DataFrame, chartevents: DataFrame) -> DataFrame:
     anchors = stays.select("icustay_id", "subject_id", "intime")
-    drawn = interval_join(anchors, arterial.drop("fio2"), "subject_id", "intime", "charttime", LAB_LEAD_HOURS, FIRST_DAY_HOURS)
+    drawn = interval_join(
+        anchors, arterial.drop("fio2"), "subject_id", "intime", "charttime", LAB_LEAD_HOURS, FIRST_DAY_HOURS
+    )
     inspired = bedside.first_day_oxygenation(stays, arterial, chartevents).drop("po2")
     oxygenation = F.coalesce(APS_GRADIENT.score(f"IF(fio2 >= 50, {ALVEOLAR_GRADIENT}, NULL)"), APS_PO2.score("po2"))
     worst = {

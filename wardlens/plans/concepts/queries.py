@@ -157,7 +157,9 @@ def antibiotic_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def antibiotic_infection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspected infection when any drug counts, beside the same when only antibiotics do."""
     stays, cultures, prescriptions = read_tables(spark, data_dir, "icustays", "microbiologyevents", "prescriptions")
-    evidence = for_every_stay(stays, infection.suspected_infection(stays, cultures, prescriptions), infection.NO_INFECTION)
+    evidence = for_every_stay(
+        stays, infection.suspected_infection(stays, cultures, prescriptions), infection.NO_INFECTION
+    )
     return infection.with_antibiotic_infection(evidence, prescriptions).select(
         "icustay_id", "culture_time", "atb_time", "hours_to_antibiotic", "infection", "infection_antibiotic"
     )

@@ -10,7 +10,7 @@ from wardlens.functions.flags import deadline_flags
 from wardlens.functions.times import days_between, shift_time
 from wardlens.operators.joins import spread_join
 from wardlens.operators.ordered import dense_number
-from wardlens.operators.skew import plan_split
+from wardlens.operators.skew import Split, plan_split
 
 # Day one ends this many hours after ICU entry. Laboratory results also count from a few hours before entry.
 FIRST_DAY_HOURS = 24
@@ -26,23 +26,33 @@ DETAIL_COLUMNS = ("gender", "admission_type", "admission_age", "los_icu", "los_h
 DEATH_FLAGS = ("death_icu", "death_hosp", "death_thirtydays")
 
 
-def with_icu_outcome(stays: DataFrame, patients: DataFrame) -> DataFrame:
+def join_stays(stays: DataFrame, partners: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join stays to the rows of their patient or admission, however many of the stays share one."""
+    return spread_join(stays, partners, plan_split(stays, [key], "icustay_id"), how)
+
+
+def with_icu_outcome(stays: DataFrame, patients: DataFrame, by_patient: Split | None = None) -> DataFrame:
     """Add the patient's columns, the stay's length ``los_icu`` in days, and whether it ended in death."""
-    return stays.join(patients.withColumnRenamed("expire_flag", "death"), "subject_id", "left").withColumns(
+    if by_patient is None:
+        by_patient = plan_split(stays, ["subject_id"], "icustay_id")
+    return spread_join(stays, patients.withColumnRenamed("expire_flag", "death"), by_patient, "left").withColumns(
         {"los_icu": days_between("intime", "outtime"), **deadline_flags("dod", {"death_icu": "outtime"})}
     )
 
 
 def stay_profile(stays: DataFrame, admissions: DataFrame, patients: DataFrame) -> DataFrame:
     """Add ``DETAIL_COLUMNS``, ``death`` and ``DEATH_FLAGS`` to every stay."""
-    by_admission = plan_split(stays, ["hadm_id"], "intime")
-    joined = spread_join(with_icu_outcome(stays, patients), admissions.drop("subject_id"), by_admission, "left")
+    n_stays = stays.count()
+    by_admission, by_patient = (plan_split(stays, [key], "icustay_id", n_stays) for key in ("hadm_id", "subject_id"))
+    numbered = dense_number(stays, by_admission, "intime", "icustay_seq")
+    admitted = spread_join(numbered, admissions.drop("subject_id"), by_admission, "left")
     derived = {
         "admission_age": days_between("dob", "admittime") / DAYS_PER_YEAR,
         "los_hospital": days_between("admittime", "dischtime"),
         **deadline_flags("dod", {"death_hosp": "dischtime", "death_thirtydays": shift_time("admittime", 30 * 24)}),
     }
-    return dense_number(joined.withColumns(derived), by_admission, "icustay_seq").drop("dob", "dod", "admittime", "dischtime")
+    profile = with_icu_outcome(admitted, patients, by_patient).withColumns(derived)
+    return profile.drop("dob", "dod", "admittime", "dischtime")
 
 
 def unmask_ages(df: DataFrame) -> DataFrame:

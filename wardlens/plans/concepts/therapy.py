@@ -16,7 +16,13 @@ VASOPRESSORS = ("norepinephrine", "epinephrine", "dopamine", "phenylephrine", "v
 # A pause in ventilation of up to this length doesn't end an episode. Any pause ends the other treatments.
 VENTILATION_GAP = "INTERVAL 8 HOURS"
 
-NO_SUPPORT = {"vent_firstday": 0, "vaso_firstday": 0, "norepinephrine_duration": 0, "norepinephrine_max_dose": 0, "rrt": 0}
+NO_SUPPORT = {
+    "vent_firstday": 0,
+    "vaso_firstday": 0,
+    "norepinephrine_duration": 0,
+    "norepinephrine_max_dose": 0,
+    "rrt": 0,
+}
 
 
 def usable_records(therapyevents: DataFrame) -> DataFrame:

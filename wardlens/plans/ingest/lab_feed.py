@@ -16,7 +16,9 @@ def load_lab_feed(store: Store, path: str, line_separator: str = "\n") -> DataFr
 
     Loading the same files again adds nothing to either table.
     """
-    parsed = read_csv(store.spark, path, SCHEMAS["labevents"], malformed_column="unparsed", line_separator=line_separator)
+    parsed = read_csv(
+        store.spark, path, SCHEMAS["labevents"], malformed_column="unparsed", line_separator=line_separator
+    )
     columns = parsed.drop("unparsed").columns
     missing = " ".join(f"WHEN {name} IS NULL THEN '{name} is missing'" for name in REQUIRED)
     reason = f"CASE WHEN unparsed IS NOT NULL THEN 'a field does not fit its type' {missing} END AS reason"

@@ -23,7 +23,9 @@ def take_snapshot(tables: Tables, store: Store) -> None:
 def snapshot_profile(store: Store) -> DataFrame:
     """The rows of every copied table and the nulls of each of its columns."""
     return append_rows(
-        null_counts(store.read(name)).selectExpr(f"'{name}' AS table_name", "variable AS column_name", "n_rows", "n_missing AS n_null")
+        null_counts(store.read(name)).selectExpr(
+            f"'{name}' AS table_name", "variable AS column_name", "n_rows", "n_missing AS n_null"
+        )
         for name in SCHEMAS
     )
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import aliased
+from wardlens.operators.joins import spread_join
 from wardlens.operators.reshape import append_rows
+from wardlens.operators.skew import plan_split
 from wardlens.sources.store import Store
 from wardlens.sources.tables import Tables
 
@@ -14,13 +16,14 @@ from wardlens.sources.tables import Tables
 def failing_rows(tables: Tables) -> dict[str, dict[str, DataFrame]]:
     """Per table and rule, the rows that break the rule."""
     stays, admissions, patients = tables["icustays"], tables["admissions"], tables["patients"]
-    deaths = patients.select("subject_id", "dod")
+    join_on_patient = partial(spread_join, stays, split=plan_split(stays, ["subject_id"], "icustay_id"))
+    with_death = join_on_patient(patients.select("subject_id", "dod"))
     return {
         "icustays": {
-            "stay_patient": _unlinked(stays, patients, "subject_id"),
-            "stay_admission": stays.join(admissions, ["hadm_id", "subject_id"], "left_anti"),
+            "stay_patient": join_on_patient(patients, how="left_anti"),
+            "stay_admission": join_on_patient(admissions, how="left_anti", also_on=["hadm_id"]),
             "stay_times": stays.where("outtime IS NULL OR outtime < intime"),
-            "stay_after_death": stays.join(deaths, "subject_id").where("DATE(dod) < DATE(intime)").drop("dod"),
+            "stay_after_death": with_death.where("DATE(dod) < DATE(intime)").drop("dod"),
         },
         "admissions": {"admission_times": admissions.where("dischtime IS NULL OR dischtime < admittime")},
         "patients": {"death_flag": patients.where("(expire_flag <=> 1) != (dod IS NOT NULL)")},
@@ -32,9 +35,13 @@ def failing_rows(tables: Tables) -> dict[str, dict[str, DataFrame]]:
 
 
 def _unlinked(rows: DataFrame, targets: DataFrame, key: str) -> DataFrame:
-    # Null keys fail without a lookup; in the join they would all go to one task.
-    dangling = rows.where(f"{key} IS NOT NULL").join(targets, key, "left_anti")
-    return rows.where(f"{key} IS NULL").unionByName(dangling)
+    """The rows whose key is null or unknown.
+
+    Keys are looked up once each, however many rows share them. The unknown ones are usually so few that
+    Spark broadcasts them; otherwise its skew join divides a frequent one.
+    """
+    unknown = rows.select(key).dropna().distinct().join(targets, key, "left_anti")
+    return rows.where(f"{key} IS NULL").unionByName(rows.join(unknown, key, "left_semi"))
 
 
 def validate_sources(tables: Tables, store: Store) -> DataFrame:
@@ -46,9 +53,13 @@ def validate_sources(tables: Tables, store: Store) -> DataFrame:
 
     with store.commit("validation") as commit:
         stored = commit.replace_all({f"invalid_{table}": partial(labelled, table) for table in failures})
-    failed = append_rows(rows.select("rule") for rows in stored.values()).groupBy("rule").agg(*aliased({"n_failed": "count(*)"}))
+    failed = append_rows(rows.select("rule") for rows in stored.values()).groupBy("rule").agg(
+        *aliased({"n_failed": "count(*)"})
+    )
     checked = append_rows(
-        tables[table].selectExpr(f"'{table}' AS table_name", "count(*) AS n_rows").withColumn("rule", F.explode(F.lit(list(rules))))
+        tables[table].selectExpr(f"'{table}' AS table_name", "count(*) AS n_rows").withColumn(
+            "rule", F.explode(F.lit(list(rules)))
+        )
         for table, rules in failures.items()
     )
     return checked.join(failed, "rule", "left").fillna({"n_failed": 0})

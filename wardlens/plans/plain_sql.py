@@ -11,11 +11,20 @@ from pathlib import Path
 
 def plain_sql(*more_folders: Path) -> dict[str, str]:
     """By result name, a statement that needs only the source tables."""
-    texts = {path.stem: path.read_text("utf-8") for folder in (Path(__file__).parent, *more_folders) for path in folder.rglob("*.sql")}
-    uses = {name: re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)", text, re.MULTILINE))) for name, text in texts.items()}
+    texts = {
+        path.stem: path.read_text("utf-8")
+        for folder in (Path(__file__).parent, *more_folders)
+        for path in folder.rglob("*.sql")
+    }
+    uses = {
+        name: re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)", text, re.MULTILINE)))
+        for name, text in texts.items()
+    }
 
     def dependencies(name: str) -> dict[str, list[str]]:
-        return {name: uses[name]} | {other: used for direct in uses[name] for other, used in dependencies(direct).items()}
+        return {name: uses[name]} | {
+            other: used for direct in uses[name] for other, used in dependencies(direct).items()
+        }
 
     def statement(name: str) -> str:
         steps = (f"{step} AS (\n{texts[step]})" for step in TopologicalSorter(dependencies(name)).static_order())

@@ -72,9 +72,13 @@ def train(stays: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
     known = sorted(Input(*row) for row in ranges.select("variable", *RANGE_QUANTILES).collect())
     terms = _terms(known)
     formula = Formula("death_icu", list(terms))
-    estimates = logistic_regression(stays.withColumns(terms), {"death_icu": formula}, ridge=RIDGE)["death_icu"].estimates
+    estimates = logistic_regression(
+        stays.withColumns(terms), {"death_icu": formula}, ridge=RIDGE
+    )["death_icu"].estimates
     rows = [
-        row._replace(coefficient=estimates[row.input], missing_coefficient=estimates[f"{row.input}_missing"]) for row in known
+        row._replace(
+            coefficient=estimates[row.input], missing_coefficient=estimates[f"{row.input}_missing"]
+        ) for row in known
     ]
     intercept = Input(INTERCEPT, None, None, None, estimates.get(INTERCEPT, 0.0))
     return literal_frame(stays.sparkSession, [intercept, *rows], MODEL_SCHEMA)
@@ -84,8 +88,12 @@ def score(stays: DataFrame, model: DataFrame) -> DataFrame:
     """Each stay's true ``death_icu`` beside the ``probability`` that a model table gives it."""
     rows = sorted(Input(*row) for row in model.collect())
     inputs = [row for row in rows if row.input != INTERCEPT]
-    estimates = {row.input: row.coefficient for row in rows} | {f"{row.input}_missing": row.missing_coefficient for row in inputs}
-    return stays.withColumns(_terms(inputs)).select("icustay_id", "death_icu", fitted_probability(estimates).alias("probability"))
+    estimates = {row.input: row.coefficient for row in rows} | {
+        f"{row.input}_missing": row.missing_coefficient for row in inputs
+    }
+    return stays.withColumns(_terms(inputs)).select(
+        "icustay_id", "death_icu", fitted_probability(estimates).alias("probability")
+    )
 
 
 def _terms(inputs: Sequence[Input]) -> dict[str, Column]:

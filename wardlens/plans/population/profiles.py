@@ -6,6 +6,7 @@ from wardlens.functions.expressions import aliased
 from wardlens.functions.numbers import finite, is_finite
 from wardlens.operators.quantiles import numeric_summary, value_counts
 from wardlens.operators.reshape import crosstab
+from wardlens.plans.concepts.stays import join_stays
 
 ADMISSION_TYPES = ("ELECTIVE", "EMERGENCY", "URGENT", "NEWBORN")
 
@@ -28,7 +29,9 @@ def lab_quantiles_approx(labevents: DataFrame) -> DataFrame:
     levels = ", ".join(map(str, SKETCHED_QUANTILES.values()))
     sketch = {"n": "count(*)", "quantiles": f"percentile_approx(valuenum, array({levels}), {QUANTILE_ACCURACY})"}
     sketched = labevents.where(is_finite("valuenum")).groupBy("itemid").agg(*aliased(sketch))
-    return sketched.selectExpr("itemid", "n", *(f"quantiles[{place}] AS {name}" for place, name in enumerate(SKETCHED_QUANTILES)))
+    return sketched.selectExpr(
+        "itemid", "n", *(f"quantiles[{place}] AS {name}" for place, name in enumerate(SKETCHED_QUANTILES))
+    )
 
 
 def patients_per_code_approx(diagnoses: DataFrame) -> DataFrame:
@@ -43,6 +46,6 @@ def patients_per_code_approx(diagnoses: DataFrame) -> DataFrame:
 
 def unit_admission_crosstab(stays: DataFrame, admissions: DataFrame) -> DataFrame:
     """Stays by first care unit and type of admission."""
-    typed = stays.join(admissions.select("hadm_id", "admission_type"), "hadm_id")
+    typed = join_stays(stays, admissions.select("hadm_id", "admission_type"), "hadm_id")
     cells = {f"n_{kind.lower()}": kind for kind in ADMISSION_TYPES}
     return crosstab(typed, "first_careunit", "admission_type", cells, other="n_other")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.times import parse_time
+from wardlens.plans.cohort.columns import IDS, SEVERITY_SCORES
 from wardlens.plans.concepts.stays import with_icu_outcome
 from wardlens.plans.population import prediction, profiles, screens
 from wardlens.sources.scratch import pin
@@ -12,7 +13,8 @@ from wardlens.sources.tables import Tables, read_tables
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_icu_outcome(*read_tables(spark, data_dir, "icustays", "patients"))
+    outcomes = with_icu_outcome(*read_tables(spark, data_dir, "icustays", "patients"))
+    return pin(outcomes.select(*IDS, "intime", "los_icu", "death_icu", *SEVERITY_SCORES))
 
 
 def lab_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from wardlens.operators.survival import survival_at
 from wardlens.plans.cohort.columns import SEVERITY_SCORES
 from wardlens.plans.concepts.diagnoses import admission_codes, with_titles
 from wardlens.plans.concepts.labs import first_values
+from wardlens.plans.concepts.stays import join_stays
 from wardlens.sources.scratch import pin
 
 SURVIVAL_DAYS = (7, 14, 28)
@@ -35,7 +36,9 @@ def lab_unit_comparison(stays: DataFrame, labevents: DataFrame) -> DataFrame:
 
 def lab_mortality_screen(outcomes: DataFrame, labevents: DataFrame) -> DataFrame:
     """Per item, the log odds ratio of ICU death per unit of a stay's first value."""
-    slopes = univariate_odds_ratios(first_values(outcomes, labevents, carry="death_icu"), "itemid", "valuenum", "death_icu")
+    slopes = univariate_odds_ratios(
+        first_values(outcomes, labevents, carry="death_icu"), "itemid", "valuenum", "death_icu"
+    )
     return slopes.select("itemid", "n", "n_events", "estimate", "std_error", "p_value", "converged")
 
 
@@ -57,8 +60,10 @@ def diagnosis_mortality_screen(outcomes: DataFrame, diagnoses: DataFrame, dictio
 
 def survival_by_diagnosis(outcomes: DataFrame, diagnoses: DataFrame, days: Sequence[int] = SURVIVAL_DAYS) -> DataFrame:
     """Per code, survival in the ICU at the chosen days."""
-    coded = outcomes.where("los_icu >= 0").join(admission_codes(diagnoses), "hadm_id")
-    curves = survival_at(pin(coded.select("icd9_code", "los_icu", "death_icu")), "los_icu", "death_icu", ["icd9_code"], days)
+    coded = join_stays(outcomes.where("los_icu >= 0"), admission_codes(diagnoses), "hadm_id")
+    curves = survival_at(
+        pin(coded.select("icd9_code", "los_icu", "death_icu")), "los_icu", "death_icu", ["icd9_code"], days
+    )
     return curves.withColumnsRenamed({"at": "days", "n": "n_stays"})
 
 

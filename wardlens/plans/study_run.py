@@ -41,7 +41,9 @@ def _analyse(tables: Tables, store: Store, commit: Commit) -> None:
 
 
 def _rank_diagnoses(tables: Tables, store: Store, commit: Commit) -> None:
-    frequent = exploration.top_diagnoses(store.read("analysis_cohort"), tables["diagnoses_icd"], tables["d_icd_diagnoses"])
+    frequent = exploration.top_diagnoses(
+        store.read("analysis_cohort"), tables["diagnoses_icd"], tables["d_icd_diagnoses"]
+    )
     commit.replace("top_diagnoses", frequent)
 
 

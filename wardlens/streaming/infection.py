@@ -26,7 +26,12 @@ def track_infection_signals(
     signals = (
         interval_join(taken, ordered, "hadm_id", "culture_time", "atb_time", ORDER_HOURS_BEFORE, ORDER_HOURS_AFTER)
         .where("atb_time != culture_time")
-        .select("hadm_id", "culture_time", "atb_time", hours_between("culture_time", "atb_time").alias("hours_to_antibiotic"))
+        .select(
+            "hadm_id",
+            "culture_time",
+            "atb_time",
+            hours_between("culture_time", "atb_time").alias("hours_to_antibiotic"),
+        )
     )
     return start(signals.writeStream.format("parquet").option("path", f"{store.root}/{SIGNALS}"), store, SIGNALS, every)
 

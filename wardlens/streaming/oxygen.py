@@ -13,13 +13,18 @@ from wardlens.sources.scratch import pin
 from wardlens.sources.store import DELETED, Commit, Store
 from wardlens.streaming.feeds import maintain
 
-PANEL_TABLE, SAMPLE_TABLE, EXPOSURE_TABLE, DAILY_TABLE = "arterial_panels", "po2_samples", "first_day_exposure", "daily_po2"
+PANEL_TABLE = "arterial_panels"
+SAMPLE_TABLE = "po2_samples"
+EXPOSURE_TABLE = "first_day_exposure"
+DAILY_TABLE = "daily_po2"
 
 
 def track_gas_panels(labevents: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep one row per arterial panel, with its four main measures and its number of distinct results."""
     results = labevents.where(f"{IS_GAS_ITEM} AND charttime IS NOT NULL").dropDuplicates(["row_id"])
-    panels = results.groupBy(*PANEL_KEY).agg(*panel_values(["po2", "pco2", "ph", "lactate"]), F.count("*").alias("n_results"))
+    panels = results.groupBy(*PANEL_KEY).agg(
+        *panel_values(["po2", "pco2", "ph", "lactate"]), F.count("*").alias("n_results")
+    )
 
     def apply(updated: DataFrame, commit: Commit) -> None:
         commit.merge(PANEL_TABLE, _as_changes(updated), PANEL_KEY)
@@ -27,7 +32,9 @@ def track_gas_panels(labevents: DataFrame, store: Store, every: str | None = Non
     return maintain(panels, store, PANEL_TABLE, apply, every)
 
 
-def track_first_day_exposure(labevents: DataFrame, stays: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def track_first_day_exposure(
+    labevents: DataFrame, stays: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep the time-weighted oxygen pressure and class of every stay that has a sample.
 
     A late sample changes its successor's weight, so the stays of each patient in a batch are recomputed
@@ -40,7 +47,9 @@ def track_first_day_exposure(labevents: DataFrame, stays: DataFrame, store: Stor
         patients = changes.select("subject_id").distinct()
         touched = stays.join(patients, "subject_id", "left_semi")
         exposure = stay_exposure(touched, pin(samples.join(patients, "subject_id", "left_semi")))
-        commit.merge(EXPOSURE_TABLE, for_every_stay(touched, exposure).withColumn(DELETED, F.isnull("n_samples")), ["icustay_id"])
+        commit.merge(
+            EXPOSURE_TABLE, for_every_stay(touched, exposure).withColumn(DELETED, F.isnull("n_samples")), ["icustay_id"]
+        )
 
     return maintain(gas_panels(labevents.where("charttime IS NOT NULL"), ["po2"]), store, EXPOSURE_TABLE, apply, every)
 
@@ -56,7 +65,9 @@ def track_daily_po2(labevents: DataFrame, store: Store, every: str | None = None
         .groupBy("chart_day")
         .agg(*aliased({**counts, "mean_po2": "avg(valuenum)"}))
     )
-    return maintain(days, store, DAILY_TABLE, lambda updated, commit: commit.merge(DAILY_TABLE, updated, ["chart_day"]), every)
+    return maintain(
+        days, store, DAILY_TABLE, lambda updated, commit: commit.merge(DAILY_TABLE, updated, ["chart_day"]), every
+    )
 
 
 def _as_changes(panels: DataFrame) -> DataFrame:
