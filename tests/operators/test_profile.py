@@ -72,6 +72,11 @@ def test_correlations_use_complete_rows_and_skip_constants(people):
     assert {value for pair, value in cells.items() if "flat" in pair} == {None}
 
 
+def test_a_categorical_column_correlates_by_the_place_of_its_level(people):
+    typed = kinds.declare_kinds(people.where("id != 4"), [], ["word"], {"word": "b"})
+    assert profile.correlation_matrix(typed, ["size", "word"]).select("correlation").distinct().collect() == [(1,)]
+
+
 def test_reshaping(people):
     assert rows_of(to_long(people.where("id = 5"), ["id"], ["id", "ward"])) == [(5, "id", 5), (5, "ward", None)]
     assert to_long(people, ["id"], []).isEmpty()

@@ -45,6 +45,11 @@ def one_of(expression: str, values: Iterable[str | float]) -> str:
     return f"{expression} IN ({members})" if members else "false"
 
 
+def array_of(expressions: Iterable[str]) -> str:
+    """SQL text of an array."""
+    return f"array({', '.join(expressions)})"
+
+
 def all_of(conditions: Iterable[str]) -> str:
     """SQL text of a conjunction; true for no conditions."""
     return " AND ".join(f"({condition})" for condition in conditions) or "true"

@@ -15,16 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.distributions import chi_square_p
-from wardlens.functions.expressions import aliased, literal, quoted
+from wardlens.functions.expressions import aliased, array_of, literal, quoted
 from wardlens.models.design import Formula, cached, decoded_sum, scale_formulas
 from wardlens.models.effects import Fit, linear_predictor
-from wardlens.models.likelihoods import efron_block, efron_ties
+from wardlens.models.likelihoods import efron_block, efron_from_sums
 from wardlens.models.newton import Evaluation, maximise, solve
 from wardlens.operators.concordance import concordance
-from wardlens.operators.skew import BLOCK, Split, block_rows, plan_split
-
-# The parts of a block in time order: events at its cut, rows censored at its cut, and rows after the cut.
-_DYING, _CENSORED, _INSIDE = range(3)
+from wardlens.operators.skew import Split, block_rows, plan_split
+from wardlens.operators.survival import BETWEEN_CUTS, EVENTS_AT_CUT, PARTS_PER_BLOCK, with_time_slots
 
 
 @dataclass(frozen=True)
@@ -74,54 +72,49 @@ def cox_regression(df: DataFrame, time: str, event: str, terms: Sequence[str]) -
 
 
 def _in_blocks(rows: DataFrame, split: Split, partitions: int) -> DataFrame:
-    """Partition by block, except that the rows at a cut, which are only ever summed, spread over all partitions."""
-    at_cut = split.is_at_cut()
-    placed = {
-        "part": F.when(at_cut, F.expr(f"IF(event = 1, {_DYING}, {_CENSORED})")).otherwise(_INSIDE),
-        "spread": F.when(at_cut, F.xxhash64(*rows.columns)).otherwise(0),
-    }
-    return split.assign(rows).withColumns(placed).repartition(partitions, BLOCK, "spread")
+    """Partition by slot, except that the rows at a cut, which are only ever summed, spread over all partitions."""
+    spread = F.when(F.col("part") == BETWEEN_CUTS, 0).otherwise(F.xxhash64(*rows.columns))
+    return with_time_slots(rows, split, "event = 1").withColumn("spread", spread).repartition(
+        partitions, "slot", "spread"
+    )
 
 
 def _evaluate(blocks: DataFrame, split: Split, point: np.ndarray) -> Evaluation:
     names = [f"x{number}" for number in range(len(point) + 1)]
+    moments, event_sums = _slot_sums(blocks, split, names, point)
     with np.errstate(all="ignore"):
-        at_cuts, later = _sum_over_cuts(blocks, split, names, point)
+        outlasting = np.concatenate([moments[:0:-1].cumsum(axis=0)[::-1], np.zeros_like(moments[:1])])
+        cuts = slice(EVENTS_AT_CUT, None, PARTS_PER_BLOCK)
+        at_cuts = efron_from_sums(event_sums[cuts], moments[cuts], outlasting[cuts], point)
+    later = outlasting[BETWEEN_CUTS::PARTS_PER_BLOCK]
 
-    def of_block(key: tuple, table: pa.Table) -> pa.Table:
-        x = np.column_stack([table[name].to_numpy() for name in names])
+    def of_block(table: pa.Table) -> pa.Table:
+        time, event, slot, *terms = (table[name].to_numpy() for name in ("time", "event", "slot", *names))
         with np.errstate(all="ignore"):
-            own = efron_block(table["time"].to_numpy(), table["event"].to_numpy(), x, point, later[key[0].as_py()])
+            own = efron_block(time, event, np.column_stack(terms), point, later[slot[0] // PARTS_PER_BLOCK])
         return pa.table({"sums": [own.packed().tobytes()]})
 
-    inside = blocks.where(f"part = {_INSIDE}").groupBy(BLOCK, "spread").applyInArrow(of_block, "sums BINARY")
-    return Evaluation.unpack(at_cuts.packed() + decoded_sum(inside.toArrow()))
+    between = blocks.where(f"part = {BETWEEN_CUTS}").groupBy("slot", "spread").applyInArrow(of_block, "sums BINARY")
+    return Evaluation.unpack(at_cuts.packed() + decoded_sum(between.toArrow()))
 
 
-def _sum_over_cuts(
+def _slot_sums(
     blocks: DataFrame, split: Split, names: Sequence[str], point: np.ndarray
-) -> tuple[Evaluation, np.ndarray]:
-    """What the events at the cuts add to the likelihood, and per block the moments of the rows that outlast it."""
-    size, n_parts = len(names), 3 * (len(split.cuts) + 1)
-    moments, event_sums = np.zeros((n_parts, size, size)), np.zeros((n_parts, size))
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per slot, the sum of ``risk * outer(x, x)`` over its rows and of ``x`` over its events. One block needs none."""
+    size, n_slots = len(names), PARTS_PER_BLOCK * (len(split.cuts) + 1)
+    moments, event_sums = np.zeros((n_slots, size, size)), np.zeros((n_slots, size))
     if split.cuts:
         upper = np.triu_indices(size)
         sums = {
-            "moments": f"array({', '.join(f'sum(risk * x{a} * x{b})' for a, b in zip(*upper))})",
-            "event_sums": f"array({', '.join(f'sum(event * {name})' for name in names)})",
+            "moments": array_of(f"sum(risk * {names[a]} * {names[b]})" for a, b in zip(*upper)),
+            "event_sums": array_of(f"sum(event * {name})" for name in names),
         }
         risks = blocks.withColumn("risk", F.exp(linear_predictor(dict(zip(names[1:], point.tolist())))))
-        for row in risks.groupBy(F.expr(f"3 * {BLOCK} + part AS place")).agg(*aliased(sums)).collect():
-            moments[row.place][upper] = moments[row.place].T[upper] = row.moments
-            event_sums[row.place] = row.event_sums
-    later = np.concatenate([moments[:0:-1].cumsum(axis=0)[::-1], np.zeros((1, size, size))])
-
-    dying, surviving, observed = moments[_DYING::3], later[_DYING::3], event_sums[_DYING::3]
-    ties, surviving_hazard, dying_hazard = efron_ties(observed[:, 0], dying[:, 0], surviving[:, 0])
-    products = np.tensordot(surviving_hazard, surviving, 1) + np.tensordot(dying_hazard, dying, 1)
-    observed = observed[:, 1:].sum(axis=0)
-    at_cuts = Evaluation(ties.value + observed @ point, ties.score + observed, ties.information + products[1:, 1:])
-    return at_cuts, later[_INSIDE::3]
+        for row in risks.groupBy("slot").agg(*aliased(sums)).collect():
+            moments[row.slot][upper] = moments[row.slot].T[upper] = row.moments
+            event_sums[row.slot] = row.event_sums
+    return moments, event_sums
 
 
 def cox_summary(df: DataFrame, time: str, event: str, fit: CoxFit) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardlens.functions.expressions import all_of, literal, quoted
+from wardlens.functions.expressions import all_of, array_of, literal, quoted
 from wardlens.models.newton import Evaluation
 from wardlens.session import ship_with_tasks
 
@@ -76,8 +76,10 @@ def scale_formulas(rows: DataFrame, formulas: Mapping[Hashable, Formula]) -> dic
     def measures(formula: Formula) -> str:
         columns = [quoted(name) for name in (formula.outcome, *formula.terms)]
         complete = f"FILTER (WHERE {all_of(f'nanvl({name}, NULL) IS NOT NULL' for name in columns)})"
-        centres, scales = (", ".join(f"{f}({name}) {complete}" for name in columns[1:]) for f in ("avg", "stddev_pop"))
-        return f"struct(count(*) {complete}, sum({columns[0]}) {complete}, array({centres}), array({scales}))"
+        centres, scales = (
+            array_of(f"{fold}({term}) {complete}" for term in columns[1:]) for fold in ("avg", "stddev_pop")
+        )
+        return f"struct(count(*) {complete}, sum({columns[0]}) {complete}, {centres}, {scales})"
 
     scaled = {}
     for (key, formula), measured in zip(formulas.items(), rows.selectExpr(*map(measures, formulas.values())).first()):

@@ -61,7 +61,7 @@ def efron_block(time: np.ndarray, event: np.ndarray, x: np.ndarray, point: np.nd
     dying = np.add.reduceat(x * (risk * event)[:, None], starts)
     leaving = np.add.reduceat(x * (risk * (1 - event))[:, None], starts)
     leaving[1:] += dying[:-1]
-    ties, surviving_hazard, dying_hazard = efron_ties(
+    ties, surviving_hazard, dying_hazard = _efron_ties(
         np.add.reduceat(event, starts), dying, later[0] + leaving.cumsum(axis=0)
     )
 
@@ -73,7 +73,19 @@ def efron_block(time: np.ndarray, event: np.ndarray, x: np.ndarray, point: np.nd
     return Evaluation(ties.value + observed @ point, ties.score + observed, ties.information + products[1:, 1:])
 
 
-def efron_ties(
+def efron_from_sums(event_sums: np.ndarray, dying: np.ndarray, surviving: np.ndarray, point: np.ndarray) -> Evaluation:
+    """The Cox partial likelihood of the events at some times, from sums alone.
+
+    Per time, ``event_sums`` is the sum of ``x`` over its events. ``dying`` and ``surviving`` are the sums of
+    ``exp(predictor) * outer(x, x)`` over those events and over the rest of the risk set.
+    """
+    ties, surviving_hazard, dying_hazard = _efron_ties(event_sums[:, 0], dying[:, 0], surviving[:, 0])
+    products = np.tensordot(surviving_hazard, surviving, 1) + np.tensordot(dying_hazard, dying, 1)
+    observed = event_sums[:, 1:].sum(axis=0)
+    return Evaluation(ties.value + observed @ point, ties.score + observed, ties.information + products[1:, 1:])
+
+
+def _efron_ties(
     events: np.ndarray, dying: np.ndarray, surviving: np.ndarray
 ) -> tuple[Evaluation, np.ndarray, np.ndarray]:
     """Efron's denominators at each time, in constant work however many events tie.

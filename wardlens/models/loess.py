@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.distributions import Z_95
-from wardlens.functions.expressions import aliased, literal, quoted
+from wardlens.functions.expressions import aliased, array_of, literal, quoted
 from wardlens.operators.quantiles import order_statistic
 from wardlens.operators.skew import plan_split
 from wardlens.sources.literals import literal_frame
@@ -48,9 +48,9 @@ def _local_fits(placed: DataFrame, reach: np.ndarray) -> np.ndarray:
     """Per grid point: the fitted value, its variance per unit of noise, and the leverage of a row lying there."""
     sums = {
         "n_cells": "count(*)",
-        "weighted": f"array({', '.join(f'sum(n * w * pow(u, {power}))' for power in range(5))})",
-        "squared": f"array({', '.join(f'sum(n * w * w * pow(u, {power}))' for power in range(5))})",
-        "targets": f"array({', '.join(f'sum(n * w * mean * pow(u, {power}))' for power in range(3))})",
+        "weighted": array_of(f"sum(n * w * pow(u, {power}))" for power in range(5)),
+        "squared": array_of(f"sum(n * w * w * pow(u, {power}))" for power in range(5)),
+        "targets": array_of(f"sum(n * w * mean * pow(u, {power}))" for power in range(3)),
     }
     moments = (
         placed.selectExpr("*", f"{_array(reach)}[point] AS reach")
@@ -93,4 +93,4 @@ def _residual_margin(cells: DataFrame, n: int, grid: np.ndarray, smoothed: np.nd
 
 
 def _array(values: np.ndarray) -> str:
-    return f"array({', '.join(map(literal, values.tolist()))})"
+    return array_of(map(literal, values.tolist()))

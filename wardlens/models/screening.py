@@ -79,6 +79,7 @@ def _fit_in_passes(cells: DataFrame, key: str, keys: list) -> DataFrame:
     def evaluate(points: dict[object, np.ndarray]) -> dict[object, Evaluation]:
         coefficients = [(name, *point.tolist()) for name, point in points.items()]
         lines = literal_frame(cells.sparkSession, coefficients, _keyed_doubles(cells, key, "intercept", "slope"))
+        # A large key fills more than a block, so there are at most MAX_BLOCKS lines to broadcast.
         totals = (
             cells.join(F.broadcast(lines), key)
             .selectExpr("*", "(2 * y - 1) * (intercept + slope * x) AS margin")

@@ -18,6 +18,7 @@ from wardlens.functions.expressions import aliased, quoted
 from wardlens.functions.numbers import is_finite
 from wardlens.operators.quantiles import value_counts
 from wardlens.operators.skew import BLOCK, Split, plan_split
+from wardlens.operators.survival import BETWEEN_CUTS, with_time_slots
 from wardlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -37,12 +38,9 @@ def concordance(df: DataFrame, time: str, event: str, risk: str, by: Sequence[st
     cells = value_counts(endings.dropna(subset=["time", "censored"]).where(is_finite("risk")))
     n_cells = cells.count()
     by_time = plan_split(cells, [], "time", n_cells)
-    # A block has three slots in time order: events at its cut, rows censored at its cut, and the rest.
-    # The first two can be huge, but no pair lies within either.
-    part = F.when(by_time.is_at_cut(), F.col("censored").cast("int")).otherwise(2)
-    placed = {"slot": F.col(BLOCK) * 3 + part, "events": F.expr("IF(censored, 0, n)")}
-    cells = by_time.assign(cells).withColumns(placed).drop(BLOCK)
-    counts = _count_in_tasks(cells.where("slot % 3 = 2"), by, "slot")
+    cells = with_time_slots(cells, by_time, "NOT censored").selectExpr("*", "IF(censored, 0, n) AS events")
+    # No pair lies within the events at a cut, nor within the rows censored there.
+    counts = _count_in_tasks(cells.where(f"part = {BETWEEN_CUTS}"), by, "slot")
     if by_time:
         risk_blocks = _risk_blocks(cells, by, plan_split(cells, [], "risk", n_cells))
         counts = counts.unionByName(_count_in_tasks(risk_blocks, by, BLOCK))

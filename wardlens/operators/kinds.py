@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from wardlens.functions.expressions import array_of, literal, quoted
 from wardlens.operators.reshape import to_long
 
 CONTINUOUS, CATEGORICAL = "continuous", "categorical"
@@ -47,3 +48,10 @@ def select_columns(
     if between:
         fields = fields[df.columns.index(between[0]) : df.columns.index(between[1]) + 1]
     return [f.name for f in fields if f.name.startswith(prefix) and kind in (None, f.metadata.get("kind"))]
+
+
+def as_number(df: DataFrame, column: str) -> str:
+    """SQL text of a column as a double; one with declared levels gives the place of its level, from 1."""
+    levels = df.schema[column].metadata.get("levels")
+    value = f"array_position({array_of(map(literal, levels))}, {quoted(column)})" if levels else quoted(column)
+    return f"DOUBLE({value})"

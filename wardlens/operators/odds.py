@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from wardlens.functions.distributions import wald_effect
 from wardlens.functions.expressions import literal
+from wardlens.operators.reshape import aggregate_rows
 
 
 def two_by_two(df: DataFrame, tables: Mapping[object, tuple[str, str]], label: str) -> DataFrame:
@@ -14,13 +15,17 @@ def two_by_two(df: DataFrame, tables: Mapping[object, tuple[str, str]], label: s
     One row per table, named in the column ``label``: ``a`` and ``b`` count the exposed with and without
     the event, ``c`` and ``d`` the unexposed. A row where either condition is unknown is in no cell.
     """
-    rows = ", ".join(
-        f"struct({literal(name)} AS `{label}`, "
-        f"count_if(({exposed}) AND ({event})) AS a, count_if(({exposed}) AND NOT ({event})) AS b, "
-        f"count_if(NOT ({exposed}) AND ({event})) AS c, count_if(NOT ({exposed}) AND NOT ({event})) AS d)"
+    cells = (
+        {
+            label: literal(name),
+            "a": f"count_if(({exposed}) AND ({event}))",
+            "b": f"count_if(({exposed}) AND NOT ({event}))",
+            "c": f"count_if(NOT ({exposed}) AND ({event}))",
+            "d": f"count_if(NOT ({exposed}) AND NOT ({event}))",
+        }
         for name, (exposed, event) in tables.items()
     )
-    return df.selectExpr(f"array({rows}) AS tables").selectExpr("inline(tables)")
+    return aggregate_rows(df, cells)
 
 
 def odds_ratio(tables: DataFrame) -> DataFrame:

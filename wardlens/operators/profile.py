@@ -2,15 +2,16 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import combinations_with_replacement, product, starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import aliased, literal, quoted
 from wardlens.functions.numbers import is_finite
-from wardlens.operators.kinds import CATEGORICAL, CONTINUOUS, select_columns
+from wardlens.operators.kinds import CATEGORICAL, CONTINUOUS, as_number, select_columns
 from wardlens.operators.quantiles import numeric_summary, value_counts
-from wardlens.operators.reshape import append_rows, to_long, top_rows
+from wardlens.operators.reshape import aggregate_rows, append_rows, to_long, to_rows, top_rows
 from wardlens.sources.literals import literal_frame
 
 # Keeps a value that lies on a bin's upper edge in that bin despite floating-point error.
@@ -40,11 +41,11 @@ def describe(df: DataFrame) -> DataFrame:
 
 def null_counts(df: DataFrame) -> DataFrame:
     """One row per column: ``variable``, the table's ``n_rows`` and the column's ``n_missing``."""
-    columns = ", ".join(
-        f"struct({literal(name)} AS variable, count(*) AS n_rows, count(*) - count({quoted(name)}) AS n_missing)"
+    columns = (
+        {"variable": literal(name), "n_rows": "count(*)", "n_missing": f"count(*) - count({quoted(name)})"}
         for name in df.columns
     )
-    return df.selectExpr(f"array({columns}) AS columns").selectExpr("inline(columns)")
+    return aggregate_rows(df, columns)
 
 
 def missing_profile(df: DataFrame, only_nonzero: bool = False) -> DataFrame:
@@ -114,20 +115,20 @@ def binned_event_rate(df: DataFrame, column: str, outcome: str, width: int, fill
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``correlation`` of each ``variable_a`` and ``variable_b`` over the ``n`` complete rows.
 
-    It is null where either variable is constant.
+    It is null where either variable is constant. A declared categorical column counts as the number of its level.
     """
-    names = [f"x{number}" for number in range(len(columns))]
-    complete = df.selectExpr(*(f"DOUBLE({quoted(column)}) AS {x}" for column, x in zip(columns, names))).dropna()
+    short = {column: f"x{number}" for number, column in enumerate(columns)}
+    complete = df.selectExpr(*(f"{as_number(df, column)} AS {x}" for column, x in short.items())).dropna()
     # Products are summed about the mean, which keeps their precision and makes a constant's exactly 0.
-    centres = complete.selectExpr(*(f"IF(min({x}) = max({x}), min({x}), avg({x}))" for x in names)).first()
-    centred = complete.selectExpr(*(f"{x} - {literal(centre)} AS {x}" for x, centre in zip(names, centres)))
-    rows = ", ".join(f"array({', '.join(f'sum({min(a, b)} * {max(a, b)})' for b in names)})" for a in names)
-    variables = f"array({', '.join(map(literal, columns))})"
-    return (
-        centred.selectExpr("count(*) AS n", f"array({rows}) AS sums")
-        .selectExpr("*", f"posexplode({variables}) AS (a, variable_a)")
-        .selectExpr("*", f"posexplode({variables}) AS (b, variable_b)")
-        .selectExpr(
-            "variable_a", "variable_b", "n", "try_divide(sums[a][b], sqrt(sums[a][a] * sums[b][b])) AS correlation"
-        )
-    )
+    means = complete.selectExpr(
+        *(f"IF(min({x}) = max({x}), min({x}), avg({x})) AS {x}" for x in short.values())
+    ).first()
+    centred = complete.selectExpr(*(f"{x} - {literal(means[x])} AS {x}" for x in short.values()))
+    products = (f"sum({a} * {b}) AS {a}{b}" for a, b in combinations_with_replacement(sorted(short.values()), 2))
+
+    def pair(first: str, second: str) -> dict[str, str]:
+        a, b = sorted([short[first], short[second]])
+        correlation = f"try_divide({a}{b}, sqrt({a}{a} * {b}{b}))"
+        return {"variable_a": literal(first), "variable_b": literal(second), "n": "n", "correlation": correlation}
+
+    return to_rows(centred.selectExpr("count(*) AS n", *products), starmap(pair, product(columns, repeat=2)))

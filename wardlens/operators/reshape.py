@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.expressions import aliased, literal, one_of, quoted
+from wardlens.functions.expressions import aliased, array_of, literal, one_of, quoted
 
 
 def to_long(df: DataFrame, ids: Sequence[str], columns: Sequence[str], type: str = "double") -> DataFrame:
@@ -21,6 +21,24 @@ def to_long(df: DataFrame, ids: Sequence[str], columns: Sequence[str], type: str
     return df.selectExpr(*map(quoted, ids), f"stack({len(columns)}, {pairs}) AS (variable, value)")
 
 
+def to_rows(df: DataFrame, rows: Iterable[Mapping[str, str]], keep: Sequence[str] = ()) -> DataFrame:
+    """Several rows for each input row, beside its columns in ``keep``. Each maps its column names to SQL values."""
+    return df.selectExpr(*map(quoted, keep), f"inline({_packed(rows)})")
+
+
+def aggregate_rows(df: DataFrame, rows: Iterable[Mapping[str, str]], by: Sequence[str] = ()) -> DataFrame:
+    """Several rows for each group, from one aggregation. Each maps its column names to SQL aggregates or literals.
+
+    Without ``by`` every row is there even if the frame is empty, which a grouping can't promise.
+    """
+    return df.groupBy(*by).agg(F.expr(f"{_packed(rows)} AS _rows")).select(*by, F.inline("_rows"))
+
+
+def _packed(rows: Iterable[Mapping[str, str]]) -> str:
+    fields = (", ".join(f"{value} AS {quoted(name)}" for name, value in row.items()) for row in rows)
+    return array_of(f"struct({row})" for row in fields)
+
+
 def crosstab(df: DataFrame, row: str, column: str, cells: Mapping[str, object], other: str | None = None) -> DataFrame:
     """Counts per value of ``row``, with one count column per named value of ``column`` and ``n_total``.
 

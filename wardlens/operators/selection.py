@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import literal, one_of, quoted
+from wardlens.operators.reshape import aggregate_rows
 
 
 def first_failed(rules: Mapping[str | int, str], otherwise: str) -> Column:
@@ -20,12 +21,16 @@ def attrition(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     Step 0, named ``all``, counts every row.
     """
     passed = first_failed(dict(enumerate(rules.values())), str(len(rules)))
-    steps = ", ".join(
-        f"struct({step} AS step, {literal(name)} AS criterion, "
-        f"count_if(passed >= {step}) AS n_remaining, count_if(passed = {step - 1}) AS n_excluded)"
+    steps = (
+        {
+            "step": literal(step),
+            "criterion": literal(name),
+            "n_remaining": f"count_if(passed >= {step})",
+            "n_excluded": f"count_if(passed = {step - 1})",
+        }
         for step, name in enumerate(["all", *rules])
     )
-    return df.select(passed.alias("passed")).selectExpr(f"array({steps}) AS steps").selectExpr("inline(steps)")
+    return aggregate_rows(df.select(passed.alias("passed")), steps)
 
 
 def cohort_flow(df: DataFrame, leaf: Column, parents: Mapping[str, str | None]) -> DataFrame:
@@ -40,12 +45,11 @@ def cohort_flow(df: DataFrame, leaf: Column, parents: Mapping[str, str | None])
         while ancestor is not None:
             below[ancestor].append(node)
             ancestor = parents[ancestor]
-    nodes = ", ".join(
-        f"struct({literal(node)} AS node, STRING({literal(parent)}) AS parent, "
-        f"count_if({one_of('leaf', below[node])}) AS n)"
+    nodes = (
+        {"node": literal(node), "parent": f"STRING({literal(parent)})", "n": f"count_if({one_of('leaf', below[node])})"}
         for node, parent in parents.items()
     )
-    return df.select(leaf.alias("leaf")).selectExpr(f"array({nodes}) AS nodes").selectExpr("inline(nodes)")
+    return aggregate_rows(df.select(leaf.alias("leaf")), nodes)
 
 
 def annotation_template(df: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from wardlens.functions.distributions import Z_95, chi_square_p
 from wardlens.functions.expressions import aliased, literal, one_of, quoted
 from wardlens.operators.ordered import onward, row_count, scan, through
-from wardlens.operators.skew import Split, plan_split
+from wardlens.operators.reshape import aggregate_rows
+from wardlens.operators.skew import BLOCK, Split, plan_split
+
+PARTS_PER_BLOCK = 3
+EVENTS_AT_CUT, CENSORED_AT_CUT, BETWEEN_CUTS = range(PARTS_PER_BLOCK)
 
 
 def risk_sets(df: DataFrame, time: str, event: str, by: Sequence[str], split: Split | None = None) -> DataFrame:
@@ -49,32 +53,23 @@ def survival_at(df: DataFrame, time: str, event: str, by: Sequence[str], times:
     # The order of endings after the last chosen time is irrelevant, so they are counted as one step.
     ends = F.expr(f"IF({quoted(time)} > {max(times)}, {max(times) + 1}, {quoted(time)})")
     steps = risk_sets(df.select(*by, ends.alias("_end"), event), "_end", event, by)
-    points = [
-        F.struct(
-            *aliased(
-                {
-                    "at": literal(at),
-                    "n": "sum(n_event + n_censor)",
-                    "n_risk": f"sum(IF(_end >= {at}, n_event + n_censor, 0))",
-                    "n_events": f"sum(IF(_end <= {at}, n_event, 0))",
-                    "survival": F.product(F.expr(f"IF(_end <= {at}, 1 - n_event / n_risk, 1)")),
-                }
-            )
-        )
-        for at in times
-    ]
-    return steps.groupBy(*by).agg(F.array(*points).alias("_points")).select(*by, F.inline("_points"))
+    summaries = {
+        "n": "sum(n_event + n_censor)",
+        "n_risk": "sum(IF(_end >= at, n_event + n_censor, 0))",
+        "n_events": "sum(IF(_end <= at, n_event, 0))",
+        "survival": F.product(F.expr("IF(_end <= at, 1 - n_event / n_risk, 1)")),
+    }
+    return steps.withColumn("at", F.explode(F.lit(list(times)))).groupBy(*by, "at").agg(*aliased(summaries))
 
 
 def number_at_risk(df: DataFrame, time: str, by: str, groups: Sequence[object], times: Sequence[float]) -> DataFrame:
     """``n_risk``, the rows that end at or after ``at``, for each of the groups and chosen times."""
-    cells = ", ".join(
-        f"struct({literal(group)} AS {quoted(by)}, {literal(at)} AS at, "
-        f"count_if({quoted(by)} = {literal(group)} AND {quoted(time)} >= {literal(at)}) AS n_risk)"
-        for group in groups
-        for at in times
+    cells = (
+        {by: group, "at": at, "n_risk": f"count_if({quoted(by)} = {group} AND {quoted(time)} >= {at})"}
+        for group in map(literal, groups)
+        for at in map(literal, times)
     )
-    return df.selectExpr(f"array({cells}) AS cells").selectExpr("inline(cells)")
+    return aggregate_rows(df, cells)
 
 
 def log_rank(df: DataFrame, time: str, event: str, by: str, groups: Sequence[object]) -> DataFrame:
@@ -86,7 +81,7 @@ def log_rank(df: DataFrame, time: str, event: str, by: str, groups: Sequence[obj
         df.dropna(subset=[time, event])
         .where(one_of(quoted(by), groups))
         .selectExpr(f"{quoted(time)} AS time", f"{quoted(event)} = 1 AS died", f"{quoted(by)} AS member")
-        .selectExpr("*", f"explode(array({', '.join(map(literal, groups))})) AS tested")
+        .withColumn("tested", F.explode(F.lit(list(groups))))
     )
     counts = {
         "ends": "count(*)",
@@ -104,15 +99,22 @@ def log_rank(df: DataFrame, time: str, event: str, by: str, groups: Sequence[obj
         "variance": "deaths * (own_risk / risk) * (1 - own_risk / risk) * try_divide(risk - deaths, risk - 1)",
     }
 
-    def row(group: object) -> str:
-        sums = (
-            f"coalesce(sum(IF(tested = {literal(group)}, {term}, NULL)), 0) AS {name}" for name, term in terms.items()
-        )
-        return f"struct({literal(group)} AS {quoted(by)}, {', '.join(sums)})"
+    def sums(group: str) -> dict[str, str]:
+        return {name: f"coalesce(sum(IF(tested = {group}, {term}, NULL)), 0)" for name, term in terms.items()}
 
     return (
-        steps.selectExpr(f"array({', '.join(map(row, groups))}) AS tests")
-        .selectExpr("inline(tests)")
+        aggregate_rows(steps, ({by: group, **sums(group)} for group in map(literal, groups)))
         .selectExpr("*", "try_divide(pow(observed - expected, 2), variance) AS chi_square")
         .withColumn("p_value", chi_square_p("chi_square", "1"))
     )
+
+
+def with_time_slots(df: DataFrame, split: Split, is_event: str) -> DataFrame:
+    """Add ``part`` and ``slot``, for a split of all rows by time. A row outlasts the events of all lower slots.
+
+    Each block has three parts, which are its slots in time order: events at its cut, rows censored at its
+    cut, and the rest. A time that very many rows share is always a cut, so only the first two can be huge.
+    """
+    at_cut = F.when(F.expr(is_event), EVENTS_AT_CUT).otherwise(CENSORED_AT_CUT)
+    parts = split.assign(df).withColumn("part", F.when(split.is_at_cut(), at_cut).otherwise(BETWEEN_CUTS))
+    return parts.withColumn("slot", F.col(BLOCK) * PARTS_PER_BLOCK + F.col("part")).drop(BLOCK)

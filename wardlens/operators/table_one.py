@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.categories import recode
-from wardlens.functions.expressions import aliased, literal, one_of, quoted
+from wardlens.functions.expressions import literal, one_of, quoted
 from wardlens.functions.text import format_fixed, format_p_value
 from wardlens.operators.compare import anova, chi_square, kruskal_wallis, standardized_difference
+from wardlens.operators.features import pivot_measurements
 from wardlens.operators.quantiles import QUARTILES, numeric_summary, value_counts
-from wardlens.operators.reshape import append_rows, to_long
+from wardlens.operators.reshape import aggregate_rows, append_rows, to_long
 from wardlens.operators.skew import plan_split
 from wardlens.session import run_together
 from wardlens.sources.literals import literal_frame
 
 OVERALL = "all"
 
+_COLUMNS = ("variable", "level", "stratum", "n", "percent", "median", "q1", "q3", "mean", "sd", "p_value")
+
 
 def table_one(
     df: DataFrame,
@@ -39,7 +42,9 @@ def table_one(
     difference between two groups for continuous variables and 0/1 flags. Unused columns are left out.
     """
     rows = df.withColumn("group", F.col(by)).where(one_of("group", groups))
-    strata = {**({OVERALL: "true"} if overall else {}), **{group: f"group = {literal(group)}" for group in groups}}
+    strata = {group: f"group = {literal(group)}" for group in groups}
+    if overall:
+        strata[OVERALL] = "true"
     numeric = [name for name, kind in rows.dtypes if name in categorical and kind != "string"]
 
     parts = {"sizes": lambda: _sizes(rows, strata)}
@@ -47,10 +52,8 @@ def table_one(
         parts["continuous"] = lambda: _continuous_rows(rows, continuous, strata, normal)
     if categorical:
         parts["categorical"] = lambda: _categorical_rows(rows, categorical, strata, numeric, baselines or {})
-    shown = {"level": categorical, "stratum": True, "n": True, "percent": categorical}
-    shown |= dict.fromkeys(("median", "q1", "q3"), continuous) | dict.fromkeys(("mean", "sd"), normal)
     table = append_rows(run_together(df.sparkSession, parts).values())
-    table = table.select("variable", *(name for name, needed in shown.items() if needed), "p_value")
+    table = table.select(*(name for name in _COLUMNS if name in table.columns))
     if smd:
         values = to_long(rows, ["group"], [*continuous, *numeric])
         differences = standardized_difference(values, ["variable"], groups, one_of("variable", numeric))
@@ -59,8 +62,8 @@ def table_one(
 
 
 def _sizes(rows: DataFrame, strata: Mapping[str, str]) -> DataFrame:
-    sizes = ", ".join(f"struct({literal(name)} AS stratum, count_if({member}) AS n)" for name, member in strata.items())
-    return rows.selectExpr(f"array({sizes}) AS sizes").selectExpr("'n' AS variable", "inline(sizes)")
+    sizes = ({"stratum": literal(name), "n": f"count_if({member})"} for name, member in strata.items())
+    return aggregate_rows(rows, sizes).withColumn("variable", F.lit("n"))
 
 
 def _continuous_rows(
@@ -82,7 +85,7 @@ def _continuous_rows(
             "stratum",
             "coalesce(n, 0) AS n",
             *(f"IF({is_normal}, NULL, {name}) AS {name}" for name in QUARTILES),
-            *(f"IF({is_normal}, {name}, NULL) AS {name}" for name in ("mean", "sd")),
+            *(f"IF({is_normal}, {name}, NULL) AS {name}" for name in ("mean", "sd") if normal),
             "p_value",
         )
     )
@@ -96,9 +99,7 @@ def _categorical_rows(
     baselines: Mapping[str, str],
 ) -> DataFrame:
     counts = value_counts(to_long(rows, ["group"], variables, "string").where("value IS NOT NULL"))
-    sizes = ", ".join(
-        f"struct({literal(name)} AS stratum, sum(IF({member}, n, 0)) AS n)" for name, member in strata.items()
-    )
+    sizes = ({"stratum": literal(name), "n": f"sum(IF({member}, n, 0))"} for name, member in strata.items())
     levels = Window.partitionBy("variable", "stratum")
     baseline_first = levels.orderBy(
         ~F.col("level").eqNullSafe(recode("variable", baselines, keep_unmatched=False)),
@@ -107,9 +108,7 @@ def _categorical_rows(
     )
     is_implied = (F.count("*").over(levels) == 2) & (F.row_number().over(baseline_first) == 1)
     return (
-        counts.groupBy("variable", F.col("value").alias("level"))
-        .agg(F.expr(f"array({sizes}) AS sizes"))
-        .selectExpr("variable", "level", "inline(sizes)")
+        aggregate_rows(counts.withColumnRenamed("value", "level"), sizes, by=["variable", "level"])
         .withColumns({"percent": F.try_divide(F.expr("100 * n"), F.sum("n").over(levels)), "implied": is_implied})
         .where("NOT implied")
         .join(chi_square(counts, ["variable"]).select("variable", "p_value"), "variable")
@@ -131,10 +130,10 @@ def print_form(table: DataFrame, strata: Sequence[str]) -> DataFrame:
         F.concat(median, F.lit(" ["), q1, F.lit(", "), q3, F.lit("]")),
         F.concat(mean, F.lit(" ("), F.coalesce(sd, F.lit("NA")), F.lit(")")),
     )
-    columns = {stratum: f"max(IF(stratum = {literal(stratum)}, cell, NULL))" for stratum in strata}
+    columns = pivot_measurements("stratum", {stratum: (stratum, "cell") for stratum in strata})
     return (
         table.withColumn("cell", cell)
         .groupBy("variable", "level")
-        .agg(*aliased({**columns, "p_value": "max(p_value)"}))
+        .agg(*columns, F.max("p_value").alias("p_value"))
         .select("variable", "level", *map(quoted, strata), format_p_value("p_value").alias("p"))
     )

@@ -7,10 +7,10 @@ from wardlens.functions.numbers import round_quotient
 from wardlens.functions.text import format_count
 from wardlens.operators.kinds import CONTINUOUS, select_columns
 from wardlens.operators.profile import binned_event_rate, describe, histogram, missing_profile
-from wardlens.operators.reshape import top_k_counts
+from wardlens.operators.reshape import aggregate_rows, top_k_counts
 from wardlens.plans.cohort.exposure import GROUPS
 from wardlens.plans.concepts.diagnoses import with_titles
-from wardlens.plans.concepts.stays import unmask_ages
+from wardlens.plans.concepts.stays import DEATH_FLAGS, unmask_ages
 from wardlens.sources.store import Commit
 
 PROFILE_COLUMNS = (
@@ -57,14 +57,15 @@ def mortality_by_exposure_bin(cohort: DataFrame, width: int = 10) -> DataFrame:
 
 def mortality_by_group(cohort: DataFrame) -> DataFrame:
     """The stays and deaths of each exposure group, even an empty one."""
-
-    def counts(group: str) -> str:
-        member = f"hypero2 = {literal(group)}"
-        deaths = (f"count_if({member} AND death_{end} = 1) AS deaths_{end}" for end in ("icu", "hosp", "thirtydays"))
-        return f"struct({literal(group)} AS hypero2, count_if({member}) AS n_stays, {', '.join(deaths)})"
-
-    groups = cohort.selectExpr(f"array({', '.join(map(counts, GROUPS))}) AS groups").selectExpr("inline(groups)")
-    return groups.selectExpr("*", "try_divide(deaths_icu, n_stays) AS icu_mortality")
+    groups = (
+        {
+            "hypero2": group,
+            "n_stays": f"count_if(hypero2 = {group})",
+            **{flag.replace("death", "deaths"): f"count_if(hypero2 = {group} AND {flag} = 1)" for flag in DEATH_FLAGS},
+        }
+        for group in map(literal, GROUPS)
+    )
+    return aggregate_rows(cohort, groups).selectExpr("*", "try_divide(deaths_icu, n_stays) AS icu_mortality")
 
 
 def top_diagnoses(cohort: DataFrame, diagnoses: DataFrame, dictionary: DataFrame, k: int = 20) -> DataFrame:

@@ -85,15 +85,12 @@ def _export_shock_cohort(study: Study, store: Store) -> None:
 
 def attrition_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stays left after each cumulative selection criterion."""
-    study = Study.from_folder(spark, data_dir)
-    return rules.attrition_funnel(study.features(IDS), reviews.ruled_out_stays(study.stays, study.excluded_patients))
+    return rules.attrition_funnel(Study.from_folder(spark, data_dir).features(["ruled_out"]))
 
 
 def cohort_flowchart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow chart's numbers: stage totals, exclusions by first failed rule, and the two group sizes."""
-    study = Study.from_folder(spark, data_dir)
-    ruled_out = reviews.ruled_out_stays(study.stays, study.excluded_patients)
-    return rules.cohort_flowchart(study.features(["hypero2"]), ruled_out)
+    return rules.cohort_flowchart(Study.from_folder(spark, data_dir).features(["ruled_out", "hypero2"]))
 
 
 def exposure_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from wardlens.functions.expressions import all_of
 from wardlens.functions.flags import rule_flags
-from wardlens.operators.joins import assemble_features
 from wardlens.operators.selection import attrition, cohort_flow, first_failed
 
 VENTILATION_HOURS = 24
@@ -27,8 +26,9 @@ SEPTIC_SHOCK = f"{SEPSIS} AND {ON_VASOPRESSORS} AND lactate_max_firstday >= 2"
 
 IN_SEPSIS_COHORT = "flag_include = 1 AND flag_sepsis = 1"
 IN_SHOCK = "flag_include = 1 AND flag_shock = 1"
+NOT_RULED_OUT = "ruled_out IS NULL"
 
-_SELECTION = {"sepsis": "flag_sepsis = 1", "shock": "flag_shock = 1", "review": "ruled_out IS NULL"}
+_SELECTION = {"sepsis": "flag_sepsis = 1", "shock": "flag_shock = 1", "review": NOT_RULED_OUT}
 
 # The flow chart's name for failing each rule, in the order of the rules.
 _INELIGIBLE = ("under_18", "not_first_stay", "short_stay", "excluded_unit", "no_gas", "short_ventilation")
@@ -48,20 +48,22 @@ def with_flags(stays: DataFrame) -> DataFrame:
     return stays.withColumns(rule_flags({"flag_sepsis": SEPSIS, "flag_shock": SEPTIC_SHOCK, "flag_include": ELIGIBLE}))
 
 
-def shock_cohort(sepsis_cohort: DataFrame, excluded_patients: DataFrame) -> DataFrame:
-    """The septic-shock stays of the patients that chart review didn't rule out."""
-    kept = sepsis_cohort.where("flag_shock = 1").join(excluded_patients, "subject_id", "left_anti")
+def shock_cohort(sepsis_cohort: DataFrame, ruled_out: DataFrame) -> DataFrame:
+    """The septic-shock stays that chart review didn't rule out."""
+    kept = sepsis_cohort.where("flag_shock = 1").join(ruled_out, "icustay_id", "left_anti")
     return kept.select(*sepsis_cohort.columns)
 
 
-def attrition_funnel(features: DataFrame, ruled_out: DataFrame) -> DataFrame:
-    """The stays left after each criterion. ``ruled_out`` comes from ``reviews.ruled_out_stays``."""
-    return attrition(assemble_features(features, [ruled_out], "icustay_id"), {**ELIGIBILITY, **_SELECTION})
+def attrition_funnel(features: DataFrame) -> DataFrame:
+    """The stays left after each criterion, from features with ``ruled_out``."""
+    return attrition(features, ELIGIBILITY | _SELECTION)
 
 
-def cohort_flowchart(features: DataFrame, ruled_out: DataFrame) -> DataFrame:
-    """Every number of the flow chart, from features with ``hypero2``. A stay leaves at the first rule it fails."""
-    exits = dict(zip((*_INELIGIBLE, *_EXCLUDED), (*ELIGIBILITY.values(), *_SELECTION.values()), strict=True))
-    stays = assemble_features(features, [ruled_out], "icustay_id")
+def cohort_flowchart(features: DataFrame) -> DataFrame:
+    """Every number of the flow chart, from features with ``ruled_out`` and ``hypero2``.
+
+    A stay leaves the chart at the first rule that it fails.
+    """
+    exits = dict(zip((*_INELIGIBLE, *_EXCLUDED), (ELIGIBILITY | _SELECTION).values(), strict=True))
     leaf = first_failed(exits, otherwise="coalesce(hypero2, 'no_exposure')")
-    return cohort_flow(stays, leaf, FLOWCHART).withColumnRenamed("n", "n_stays")
+    return cohort_flow(features, leaf, FLOWCHART).withColumnRenamed("n", "n_stays")

@@ -72,6 +72,7 @@ def select_cohorts(tables: Tables, commit: Commit) -> None:
     flagged = rules.with_flags(facts.withColumnRenamed("infection", "flag_infection"))
     features = stored["cohort_features"] = commit.replace("cohort_features", flagged.select(*FEATURE_COLUMNS))
     excluded = keep_exclusion_list(commit, reviews.excluded_patients(stored[reviews.CURRENT_TABLE]))
+    ruled_out = reviews.ruled_out_stays(stays, excluded)
     septic = features.where(rules.IN_SEPSIS_COHORT)
     details = [
         gas_history.per_stay(gas_history.gas_history(septic, arterial), gas_history.first_day_po2()),
@@ -82,11 +83,11 @@ def select_cohorts(tables: Tables, commit: Commit) -> None:
             "sepsis_gases": lambda: cohort_gases(stored["arterial_gases"], septic),
             "sepsis_cohort": lambda: assemble_features(septic, details, "icustay_id").select(*COHORT_COLUMNS),
             "infection_source_template": lambda: reviews.source_template(features),
-            "attrition_funnel": lambda: rules.attrition_funnel(features, reviews.ruled_out_stays(stays, excluded)),
+            "attrition_funnel": lambda: rules.attrition_funnel(assemble_features(features, [ruled_out], "icustay_id")),
         }
     )
 
-    stored["shock_cohort"] = commit.replace("shock_cohort", rules.shock_cohort(stored["sepsis_cohort"], excluded))
+    stored["shock_cohort"] = commit.replace("shock_cohort", rules.shock_cohort(stored["sepsis_cohort"], ruled_out))
     last_wave = {
         SEPSIS_EXPORT: lambda: export_cohort(commit, SEPSIS_EXPORT, stored["sepsis_cohort"]),
         SHOCK_EXPORT: lambda: export_cohort(commit, SHOCK_EXPORT, stored["shock_cohort"]),

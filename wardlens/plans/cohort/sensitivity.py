@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from wardlens.functions.expressions import literal
 from wardlens.operators.joins import assemble_features
 from wardlens.operators.odds import odds_ratio, two_by_two
+from wardlens.operators.reshape import to_rows
 from wardlens.plans.cohort import exposure, rules
 from wardlens.plans.cohort.study import Study
 from wardlens.plans.concepts.gas_history import within_stay_po2
@@ -22,13 +24,9 @@ _CELLS = {"a": "hyper_deaths", "b": "hyper_survivors", "c": "normo_deaths", "d":
 
 def definition_sensitivity(study: Study) -> DataFrame:
     """Select the cohort anew under each variant, all in one pass, and give its odds ratio of ICU death."""
-    swapped = list(VARIANTS["all_three"])
-    variants = ", ".join(
-        f"struct('{variant}' AS variant, {', '.join(f'{swaps.get(name, name)} AS {name}' for name in swapped)})"
-        for variant, swaps in VARIANTS.items()
-    )
-    stays = _candidates(study)
-    restated = stays.selectExpr(*(name for name in stays.columns if name not in swapped), f"inline(array({variants}))")
+    stays, unswapped = _candidates(study), {name: name for name in VARIANTS["all_three"]}
+    variants = ({"variant": literal(variant), **unswapped, **swaps} for variant, swaps in VARIANTS.items())
+    restated = to_rows(stays, variants, keep=stays.drop(*unswapped).columns)
     cohorts = rules.with_flags(restated).where(f"{rules.IN_SHOCK} AND {exposure.IN_A_GROUP}")
     tables = {name: (f"IF(variant = '{name}', hypero2 = 'hyper', NULL)", "death_icu = 1") for name in VARIANTS}
     return odds_ratio(two_by_two(cohorts, tables, "variant")).withColumnsRenamed(_CELLS)

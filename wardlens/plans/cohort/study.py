@@ -56,14 +56,18 @@ class Study:
         """The stays that may be eligible and satisfy a further rule, without those of the ``excluded`` patients."""
 
         def screen() -> DataFrame:
-            stays = self._screening_facts().where(f"{rules.ELIGIBLE_BUT_FOR_GASES} AND {rule}")
-            return pin(stays if excluded is None else stays.join(excluded, "subject_id", "left_anti"))
+            stays = self._screening_facts(excluded).where(f"{rules.ELIGIBLE_BUT_FOR_GASES} AND {rule}")
+            return pin(stays if excluded is None else stays.where(rules.NOT_RULED_OUT))
 
         return run_together(self.tables.spark, {"stays": screen, "gases": lambda: self.gases})["stays"]
 
-    def features(self, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-        """All stays, with their flags, the facts behind those, and the chosen columns."""
-        parts = {"facts": self._screening_facts, "summaries": lambda: self._summaries(self.stays, columns)}
+    def features(self, columns: Collection[str] = FEATURE_COLUMNS) -> DataFrame:
+        """All stays, with their flags, the facts behind those, and the chosen columns, such as ``ruled_out``."""
+        excluded = self.excluded_patients if "ruled_out" in columns else None
+        parts = {
+            "facts": lambda: self._screening_facts(excluded),
+            "summaries": lambda: self._summaries(self.stays, columns),
+        }
         facts, summaries = run_together(self.tables.spark, parts).values()
         return rules.with_flags(assemble_features(facts, summaries, "icustay_id"))
 
@@ -86,7 +90,7 @@ class Study:
         columns = list(dict.fromkeys([*columns, "icustay_id", "admission_type", "twavg_po2", "hypero2"]))
         return pin(exposure.with_report_labels(self.shock_cohort(columns)).where(exposure.IN_A_GROUP))
 
-    def _screening_facts(self) -> DataFrame:
+    def _screening_facts(self, excluded: DataFrame | None) -> DataFrame:
         tables, stays = self.tables, self.stays
         cultures, orders = tables["microbiologyevents"], tables["prescriptions"]
         parts = {
@@ -94,11 +98,11 @@ class Study:
             "support": lambda: therapy.organ_support(stays, tables["therapyevents"]),
             "infection": lambda: infection.suspected_infection(stays, cultures, orders),
         }
+        if excluded is not None:
+            parts["review"] = lambda: reviews.ruled_out_stays(stays, excluded)
         profile, *summaries = run_together(tables.spark, parts).values()
-        facts = assemble_features(profile, summaries, "icustay_id")
-        return facts.fillna(therapy.NO_SUPPORT | infection.NO_INFECTION).withColumnRenamed(
-            "infection", "flag_infection"
-        )
+        facts = assemble_features(profile, summaries, "icustay_id").fillna(therapy.NO_SUPPORT | infection.NO_INFECTION)
+        return facts.withColumnRenamed("infection", "flag_infection")
 
     def _summaries(self, stays: DataFrame, columns: Collection[str]) -> list[DataFrame]:
         """The summary of the gases, which the rules need, and each other summary that supplies one of the columns."""

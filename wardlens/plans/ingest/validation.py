@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.expressions import aliased
+from wardlens.functions.expressions import literal
 from wardlens.operators.joins import spread_join
-from wardlens.operators.reshape import append_rows
+from wardlens.operators.reshape import aggregate_rows, append_rows
 from wardlens.operators.skew import plan_split
 from wardlens.sources.store import Store
 from wardlens.sources.tables import Tables
@@ -53,13 +53,13 @@ def validate_sources(tables: Tables, store: Store) -> DataFrame:
 
     with store.commit("validation") as commit:
         stored = commit.replace_all({f"invalid_{table}": partial(labelled, table) for table in failures})
-    failed = append_rows(rows.select("rule") for rows in stored.values()).groupBy("rule").agg(
-        *aliased({"n_failed": "count(*)"})
-    )
+    failed = append_rows(rows.select("rule") for rows in stored.values())
     checked = append_rows(
-        tables[table].selectExpr(f"'{table}' AS table_name", "count(*) AS n_rows").withColumn(
-            "rule", F.explode(F.lit(list(rules)))
+        aggregate_rows(
+            tables[table],
+            ({"rule": literal(rule), "table_name": literal(table), "n_rows": "count(*)"} for rule in rules),
         )
         for table, rules in failures.items()
     )
-    return checked.join(failed, "rule", "left").fillna({"n_failed": 0})
+    counts = failed.groupBy("rule").agg(F.count("*").alias("n_failed"))
+    return checked.join(counts, "rule", "left").fillna({"n_failed": 0})

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.operators.joins import assemble_features
 from wardlens.plans.analysis import exploration, outcomes
 from wardlens.plans.cohort import reviews, rules, selection
 from wardlens.sources.files import fingerprint
@@ -27,9 +28,11 @@ def _expose(tables: Tables, store: Store, commit: Commit) -> None:
 def _chart_flow(tables: Tables, store: Store, commit: Commit) -> None:
     features = store.read("cohort_features")
     excluded = read_id_list(store.spark, store.location(selection.EXCLUSION_LIST), "subject_id")
-    ruled_out = reviews.ruled_out_stays(features, excluded)
-    classed = features.join(store.read("exposure_cohort").select("icustay_id", "hypero2"), "icustay_id", "left")
-    commit.replace("cohort_flowchart", rules.cohort_flowchart(classed, ruled_out))
+    verdicts = [
+        reviews.ruled_out_stays(features, excluded),
+        store.read("exposure_cohort").select("icustay_id", "hypero2"),
+    ]
+    commit.replace("cohort_flowchart", rules.cohort_flowchart(assemble_features(features, verdicts, "icustay_id")))
 
 
 def _explore(tables: Tables, store: Store, commit: Commit) -> None:
