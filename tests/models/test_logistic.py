@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tests import textbook
-from wardlens.models import design
+from wardlens.models import passes
 from wardlens.models.design import Formula, design_matrix
 from wardlens.models.effects import coefficient_table, effect_table
 from wardlens.models.logistic import fit_statistics, fitted_probability, logistic_regression
@@ -68,7 +68,7 @@ def test_each_model_uses_its_own_complete_rows_in_any_partitioning(spark, monkey
         {"a": random.normal(7.3, 0.05, 300), "b": random.normal(0, 900, 300), "y": random.integers(0, 2, 300)}
     )
     rows.loc[::7, "a"] = np.nan
-    monkeypatch.setattr(design, "MAX_COLLECTED_SUMS", 2)
+    monkeypatch.setattr(passes, "MAX_COLLECTED_SUMS", 2)
 
     fits = logistic_regression(
         spark.createDataFrame(rows).repartition(7), {name: Formula("y", [name]) for name in "ab"}

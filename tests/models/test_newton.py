@@ -28,6 +28,33 @@ def test_small_samples_close_to_separation(seed):
         assert [-below, above] == pytest.approx(textbook.profile_limits(x, y, term), rel=1e-5, abs=1e-6)
 
 
+def test_a_limit_is_found_while_another_coefficient_drifts():
+    x, y = small_study(0)
+    # The flag's two rows are predicted almost surely, so at the limits its coefficient hardly matters.
+    flagged = np.array([[1, 6, 0, 0, 0, 1], [1, -5, 0, 0, 0, 1]])
+    x, y = np.vstack([np.column_stack([x, np.zeros(len(x))]), flagged]), np.append(y, [1, 0])
+    optimum = solve(maximise(np.zeros(6), len(y)), lambda point: likelihoods.logistic(y, x, point))
+    limit = solve(profile_limit(optimum, np.eye(6)[1], 3.841459 / 2), lambda point: likelihoods.logistic(y, x, point))
+    assert limit == pytest.approx(textbook.profile_limits(x, y, 1)[1], rel=1e-5)
+
+
+@pytest.mark.parametrize("copies", [1e6, 1e9, 1e10])
+def test_rounding_noise_of_huge_tables_does_not_keep_a_search_going(copies):
+    x, y = small_study(0)
+    random, passes = np.random.default_rng(0), []
+
+    def evaluate(point):
+        passes.append(point)
+        exact = likelihoods.logistic(y, x, point, copies)
+        return exact._replace(value=exact.value * (1 + 1e-15 * random.normal()))
+
+    optimum = solve(maximise(np.zeros(5), copies * len(y)), evaluate)
+    limit = solve(profile_limit(optimum, np.eye(5)[1], 3.841459 / 2), evaluate)
+
+    assert limit - optimum.point[1] == pytest.approx(1.959964 * optimum.covariance[1, 1] ** 0.5, rel=1e-3)
+    assert len(passes) < 12
+
+
 def test_searches_share_their_evaluations():
     peaks, calls = {"near": 1.0, "far": 40.0}, []
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_same_rows, expected
-from wardlens.models import design
+from wardlens.models import passes
 from wardlens.models.design import Formula
 from wardlens.models.logistic import logistic_regression
 from wardlens.plans.catalog import QUERIES
@@ -63,12 +63,12 @@ def test_tables_that_a_question_does_not_need_may_be_absent(spark, awkward_folde
 
 def test_a_fit_survives_the_loss_of_its_cached_rows(spark, monkeypatch):
     rows, formulas = spark.range(500).selectExpr("id", "INT(id % 7 < id / 100) AS y"), {"y": Formula("y", ["id"])}
-    undisturbed, evaluate = logistic_regression(rows, formulas)["y"], design.ModelRows.evaluate
+    undisturbed, evaluate = logistic_regression(rows, formulas)["y"], passes.ModelRows.evaluate
 
     def lose_cache_first(*arguments):
         spark.catalog.clearCache()
         return evaluate(*arguments)
 
-    monkeypatch.setattr(design.ModelRows, "evaluate", lose_cache_first)
+    monkeypatch.setattr(passes.ModelRows, "evaluate", lose_cache_first)
     assert logistic_regression(rows, formulas)["y"].estimates == pytest.approx(undisturbed.estimates)
     assert undisturbed.converged

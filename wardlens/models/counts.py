@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import quoted
 from wardlens.models import likelihoods
-from wardlens.models.design import Formula, Scaled, model_rows
+from wardlens.models.design import Formula
 from wardlens.models.effects import INTERCEPT, Fit
 from wardlens.models.newton import maximise, solve_together
+from wardlens.models.passes import Scaled, model_rows
 
 LOG_SIZE = "log_size"
 

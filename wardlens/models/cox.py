@@ -1,12 +1,12 @@
 """Cox proportional-hazards regression with Efron's rule for tied times.
 
-Rows are cut into blocks of time once. Each Newton step then takes two passes: a grouped sum that tells
-every block about the rows outlasting it, and one task per block for the block's own events. A time shared
-by very many rows is always a cut, and the events at cuts are handled from the grouped sums alone.
+Rows are cut into blocks of time, sorted and cached as matrices once. Each Newton step then takes two
+passes: one sums every block, so that each learns about the rows outlasting it, and one evaluates each block's
+own events. A time shared by very many rows is always a cut, and the events at cuts need only the sums.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,15 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.distributions import chi_square_p
-from wardlens.functions.expressions import aliased, array_of, literal, quoted
-from wardlens.models.design import Formula, cached, decoded_sum, scale_formulas
+from wardlens.functions.expressions import aliased, literal, quoted
+from wardlens.models.design import Formula
 from wardlens.models.effects import Fit, linear_predictor
-from wardlens.models.likelihoods import efron_block, efron_from_sums
+from wardlens.models.likelihoods import efron_block, efron_from_sums, risk_sums
 from wardlens.models.newton import Evaluation, maximise, solve
+from wardlens.models.passes import DOUBLES, ModelRows, cached, decoded
 from wardlens.operators.concordance import concordance
 from wardlens.operators.skew import Split, block_rows, plan_split
 from wardlens.operators.survival import BETWEEN_CUTS, EVENTS_AT_CUT, PARTS_PER_BLOCK, with_time_slots
 
+_PIECES = f"slot INT, part INT, {DOUBLES}"
+
 
 @dataclass(frozen=True)
 class CoxFit(Fit):
@@ -37,7 +40,7 @@ class CoxFit(Fit):
 def cox_regression(df: DataFrame, time: str, event: str, terms: Sequence[str]) -> CoxFit:
     """Fit the hazard of the 0/1 ``event`` on the complete rows. A row is at risk up to and including its time."""
     complete = df.dropna(subset=[time, event, *terms])
-    scaled = scale_formulas(complete, {event: Formula(event, terms)})[event]
+    scaled = ModelRows(complete, {event: Formula(event, terms)}).scaled[event]
     n_events = round(scaled.outcome_sum)
     if not n_events:
         return CoxFit(tuple(terms), scaled.n, n_events=0)
@@ -52,10 +55,10 @@ def cox_regression(df: DataFrame, time: str, event: str, terms: Sequence[str]) -
     split = plan_split(rows, [], "time", scaled.n)
     partitions = math.ceil(scaled.n / block_rows(df.sparkSession, scaled.n))
     visited = []
-    with cached(_in_blocks(rows, split, partitions)) as blocks:
+    with cached(_in_pieces(rows, split, partitions)) as pieces:
 
         def evaluate(point: np.ndarray) -> Evaluation:
-            visited.append(_evaluate(blocks, split, point))
+            visited.append(_evaluate(pieces, split, point))
             return visited[-1]
 
         optimum = solve(maximise(np.zeros(len(terms)), n_events), evaluate)
@@ -71,50 +74,56 @@ def cox_regression(df: DataFrame, time: str, event: str, terms: Sequence[str]) -
     return CoxFit.at(optimum, np.diag(1 / scaled.scales), tuple(terms), scaled.n, n_events=n_events, **tests)
 
 
-def _in_blocks(rows: DataFrame, split: Split, partitions: int) -> DataFrame:
-    """Partition by slot, except that the rows at a cut, which are only ever summed, spread over all partitions."""
-    spread = F.when(F.col("part") == BETWEEN_CUTS, 0).otherwise(F.xxhash64(*rows.columns))
-    return with_time_slots(rows, split, "event = 1").withColumn("spread", spread).repartition(
-        partitions, "slot", "spread"
-    )
+def _in_pieces(rows: DataFrame, split: Split, partitions: int) -> DataFrame:
+    """One matrix per slot and partition, latest row first. Only the slots at a cut may span partitions."""
+    names = rows.columns
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = [np.stack([batch[name].to_numpy() for name in ("slot", "part", *names)]) for batch in batches]
+        if chunks:
+            by_column = np.hstack(chunks)
+            for piece in np.hsplit(by_column, np.flatnonzero(np.diff(by_column[0])) + 1):
+                slot, part = piece[:2, :1].astype("int32")
+                yield pa.record_batch({"slot": slot, "part": part, "doubles": [piece[2:].tobytes()]})
+
+    spread = F.when(F.col("part") == BETWEEN_CUTS, 0).otherwise(F.xxhash64(*names))
+    ranges = with_time_slots(rows, split, "event = 1").repartitionByRange(partitions, "slot", spread)
+    return ranges.sortWithinPartitions("slot", F.desc("time")).mapInArrow(pack, _PIECES)
+
+
+def _map_pieces(
+    pieces: DataFrame, n_terms: int, compute: Callable[..., np.ndarray]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Collect a small array per piece, which ``compute`` derives from its slot, times, events and terms."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrices = zip(batch["slot"].to_pylist(), (doubles.reshape(n_terms + 3, -1) for doubles in decoded(batch)))
+            with np.errstate(all="ignore"):
+                results = [compute(slot, *matrix[:2], matrix[2:].T).tobytes() for slot, matrix in matrices]
+            yield batch.set_column(2, "doubles", pa.array(results, pa.binary()))
 
+    results = pieces.mapInArrow(apply, _PIECES).toArrow()
+    return zip(results["slot"].to_pylist(), decoded(results))
 
-def _evaluate(blocks: DataFrame, split: Split, point: np.ndarray) -> Evaluation:
-    names = [f"x{number}" for number in range(len(point) + 1)]
-    moments, event_sums = _slot_sums(blocks, split, names, point)
+
+def _evaluate(pieces: DataFrame, split: Split, point: np.ndarray) -> Evaluation:
+    sums = np.zeros((PARTS_PER_BLOCK * (len(split.cuts) + 1), len(point) + 2, len(point) + 1))
+    if split.cuts:
+        for slot, own in _map_pieces(pieces, len(point), lambda slot, time, event, x: risk_sums(event, x, point)):
+            sums[slot] += own.reshape(sums[slot].shape)
+    event_sums, moments = sums[:, 0], sums[:, 1:]
     with np.errstate(all="ignore"):
         outlasting = np.concatenate([moments[:0:-1].cumsum(axis=0)[::-1], np.zeros_like(moments[:1])])
         cuts = slice(EVENTS_AT_CUT, None, PARTS_PER_BLOCK)
         at_cuts = efron_from_sums(event_sums[cuts], moments[cuts], outlasting[cuts], point)
     later = outlasting[BETWEEN_CUTS::PARTS_PER_BLOCK]
 
-    def of_block(table: pa.Table) -> pa.Table:
-        time, event, slot, *terms = (table[name].to_numpy() for name in ("time", "event", "slot", *names))
-        with np.errstate(all="ignore"):
-            own = efron_block(time, event, np.column_stack(terms), point, later[slot[0] // PARTS_PER_BLOCK])
-        return pa.table({"sums": [own.packed().tobytes()]})
-
-    between = blocks.where(f"part = {BETWEEN_CUTS}").groupBy("slot", "spread").applyInArrow(of_block, "sums BINARY")
-    return Evaluation.unpack(at_cuts.packed() + decoded_sum(between.toArrow()))
+    def of_block(slot: int, time: np.ndarray, event: np.ndarray, x: np.ndarray) -> np.ndarray:
+        return efron_block(time, event, x, point, later[slot // PARTS_PER_BLOCK]).packed()
 
-
-def _slot_sums(
-    blocks: DataFrame, split: Split, names: Sequence[str], point: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per slot, the sum of ``risk * outer(x, x)`` over its rows and of ``x`` over its events. One block needs none."""
-    size, n_slots = len(names), PARTS_PER_BLOCK * (len(split.cuts) + 1)
-    moments, event_sums = np.zeros((n_slots, size, size)), np.zeros((n_slots, size))
-    if split.cuts:
-        upper = np.triu_indices(size)
-        sums = {
-            "moments": array_of(f"sum(risk * {names[a]} * {names[b]})" for a, b in zip(*upper)),
-            "event_sums": array_of(f"sum(event * {name})" for name in names),
-        }
-        risks = blocks.withColumn("risk", F.exp(linear_predictor(dict(zip(names[1:], point.tolist())))))
-        for row in risks.groupBy("slot").agg(*aliased(sums)).collect():
-            moments[row.slot][upper] = moments[row.slot].T[upper] = row.moments
-            event_sums[row.slot] = row.event_sums
-    return moments, event_sums
+    between = _map_pieces(pieces.where(f"part = {BETWEEN_CUTS}"), len(point), of_block)
+    return Evaluation.unpack(sum((own for _, own in between), at_cuts.packed()))
 
 
 def cox_summary(df: DataFrame, time: str, event: str, fit: CoxFit) -> DataFrame:

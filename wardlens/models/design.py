@@ -1,22 +1,18 @@
-"""Model input: the design matrix, and repeated distributed passes over it."""
+"""Model input: which columns a model uses, and how categories become numbers."""
 
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from functools import partial
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardlens.functions.expressions import all_of, array_of, literal, quoted
-from wardlens.models.newton import Evaluation
-from wardlens.session import ship_with_tasks
+from wardlens.functions.expressions import literal, quoted
 
-ship_with_tasks(__name__)
 
-# Beyond this many tasks, their sums are added up by a second stage before they are collected.
-MAX_COLLECTED_SUMS = 64
+class Formula(NamedTuple):
+    """A model's outcome column and its term columns."""
+
+    outcome: str
+    terms: Sequence[str]
 
 
 def design_matrix(
@@ -36,111 +32,3 @@ def design_matrix(
             columns |= {f"{term}{level}": f"{quoted(term)} = {literal(level)}" for level in declared[1:]}
     doubles = (f"DOUBLE({value}) AS {quoted(name)}" for name, value in columns.items())
     return df.dropna(subset=list(terms)).selectExpr(*doubles, *map(quoted, keep))
-
-
-class Formula(NamedTuple):
-    """A model's outcome column and its term columns."""
-
-    outcome: str
-    terms: Sequence[str]
-
-
-class Scaled(NamedTuple):
-    """A formula's complete rows: where its columns lie in a batch, and how its terms are standardized."""
-
-    columns: list[int]
-    n: int
-    outcome_sum: float
-    centres: np.ndarray
-    scales: np.ndarray
-
-    def arrays(self, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The outcome, and the standardized terms after a column of ones."""
-        values = batch[:, self.columns]
-        values = values[~np.isnan(values).any(axis=1)]
-        return values[:, 0], np.column_stack([np.ones(len(values)), (values[:, 1:] - self.centres) / self.scales])
-
-    def unscaling(self) -> np.ndarray:
-        """The matrix that turns an intercept and slopes for ``arrays`` into those for the original terms."""
-        matrix = np.diag([1, *(1 / self.scales)])
-        matrix[0, 1:] = -self.centres / self.scales
-        return matrix
-
-
-Likelihood = Callable[[np.ndarray, np.ndarray, np.ndarray], Evaluation]
-
-
-def scale_formulas(rows: DataFrame, formulas: Mapping[Hashable, Formula]) -> dict[Hashable, Scaled]:
-    """Measure the complete rows of every formula in one pass."""
-
-    def measures(formula: Formula) -> str:
-        columns = [quoted(name) for name in (formula.outcome, *formula.terms)]
-        complete = f"FILTER (WHERE {all_of(f'nanvl({name}, NULL) IS NOT NULL' for name in columns)})"
-        centres, scales = (
-            array_of(f"{fold}({term}) {complete}" for term in columns[1:]) for fold in ("avg", "stddev_pop")
-        )
-        return f"struct(count(*) {complete}, sum({columns[0]}) {complete}, {centres}, {scales})"
-
-    scaled = {}
-    for (key, formula), measured in zip(formulas.items(), rows.selectExpr(*map(measures, formulas.values())).first()):
-        n, outcome_sum, centres, scales = measured
-        columns = [rows.columns.index(name) for name in (formula.outcome, *formula.terms)]
-        centres, scales = np.array([c or 0.0 for c in centres]), np.array([s or 1.0 for s in scales])
-        scaled[key] = Scaled(columns, n, outcome_sum or 0.0, centres, scales)
-    return scaled
-
-
-class ModelRows:
-    """The rows of several models, kept on the executors between passes."""
-
-    def __init__(self, rows: DataFrame, formulas: Mapping[Hashable, Formula]):
-        self.scaled = scale_formulas(rows, formulas)
-        self._rows = rows
-        self._tasks = rows.rdd.getNumPartitions()
-
-    def evaluate(self, likelihood: Likelihood, points: Mapping[tuple, np.ndarray]) -> dict[tuple, Evaluation]:
-        """Sum a likelihood at many points in one pass. A point's key starts with the key of its formula."""
-        scaled = self.scaled
-
-        def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-            values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-            arrays = {model: scaled[model].arrays(values) for model in {key[0] for key in points}}
-            with np.errstate(all="ignore"):
-                return np.concatenate([likelihood(*arrays[key[0]], point).packed() for key, point in points.items()])
-
-        sums = self._rows.mapInArrow(partial(_add_up, of_batch), "sums BINARY")
-        if self._tasks > MAX_COLLECTED_SUMS:
-            sums = sums.repartition(MAX_COLLECTED_SUMS).mapInArrow(partial(_add_up, decoded_sum), "sums BINARY")
-        ends = np.cumsum([1 + len(point) + len(point) ** 2 for point in points.values()])
-        return dict(zip(points, map(Evaluation.unpack, np.split(decoded_sum(sums.toArrow()), ends[:-1]))))
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors for the length of a fit. Lost partitions are recomputed from lineage."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
-@contextmanager
-def model_rows(df: DataFrame, formulas: Mapping[Hashable, Formula]) -> Iterator[ModelRows]:
-    """The columns that the formulas use, ready for repeated passes."""
-    used = dict.fromkeys(name for formula in formulas.values() for name in (formula.outcome, *formula.terms))
-    with cached(df.selectExpr(*(f"DOUBLE({quoted(name)}) AS {quoted(name)}" for name in used))) as rows:
-        yield ModelRows(rows, formulas)
-
-
-def decoded_sum(vectors: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The sum of the vectors of doubles held in the binary column ``sums``."""
-    return sum(np.frombuffer(vector) for vector in vectors["sums"].to_pylist())
-
-
-def _add_up(
-    of_batch: Callable[[pa.RecordBatch], np.ndarray], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    total = sum(map(of_batch, batches))
-    if isinstance(total, np.ndarray):
-        yield pa.record_batch({"sums": [total.tobytes()]})

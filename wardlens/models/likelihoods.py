@@ -49,14 +49,13 @@ def truncated_negative_binomial(y: np.ndarray, x: np.ndarray, point: np.ndarray)
 
 
 def efron_block(time: np.ndarray, event: np.ndarray, x: np.ndarray, point: np.ndarray, later: np.ndarray) -> Evaluation:
-    """The Cox partial likelihood of the events in one block of times.
+    """The Cox partial likelihood of the events in one block of times, whose rows come latest first.
 
     ``x`` starts with a column of ones, and ``later`` is the sum of ``exp(predictor) * outer(x, x)`` over the
     rows that outlast the block.
     """
-    order = np.argsort(-time, kind="stable")
-    time, event, x = time[order], event[order], x[order]
-    _, starts, step = np.unique(-time, return_index=True, return_inverse=True)
+    is_new_time = np.append(True, time[1:] != time[:-1])
+    starts, step = np.flatnonzero(is_new_time), is_new_time.cumsum() - 1
     risk = np.exp(x[:, 1:] @ point)
     dying = np.add.reduceat(x * (risk * event)[:, None], starts)
     leaving = np.add.reduceat(x * (risk * (1 - event))[:, None], starts)
@@ -73,6 +72,11 @@ def efron_block(time: np.ndarray, event: np.ndarray, x: np.ndarray, point: np.nd
     return Evaluation(ties.value + observed @ point, ties.score + observed, ties.information + products[1:, 1:])
 
 
+def risk_sums(event: np.ndarray, x: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """The sum of ``x`` over the events, stacked on the sum of ``exp(predictor) * outer(x, x)`` over all rows."""
+    return np.vstack([event @ x, _weighted_products(x, np.exp(x[:, 1:] @ point))])
+
+
 def efron_from_sums(event_sums: np.ndarray, dying: np.ndarray, surviving: np.ndarray, point: np.ndarray) -> Evaluation:
     """The Cox partial likelihood of the events at some times, from sums alone.
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.distributions import CHI_SQUARE_95
 from wardlens.models import likelihoods
-from wardlens.models.design import Formula, Scaled, model_rows
+from wardlens.models.design import Formula
 from wardlens.models.effects import INTERCEPT, Fit, linear_predictor
 from wardlens.models.newton import Evaluation, maximise, profile_limit, solve_together
+from wardlens.models.passes import Scaled, model_rows
 from wardlens.sources.literals import literal_frame
 
 

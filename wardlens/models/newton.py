@@ -88,7 +88,7 @@ def maximise(start: np.ndarray, rows: float) -> Search[Optimum | None]:
         # Taking curvatures by size keeps the step uphill where the likelihood isn't concave.
         covariance = (axes / np.abs(curvatures)) @ axes.T
         step = covariance @ current.score
-        if _is_negligible(step, point):
+        if (np.abs(step) < STEP_TOLERANCE * np.maximum(1, np.abs(point))).all():
             return Optimum(point + step, current.value, covariance) if curvatures.min() > 0 else None
         point, current = yield from _advance(point, step, current.value)
     return None
@@ -100,8 +100,8 @@ def profile_limit(optimum: Optimum, contrast: np.ndarray, drop: float) -> Search
     Each step solves that problem for the local quadratic model, which moves the coefficient and refits
     the others at once (Venzon and Moolgavkar, 1988).
     """
-    target = optimum.value - drop
-    point = optimum.point
+    target, point = optimum.value - drop, optimum.point
+    scale = np.abs(contrast) @ np.maximum(1, np.abs(point))
     current = Evaluation(optimum.value, np.zeros_like(point), np.linalg.inv(optimum.covariance))
     for _ in range(MAX_STEPS):
         if current is None:
@@ -118,7 +118,8 @@ def profile_limit(optimum: Optimum, contrast: np.ndarray, drop: float) -> Search
             step, floor = to_peak, current.value
         else:
             step, floor = to_peak + outward * np.sqrt(2 * room / variance), min(current.value, target - drop)
-            if _is_negligible(step, point):
+            # The other coefficients may still drift along a flat direction without moving the limit.
+            if abs(contrast @ step) < STEP_TOLERANCE * scale and current.score @ refit < STEP_TOLERANCE:
                 return float(contrast @ (point + step))
         point, current = yield from _advance(point, step, floor)
     return None
@@ -137,7 +138,3 @@ def _advance(point: np.ndarray, step: np.ndarray, floor: float) -> Search[tuple[
 
 def _is_finite(evaluation: Evaluation) -> bool:
     return bool(np.isfinite(evaluation.packed()).all())
-
-
-def _is_negligible(step: np.ndarray, point: np.ndarray) -> bool:
-    return bool((np.abs(step) < STEP_TOLERANCE * np.maximum(1, np.abs(point))).all())

@@ -8,9 +8,9 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wardlens.functions.distributions import wald_effect
 from wardlens.functions.expressions import aliased, quoted
-from wardlens.models.design import cached
 from wardlens.models.likelihoods import logistic
 from wardlens.models.newton import Evaluation, Optimum, maximise, solve, solve_together
+from wardlens.models.passes import cached
 from wardlens.operators.skew import block_rows
 from wardlens.session import ship_with_tasks
 from wardlens.sources.literals import literal_frame

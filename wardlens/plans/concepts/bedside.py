@@ -14,9 +14,9 @@ from wardlens.operators.features import pivot_measurements
 from wardlens.operators.intervals import value_intervals
 from wardlens.operators.joins import spread_join
 from wardlens.operators.skew import Split, hot_keys_apart, plan_split
-from wardlens.operators.temporal import as_of_join, carry_forward, interval_join
+from wardlens.operators.temporal import as_of_join, carry_forward
 from wardlens.operators.weighting import time_weighted_average
-from wardlens.plans.concepts.stays import END_OF_FIRST_DAY, FIRST_DAY_HOURS, LAB_LEAD_HOURS
+from wardlens.plans.concepts.stays import END_OF_FIRST_DAY, FIRST_DAY_HOURS, around_first_day
 from wardlens.sources.scratch import pin
 
 VITAL_SIGNS = ("heart_rate", "mean_bp", "resp_rate", "temperature", "spo2")
@@ -119,15 +119,7 @@ def first_day_coma_score(assessments: DataFrame) -> DataFrame:
 def first_day_oxygenation(stays: DataFrame, gases: DataFrame, chartevents: DataFrame) -> DataFrame:
     """Each gas around day one with the inspired oxygen in force, its own or else the last charted, and their ratio."""
     own_setting = F.when(F.col("fio2").between(*PLAUSIBLE_FIO2), F.col("fio2")).alias("own")
-    drawn = interval_join(
-        stays.select("icustay_id", "subject_id", "intime"),
-        gases.where("po2 IS NOT NULL"),
-        "subject_id",
-        "intime",
-        "charttime",
-        LAB_LEAD_HOURS,
-        FIRST_DAY_HOURS,
-    )
+    drawn = around_first_day(stays, gases.where("po2 IS NOT NULL"))
     drawn = pin(drawn.select("icustay_id", "charttime", "po2", own_setting))
     charted = _charted(chartevents, ["fio2"])
     split = plan_split(drawn.unionByName(charted, allowMissingColumns=True), ["icustay_id"], "charttime")

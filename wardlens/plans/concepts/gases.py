@@ -10,6 +10,7 @@ from wardlens.functions.numbers import finite
 from wardlens.operators.features import pivot_measurements
 from wardlens.operators.joins import null_safe_join, spread_join
 from wardlens.operators.skew import Split, plan_split
+from wardlens.plans.concepts.stays import around_first_day
 
 # The laboratory's item codes for the parts of a blood gas. Item 50817 belongs to a panel but isn't reported.
 GAS_ITEMS = {
@@ -70,13 +71,18 @@ def patient_gases(labevents: DataFrame, measures: Sequence[str]) -> DataFrame:
     return gas_panels(labevents, measures).where(IS_ARTERIAL).drop("specimen_rank")
 
 
-def full_panels(labevents: DataFrame) -> DataFrame:
-    """The panels of any specimen, with all measures and the greatest comment."""
+def full_panels(labevents: DataFrame, texts: Sequence[str] = ("comments",)) -> DataFrame:
+    """The panels of any specimen, with all measures and the greatest value of the text items asked for."""
     numbers = labevents.where(IS_GAS_ITEM).groupBy(*PANEL_KEY).agg(*panel_values(MEASURES))
-    comments = labevents.where(f"itemid = {GAS_ITEMS['comments']}").groupBy(*PANEL_KEY).agg(
-        F.max("value").alias("comments")
-    )
-    return null_safe_join(numbers, comments, PANEL_KEY, "left")
+    written = labevents.where(one_of("itemid", (GAS_ITEMS[name] for name in texts)))
+    greatest = pivot_measurements("itemid", {name: (GAS_ITEMS[name], "value") for name in texts})
+    return null_safe_join(numbers, written.groupBy(*PANEL_KEY).agg(*greatest), PANEL_KEY, "left")
+
+
+def first_day_panels(stays: DataFrame, labevents: DataFrame) -> DataFrame:
+    """Every stay's blood gases around day one, of any specimen or none."""
+    panels = full_panels(labevents.where("charttime IS NOT NULL"), ["specimen", "comments"])
+    return around_first_day(stays, panels).select("subject_id", "icustay_id", "charttime", *GAS_ITEMS)
 
 
 def attach_to_stays(panels: DataFrame, stays: DataFrame, split: Split, carry: Sequence[str] = ()) -> DataFrame:

@@ -11,8 +11,7 @@ from wardlens.functions.times import hours_between
 from wardlens.operators.features import first_measurement
 from wardlens.operators.ordered import previous, scan
 from wardlens.operators.skew import Split, hot_keys_apart
-from wardlens.operators.temporal import interval_join
-from wardlens.plans.concepts.stays import FIRST_DAY_HOURS, LAB_LEAD_HOURS
+from wardlens.plans.concepts.stays import around_first_day
 
 # The laboratory's item codes.
 LAB_ITEMS = {
@@ -56,12 +55,12 @@ def first_day_labs(
     columns = {f"{test}_{fold}_firstday": (LAB_ITEMS[test], fold) for test, fold in extremes}
     results = labevents.where(one_of("itemid", sorted({item for item, _ in columns.values()}))).where("valuenum > 0")
     cells = {name: f"{fold}(IF(itemid = {item}, valuenum, NULL))" for name, (item, fold) in columns.items()}
-    return _around_first_day(stays, results).groupBy("icustay_id").agg(*aliased(cells))
+    return around_first_day(stays, _numeric_results(results)).groupBy("icustay_id").agg(*aliased(cells))
 
 
 def first_values(stays: DataFrame, labevents: DataFrame, carry: str) -> DataFrame:
     """Each stay's first ``valuenum`` of every item around day one, beside the stay's column ``carry``."""
-    results = _around_first_day(stays, labevents, carry)
+    results = around_first_day(stays, _numeric_results(labevents), carry)
     return first_measurement(results, ["icustay_id", carry, "itemid"], "charttime", "valuenum")
 
 
@@ -81,9 +80,3 @@ def result_changes(labevents: DataFrame) -> DataFrame:
 def _numeric_results(labevents: DataFrame) -> DataFrame:
     usable = f"charttime IS NOT NULL AND {is_finite('valuenum')}"
     return labevents.where(usable).select("subject_id", "itemid", "charttime", "valuenum")
-
-
-def _around_first_day(stays: DataFrame, labevents: DataFrame, *carry: str) -> DataFrame:
-    anchors = stays.select("icustay_id", "subject_id", "intime", *carry)
-    results = _numeric_results(labevents)
-    return interval_join(anchors, results, "subject_id", "intime", "charttime", LAB_LEAD_HOURS, FIRST_DAY_HOURS)

@@ -9,6 +9,7 @@ papers prescribe. Where the records fall short of the papers:
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,8 @@ from wardlens.functions.categories import Bands
 from wardlens.functions.expressions import aliased, one_of
 from wardlens.operators.features import with_total
 from wardlens.operators.joins import assemble_features
-from wardlens.operators.temporal import interval_join
 from wardlens.plans.concepts import bedside, diagnoses, gases, labs, therapy
-from wardlens.plans.concepts.stays import FIRST_DAY_HOURS, LAB_LEAD_HOURS, stay_profile
+from wardlens.plans.concepts.stays import around_first_day, stay_profile
 from wardlens.sources.scratch import pin
 from wardlens.sources.tables import Tables
 
@@ -139,7 +139,7 @@ def physiology_scores(inputs: DataFrame) -> DataFrame:
 
 
 def _worst(bands: Bands, candidates: Sequence[str]) -> Column:
-    return F.array_max(F.array(*map(bands.score, candidates)))
+    return reduce(F.greatest, map(bands.score, candidates))
 
 
 def _two_way(table: Mapping[float, Bands], first: str, second: str) -> Column:
@@ -150,10 +150,7 @@ def _two_way(table: Mapping[float, Bands], first: str, second: str) -> Column:
 
 
 def _worst_gases(stays: DataFrame, arterial: DataFrame, chartevents: DataFrame) -> DataFrame:
-    anchors = stays.select("icustay_id", "subject_id", "intime")
-    drawn = interval_join(
-        anchors, arterial.drop("fio2"), "subject_id", "intime", "charttime", LAB_LEAD_HOURS, FIRST_DAY_HOURS
-    )
+    drawn = around_first_day(stays, arterial.drop("fio2"))
     inspired = bedside.first_day_oxygenation(stays, arterial, chartevents).drop("po2")
     oxygenation = F.coalesce(APS_GRADIENT.score(f"IF(fio2 >= 50, {ALVEOLAR_GRADIENT}, NULL)"), APS_PO2.score("po2"))
     worst = {

@@ -51,6 +51,11 @@ def first_day_gases(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_every_stay(stays, gas_history.first_day_gases(stays, arterial))
 
 
+def first_day_gas_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stay's blood gases around day one, venous and unlabelled ones included."""
+    return gases.first_day_panels(*read_tables(spark, data_dir, "icustays", "labevents"))
+
+
 def within_stay_po2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's oxygen pressures from only the gases drawn during that stay."""
     stays, labevents = read_tables(spark, data_dir, "icustays", "labevents")
@@ -109,6 +114,11 @@ def therapy_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return therapy.therapy_episodes(*read_tables(spark, data_dir, "therapyevents"))
 
 
+def vasopressor_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unbroken periods on any vasopressor."""
+    return therapy.vasopressor_episodes(*read_tables(spark, data_dir, "therapyevents"))
+
+
 def organ_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's use of ventilation, vasopressors and dialysis."""
     stays, therapyevents = read_tables(spark, data_dir, "icustays", "therapyevents")

@@ -11,6 +11,7 @@ from wardlens.functions.times import days_between, shift_time
 from wardlens.operators.joins import spread_join
 from wardlens.operators.ordered import dense_number
 from wardlens.operators.skew import Split, plan_split
+from wardlens.operators.temporal import interval_join
 
 # Day one ends this many hours after ICU entry. Laboratory results also count from a few hours before entry.
 FIRST_DAY_HOURS = 24
@@ -31,6 +32,12 @@ def join_stays(stays: DataFrame, partners: DataFrame, key: str, how: str = "inne
     return spread_join(stays, partners, plan_split(stays, [key], "icustay_id"), how)
 
 
+def around_first_day(stays: DataFrame, results: DataFrame, *carry: str) -> DataFrame:
+    """Give laboratory results the id, and the ``carry`` columns, of each stay around whose first day they fall."""
+    anchors = stays.select("icustay_id", "subject_id", "intime", *carry)
+    return interval_join(anchors, results, "subject_id", "intime", "charttime", LAB_LEAD_HOURS, FIRST_DAY_HOURS)
+
+
 def with_icu_outcome(stays: DataFrame, patients: DataFrame, by_patient: Split | None = None) -> DataFrame:
     """Add the patient's columns, the stay's length ``los_icu`` in days, and whether it ended in death."""
     if by_patient is None:

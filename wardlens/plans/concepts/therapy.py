@@ -44,6 +44,12 @@ def therapy_episodes(therapyevents: DataFrame) -> DataFrame:
     )
 
 
+def vasopressor_episodes(therapyevents: DataFrame) -> DataFrame:
+    """The episodes in which a stay is on at least one vasopressor; a change of drug doesn't end one."""
+    any_drug = therapyevents.where(one_of("therapy", VASOPRESSORS)).withColumn("therapy", F.lit("vasopressor"))
+    return therapy_episodes(any_drug).drop("therapy")
+
+
 def organ_support(stays: DataFrame, therapyevents: DataFrame) -> DataFrame:
     """Per treated stay: its first ventilation, support on day one, norepinephrine use and dialysis."""
     ventilated = f"therapy = 'ventilation' AND endtime >= intime AND starttime <= {END_OF_FIRST_DAY}"

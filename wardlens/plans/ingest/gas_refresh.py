@@ -7,6 +7,7 @@ A panel holds only maxima, which is why loads may overlap, repeat and come in an
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.times import parse_time
 from wardlens.operators.joins import null_safe_join
 from wardlens.operators.skew import plan_split
 from wardlens.plans.concepts.gases import IS_ARTERIAL, PANEL_KEY, attach_to_stays, full_panels
@@ -30,7 +31,7 @@ def apply_load(store: Store, stays: DataFrame, results: DataFrame, label: str) -
     gases = attach_to_stays(decided, stays, plan_split(decided, ["subject_id"], "charttime"), carry=[DELETED])
     with store.commit(label) as commit:
         merges = {
-            PANEL_TABLE: lambda: commit.merge(PANEL_TABLE, panels, PANEL_KEY),
+            PANEL_TABLE: lambda: commit.merge(PANEL_TABLE, panels, ["charttime", "subject_id"]),
             GAS_TABLE: lambda: commit.merge(GAS_TABLE, gases, GAS_KEY),
         }
         run_together(store.spark, merges)
@@ -40,7 +41,11 @@ def apply_load(store: Store, stays: DataFrame, results: DataFrame, label: str) -
 def _completed(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The arrived panels, with what was already known of them."""
     values = [name for name in arrived.columns if name not in PANEL_KEY]
-    touched = null_safe_join(stored, arrived.select(*PANEL_KEY), PANEL_KEY, "left_semi")
+    # A load concerns recent times, and the stored panels are sorted by time, so most of them are never read.
+    first, last = arrived.selectExpr("STRING(min(charttime))", "STRING(max(charttime))").first()
+    time = F.col("charttime")
+    recent = stored.where(time.between(parse_time(F.lit(first)), parse_time(F.lit(last))) | time.isNull())
+    touched = null_safe_join(recent, arrived.select(*PANEL_KEY), PANEL_KEY, "left_semi")
     known = touched.selectExpr(*PANEL_KEY, *(f"{name} AS known_{name}" for name in values))
     greatest = (f"greatest({name}, known_{name}) AS {name}" for name in values)
     return null_safe_join(arrived, known, PANEL_KEY, "left").selectExpr(*PANEL_KEY, *greatest)

@@ -1,22 +1,21 @@
 """The few file-system calls that the jobs need, on any file system that Spark can reach."""
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if it doesn't exist."""
-    file_system, location = _open(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of a folder's entries, last first, fetched only as far as they are read; none if it doesn't exist."""
+    file_system, pattern = _open(spark, f"{folder}/*")
+    for entry in reversed(file_system.globStatus(pattern)):
+        yield entry.getPath().getName()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

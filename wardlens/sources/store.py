@@ -1,7 +1,7 @@
 """A job's output folder: named Parquet tables that change all at once or not at all.
 
 A job writes new folders ``<root>/<table>/<version>.<kind>`` and then creates one empty marker,
-``<root>/_commits/<version>.<label>``. Readers see only versions with a marker, so a job may stop at
+``<root>/_commits/<version>/<label>``. Readers see only versions with a marker, so a job may stop at
 any point without leaving a partial table or tables of mixed age. Nothing is overwritten or deleted;
 ``Store.superseded`` lists what a retention policy may remove. One job writes to a store at a time.
 """
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from wardlens.operators.joins import null_safe_join
 from wardlens.session import run_together
-from wardlens.sources.files import create_marker, list_names
+from wardlens.sources.files import create_marker, names_descending
 from wardlens.sources.scratch import new_folder
 
 DELETED = "_deleted"
@@ -26,6 +26,7 @@ DELETED = "_deleted"
 # After this many sets of changes a keyed table is rewritten whole, which keeps reading it cheap.
 MAX_CHANGE_SETS = 16
 
+_COMMITS = "_commits"
 _WHOLE, _ADDED, _CHANGED = "whole", "added", "changed"
 
 
@@ -35,14 +36,16 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root or new_folder(spark, "store"))
+        self._committed: set[str] = set()
         self._schemas: dict[str, StructType] = {}
 
     @contextmanager
     def commit(self, label: str) -> Iterator["Commit"]:
         """Publish everything written inside the block, if the block finishes."""
-        version = f"{len(self._commits()) + 1:08d}-{uuid.uuid4().hex[:8]}"
+        last_number, _ = next(self._entries(_COMMITS), "0-").split("-")
+        version = f"{int(last_number) + 1:08d}-{uuid.uuid4().hex[:8]}"
         yield Commit(self, version)
-        create_marker(self.spark, f"{self.root}/_commits/{version}.{quote(label, safe='')}")
+        create_marker(self.spark, f"{self.root}/{_COMMITS}/{version}/{quote(label, safe='')}")
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Replace one table in a commit of its own, and return the stored copy."""
@@ -51,11 +54,12 @@ class Store:
 
     def labels(self) -> list[str]:
         """The labels of all commits, oldest first: the record of which stages and loads are done."""
-        return list(self._commits().values())
+        markers = (marker for version in self._entries(_COMMITS) for marker in self._entries(f"{_COMMITS}/{version}"))
+        return [unquote(marker) for marker in markers][::-1]
 
     def names(self) -> list[str]:
         """The names of all committed tables and exports."""
-        return [name for name in list_names(self.spark, self.root) if not name.startswith("_") and self.exists(name)]
+        return sorted(name for name in self._entries("") if not name.startswith("_") and self.exists(name))
 
     def exists(self, name: str) -> bool:
         return bool(self._current(name))
@@ -75,21 +79,28 @@ class Store:
         return _apply_changes(rows, [self._scan(folder) for folder in change_sets])
 
     def superseded(self, name: str) -> list[str]:
-        """A table's folders that no new reader will use: older versions and uncommitted attempts."""
-        folders = [f"{self.root}/{name}/{entry}" for entry in list_names(self.spark, f"{self.root}/{name}")]
+        """A table's older versions and failed attempts. Ask while no job writes: a pending commit looks failed."""
+        folders = [f"{self.root}/{name}/{entry}" for entry in self._entries(name)]
         return sorted(set(folders) - set(self._current(name)))
 
-    def _commits(self) -> dict[str, str]:
-        markers = (marker.split(".", 1) for marker in list_names(self.spark, f"{self.root}/_commits"))
-        return {version: unquote(label) for version, label in markers}
+    def _entries(self, folder: str) -> Iterator[str]:
+        return names_descending(self.spark, f"{self.root}/{folder}")
+
+    def _is_committed(self, version: str) -> bool:
+        if version not in self._committed and any(self._entries(f"{_COMMITS}/{version}")):
+            self._committed.add(version)
+        return version in self._committed
 
     def _current(self, name: str) -> list[str]:
-        committed, folders = self._commits(), []
-        for entry in list_names(self.spark, f"{self.root}/{name}"):
+        """The folders of a table's last whole version and of the commits since, oldest first."""
+        folders = []
+        for entry in self._entries(name):
             version, _, kind = entry.partition(".")
-            if version in committed:
-                folders = [*([] if kind == _WHOLE else folders), f"{self.root}/{name}/{entry}"]
-        return folders
+            if kind in (_WHOLE, _ADDED, _CHANGED) and self._is_committed(version):
+                folders.append(f"{self.root}/{name}/{entry}")
+                if kind == _WHOLE:
+                    break
+        return folders[::-1]
 
     def _write(self, folder: str, df: DataFrame) -> DataFrame:
         df.write.parquet(folder)
@@ -131,16 +142,18 @@ class Commit:
     def merge(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert or update one row per key; delete the keys whose optional ``DELETED`` column is true.
 
-        Only the changes are written, and readers apply them. Returns the table as it will be.
+        Only the changes are written, and readers apply them. Files are sorted by key, so that a filter on
+        its first column can skip most of each. Returns the table as it will be.
         """
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         changes = changes.withColumn(DELETED, deleted).withMetadata(DELETED, {"key": list(key)})
+        changes = changes.sortWithinPartitions(*key)
         stored_folders = len(self._store._current(name))
         if not stored_folders:
             return self.replace(name, changes.where(f"NOT {DELETED}").drop(DELETED))
         stored = self._store.read(name)
         if stored_folders > MAX_CHANGE_SETS:
-            return self.replace(name, _apply_changes(stored, [changes]))
+            return self.replace(name, _apply_changes(stored, [changes]).sortWithinPartitions(*key))
         return _apply_changes(stored, [self._store._write(self.folder(name, _CHANGED), changes)])
 
 
