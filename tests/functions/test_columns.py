@@ -38,7 +38,7 @@ ANCHOR = f"TIMESTAMP_NTZ '{hour(0)}'"
 
 
 def test_literals_survive_sql_text(spark):
-    values = ["it's", "back\\slash", "", "é\n", 1e-9, -2.5, 2**40, None]
+    values = ["it's", "back\\slash", "", "é\n", 1e-9, -2.5, 2**40, -math.inf, None]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
     assert spark.range(3).where(one_of("id", [])).isEmpty()
 

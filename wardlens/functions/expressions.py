@@ -1,5 +1,6 @@
 """Wherever the library takes a ``ColumnLike``, a Column or SQL expression text will do."""
 
+import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -9,6 +10,7 @@ ColumnLike = Column | str
 
 
 def as_column(value: ColumnLike) -> Column:
+    """A Column from either form."""
     return F.expr(value) if isinstance(value, str) else value
 
 
@@ -36,7 +38,9 @@ def literal(value: str | float | None) -> str:
         return "NULL"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return f"{float(value)!r}D" if isinstance(value, float) else str(value)
+    if isinstance(value, float):
+        return f"{value}D" if math.isfinite(value) else f"DOUBLE('{value}')"
+    return str(value)
 
 
 def one_of(expression: str, values: Iterable[str | float]) -> str:

@@ -55,9 +55,8 @@ def _risk_blocks(rows: DataFrame, by: Sequence[str], by_risk: Split) -> DataFram
     """Cells whose time is their slot. In each risk block, two cells per slot stand for the other blocks' rows."""
     cells = by_risk.assign(rows.groupBy(*by, "slot", "risk").agg(*aliased({"n": "sum(n)", "events": "sum(events)"})))
     empty_grid = rows.select(*by, "slot").distinct().withColumn(BLOCK, F.explode(by_risk.all_blocks()))
-    grid = cells.unionByName(empty_grid, allowMissingColumns=True).groupBy(*by, "slot", BLOCK).agg(
-        F.sum("n").alias("n")
-    )
+    padded = cells.unionByName(empty_grid, allowMissingColumns=True)
+    grid = padded.groupBy(*by, "slot", BLOCK).agg(F.sum("n").alias("n"))
     earlier = Window.partitionBy(*by, "slot").rowsBetween(Window.unboundedPreceding, -1)
     outside = {
         "lower": F.sum("n").over(earlier.orderBy(BLOCK)),

@@ -42,6 +42,7 @@ class Split:
         return bool(self.hot)
 
     def is_hot(self) -> Column:
+        """Whether a row's key is hot. A colliding hash only sends another key down the split plan."""
         return F.expr(one_of(_key_hash(self.keys), self.hot))
 
     def is_at_cut(self) -> Column:
@@ -49,6 +50,7 @@ class Split:
         return F.expr(one_of(quoted(self.order), self.cuts))
 
     def all_blocks(self) -> Column:
+        """The array of all block numbers."""
         return F.sequence(F.lit(0), F.lit(len(self.cuts)))
 
     def assign(self, df: DataFrame) -> DataFrame:

@@ -48,9 +48,8 @@ def model_design_matrix(cohort: DataFrame) -> DataFrame:
     """The complete cases with their ten terms, exposure and outcomes."""
     carried = ["twavg_po2", *DEATH_FLAGS, *LENGTHS_OF_STAY]
     exposed = cohort.withColumn(EXPOSURE, flag(EXPOSED))
-    design = design_matrix(
-        exposed, [EXPOSURE, *COVARIATES], dict.fromkeys(FLAG_TERMS, (0, 1)), ["icustay_id", *carried]
-    )
+    levels = dict.fromkeys(FLAG_TERMS, (0, 1))
+    design = design_matrix(exposed, [EXPOSURE, *COVARIATES], levels, keep=["icustay_id", *carried])
     return design.select("icustay_id", *TERMS, *carried)
 
 
@@ -67,6 +66,7 @@ def fit_mortality(
 
 
 def mortality_models(spark: SparkSession, fits: Mapping[str, Fit]) -> DataFrame:
+    """Every term of the mortality models, as an odds ratio."""
     return coefficient_table(spark, fits).withColumnRenamed("model", "outcome").drop("n")
 
 
@@ -79,14 +79,17 @@ def mortality_model_fit(cohort: DataFrame, fits: Mapping[str, Fit]) -> DataFrame
 
 
 def mortality_effect_table(spark: SparkSession, fit: Fit) -> DataFrame:
+    """One mortality model, labelled and rounded for print."""
     return effect_table(coefficient_table(spark, {"": fit}), TERM_LABELS)
 
 
 def fitted_icu_risk(design: DataFrame, fit: Fit) -> DataFrame:
+    """Each complete case's modelled probability of ICU death; null if the fit didn't converge."""
     return design.select("icustay_id", "twavg_po2", "death_icu", fitted_probability(fit.estimates).alias("probability"))
 
 
 def risk_exposure_curve(risks: DataFrame) -> DataFrame:
+    """The ``fitted_icu_risk``, smoothed against the oxygen pressure."""
     return loess(risks, "twavg_po2", "probability")
 
 
@@ -96,15 +99,15 @@ def fit_stay_lengths(design: DataFrame) -> dict[str, Fit]:
 
 
 def stay_length_models(spark: SparkSession, fits: Mapping[str, Fit]) -> DataFrame:
+    """Every term of the count models, as a ratio of mean lengths."""
     return coefficient_table(spark, fits).withColumnRenamed("model", "outcome")
 
 
 def stay_length_model_fit(spark: SparkSession, fits: Mapping[str, Fit]) -> DataFrame:
     """The size, log-likelihood and AIC of each count model."""
     rows = [(outcome, fit.n, len(fit.terms), fit.log_likelihood, fit.converged) for outcome, fit in fits.items()]
-    sizes = literal_frame(
-        spark, rows, "outcome STRING, n BIGINT, n_terms INT, log_likelihood DOUBLE, converged BOOLEAN"
-    )
+    schema = "outcome STRING, n BIGINT, n_terms INT, log_likelihood DOUBLE, converged BOOLEAN"
+    sizes = literal_frame(spark, rows, schema)
     return sizes.selectExpr("outcome", "n", "log_likelihood", "2 * (n_terms - log_likelihood) AS aic", "converged")
 
 
@@ -114,10 +117,12 @@ def fit_hazard(design: DataFrame) -> CoxFit:
 
 
 def cox_model(spark: SparkSession, fit: CoxFit) -> DataFrame:
+    """Every term of the proportional-hazards model, as a hazard ratio."""
     return coefficient_table(spark, {"": fit}).drop("model", "n")
 
 
 def cox_model_tests(design: DataFrame, fit: CoxFit) -> DataFrame:
+    """The global tests and the concordance of the proportional-hazards model."""
     return cox_summary(design, "los_icu", "death_icu", fit)
 
 
@@ -125,12 +130,12 @@ def cutoff_sweep_adjusted(design: DataFrame, cutoffs: Sequence[int] = CUTOFFS) -
     """The adjusted odds ratio of ICU death for an oxygen pressure above each cutoff."""
     above = {f"above_{cutoff}": exposed for cutoff, exposed in threshold_flags("twavg_po2", cutoffs).items()}
     formulas = {term: Formula("death_icu", (term, *COVARIATE_TERMS)) for term in above}
-    effects = coefficient_table(
-        design.sparkSession, logistic_regression(design.withColumns(above), formulas, profile=above)
-    )
-    exposed = cutoff_tables(design, cutoffs).selectExpr("cutoff", "'above_' || cutoff AS term", "a + b AS n_exposed")
-    return exposed.join(effects, "term").select(
-        "cutoff", "n", "n_exposed", "ratio", "low", "high", "p_value", "converged"
+    fits = logistic_regression(design.withColumns(above), formulas, profile=above)
+    return (
+        cutoff_tables(design, cutoffs)
+        .selectExpr("cutoff", "'above_' || cutoff AS term", "a + b AS n_exposed")
+        .join(coefficient_table(design.sparkSession, fits), "term")
+        .select("cutoff", "n", "n_exposed", "ratio", "low", "high", "p_value", "converged")
     )
 
 
@@ -142,9 +147,8 @@ def propensity_balance(design: DataFrame) -> DataFrame:
     )
     variables = [*COVARIATE_TERMS, *DEATH_FLAGS]
     is_flag = one_of("variable", [*FLAG_TERMS.values(), *DEATH_FLAGS])
-    balance = standardized_difference(
-        to_long(weighted, ["group", "weight"], variables), ["variable"], (0, 1), is_flag, "weight"
-    )
+    values = to_long(weighted, ["group", "weight"], variables)
+    balance = standardized_difference(values, ["variable"], groups=(0, 1), is_flag=is_flag, weight="weight")
     return (
         literal_frame(design.sparkSession, zip(variables), "variable STRING")
         .join(balance, "variable", "left")

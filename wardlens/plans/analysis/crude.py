@@ -38,11 +38,13 @@ def cutoff_tables(cohort: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
 
 
 def cutoff_sweep_crude(cohort: DataFrame, cutoffs: Sequence[int] = CUTOFFS) -> DataFrame:
+    """The odds ratio of ICU death for an oxygen pressure above each cutoff."""
     cells = {"a": "exposed_deaths", "b": "exposed_survivors", "c": "other_deaths", "d": "other_survivors"}
     return odds_ratio(cutoff_tables(cohort, cutoffs)).withColumnsRenamed(cells)
 
 
 def kaplan_meier_curves(cohort: DataFrame) -> DataFrame:
+    """Survival in the ICU per exposure group; leaving it alive is censoring."""
     curves = survival.kaplan_meier(cohort, "los_icu", "death_icu", ["hypero2"])
     return curves.selectExpr(
         "hypero2", "step", "los_icu AS days", "n_risk", "n_event", "n_censor", "survival", "std_error", "low", "high"
@@ -50,8 +52,10 @@ def kaplan_meier_curves(cohort: DataFrame) -> DataFrame:
 
 
 def number_at_risk(cohort: DataFrame, days: Sequence[int] = RISK_TABLE_DAYS) -> DataFrame:
+    """The stays of each exposure group that are still in the ICU on the chosen days."""
     return survival.number_at_risk(cohort, "los_icu", "hypero2", GROUPS, days).withColumnRenamed("at", "days")
 
 
 def log_rank_test(cohort: DataFrame) -> DataFrame:
+    """The test of a difference in ICU survival between the exposure groups."""
     return survival.log_rank(cohort, "los_icu", "death_icu", "hypero2", GROUPS).withColumnRenamed("n", "n_stays")

@@ -43,14 +43,17 @@ def explore(cohort: DataFrame, commit: Commit) -> None:
 
 
 def cohort_histograms(cohort: DataFrame, columns: list[str], bins: int = 30) -> DataFrame:
+    """A histogram of each column, in which masked ages count as 89."""
     return histogram(unmask_ages(cohort), columns, bins)
 
 
 def exposure_histogram(cohort: DataFrame, bins: int = 75) -> DataFrame:
+    """The histogram of the time-weighted oxygen pressure, counted per exposure group."""
     return histogram(cohort, ["twavg_po2"], bins, "hypero2", {f"n_{group}": group for group in GROUPS}).drop("variable")
 
 
 def mortality_by_exposure_bin(cohort: DataFrame, width: int = 10) -> DataFrame:
+    """ICU deaths and survivors per band of ``width`` mmHg."""
     rates = binned_event_rate(cohort, "twavg_po2", "death_icu", width)
     return rates.withColumnsRenamed({"events": "deaths", "non_events": "survivors", "rate": "death_ratio"})
 

@@ -72,12 +72,12 @@ def _write_tables(cohort: DataFrame, design: DataFrame, commit: Commit) -> dict[
 def exposure_effects(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of the tables in ``MEASURES`` that concern the exposure, side by side."""
     implied = {"outcome": "'death_icu'", "cutoff": str(HIGH_OXYGEN), "term": f"'{adjusted.EXPOSURE}'"}
-    return append_rows(
-        tables[name]
-        .selectExpr(
-            "*", *(f"{value} AS {column}" for column, value in implied.items() if column not in tables[name].columns)
+
+    def effects(name: str) -> DataFrame:
+        missing = (f"{value} AS {column}" for column, value in implied.items() if column not in tables[name].columns)
+        of_exposure = tables[name].selectExpr("*", *missing).where(f"term = {implied['term']}")
+        return of_exposure.selectExpr(
+            f"'{name}' AS analysis", "outcome", "cutoff", f"'{MEASURES[name]}' AS measure", *crude.EFFECT
         )
-        .where(f"term = {implied['term']}")
-        .selectExpr(f"'{name}' AS analysis", "outcome", "cutoff", f"'{measure}' AS measure", *crude.EFFECT)
-        for name, measure in MEASURES.items()
-    )
+
+    return append_rows(map(effects, MEASURES))

@@ -27,6 +27,7 @@ ADMISSION_TYPE_LABELS = {"EMERGENCY": "Emergency/Urgent", "URGENT": "Emergency/U
 
 
 def oxygen_class(po2: str) -> Column:
+    """The class of a pressure; null if it is missing or negative."""
     return cut(po2, OXYGEN_BREAKS, OXYGEN_CLASSES)
 
 

@@ -31,9 +31,8 @@ def current_reviews(reviews: DataFrame) -> DataFrame:
     """Each stay's latest valid review, whole. An undated one is the oldest; ties go to the greatest id."""
     latest = F.max(F.struct("reviewed_at", "review_id", "subject_id", "hadm_id", *TYPED_FLAGS)).alias("latest")
     columns = ("subject_id", "hadm_id", "review_id", "reviewed_at", *TYPED_FLAGS)
-    return reviews.where(_IS_VALID).groupBy("icustay_id").agg(latest).select(
-        "icustay_id", *(f"latest.{c}" for c in columns)
-    )
+    winners = reviews.where(_IS_VALID).groupBy("icustay_id").agg(latest)
+    return winners.select("icustay_id", *(f"latest.{name}" for name in columns))
 
 
 def excluded_patients(current: DataFrame) -> DataFrame:

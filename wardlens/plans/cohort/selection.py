@@ -66,28 +66,16 @@ def select_cohorts(tables: Tables, commit: Commit) -> None:
     stays = tables["icustays"]
     arterial = pin(gases.patient_gases(tables["labevents"], [*gas_history.HISTORY_MEASURES, "fio2"]))
     stored = commit.replace_all(_concepts(tables, arterial))
-    stored |= commit.replace_all(_derived_concepts(stays, stored))
 
-    facts = assemble_features(stays, (stored[name] for name in FEATURE_INPUTS), "icustay_id")
-    flagged = rules.with_flags(facts.withColumnRenamed("infection", "flag_infection"))
-    features = stored["cohort_features"] = commit.replace("cohort_features", flagged.select(*FEATURE_COLUMNS))
+    groups = diagnoses.for_stays(stays, diagnoses.comorbidity_groups(stored["comorbidity_flags"]))
+    stored["comorbidity_groups"] = commit.replace("comorbidity_groups", groups)
+    stored |= commit.replace_all(_stay_tables(stays, stored))
+
     excluded = keep_exclusion_list(commit, reviews.excluded_patients(stored[reviews.CURRENT_TABLE]))
     ruled_out = reviews.ruled_out_stays(stays, excluded)
-    septic = features.where(rules.IN_SEPSIS_COHORT)
-    details = [
-        gas_history.per_stay(gas_history.gas_history(septic, arterial), gas_history.first_day_po2()),
-        stored[reviews.CURRENT_TABLE].select("icustay_id", *INFECTION_SOURCES),
-    ]
-    stored |= commit.replace_all(
-        {
-            "sepsis_gases": lambda: cohort_gases(stored["arterial_gases"], septic),
-            "sepsis_cohort": lambda: assemble_features(septic, details, "icustay_id").select(*COHORT_COLUMNS),
-            "infection_source_template": lambda: reviews.source_template(features),
-            "attrition_funnel": lambda: rules.attrition_funnel(assemble_features(features, [ruled_out], "icustay_id")),
-        }
-    )
-
+    stored |= commit.replace_all(_sepsis_tables(stored, arterial, ruled_out))
     stored["shock_cohort"] = commit.replace("shock_cohort", rules.shock_cohort(stored["sepsis_cohort"], ruled_out))
+
     last_wave = {
         SEPSIS_EXPORT: lambda: export_cohort(commit, SEPSIS_EXPORT, stored["sepsis_cohort"]),
         SHOCK_EXPORT: lambda: export_cohort(commit, SHOCK_EXPORT, stored["shock_cohort"]),
@@ -132,11 +120,11 @@ def _concepts(tables: Tables, arterial: DataFrame) -> Builders:
     }
 
 
-def _derived_concepts(stays: DataFrame, stored: Mapping[str, DataFrame]) -> Builders:
+def _stay_tables(stays: DataFrame, stored: Mapping[str, DataFrame]) -> Builders:
+    facts = assemble_features(stays, (stored[name] for name in FEATURE_INPUTS), "icustay_id")
+    flagged = rules.with_flags(facts.withColumnRenamed("infection", "flag_infection"))
     return {
-        "comorbidity_groups": lambda: diagnoses.for_stays(
-            stays, diagnoses.comorbidity_groups(stored["comorbidity_flags"])
-        ),
+        "cohort_features": lambda: flagged.select(*FEATURE_COLUMNS),
         "organ_failure_points": lambda: organ_failure_points(
             stays,
             oxygenation=stored["first_day_oxygenation"],
@@ -148,12 +136,28 @@ def _derived_concepts(stays: DataFrame, stored: Mapping[str, DataFrame]) -> Buil
     }
 
 
+def _sepsis_tables(stored: Mapping[str, DataFrame], arterial: DataFrame, ruled_out: DataFrame) -> Builders:
+    features = stored["cohort_features"]
+    septic = features.where(rules.IN_SEPSIS_COHORT)
+
+    def sepsis_cohort() -> DataFrame:
+        oxygen = gas_history.per_stay(gas_history.gas_history(septic, arterial), gas_history.first_day_po2())
+        sources = stored[reviews.CURRENT_TABLE].select("icustay_id", *INFECTION_SOURCES)
+        return assemble_features(septic, [oxygen, sources], "icustay_id").select(*COHORT_COLUMNS)
+
+    return {
+        "sepsis_gases": lambda: cohort_gases(stored["arterial_gases"], septic),
+        "sepsis_cohort": sepsis_cohort,
+        "infection_source_template": lambda: reviews.source_template(features),
+        "attrition_funnel": lambda: rules.attrition_funnel(assemble_features(features, [ruled_out], "icustay_id")),
+    }
+
+
 def cohort_gases(stay_gases: DataFrame, cohort: DataFrame) -> DataFrame:
     """The gases of a cohort's stays, with each stay's ``flag_shock``."""
     split = plan_split(stay_gases, ["icustay_id"], "charttime")
-    return spread_join(
-        stay_gases, cohort.select("icustay_id", "flag_shock"), split
-    ).select(*stay_gases.columns, "flag_shock")
+    flagged = spread_join(stay_gases, cohort.select("icustay_id", "flag_shock"), split)
+    return flagged.select(*stay_gases.columns, "flag_shock")
 
 
 def keep_exclusion_list(commit: Commit, patients: DataFrame) -> DataFrame:
@@ -163,10 +167,12 @@ def keep_exclusion_list(commit: Commit, patients: DataFrame) -> DataFrame:
 
 
 def export_cohort(commit: Commit, name: str, cohort: DataFrame) -> None:
+    """Write a cohort as CSV, for statistics packages and for the exposure job."""
     write_csv(cohort.select(*COHORT_COLUMNS), commit.folder(name), escape_na=True)
 
 
 def read_exported_cohort(store: Store, name: str) -> DataFrame:
+    """Read such an export back with its declared types."""
     return read_csv(store.spark, store.location(name), COHORT_SCHEMA, escape_na=True)
 
 

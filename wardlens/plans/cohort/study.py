@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators.joins import assemble_features
-from wardlens.operators.skew import plan_split
+from wardlens.operators.skew import Split, plan_split
 from wardlens.plans.cohort import exposure, reviews, rules
 from wardlens.plans.cohort.columns import ANALYSIS_COLUMNS, COHORT_COLUMNS, FEATURE_COLUMNS
 from wardlens.plans.concepts import bedside, diagnoses, gases, infection, labs, therapy
@@ -37,6 +37,7 @@ class Study:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Study":
+        """The study of the source tables in a folder."""
         return cls(Tables.from_folder(spark, data_dir))
 
     @cached_property
@@ -44,12 +45,18 @@ class Study:
         """Each patient's arterial gases, with the four measures that the study uses."""
         return pin(gases.patient_gases(self.tables["labevents"], HISTORY_MEASURES))
 
+    @cached_property
+    def _gas_split(self) -> Split:
+        return plan_split(self.gases, ["subject_id"], "charttime")
+
     @cached_property
     def reviews(self) -> DataFrame:
+        """Each stay's current chart review."""
         return reviews.current_reviews(self.tables["chart_reviews"])
 
     @cached_property
     def excluded_patients(self) -> DataFrame:
+        """The patients that chart review ruled out."""
         return reviews.excluded_patients(self.reviews)
 
     def candidates(self, rule: str, excluded: DataFrame | None = None) -> DataFrame:
@@ -59,7 +66,8 @@ class Study:
             stays = self._screening_facts(excluded).where(f"{rules.ELIGIBLE_BUT_FOR_GASES} AND {rule}")
             return pin(stays if excluded is None else stays.where(rules.NOT_RULED_OUT))
 
-        return run_together(self.tables.spark, {"stays": screen, "gases": lambda: self.gases})["stays"]
+        # The gases are needed next, so they are assembled meanwhile.
+        return run_together(self.tables.spark, {"stays": screen, "gases": lambda: self._gas_split})["stays"]
 
     def features(self, columns: Collection[str] = FEATURE_COLUMNS) -> DataFrame:
         """All stays, with their flags, the facts behind those, and the chosen columns, such as ``ruled_out``."""
@@ -133,6 +141,6 @@ class Study:
         wanted = {*columns, *(mean for mean, name in exposure.CLASS_OF_MEAN.items() if name in columns)}
         history, weighted = gas_history(stays, self.gases), exposure.weighted_means()
         if wanted.intersection(weighted):
-            history = exposure.with_weights(history, plan_split(self.gases, ["subject_id"], "charttime"))
+            history = exposure.with_weights(history, self._gas_split)
         chosen = {name: aggregate for name, aggregate in (first_day_po2() | weighted).items() if name in wanted}
         return exposure.with_classes(per_stay(history, count_and_extremes() | chosen))

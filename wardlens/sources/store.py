@@ -62,6 +62,7 @@ class Store:
         return sorted(name for name in self._entries("") if not name.startswith("_") and self.exists(name))
 
     def exists(self, name: str) -> bool:
+        """Whether a table has been committed."""
         return bool(self._current(name))
 
     def location(self, name: str) -> str:

@@ -82,6 +82,7 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a folder keeps a source table."""
     return f"{folder}/{name}.parquet"
 
 
