@@ -64,6 +64,22 @@ def test_condensed_history_gives_the_sums_of_the_full_one(spark):
     assert history.count() < 30 * 1000 / 5
 
 
+def test_many_anchors_of_one_busy_key_get_few_rows_each(spark):
+    def after(hours: str) -> str:
+        return f"TIMESTAMP_NTZ '1965-01-01 00:00:00' + make_dt_interval(0, INT({hours}))"
+
+    events = spark.range(87_600).selectExpr("1 AS key", f"{after('id')} AS time", "id AS value")
+    anchors = spark.range(400).selectExpr(
+        "1 AS key", "id", f"{after('101 * id')} AS opens", f"{after('211 * id')} AS closes"
+    )
+
+    history = condensed_join(anchors, events, "key", "time", ["opens", "closes"], {"value": "sum(value)"})
+
+    sums = history.where("time BETWEEN opens AND closes").groupBy("id").sum("value")
+    assert dict(sums.collect()) == {n: sum(range(101 * n, 211 * n + 1)) for n in range(400)}
+    assert history.count() < 400 * 250
+
+
 def test_as_of_join_takes_the_latest_reading_that_is_not_too_old(spark, either_path):
     asked = timed(spark, [(1, t, t) for t in range(-1, 30)] + [(2, 1, 99)], "key INT, time TIMESTAMP_NTZ, id INT")
     readings = timed(

@@ -5,6 +5,7 @@ same for any split, so a split may be planned on a cheap frame (a filtered scan)
 one derived from it.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.expressions import one_of, quoted
+from wardlens.functions.expressions import aliased, one_of, quoted
 from wardlens.functions.times import hours_between
 
 BLOCK = "_block"
@@ -67,30 +68,46 @@ class Split:
 
 def block_rows(spark: SparkSession, total_rows: int) -> int:
     """The rows that one task may be given: a quarter of an average shuffle partition, or the set minimum."""
-    blocks = min(MAX_BLOCKS, max(64, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    return max(int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS))), -(-total_rows // blocks))
+    minimum = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    return max(minimum, math.ceil(total_rows / _most_blocks(spark)))
+
+
+def _most_blocks(spark: SparkSession) -> int:
+    return min(MAX_BLOCKS, max(64, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def plan_split(df: DataFrame, keys: Sequence[str], order: str, total_rows: int | None = None) -> Split:
     """Find the keys with more than ``block_rows`` rows, and cut them at quantiles of ``order``.
 
-    With no keys the whole frame is one key. ``order`` is a number or a time. The collected sample
-    has about ``SAMPLES_PER_BLOCK * MAX_BLOCKS`` pairs of numbers at most, whatever the data's size.
+    With no keys the whole frame is one key. ``order`` is a number or a time. This takes one pass, or none if
+    the caller knows from ``total_rows`` that the frame is small.
     """
-    total_rows = df.count() if total_rows is None else total_rows
-    limit = block_rows(df.sparkSession, total_rows)
-    if total_rows <= limit:
+    spark = df.sparkSession
+    if total_rows is not None and total_rows <= block_rows(spark, total_rows):
         return Split(tuple(keys), order)
-    per_block = min(SAMPLES_PER_BLOCK, limit)
-    sampled = df.select(*keys, order).sample(fraction=per_block / limit, seed=0)
-    sample = sampled.select(F.expr(_key_hash(keys)), _position(df, order)).toArrow()
-    hashes, positions = (column.to_numpy() for column in sample.columns)
+    hashes, positions, estimated_rows = _sample(df, keys, order)
+    per_block = math.ceil(len(hashes) * block_rows(spark, estimated_rows) / max(estimated_rows, 1)) or 1
     seen, counts = np.unique(hashes, return_counts=True)
     hot = seen[counts > per_block]
     cuts = np.sort(positions[np.isin(hashes, hot) & np.isfinite(positions)])[per_block // 2 :: per_block]
     return Split(tuple(keys), order, tuple(hot.tolist()), tuple(np.unique(cuts).tolist()))
 
 
+def _sample(df: DataFrame, keys: Sequence[str], order: str) -> tuple[np.ndarray, np.ndarray, int]:
+    """The key hashes and positions of a uniform sample of bounded size, and an estimate of the frame's rows.
+
+    Rows are drawn at the rate that the smallest blocks need, and thrown into a fixed number of urns, of which
+    each keeps one. At most ``SAMPLES_PER_BLOCK * MAX_BLOCKS`` rows are thus collected, whatever the data's size.
+    """
+    spark = df.sparkSession
+    rate, urns = min(1.0, SAMPLES_PER_BLOCK / block_rows(spark, 0)), SAMPLES_PER_BLOCK * _most_blocks(spark)
+    drawn = {"hash": _key_hash(keys), "position": _position(df, order), "lot": f"rand(1) * {urns}"}
+    kept = {"hash": "min_by(hash, lot)", "position": "min_by(position, lot)", "n": "count(*)"}
+    sample = df.sample(rate, seed=2**20).select(*aliased(drawn)).groupBy(F.floor("lot")).agg(*aliased(kept)).toArrow()
+    hashes, positions, counts = (sample[name].to_numpy() for name in kept)
+    return hashes, positions, round(counts.sum() / rate)
+
+
 def hot_keys_apart(
     df: DataFrame, keys: Sequence[str], order: str, transform: Callable[[DataFrame, Split], DataFrame]
 ) -> DataFrame:

@@ -10,13 +10,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.expressions import ColumnLike, aliased, as_column
+from wardlens.functions.expressions import ColumnLike, aliased, array_of, quoted
 from wardlens.functions.times import shift_time
 from wardlens.operators.ordered import scan, through
 from wardlens.operators.skew import Split
 
-# A day number that no date has; the daily summaries of a key are joined under it.
-_OTHER_DAYS = -(2**31)
+# The calendar as a tree: a root, periods of this many days, and days. Days have even numbers and periods odd ones.
+PERIOD_DAYS = 64
+_ROOT = -(2**40)
 
 
 def interval_join(
@@ -53,30 +54,41 @@ def condensed_join(
     events: DataFrame,
     key: str,
     time: str,
-    edges: Sequence[ColumnLike],
+    edges: Sequence[str],
     merge: Mapping[str, ColumnLike],
 ) -> DataFrame:
     """Each anchor with the whole history of its key, for summaries over long or open-ended windows.
 
-    ``edges`` are the anchor's window bounds. Events on the day of an edge come one by one. Every other
-    day lies wholly inside or outside the windows, so it comes as a single row, which holds the day's
-    first ``time`` and the ``merge`` aggregate of each event column. Events without a time form one such
-    row. An anchor's rows thus grow with the calendar, not with the number of the key's events.
+    ``edges`` are the anchor's window bounds. Events on the day of an edge come one by one. Any other day lies
+    wholly inside or outside the windows, as does any period without an edge, so each comes as a single row
+    with its first ``time`` and the ``merge`` aggregate of each event column. Events without a time form one
+    such row. An anchor thus gets a hundred or so merged rows, however many events its key has.
     """
-    events = events.select(key, time, *merge, F.unix_date(F.to_date(time)).alias("_day"))
-    days = events.groupBy(key, "_day").agg(F.min(time).alias(time), *aliased(merge))
-    pieces = events.withColumn("_slot", F.col("_day")).unionByName(days.withColumn("_slot", F.lit(_OTHER_DAYS)))
-    edge_days = F.array(*(F.unix_date(F.to_date(as_column(edge))) for edge in edges))
-    slots = anchors.withColumn("_edges", edge_days).selectExpr(
-        "*", f"explode(array_union(_edges, array({_OTHER_DAYS}))) AS _slot"
+    day, period = _calendar_nodes(quoted(time))
+    events = events.select(key, time, *merge)
+    merged = (
+        events.selectExpr("*", f"stack(2, {period}, {day}, {_ROOT}, {period}) AS (_parent, _node)")
+        .groupBy(key, "_parent", "_node")
+        .agg(F.min(time).alias(time), *aliased(merge))
+    )
+    pieces = events.selectExpr("*", f"{day} AS _parent").unionByName(merged, allowMissingColumns=True)
+    # An anchor opens the nodes that hold an edge, and takes their children except those it opens too.
+    opened = array_of([str(_ROOT), *(node for edge in edges for node in _calendar_nodes(edge))])
+    slots = anchors.selectExpr("*", f"array_distinct({opened}) AS _opened").selectExpr(
+        "*", "explode(_opened) AS _parent"
     )
     return (
-        pieces.join(slots, [key, "_slot"])
-        .where(f"_slot != {_OTHER_DAYS} OR NOT coalesce(array_contains(_edges, _day), false)")
-        .drop("_day", "_slot", "_edges")
+        pieces.join(slots, [key, "_parent"])
+        .where("array_contains(_opened, _node) IS NOT TRUE")
+        .drop("_parent", "_node", "_opened")
     )
 
 
+def _calendar_nodes(time: str) -> tuple[str, str]:
+    day = f"BIGINT(unix_date(DATE({time})))"
+    return f"2 * {day}", f"2 * floor({day} / {PERIOD_DAYS}) + 1"
+
+
 def carry_forward(
     df: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], hours: float, split: Split | None = None
 ) -> DataFrame:

@@ -50,7 +50,7 @@ def exposure_samples(stays: DataFrame, gases: DataFrame) -> DataFrame:
 def with_weights(history: DataFrame, split: Split) -> DataFrame:
     """Add time weights to a ``gas_history``, given the split of the gases behind it.
 
-    Of each day after day one only the first sample can have weight, so merging those days loses nothing.
+    After day one only the first sample can have weight, so the merging of later ones loses nothing.
     """
     keys = list(dict.fromkeys([*split.keys, "icustay_id"]))
     return sample_weights(history, keys, "charttime", "po2_first", "intime", FIRST_DAY_HOURS, split)

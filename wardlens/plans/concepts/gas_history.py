@@ -1,8 +1,8 @@
 """Summaries of a patient's arterial gases from the point of view of one stay.
 
 Laboratory results name a patient but no stay. Instead of copying every gas to every stay of its patient,
-a stay gets single gases only for the days on which its windows open or close, and one row for each other
-day. Each summary is a set of aggregates over that history, so any number of them share one join.
+a stay gets single gases only for the days on which its windows open or close, and merged rows for the
+rest. Each summary is a set of aggregates over that history, so any number of them share one join.
 """
 
 from collections.abc import Mapping, Sequence
@@ -28,7 +28,7 @@ _UP_TO_DAY_ONE = f"charttime <= {END_OF_FIRST_DAY}"
 # The earliest pressure. That of a patient's one panel without a time counts only if there is no other.
 _FIRST_PO2 = "coalesce(min_by(po2_first, po2_time), max(po2_first))"
 
-# The columns of a history row: each one's value for a single gas, and the aggregate that merges a day of them.
+# The columns of a history row: each one's value for a single gas, and the aggregate that merges several.
 _PARTIALS = {
     "n": ("1L", "sum(n)"),
     **{name: (name, f"{fold}({name})") for name, fold in WORST.items()},
@@ -59,7 +59,7 @@ def gas_history(
         edges,
         merge={name: merge for name, (_, merge) in _PARTIALS.items()},
     )
-    # Any time of a merged day can stand for it; time weights need that of its first pressure.
+    # Any time of a merged row can stand for it; time weights need that of its first pressure.
     return history.withColumn("charttime", F.coalesce("po2_time", "charttime"))
 
 

@@ -22,6 +22,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One study compiles far more than the default 100 distinct code fragments.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 MAX_CONCURRENT_JOBS = 8
 
