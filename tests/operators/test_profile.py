@@ -62,6 +62,14 @@ def test_the_lowest_edge_belongs_to_the_first_bin(people):
     assert rows_of(profile.binned_event_rate(rows, "size", "died", 10, fill_zero=True), "rate") == [(0,), (0.5,)]
 
 
+def test_an_absurd_value_is_counted_in_a_bin_without_edges(spark):
+    rows = spark.createDataFrame([(75.0, 0), (1e300, 1)], "size DOUBLE, died INT")
+    assert rows_of(profile.binned_event_rate(rows, "size", "died", 10)) == [
+        (None, None, 1, 0, None),
+        (70, 80, 0, 1, None),
+    ]
+
+
 def test_correlations_use_complete_rows_and_skip_constants(people):
     matrix = profile.correlation_matrix(
         people.selectExpr("id + 1e9 AS id", "ward", "0.1 AS flat"), ["id", "ward", "flat"]

@@ -80,7 +80,10 @@ def test_saved_model_holds_only_what_the_earlier_stays_teach(spark, awkward_fold
     assert_same_rows(scored, prediction.score(stays.where("year(intime) >= 2212"), saved))
 
 
-@pytest.mark.parametrize("training", [[], [(1, 0, 4.0, None)], [(1, 0, None, None), (2, 1, None, None)]])
+@pytest.mark.parametrize(
+    "training",
+    [[], [(1, 0, 4.0, None)], [(1, 0, None, None), (2, 1, None, None)], [(1, 0, 1e308, 1.0), (2, 1, 2.0, 2.0)]],
+)
 def test_prediction_scores_everyone_however_little_it_learned(spark, training):
     schema = "icustay_id LONG, death_icu INT, a DOUBLE, b DOUBLE"
     model = prediction.train(spark.createDataFrame(training, schema), ["a", "b"])

@@ -89,12 +89,15 @@ def histogram(
 def cut_fixed_width(df: DataFrame, column: str, width: int) -> DataFrame:
     """Add the edges ``bin_low`` and ``bin_high`` of right-closed bins on multiples of ``width``.
 
-    The lowest bin also holds its left edge, so the least value never gets a bin of its own.
+    The lowest bin also holds its left edge, so the least value never gets a bin of its own. The edges are
+    null for a value beyond the range of BIGINT.
     """
-    least = df.agg(F.min(column)).first()[0]
-    lowest = 0 if least is None else math.floor(least / width)
-    low = F.when(F.col(column).isNotNull(), F.greatest(F.ceil(F.col(column) / width) - 1, F.lit(lowest))) * width
-    return df.withColumns({"bin_low": low, "bin_high": low + width})
+    lowest = df.agg(F.floor(F.min(column) / width)).first()[0]
+    number = F.when(
+        F.col(column).isNotNull(), F.greatest(F.try_subtract(F.ceil(F.col(column) / width), F.lit(1)), F.lit(lowest))
+    )
+    low = F.try_multiply(number, F.lit(width))
+    return df.withColumns({"bin_low": low, "bin_high": F.try_add(low, F.lit(width))})
 
 
 def binned_event_rate(df: DataFrame, column: str, outcome: str, width: int, fill_zero: bool = False) -> DataFrame:

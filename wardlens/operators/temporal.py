@@ -77,8 +77,9 @@ def condensed_join(
     slots = anchors.selectExpr("*", f"array_distinct({opened}) AS _opened").selectExpr(
         "*", "explode(_opened) AS _parent"
     )
+    # Spark's size estimate overlooks the explode, and would broadcast several times more than it means to.
     return (
-        pieces.join(slots, [key, "_parent"])
+        pieces.join(slots.hint("merge"), [key, "_parent"])
         .where("array_contains(_opened, _node) IS NOT TRUE")
         .drop("_parent", "_node", "_opened")
     )

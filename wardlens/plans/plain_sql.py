@@ -5,29 +5,21 @@ files whose results it reads.
 """
 
 import re
-from graphlib import TopologicalSorter
 from pathlib import Path
 
 
 def plain_sql(*more_folders: Path) -> dict[str, str]:
     """By result name, a statement that needs only the source tables."""
-    texts = {
-        path.stem: path.read_text("utf-8")
-        for folder in (Path(__file__).parent, *more_folders)
-        for path in folder.rglob("*.sql")
-    }
-    uses = {
-        name: re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)", text, re.MULTILINE)))
-        for name, text in texts.items()
-    }
+    folders = (Path(__file__).parent, *more_folders)
+    texts = {path.stem: path.read_text("utf-8") for folder in folders for path in folder.rglob("*.sql")}
 
-    def dependencies(name: str) -> dict[str, list[str]]:
-        return {name: uses[name]} | {
-            other: used for direct in uses[name] for other, used in dependencies(direct).items()
-        }
+    def steps(name: str) -> list[str]:
+        """The results that one needs, each after those it reads, and then itself."""
+        used = re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)", texts[name], re.MULTILINE)))
+        return [*dict.fromkeys(step for other in used for step in steps(other)), name]
 
     def statement(name: str) -> str:
-        steps = (f"{step} AS (\n{texts[step]})" for step in TopologicalSorter(dependencies(name)).static_order())
-        return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+        definitions = ",\n".join(f"{step} AS MATERIALIZED (\n{texts[step]})" for step in steps(name))
+        return f"WITH {definitions}\nSELECT * FROM {name}"
 
     return {name: statement(name) for name in texts}

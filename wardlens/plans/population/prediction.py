@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 
 from wardlens.functions.expressions import as_columns, literal
-from wardlens.functions.numbers import finite
 from wardlens.models.design import Formula
 from wardlens.models.effects import INTERCEPT
 from wardlens.models.logistic import fitted_probability, logistic_regression
@@ -39,6 +38,9 @@ INPUTS = (
 RANGE_QUANTILES = {"low": 0.002, "fill": 0.5, "high": 0.998}
 RIDGE = 10.0
 
+# No input can truly be this large, so such a value counts as missing.
+ABSURD = 10**6
+
 MODEL_SCHEMA = "input STRING, low DOUBLE, fill DOUBLE, high DOUBLE, coefficient DOUBLE, missing_coefficient DOUBLE"
 
 
@@ -68,7 +70,8 @@ def prediction_inputs(tables: Tables) -> DataFrame:
 
 def train(stays: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
     """The model table learned from these stays. With no stays, every coefficient is 0."""
-    ranges = numeric_summary(value_counts(to_long(stays, [], inputs)), ["variable"], RANGE_QUANTILES).where("n > 0")
+    values = to_long(stays, [], inputs).where(f"abs(value) < {ABSURD}")
+    ranges = numeric_summary(value_counts(values), ["variable"], RANGE_QUANTILES)
     known = sorted(Input(*row) for row in ranges.select("variable", *RANGE_QUANTILES).collect())
     terms = _terms(known)
     formula = Formula("death_icu", list(terms))
@@ -99,7 +102,8 @@ def score(stays: DataFrame, model: DataFrame) -> DataFrame:
 def _terms(inputs: Sequence[Input]) -> dict[str, Column]:
     terms = {}
     for row in inputs:
-        filled = f"coalesce({finite(row.input)}, {literal(row.fill)})"
+        known = f"abs({row.input}) < {ABSURD}"
+        filled = f"IF({known}, {row.input}, {literal(row.fill)})"
         terms[row.input] = f"least(greatest({filled}, {literal(row.low)}), {literal(row.high)})"
-        terms[f"{row.input}_missing"] = f"IF({finite(row.input)} IS NULL, 1, 0)"
+        terms[f"{row.input}_missing"] = f"IF({known}, 0, 1)"
     return as_columns(terms)
