@@ -74,7 +74,10 @@ def mortality_by_group(cohort: DataFrame) -> DataFrame:
 def top_diagnoses(cohort: DataFrame, diagnoses: DataFrame, dictionary: DataFrame, k: int = 20) -> DataFrame:
     """The codes given most often to the cohort's patients in any admission, per 100 cohort stays."""
     n_stays = cohort.count()
-    frequent = top_k_counts(diagnoses.join(cohort, "subject_id", "left_semi"), ["icd9_code"], k)
+    # Counting first leaves any patient with at most one row per code for the join.
+    per_patient = diagnoses.groupBy("subject_id", "icd9_code").count()
+    of_cohort = per_patient.join(cohort.select("subject_id").distinct(), "subject_id", "left_semi")
+    frequent = top_k_counts(of_cohort, ["icd9_code"], k, copies="count")
     percent = round_quotient(f"try_divide(100 * n, {n_stays})", "100 * n", str(n_stays), digits=1, half_even=True)
     return (
         with_titles(frequent, dictionary)

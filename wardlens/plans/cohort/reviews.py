@@ -52,7 +52,8 @@ def merge_reviews(store: Store, batch: DataFrame, label: str = "reviews") -> Non
     """
     contenders = batch
     if store.exists(CURRENT_TABLE):
-        contenders = batch.unionByName(store.read(CURRENT_TABLE).join(batch, "icustay_id", "left_semi"))
+        touched = batch.select("icustay_id").distinct()
+        contenders = batch.unionByName(store.read(CURRENT_TABLE).join(touched, "icustay_id", "left_semi"))
     with store.commit(label) as commit:
         commit.merge(CURRENT_TABLE, current_reviews(contenders), ["icustay_id"])
         commit.merge(INVALID_TABLE, invalid_reviews(batch).dropDuplicates(["review_id"]), ["review_id"])

@@ -25,7 +25,7 @@ def track_ventilation_episodes(therapyevents: DataFrame, store: Store, every: st
         if not store.exists(EPISODE_TABLE):
             commit.merge(EPISODE_TABLE, _episodes(records), EPISODE_KEY)
             return
-        known = pin(store.read(EPISODE_TABLE).join(records, "icustay_id", "left_semi"))
+        known = pin(store.read(EPISODE_TABLE).join(records.select("icustay_id").distinct(), "icustay_id", "left_semi"))
         as_records = known.selectExpr(*EPISODE_KEY, "endtime", "'ventilation' AS therapy")
         merged = _episodes(records.unionByName(as_records, allowMissingColumns=True))
         changes = merged.join(known.selectExpr(*EPISODE_KEY, "endtime AS known_end"), EPISODE_KEY, "full")
