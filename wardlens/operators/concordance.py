@@ -17,7 +17,7 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 from wardlens.functions.expressions import aliased, quoted
 from wardlens.functions.numbers import is_finite
 from wardlens.operators.quantiles import value_counts
-from wardlens.operators.skew import BLOCK, Split, plan_split
+from wardlens.operators.skew import BLOCK, Split, plan_array_split
 from wardlens.operators.survival import BETWEEN_CUTS, with_time_slots
 from wardlens.session import ship_with_tasks
 
@@ -37,12 +37,12 @@ def concordance(df: DataFrame, time: str, event: str, risk: str, by: Sequence[st
     )
     cells = value_counts(endings.dropna(subset=["time", "censored"]).where(is_finite("risk")))
     n_cells = cells.count()
-    by_time = plan_split(cells, [], "time", n_cells)
+    by_time = plan_array_split(cells, "time", n_cells)
     cells = with_time_slots(cells, by_time, "NOT censored").selectExpr("*", "IF(censored, 0, n) AS events")
     # No pair lies within the events at a cut, nor within the rows censored there.
     counts = _count_in_tasks(cells.where(f"part = {BETWEEN_CUTS}"), by, "slot")
     if by_time:
-        risk_blocks = _risk_blocks(cells, by, plan_split(cells, [], "risk", n_cells))
+        risk_blocks = _risk_blocks(cells, by, plan_array_split(cells, "risk", n_cells))
         counts = counts.unionByName(_count_in_tasks(risk_blocks, by, BLOCK))
     return (
         counts.groupBy(*by)

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import all_of, quoted
-from wardlens.operators.skew import BLOCK, Split
+from wardlens.operators.skew import Split, plan_split
+
+_SALT, _DRAW = "_salt", "_draw"
 
 
 def assemble_features(spine: DataFrame, tables: Iterable[DataFrame], key: str) -> DataFrame:
@@ -29,16 +31,34 @@ def assemble_features(spine: DataFrame, tables: Iterable[DataFrame], key: str) -
 def spread_join(
     rows: DataFrame, partners: DataFrame, split: Split, how: str = "inner", also_on: Sequence[str] = ()
 ) -> DataFrame:
-    """An inner, left, semi or anti join on the split's keys, in which each block of a hot key is joined apart.
+    """An inner, left, semi or anti join on the split's keys, in which a hot key's rows are dealt out by ``order``.
 
-    Only the partners of hot keys are copied, once per block.
+    Only the partners of hot keys are copied, each as often as its own key needs.
     """
     keys = [*split.keys, *also_on]
     if not split:
         return rows.join(partners, keys, how)
-    blocks = F.when(split.is_hot(), split.all_blocks()).otherwise(F.array(F.lit(0)))
-    copies = partners.withColumn(BLOCK, F.explode(blocks))
-    return split.assign(rows).join(copies, [*keys, BLOCK], how).drop(BLOCK)
+    copies = partners.withColumn(_SALT, F.explode(F.sequence(F.lit(0), split.salts() - 1)))
+    dealt = rows.withColumn(_SALT, F.pmod(F.hash(split.order), split.salts()))
+    return dealt.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def salted_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``spread_join`` that finds the hot keys itself, and deals their rows out by all their values.
+
+    That takes a sampling pass, which is skipped where Spark will broadcast the partners and so shuffles no row,
+    and for streams, which can't be sampled.
+    """
+    if rows.isStreaming or will_be_broadcast(partners):
+        return rows.join(partners, list(keys), how)
+    drawn = rows.withColumn(_DRAW, F.hash(*map(quoted, rows.columns)))
+    return spread_join(drawn, partners, plan_split(drawn, keys, _DRAW), how).drop(_DRAW)
+
+
+def will_be_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's estimate of a frame's size is within its threshold for broadcasting."""
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

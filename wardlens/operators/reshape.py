@@ -60,10 +60,7 @@ def top_rows(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k).withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def top_k_counts(df: DataFrame, by: Sequence[str], k: int, copies: str = "1") -> DataFrame:
-    """The ``k`` most frequent groups with their count ``n``, where each row stands for ``copies`` rows.
-
-    Ties ascend by group, nulls last.
-    """
-    counts = df.groupBy(*by).agg(F.expr(f"sum({copies}) AS n"))
+def top_k_counts(df: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """The ``k`` most frequent groups with their count ``n``. Ties ascend by group, nulls last."""
+    counts = df.groupBy(*by).agg(F.count("*").alias("n"))
     return top_rows(counts, [F.desc("n"), *map(F.asc_nulls_last, by)], k)

@@ -6,6 +6,7 @@ one derived from it.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -23,21 +24,25 @@ BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.wardlens.minBlockRows"
 DEFAULT_BLOCK_ROWS = 100_000
 
+# A block that a task holds in memory, where it can't spill, is never more than this many times that size.
+MAX_ARRAY_GROWTH = 5
+
 MAX_BLOCKS = 16_384
 SAMPLES_PER_BLOCK = 60
 
 
 @dataclass(frozen=True)
 class Split:
-    """The hashes of the hot keys, and the values of ``order`` at which their rows are cut.
+    """The hashes of the hot keys, the values of ``order`` at which their rows are cut, and each one's size in blocks.
 
-    There are at most about ``MAX_BLOCKS`` of each. A split without hot keys is false.
+    A split without hot keys is false.
     """
 
     keys: tuple[str, ...]
     order: str
     hot: tuple[int, ...] = ()
     cuts: tuple[float, ...] = ()
+    sizes: tuple[int, ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.hot)
@@ -54,6 +59,14 @@ class Split:
         """The array of all block numbers."""
         return F.sequence(F.lit(0), F.lit(len(self.cuts)))
 
+    def salts(self) -> Column:
+        """How many tasks a row's key needs: its size in blocks, rounded up to a power of two."""
+        by_count = defaultdict(list)
+        for key, size in zip(self.hot, self.sizes):
+            by_count[1 << (size - 1).bit_length()].append(key)
+        cases = (f"WHEN {one_of(_key_hash(self.keys), keys)} THEN {count}" for count, keys in by_count.items())
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+
     def assign(self, df: DataFrame) -> DataFrame:
         """Add ``BLOCK``: the number of cuts at or below a hot key's row, and 0 for other keys."""
         if not self.cuts:
@@ -72,6 +85,11 @@ def block_rows(spark: SparkSession, total_rows: int) -> int:
     return max(minimum, math.ceil(total_rows / _most_blocks(spark)))
 
 
+def array_rows(spark: SparkSession, total_rows: int) -> int:
+    """The rows that one task may hold in arrays. Unlike ``block_rows`` it has a ceiling, so blocks multiply instead."""
+    return min(block_rows(spark, total_rows), MAX_ARRAY_GROWTH * block_rows(spark, 0))
+
+
 def _most_blocks(spark: SparkSession) -> int:
     return min(MAX_BLOCKS, max(64, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
@@ -85,22 +103,34 @@ def plan_split(df: DataFrame, keys: Sequence[str], order: str, total_rows: int |
     spark = df.sparkSession
     if total_rows is not None and total_rows <= block_rows(spark, total_rows):
         return Split(tuple(keys), order)
-    hashes, positions, estimated_rows = _sample(df, keys, order)
-    per_block = math.ceil(len(hashes) * block_rows(spark, estimated_rows) / max(estimated_rows, 1)) or 1
+    hashes, positions, estimated_rows = _sample(df, keys, order, _most_blocks(spark))
+    return _cut(keys, order, hashes, positions, block_rows(spark, estimated_rows) / max(estimated_rows, 1))
+
+
+def plan_array_split(df: DataFrame, order: str, total_rows: int) -> Split:
+    """Cut a whole frame at quantiles of ``order`` into as many blocks of about ``array_rows`` rows as it takes."""
+    blocks = math.ceil(total_rows / array_rows(df.sparkSession, total_rows))
+    if blocks <= 1:
+        return Split((), order)
+    hashes, positions, _ = _sample(df, [], order, blocks)
+    return _cut([], order, hashes, positions, 1 / blocks)
+
+
+def _cut(keys: Sequence[str], order: str, hashes: np.ndarray, positions: np.ndarray, block_share: float) -> Split:
+    per_block = math.ceil(len(hashes) * block_share) or 1
     seen, counts = np.unique(hashes, return_counts=True)
-    hot = seen[counts > per_block]
+    hot, sizes = seen[counts > per_block], -(-counts[counts > per_block] // per_block)
     cuts = np.sort(positions[np.isin(hashes, hot) & np.isfinite(positions)])[per_block // 2 :: per_block]
-    return Split(tuple(keys), order, tuple(hot.tolist()), tuple(np.unique(cuts).tolist()))
+    return Split(tuple(keys), order, *(tuple(values.tolist()) for values in (hot, np.unique(cuts), sizes)))
 
 
-def _sample(df: DataFrame, keys: Sequence[str], order: str) -> tuple[np.ndarray, np.ndarray, int]:
+def _sample(df: DataFrame, keys: Sequence[str], order: str, blocks: int) -> tuple[np.ndarray, np.ndarray, int]:
     """The key hashes and positions of a uniform sample of bounded size, and an estimate of the frame's rows.
 
     Rows are drawn at the rate that the smallest blocks need, and thrown into a fixed number of urns, of which
-    each keeps one. At most ``SAMPLES_PER_BLOCK * MAX_BLOCKS`` rows are thus collected, whatever the data's size.
+    each keeps one. At most ``SAMPLES_PER_BLOCK * blocks`` rows are thus collected, whatever the data's size.
     """
-    spark = df.sparkSession
-    rate, urns = min(1.0, SAMPLES_PER_BLOCK / block_rows(spark, 0)), SAMPLES_PER_BLOCK * _most_blocks(spark)
+    rate, urns = min(1.0, SAMPLES_PER_BLOCK / block_rows(df.sparkSession, 0)), SAMPLES_PER_BLOCK * blocks
     drawn = {"hash": _key_hash(keys), "position": _position(df, order), "lot": f"rand(1) * {urns}"}
     kept = {"hash": "min_by(hash, lot)", "position": "min_by(position, lot)", "n": "count(*)"}
     sample = df.sample(rate, seed=2**20).select(*aliased(drawn)).groupBy(F.floor("lot")).agg(*aliased(kept)).toArrow()
@@ -115,8 +145,12 @@ def hot_keys_apart(
 
     The other rows are shuffled by key once, which serves all the groupings, joins and windows that follow.
     """
-    split = plan_split(df, keys, order)
-    ordinary = transform(df.where(~split.is_hot()).repartition(*keys), Split(split.keys, order))
+    return keys_apart(df, plan_split(df, keys, order), transform)
+
+
+def keys_apart(df: DataFrame, split: Split, transform: Callable[[DataFrame, Split], DataFrame]) -> DataFrame:
+    """``hot_keys_apart`` under a split that is already planned."""
+    ordinary = transform(df.where(~split.is_hot()).repartition(*split.keys), Split(split.keys, split.order))
     return ordinary.unionByName(transform(df.where(split.is_hot()), split)) if split else ordinary
 
 

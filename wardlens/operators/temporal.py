@@ -1,8 +1,8 @@
 """Joins between anchors (stays) and the timed events of the same key.
 
 Joining on the key alone would pair each of a patient's stays with every event of that patient, in
-one task. The calendar day is therefore part of the join key. Events and anchors may share no
-column name but the key.
+one task. The calendar day is therefore part of the join key, and a day that is still too large is salted.
+Events and anchors may share no column name but the key.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import ColumnLike, aliased, array_of, quoted
 from wardlens.functions.times import shift_time
+from wardlens.operators.joins import salted_join
 from wardlens.operators.ordered import scan, through
 from wardlens.operators.skew import Split
 
@@ -41,12 +42,17 @@ def interval_join(
     matching_time = F.coalesce(
         *(F.expr(f"IF(`{time}` >= _from AND `{time}` <= _to, `{time}`, NULL)") for time in times)
     )
-    return (
-        events.withColumn("_day", day)
-        .join(windows, [key, "_day"])
-        .where(F.to_date(matching_time) == F.col("_day"))
-        .drop("_day", "_from", "_to")
-    )
+    same_day = salted_join(events.withColumn("_day", day), windows, [key, "_day"])
+    return same_day.where(F.to_date(matching_time) == F.col("_day")).drop("_day", "_from", "_to")
+
+
+def within_join(anchors: DataFrame, events: DataFrame, key: str, start: str, end: str, time: str) -> DataFrame:
+    """Each anchor with its events from its ``start`` to its ``end``, both included, however far apart they are."""
+    first, last, own = (_calendar_nodes(quoted(column))[1] for column in (start, end, time))
+    periods = f"explode(sequence({first}, {last}, 2)) AS _node"
+    spanned = anchors.where(F.col(start) <= F.col(end)).selectExpr("*", periods)
+    same_period = salted_join(events.selectExpr("*", f"{own} AS _node"), spanned, [key, "_node"])
+    return same_period.where(F.col(time).between(F.col(start), F.col(end))).drop("_node")
 
 
 def condensed_join(

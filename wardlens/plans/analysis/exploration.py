@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from wardlens.functions.expressions import literal
 from wardlens.functions.numbers import round_quotient
 from wardlens.functions.text import format_count
+from wardlens.operators.joins import salted_join
 from wardlens.operators.kinds import CONTINUOUS, select_columns
 from wardlens.operators.profile import binned_event_rate, describe, histogram, missing_profile
 from wardlens.operators.reshape import aggregate_rows, top_k_counts
@@ -74,10 +75,8 @@ def mortality_by_group(cohort: DataFrame) -> DataFrame:
 def top_diagnoses(cohort: DataFrame, diagnoses: DataFrame, dictionary: DataFrame, k: int = 20) -> DataFrame:
     """The codes given most often to the cohort's patients in any admission, per 100 cohort stays."""
     n_stays = cohort.count()
-    # Counting first leaves any patient with at most one row per code for the join.
-    per_patient = diagnoses.groupBy("subject_id", "icd9_code").count()
-    of_cohort = per_patient.join(cohort.select("subject_id").distinct(), "subject_id", "left_semi")
-    frequent = top_k_counts(of_cohort, ["icd9_code"], k, copies="count")
+    of_cohort = salted_join(diagnoses, cohort.select("subject_id").distinct(), ["subject_id"], "left_semi")
+    frequent = top_k_counts(of_cohort, ["icd9_code"], k)
     percent = round_quotient(f"try_divide(100 * n, {n_stays})", "100 * n", str(n_stays), digits=1, half_even=True)
     return (
         with_titles(frequent, dictionary)

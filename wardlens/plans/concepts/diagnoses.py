@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from wardlens.functions.expressions import aliased
 from wardlens.functions.flags import any_of_flags
 from wardlens.operators.features import code_flags
+from wardlens.operators.joins import salted_join
+from wardlens.operators.reshape import append_rows
 from wardlens.plans.concepts.stays import join_stays
 
 # The study's comorbidity groups, each with the dictionary's conditions that belong to it.
@@ -37,7 +39,7 @@ def comorbidity_flags(admissions: DataFrame, diagnoses: DataFrame, dictionary: D
     """One flag per condition for every admission; null if the admission has no diagnoses."""
     conditions = dictionary.where("comorbidity IS NOT NULL").select("icd9_code", "comorbidity")
     flags = code_flags("comorbidity", {condition: [condition] for condition in CONDITIONS})
-    diagnosed = diagnoses.join(conditions, "icd9_code", "left").groupBy("hadm_id").agg(*flags)
+    diagnosed = salted_join(diagnoses, conditions, ["icd9_code"], "left").groupBy("hadm_id").agg(*flags)
     return admissions.select("hadm_id").join(diagnosed, "hadm_id", "left")
 
 
@@ -69,14 +71,16 @@ def with_titles(df: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def diagnosis_categories(diagnoses: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Diagnoses, admissions and patients per category (``depth`` 2), per chapter (1) and in all (0)."""
-    grouped = diagnoses.join(dictionary, "icd9_code", "left").fillna("unmapped", ["chapter", "category"])
+    levels = ["chapter", "category"]
+    grouped = salted_join(diagnoses, dictionary.select("icd9_code", *levels), ["icd9_code"], "left")
     counts = {
-        "n_rows": "count(*)",
+        "n_rows": "coalesce(sum(n), 0)",
         "n_admissions": "count(DISTINCT hadm_id)",
         "n_patients": "count(DISTINCT subject_id)",
     }
-    rolled_up = grouped.rollup("chapter", "category").agg(*aliased(counts))
-    if diagnoses.isEmpty():
-        # A rollup of no rows has no grand total.
-        rolled_up = rolled_up.unionByName(grouped.agg(*aliased(counts)), allowMissingColumns=True)
-    return rolled_up.select(F.expr("INT(chapter IS NOT NULL) + INT(category IS NOT NULL) AS depth"), "*")
+    admissions, totals = grouped.fillna("unmapped", levels).withColumn("n", F.lit(1)), []
+    for depth in (2, 1, 0):
+        # Each depth is counted from one row per admission and group, derived from those of the depth below.
+        admissions = admissions.groupBy(*levels[:depth], "subject_id", "hadm_id").agg(F.sum("n").alias("n"))
+        totals.append(admissions.groupBy(*levels[:depth]).agg(*aliased(counts)).withColumn("depth", F.lit(depth)))
+    return append_rows(totals).select("depth", *levels, *counts)

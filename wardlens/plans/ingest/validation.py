@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import literal
-from wardlens.operators.joins import spread_join
+from wardlens.operators.joins import salted_join, spread_join
 from wardlens.operators.reshape import aggregate_rows, append_rows
 from wardlens.operators.skew import plan_split
 from wardlens.sources.store import Store
@@ -35,13 +35,9 @@ def failing_rows(tables: Tables) -> dict[str, dict[str, DataFrame]]:
 
 
 def _unlinked(rows: DataFrame, targets: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is null or unknown.
-
-    Keys are looked up once each, however many rows share them. The unknown ones are usually so few that
-    Spark broadcasts them; otherwise its skew join divides a frequent one.
-    """
-    unknown = rows.select(key).dropna().distinct().join(targets, key, "left_anti")
-    return rows.where(f"{key} IS NULL").unionByName(rows.join(unknown, key, "left_semi"))
+    """The rows whose key is null or unknown."""
+    unknown = salted_join(rows.where(f"{key} IS NOT NULL"), targets.select(key), [key], "left_anti")
+    return rows.where(f"{key} IS NULL").unionByName(unknown)
 
 
 def validate_sources(tables: Tables, store: Store) -> DataFrame:
