@@ -7,6 +7,7 @@ from wardlens.operators import kinds, profile
 from wardlens.operators.features import Field, code_flags, extract_fields, first_measurement, pivot_measurements
 from wardlens.operators.reshape import crosstab, to_long, top_k_counts
 from wardlens.operators.selection import annotation_template, attrition, cohort_flow, first_failed
+from wardlens.session import settings_applied
 
 
 @pytest.fixture
@@ -15,16 +16,22 @@ def people(spark):
     return spark.createDataFrame(rows, "id INT, size DOUBLE, ward INT, word STRING")
 
 
-def test_kinds_and_levels(people, monkeypatch):
-    typed = kinds.declare_kinds(people, ["size"], ["ward", "word"], {"word": "b"})
-    assert typed.schema["ward"].metadata == {"kind": "categorical", "levels": [9, 10], "baseline": 9}
-    assert typed.schema["word"].metadata["levels"] == ["b", "", "B"]
+def test_kinds_and_levels(people):
+    typed = kinds.declare_kinds(people, ["size"], ["ward", "word"], {"word": "b", "ward": 99})
+    assert typed.schema["ward"].metadata == {"kind": "categorical", "baseline": 9}
+    assert rows_of(kinds.category_levels(typed), "variable", "position", "level") == [
+        *[("ward", 1, "9"), ("ward", 2, "10")],
+        *[("word", 1, "b"), ("word", 2, ""), ("word", 3, "B")],
+    ]
     assert kinds.select_columns(typed, kinds.CONTINUOUS) == ["size"]
     assert kinds.select_columns(typed, prefix="w", between=("id", "ward")) == ["ward"]
 
-    monkeypatch.setattr(kinds, "MAX_LEVELS", 4)
-    with pytest.raises(ValueError):
-        kinds.declare_kinds(people, [], ["id"])
+
+def test_a_column_may_have_any_number_of_levels(spark):
+    typed = kinds.declare_kinds(spark.range(1, 150_001).toDF("ward"), [], ["ward"])
+    with settings_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        levels = kinds.category_levels(typed)
+    assert tuple(levels.selectExpr("count(*)", "count_if(level = STRING(position))").first()) == (150_000, 150_000)
 
 
 def test_describe_counts_null_as_a_level(people):

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from wardlens.functions.expressions import literal, quoted
+from wardlens.operators.kinds import CATEGORICAL, category_levels
 
 
 class Formula(NamedTuple):
@@ -16,19 +17,24 @@ class Formula(NamedTuple):
 
 
 def design_matrix(
-    df: DataFrame, terms: Sequence[str], levels: Mapping[str, Sequence] | None = None, keep: Sequence[str] = ()
+    df: DataFrame,
+    terms: Sequence[str],
+    levels: Mapping[str, Sequence] | None = None,
+    keep: Sequence[str] = (),
+    complete_only: bool = True,
 ) -> DataFrame:
-    """The rows without a null term, with the terms as doubles, followed by the columns in ``keep``.
+    """The terms as doubles, followed by the columns in ``keep``; by default only of the rows without a null term.
 
-    A term with levels, given here or declared by ``declare_kinds``, becomes one indicator for each level
-    after the baseline, named by term and level.
+    A term whose levels are given here, or that ``declare_kinds`` made categorical, becomes one indicator for each
+    level after the baseline, named by term and level.
     """
     columns = {}
     for term in terms:
-        declared = (levels or {}).get(term, df.schema[term].metadata.get("levels"))
-        if declared is None:
+        if (own := (levels or {}).get(term)) is None and df.schema[term].metadata.get("kind") == CATEGORICAL:
+            own = [row.level for row in category_levels(df.select(quoted(term))).orderBy("position").collect()]
+        if own is None:
             columns[term] = quoted(term)
         else:
-            columns |= {f"{term}{level}": f"{quoted(term)} = {literal(level)}" for level in declared[1:]}
+            columns |= {f"{term}{level}": f"{quoted(term)} = {literal(level)}" for level in own[1:]}
     doubles = (f"DOUBLE({value}) AS {quoted(name)}" for name, value in columns.items())
-    return df.dropna(subset=list(terms)).selectExpr(*doubles, *map(quoted, keep))
+    return (df.dropna(subset=list(terms)) if complete_only else df).selectExpr(*doubles, *map(quoted, keep))

@@ -1,19 +1,21 @@
-"""Continuous and categorical columns, declared in column metadata, which Parquet keeps."""
+"""Continuous and categorical columns, declared in column metadata, which Parquet keeps.
+
+A column may have any number of levels, so the metadata holds only the first. The others follow from the rows.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from wardlens.functions.expressions import array_of, literal, quoted
+from wardlens.functions.categories import recode
+from wardlens.functions.expressions import aliased, literal, one_of, quoted
+from wardlens.operators.joins import salted_join
 from wardlens.operators.reshape import to_long
+from wardlens.sources.scratch import pin
 
 CONTINUOUS, CATEGORICAL = "continuous", "categorical"
 
-# Levels become part of the schema, so their number is checked before they are collected.
-MAX_LEVELS = 100_000
-
 
 def declare_kinds(
     df: DataFrame,
@@ -21,25 +23,42 @@ def declare_kinds(
     categorical: Sequence[str],
     baselines: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Record each column's ``kind``, and for text and integer categories their ``levels`` and ``baseline``.
+    """Record each column's ``kind``, and for text and integer categories that have a value their ``baseline``.
 
-    The levels are the values present, ascending, after the baseline if one is named. The first is the baseline.
+    That is the named level if it is present, and else the least.
     """
-    found = to_long(df, [], categorical, "string").dropna().distinct().limit(MAX_LEVELS + 1).collect()
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"More than {MAX_LEVELS} levels: one of {list(categorical)} is not categorical")
+    firsts = {name: f"min({quoted(name)})" for name in categorical}
+    for name, level in (baselines or {}).items():
+        firsts[name] = f"IF(bool_or({quoted(name)} = {literal(level)}), {literal(level)}, {firsts[name]})"
     metadata = {name: {"kind": CONTINUOUS} for name in continuous}
-    for name in categorical:
-        typed = int if isinstance(df.schema[name].dataType, IntegralType) else str
-        first = (baselines or {}).get(name)
-        levels = sorted(typed(row.value) for row in found if row.variable == name)
-        levels.sort(key=lambda level: level != first)
-        metadata[name] = {"kind": CATEGORICAL, "levels": levels, **({"baseline": levels[0]} if levels else {})}
+    for name, baseline in zip(firsts, df.agg(*aliased(firsts)).collect()[0] if firsts else ()):
+        metadata[name] = {"kind": CATEGORICAL, **({} if baseline is None else {"baseline": baseline})}
     return df.select(
         *(F.col(name).alias(name, metadata=metadata[name]) if name in metadata else name for name in df.columns)
     )
 
 
+def category_levels(df: DataFrame) -> DataFrame:
+    """Each declared categorical ``variable``'s values as ``level``, by ``position`` from 1: baseline, then ascending.
+
+    Levels are sorted and numbered range by range, so no task gets all those of a variable.
+    """
+    fields = [df.schema[name] for name in select_columns(df, CATEGORICAL)]
+    baselines = {field.name: str(field.metadata.get("baseline")) for field in fields}
+    numeric = one_of("variable", (field.name for field in fields if field.dataType.simpleString() != "string"))
+    order = {
+        "follows": F.col("value") != recode("variable", baselines),
+        "number": f"IF({numeric}, try_cast(value AS BIGINT), NULL)",
+        "level": "value",
+    }
+    present = to_long(df, [], list(baselines), "string").dropna().distinct().select("variable", *aliased(order))
+    levels = pin(present.repartitionByRange("variable", *order).withColumn("range", F.spark_partition_id()))
+    earlier = F.sum("count").over(Window.partitionBy("variable").orderBy("range")) - F.col("count")
+    offsets = levels.groupBy("variable", "range").count().withColumn("earlier", earlier)
+    position = F.col("earlier") + F.row_number().over(Window.partitionBy("variable", "range").orderBy(*order))
+    return levels.join(offsets, ["variable", "range"]).select("variable", "level", position.alias("position"))
+
+
 def select_columns(
     df: DataFrame, kind: str | None = None, prefix: str = "", between: tuple[str, str] | None = None
 ) -> list[str]:
@@ -50,8 +69,13 @@ def select_columns(
     return [f.name for f in fields if f.name.startswith(prefix) and kind in (None, f.metadata.get("kind"))]
 
 
-def as_number(df: DataFrame, column: str) -> str:
-    """SQL text of a column as a double; one with declared levels gives the place of its level, from 1."""
-    levels = df.schema[column].metadata.get("levels")
-    value = f"array_position({array_of(map(literal, levels))}, {quoted(column)})" if levels else quoted(column)
-    return f"DOUBLE({value})"
+def as_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns as doubles. A declared categorical one gives the position of its level."""
+    numbers = df.select(*map(quoted, columns))
+    categorical = select_columns(numbers, CATEGORICAL)
+    levels = category_levels(numbers) if categorical else None
+    for name in categorical:
+        own = levels.where(F.col("variable") == name)
+        positions = own.select(F.col("level").cast(df.schema[name].dataType).alias(name), F.expr("position AS _number"))
+        numbers = salted_join(numbers, positions, [name], "left").drop(name).withColumnRenamed("_number", name)
+    return numbers.select(*aliased({name: f"DOUBLE({quoted(name)})" for name in columns}))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import aliased, literal, quoted
 from wardlens.functions.numbers import is_finite
-from wardlens.operators.kinds import CATEGORICAL, CONTINUOUS, as_number, select_columns
+from wardlens.operators.kinds import CATEGORICAL, CONTINUOUS, as_numbers, select_columns
 from wardlens.operators.quantiles import numeric_summary, value_counts
 from wardlens.operators.reshape import aggregate_rows, append_rows, to_long, to_rows, top_rows
 from wardlens.sources.literals import literal_frame
@@ -121,7 +121,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     It is null where either variable is constant. A declared categorical column counts as the number of its level.
     """
     short = {column: f"x{number}" for number, column in enumerate(columns)}
-    complete = df.selectExpr(*(f"{as_number(df, column)} AS {x}" for column, x in short.items())).dropna()
+    complete = as_numbers(df, columns).toDF(*short.values()).dropna()
     # Products are summed about the mean, which keeps their precision and makes a constant's exactly 0.
     means = complete.selectExpr(
         *(f"IF(min({x}) = max({x}), min({x}), avg({x})) AS {x}" for x in short.values())
