@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tests import textbook
-from wardlens.models.cox import cox_regression, cox_summary
+from wardlens.models.cox import cox_regression, cox_summary, proportional_hazards_test
 
 
 def assert_matches_efron(x, time, event, estimates, errors, summary):
@@ -60,3 +60,46 @@ def test_no_finite_fit(spark, event, term):
     fit = cox_regression(rows, "time", "event", ["x"])
     assert not fit.converged
     assert set(cox_summary(rows, "time", "event", fit).first()[2:]) == {None}
+
+
+def tied_study() -> pd.DataFrame:
+    """The arm's effect fades with time."""
+    random = np.random.default_rng(8)
+    dose, arm = random.normal(3, 1, 200), random.integers(0, 2, 200)
+    time = (1 + random.weibull(1 + arm) * 9 * np.exp(-0.3 * dose)).round()
+    return pd.DataFrame({"dose": dose, "arm": arm, "time": time + 0.5 * (dose > 4), "event": random.integers(0, 2, 200)})
+
+
+def test_an_absurd_value_in_the_earliest_death_changes_no_estimate(spark, either_path):
+    rows = tied_study()
+    plain = cox_regression(spark.createDataFrame(rows), "time", "event", ["dose", "arm"])
+    rows.loc[len(rows)] = 1e12, 1, 0.5, 1
+    fit = cox_regression(spark.createDataFrame(rows), "time", "event", ["dose", "arm"])
+    assert plain.estimates["dose"] > 0
+    assert (fit.estimates, fit.std_errors) == (pytest.approx(plain.estimates), pytest.approx(plain.std_errors))
+
+
+def test_proportional_hazards_are_tested_by_the_score_of_the_larger_model(spark, either_path):
+    rows = tied_study()
+    x, time, event = rows[["dose", "arm"]].to_numpy(), rows.time.to_numpy(), rows.event.to_numpy()
+    fit = cox_regression(spark.createDataFrame(rows), "time", "event", ["dose", "arm"])
+
+    def enlarged(at: float) -> np.ndarray:
+        survival = np.prod([1 - event[time == end].sum() / (time >= end).sum() for end in set(time[time < at])])
+        return np.hstack([x, x * (1 - survival)])
+
+    log_likelihood = partial(textbook.efron_log_likelihood, enlarged, time, event)
+    score, information = textbook.derivatives(log_likelihood, np.array([*fit.estimates.values(), 0, 0]), np.eye(4) / 1e3)
+    wanted = [
+        (term, len(used) - 2, pytest.approx(score[used] @ np.linalg.solve(information[used][:, used], score[used]), 1e-4))
+        for term, used in (("dose", [0, 1, 2]), ("arm", [0, 1, 3]), ("global", [0, 1, 2, 3]))
+    ]
+    tests = proportional_hazards_test(spark.createDataFrame(rows), "time", "event", fit).collect()
+    assert [row[:3] for row in tests] == wanted
+    assert tests[2].p_value == pytest.approx(np.exp(-tests[2].statistic / 2))
+
+
+def test_events_at_a_single_time_say_nothing_about_change_over_time(spark):
+    rows = spark.createDataFrame(tied_study().assign(time=3.0))
+    fit = cox_regression(rows, "time", "event", ["dose"])
+    assert fit.converged and {row.statistic for row in proportional_hazards_test(rows, "time", "event", fit).collect()} == {None}

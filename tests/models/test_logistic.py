@@ -114,3 +114,14 @@ def test_screen_fits_every_key_whose_outcomes_overlap(spark, either_path):
         assert (row.estimate, row.std_error) == (
             pytest.approx((estimates[1], errors[1]), abs=1e-6) if row.converged else (None, None)
         )
+
+
+def test_screen_is_not_thrown_by_absurd_values(spark, either_path):
+    random = np.random.default_rng(7)
+    x = random.normal(size=400)
+    y = (0.4 * x + random.logistic(size=400) > 0).astype(int)
+    rows = [(far, *row) for far in (1e9, 1e20) for row in [*zip(x.tolist(), y.tolist()), (far, 1)]]
+    screen = univariate_odds_ratios(spark.createDataFrame(rows, "key DOUBLE, x DOUBLE, y INT"), "key", "x", "y")
+    estimates, errors, _ = textbook.logistic_fit(textbook.with_intercept(x), y)
+    found = [(row.converged, row.estimate, row.std_error) for row in screen.collect()]
+    assert found == [(True, pytest.approx(estimates[1]), pytest.approx(errors[1]))] * 2

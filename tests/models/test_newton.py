@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -76,3 +78,30 @@ def test_rising_sums_equal_the_sums_written_out(first, count):
     z = first + np.arange(count)
     sums = np.concatenate(likelihoods.rising_sums(np.array([float(first)]), np.array([count])))
     assert sums == pytest.approx([np.log(z).sum(), (1 / z).sum(), (1 / z**2).sum()], rel=1e-11, abs=0)
+
+
+@pytest.mark.parametrize("distance", [1e4, 1e8, 1e20])
+def test_a_far_row_on_the_expected_side_changes_nothing_but_bounds_the_limit(distance):
+    random = np.random.default_rng(5)
+    x = textbook.with_intercept(random.normal(size=(300, 2)))
+    y = (x @ [0, 0.1, 1] + random.logistic(size=300) > 0).astype(float)
+    estimates, errors, _ = textbook.logistic_fit(x, y)
+    side, limits = np.sign(estimates[1]), textbook.profile_limits(x, y, 1)
+    evaluate = partial(likelihoods.logistic, np.append(y, 1), np.vstack([x, [1, side * distance, 0]]))
+
+    optimum = solve(maximise(np.zeros(3), 301), evaluate)
+
+    assert [*optimum.point, *np.sqrt(optimum.covariance.diagonal())] == pytest.approx([*estimates, *errors], rel=1e-6)
+    found = [sign * solve(profile_limit(optimum, sign * np.eye(3)[1], 3.841459 / 2), evaluate) for sign in (-1, 1)]
+    assert limits[0] < 0 < limits[1]
+    assert found == pytest.approx([limit if limit * side > 0 else 0 for limit in limits], abs=3 / distance + 1e-6)
+
+
+@pytest.mark.parametrize("distance", [1e8, 1e20])
+def test_a_far_row_on_the_other_side_holds_its_slope_at_zero(distance):
+    random = np.random.default_rng(6)
+    x = textbook.with_intercept(random.normal(size=(300, 2)))
+    y = (x @ [0, 1, 1] + random.logistic(size=300) > 0).astype(float)
+    evaluate = partial(likelihoods.logistic, np.append(y, 0), np.vstack([x, [1, 0, distance]]))
+    optimum = solve(maximise(np.zeros(3), 301), evaluate)
+    assert optimum.point == pytest.approx([*textbook.logistic_fit(x[:, :2], y)[0], 0], abs=1e-6)

@@ -63,12 +63,16 @@ def truncated_negbin_log_likelihood(x: np.ndarray, y: np.ndarray, point: np.ndar
     return math.fsum(terms)
 
 
-def efron_log_likelihood(x: np.ndarray, time: np.ndarray, event: np.ndarray, beta: np.ndarray) -> float:
-    risk = np.exp((x - x.mean(axis=0)) @ beta)
-    terms = list(np.log(risk[event == 1]))
+def efron_log_likelihood(
+    x: np.ndarray | Callable[[float], np.ndarray], time: np.ndarray, event: np.ndarray, beta: np.ndarray
+) -> float:
+    """The terms may be a function of time."""
+    terms = []
     for at in np.unique(time[event == 1]):
-        dying = risk[(time == at) & (event == 1)]
-        terms += [-math.log(risk[time >= at].sum() - tied / len(dying) * dying.sum()) for tied in range(len(dying))]
+        predictor = ((x(at) if callable(x) else x) @ beta)[time >= at]
+        predictor, dies = predictor - predictor.max(), ((time == at) & (event == 1))[time >= at]
+        total, dying = np.exp(predictor).sum(), np.exp(predictor[dies]).sum()
+        terms += [*predictor[dies], *(-math.log(total - tied / dies.sum() * dying) for tied in range(dies.sum()))]
     return math.fsum(terms)
 
 

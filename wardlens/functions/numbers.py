@@ -21,6 +21,13 @@ def finite(value: str) -> str:
     return f"IF({is_finite(value)}, {value}, NULL)"
 
 
+def checked_bigint(column: str) -> Column:
+    """A whole number as a BIGINT. One that doesn't fit stops the job, whatever the session's ANSI setting."""
+    narrowed = F.col(column).try_cast("bigint")
+    overflow = F.raise_error(F.lit(f"{column} doesn't fit a BIGINT"))
+    return F.when(F.col(column).isNotNull() & narrowed.isNull(), overflow).otherwise(narrowed)
+
+
 def round_to(value: ColumnLike, digits: int, half_even: bool = False) -> Column:
     """Round halves away from zero, or to the even neighbour."""
     return (F.bround if half_even else F.round)(as_column(value), digits)

@@ -1,13 +1,15 @@
 """Cox proportional-hazards regression with Efron's rule for tied times.
 
-Rows are cut into blocks of time, sorted and cached as matrices once. Each Newton step then takes two
-passes: one sums every block, so that each learns about the rows outlasting it, and one evaluates each block's
-own events. A time shared by very many rows is always a cut, and the events at cuts need only the sums.
+Rows are cut into blocks of time of bounded size, sorted and cached as matrices once. Each Newton step then takes
+two passes: one pools every block, so that each learns about the rows outlasting it, and one evaluates each block's
+own events. A time shared by very many rows is always a cut, and the events at cuts need only the pools.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +20,22 @@ from wardlens.functions.distributions import chi_square_p
 from wardlens.functions.expressions import aliased, literal, quoted
 from wardlens.models.design import Formula
 from wardlens.models.effects import Fit, linear_predictor
-from wardlens.models.likelihoods import efron_block, efron_from_sums, risk_sums
-from wardlens.models.newton import Evaluation, maximise, solve
-from wardlens.models.passes import DOUBLES, ModelRows, cached, decoded
+from wardlens.models.efron import Pool, of_block, of_tied_events
+from wardlens.models.newton import Evaluation, invert, maximise, solve
+from wardlens.models.passes import DOUBLES, ModelRows, Scaled, cached, decoded
 from wardlens.operators.concordance import concordance
-from wardlens.operators.skew import Split, block_rows, plan_split
-from wardlens.operators.survival import BETWEEN_CUTS, EVENTS_AT_CUT, PARTS_PER_BLOCK, with_time_slots
+from wardlens.operators.joins import salted_join
+from wardlens.operators.ordered import before, scan
+from wardlens.operators.skew import array_rows, plan_array_split
+from wardlens.operators.survival import BETWEEN_CUTS, EVENTS_AT_CUT, PARTS_PER_BLOCK, risk_sets, with_time_slots
+from wardlens.session import ship_with_tasks
+from wardlens.sources.literals import literal_frame
 
-_PIECES = f"slot INT, part INT, {DOUBLES}"
+ship_with_tasks(__name__)
+
+GLOBAL = "global"
+
+_PIECES = f"slot INT, {DOUBLES}"
 
 
 @dataclass(frozen=True)
@@ -39,26 +49,16 @@ class CoxFit(Fit):
 
 def cox_regression(df: DataFrame, time: str, event: str, terms: Sequence[str]) -> CoxFit:
     """Fit the hazard of the 0/1 ``event`` on the complete rows. A row is at risk up to and including its time."""
-    complete = df.dropna(subset=[time, event, *terms])
-    scaled = ModelRows(complete, {event: Formula(event, terms)}).scaled[event]
+    rows, scaled = _complete_rows(df, time, event, terms)
     n_events = round(scaled.outcome_sum)
     if not n_events:
         return CoxFit(tuple(terms), scaled.n, n_events=0)
 
-    standardized = (
-        f"({quoted(term)} - {literal(centre)}) / {literal(scale)} AS x{number}"
-        for number, (term, centre, scale) in enumerate(zip(terms, scaled.centres, scaled.scales), 1)
-    )
-    rows = complete.selectExpr(
-        f"DOUBLE({quoted(time)}) AS time", f"DOUBLE({quoted(event)}) AS event", "1D AS x0", *standardized
-    )
-    split = plan_split(rows, [], "time", scaled.n)
-    partitions = math.ceil(scaled.n / block_rows(df.sparkSession, scaled.n))
     visited = []
-    with cached(_in_pieces(rows, split, partitions)) as pieces:
+    with _in_pieces(rows.withColumn("event", F.expr("IF(event = 1, 1D, NULL)")), scaled) as pieces:
 
         def evaluate(point: np.ndarray) -> Evaluation:
-            visited.append(_evaluate(pieces, split, point))
+            visited.extend(pieces.evaluate(point))
             return visited[-1]
 
         optimum = solve(maximise(np.zeros(len(terms)), n_events), evaluate)
@@ -68,64 +68,129 @@ def cox_regression(df: DataFrame, time: str, event: str, terms: Sequence[str]) -
         at_zero = visited[0]
         tests = {
             "lr_statistic": 2 * (optimum.value - at_zero.value),
-            "wald_statistic": float(optimum.point @ np.linalg.solve(optimum.covariance, optimum.point)),
-            "score_statistic": float(at_zero.score @ np.linalg.solve(at_zero.information, at_zero.score)),
+            "wald_statistic": float(optimum.point @ visited[-1].information @ optimum.point),
+            "score_statistic": float(at_zero.score @ invert(at_zero.information)[0] @ at_zero.score),
         }
     return CoxFit.at(optimum, np.diag(1 / scaled.scales), tuple(terms), scaled.n, n_events=n_events, **tests)
 
 
-def _in_pieces(rows: DataFrame, split: Split, partitions: int) -> DataFrame:
-    """One matrix per slot and partition, latest row first. Only the slots at a cut may span partitions."""
-    names = rows.columns
+def proportional_hazards_test(df: DataFrame, time: str, event: str, fit: CoxFit) -> DataFrame:
+    """Whether effects change over time (Grambsch and Therneau, 1994): for each ``term``, and for all as ``global``.
+
+    It is the score test for adding a term times the share of the rows that have had the event just before each time,
+    by Kaplan-Meier. ``statistic`` and ``p_value`` are null without a fit, or if the larger model is singular.
+    """
+    size = len(fit.terms)
+    added = {term: [number] for number, term in enumerate(fit.terms)} | {GLOBAL: list(range(size))}
+    statistics = dict.fromkeys(added)
+    if fit.converged:
+        rows, scaled = _complete_rows(df, time, event, fit.terms)
+        with _in_pieces(_events_as_incidence(rows), scaled) as pieces:
+            point = scaled.scales * [fit.estimates[term] for term in fit.terms]
+            plain, once, twice = pieces.evaluate(point, powers=(0, 1, 2))
+        score = np.append(plain.score, once.score)
+        information = np.block([[plain.information, once.information], [once.information, twice.information]])
+        for term, numbers in added.items():
+            chosen = [*range(size), *(size + number for number in numbers)]
+            covariance, is_regular = invert(information[np.ix_(chosen, chosen)])
+            statistics[term] = float(score[chosen] @ covariance @ score[chosen]) if is_regular else None
+    tests = [(term, len(numbers), statistics[term]) for term, numbers in added.items()]
+    frame = literal_frame(df.sparkSession, tests, "term STRING, df INT, statistic DOUBLE")
+    return frame.withColumn("p_value", chi_square_p("statistic", "df"))
+
+
+def _complete_rows(df: DataFrame, time: str, event: str, terms: Sequence[str]) -> tuple[DataFrame, Scaled]:
+    names = {f"x{number}": term for number, term in enumerate(terms)}
+    doubles = {name: f"DOUBLE({quoted(column)})" for name, column in {"time": time, "event": event, **names}.items()}
+    rows = df.select(*aliased(doubles)).dropna()
+    return rows, ModelRows(rows, {event: Formula("event", list(names))}).scaled[event]
+
+
+def _events_as_incidence(rows: DataFrame) -> DataFrame:
+    """Replace ``event`` by one less the survival just before its time, and by null for censored rows."""
+    steps = scan(risk_sets(rows, "time", "event", []), [], "time", {"left": before(F.product, "1 - n_event / n_risk")})
+    timed = salted_join(rows, steps.select("time", "left"), ["time"])
+    return timed.withColumn("event", F.expr("IF(event = 1, 1 - coalesce(left, 1), NULL)")).select(*rows.columns)
+
+
+@dataclass(frozen=True)
+class _Pieces:
+    """Matrices of times, events and standardized terms by slot. Only the slots at a cut may have several."""
+
+    frame: DataFrame
+    has_cuts: bool
+
+    def evaluate(self, point: np.ndarray, powers: Sequence[int] = (1,)) -> list[Evaluation]:
+        """The partial likelihood, in which each time counts with its ``event`` value to each of the powers."""
+        size, powers = len(point), np.array(powers)
+        totals, outlasting, later = np.zeros((len(powers), 1 + size + size**2)), {}, None
+
+        def pooled(slot: int, time: np.ndarray, event: np.ndarray, x: np.ndarray) -> np.ndarray:
+            return np.append(event[0], Pool.of(x, point).packed())
+
+        def own_events(slot: int, time: np.ndarray, event: np.ndarray, x: np.ndarray) -> np.ndarray:
+            factors = (np.where(np.isnan(event), np.nan, event**power) for power in powers)
+            return np.array([of_block(time, own, x, point, outlasting.get(slot)).packed() for own in factors])
+
+        latest_first = sorted(_map(self.frame, size, pooled) if self.has_cuts else (), key=lambda piece: -piece[0])
+        with np.errstate(all="ignore"):
+            for slot, parts in groupby(latest_first, lambda piece: piece[0]):
+                pool = None
+                for _, packed in parts:
+                    pool = Pool.unpack(packed[1:], size).joined(pool)
+                if slot % PARTS_PER_BLOCK == EVENTS_AT_CUT:
+                    totals += np.outer(packed[0] ** powers, of_tied_events(pool, later).packed())
+                outlasting[slot], later = later, pool.joined(later)
+            for _, own in _map(self.frame.where(f"slot % {PARTS_PER_BLOCK} = {BETWEEN_CUTS}"), size, own_events):
+                totals += own.reshape(totals.shape)
+        return list(map(Evaluation.unpack, totals))
+
+
+@contextmanager
+def _in_pieces(rows: DataFrame, scaled: Scaled) -> Iterator[_Pieces]:
+    """Cache rows whose ``event`` is null where they are censored."""
+    names, most_rows = rows.columns, array_rows(rows.sparkSession, scaled.n)
+    split = plan_array_split(rows, "time", scaled.n)
+
+    def piece(parts: list[np.ndarray]) -> pa.RecordBatch:
+        by_column = np.hstack(parts)
+        by_column[3:] = scaled.standardized(by_column[3:].T).T
+        return pa.record_batch({"slot": by_column[0, :1].astype("int32"), "doubles": [by_column[1:].tobytes()]})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = [np.stack([batch[name].to_numpy() for name in ("slot", "part", *names)]) for batch in batches]
-        if chunks:
-            by_column = np.hstack(chunks)
-            for piece in np.hsplit(by_column, np.flatnonzero(np.diff(by_column[0])) + 1):
-                slot, part = piece[:2, :1].astype("int32")
-                yield pa.record_batch({"slot": slot, "part": part, "doubles": [piece[2:].tobytes()]})
+        held = []
+        for batch in filter(len, batches):
+            by_column = np.stack([batch[name].to_numpy(zero_copy_only=False) for name in ("slot", *names)])
+            for part in np.hsplit(by_column, np.flatnonzero(np.diff(by_column[0])) + 1):
+                slot, full = part[0, 0], sum(some.shape[1] for some in held) >= most_rows
+                if held and (slot != held[0][0, 0] or (full and slot % PARTS_PER_BLOCK != BETWEEN_CUTS)):
+                    yield piece(held)
+                    held = []
+                held.append(part)
+        if held:
+            yield piece(held)
 
     spread = F.when(F.col("part") == BETWEEN_CUTS, 0).otherwise(F.xxhash64(*names))
-    ranges = with_time_slots(rows, split, "event = 1").repartitionByRange(partitions, "slot", spread)
-    return ranges.sortWithinPartitions("slot", F.desc("time")).mapInArrow(pack, _PIECES)
+    slotted = with_time_slots(rows, split, "event IS NOT NULL")
+    ranges = slotted.repartitionByRange(math.ceil(scaled.n / most_rows), "slot", spread)
+    with cached(ranges.sortWithinPartitions("slot", F.desc("time"), "event").mapInArrow(pack, _PIECES)) as frame:
+        yield _Pieces(frame, bool(split.cuts))
 
 
-def _map_pieces(
-    pieces: DataFrame, n_terms: int, compute: Callable[..., np.ndarray]
-) -> Iterator[tuple[int, np.ndarray]]:
+def _map(pieces: DataFrame, n_terms: int, compute: Callable[..., np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
     """Collect a small array per piece, which ``compute`` derives from its slot, times, events and terms."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrices = zip(batch["slot"].to_pylist(), (doubles.reshape(n_terms + 3, -1) for doubles in decoded(batch)))
+            matrices = zip(batch["slot"].to_pylist(), (doubles.reshape(n_terms + 2, -1) for doubles in decoded(batch)))
             with np.errstate(all="ignore"):
                 results = [compute(slot, *matrix[:2], matrix[2:].T).tobytes() for slot, matrix in matrices]
-            yield batch.set_column(2, "doubles", pa.array(results, pa.binary()))
+            yield batch.set_column(1, "doubles", pa.array(results, pa.binary()))
 
     results = pieces.mapInArrow(apply, _PIECES).toArrow()
     return zip(results["slot"].to_pylist(), decoded(results))
 
 
-def _evaluate(pieces: DataFrame, split: Split, point: np.ndarray) -> Evaluation:
-    sums = np.zeros((PARTS_PER_BLOCK * (len(split.cuts) + 1), len(point) + 2, len(point) + 1))
-    if split.cuts:
-        for slot, own in _map_pieces(pieces, len(point), lambda slot, time, event, x: risk_sums(event, x, point)):
-            sums[slot] += own.reshape(sums[slot].shape)
-    event_sums, moments = sums[:, 0], sums[:, 1:]
-    with np.errstate(all="ignore"):
-        outlasting = np.concatenate([moments[:0:-1].cumsum(axis=0)[::-1], np.zeros_like(moments[:1])])
-        cuts = slice(EVENTS_AT_CUT, None, PARTS_PER_BLOCK)
-        at_cuts = efron_from_sums(event_sums[cuts], moments[cuts], outlasting[cuts], point)
-    later = outlasting[BETWEEN_CUTS::PARTS_PER_BLOCK]
-
-    def of_block(slot: int, time: np.ndarray, event: np.ndarray, x: np.ndarray) -> np.ndarray:
-        return efron_block(time, event, x, point, later[slot // PARTS_PER_BLOCK]).packed()
-
-    between = _map_pieces(pieces.where(f"part = {BETWEEN_CUTS}"), len(point), of_block)
-    return Evaluation.unpack(sum((own for _, own in between), at_cuts.packed()))
-
-
 def cox_summary(df: DataFrame, time: str, event: str, fit: CoxFit) -> DataFrame:
     """One row for a fit on ``df``: its size, three global tests with their p-values, and its concordance."""
     tests = {}

@@ -28,7 +28,7 @@ class Fit:
     std_errors: Mapping[str, float] = field(default_factory=dict)
     log_likelihood: float | None = None
     n_events: int | None = None
-    profile_limits: Mapping[str, tuple[float | None, float | None]] = field(default_factory=dict)
+    profile_limits: Mapping[str, tuple[float, float]] = field(default_factory=dict)
 
     @classmethod
     def at(cls, optimum: Optimum | None, unscaling: np.ndarray, terms: tuple[str, ...], n: int, **details) -> "Fit":

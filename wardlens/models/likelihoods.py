@@ -18,7 +18,7 @@ def logistic(y: np.ndarray, x: np.ndarray, point: np.ndarray, copies: np.ndarray
     small = np.exp(-np.abs(margin))
     miss = np.where(margin > 0, small, 1) / (1 + small)
     value = np.sum(copies * (np.minimum(margin, 0) - np.log1p(small)))
-    return Evaluation(value, x.T @ (copies * sign * miss), _weighted_products(x, copies * small / (1 + small) ** 2))
+    return Evaluation(value, x.T @ (copies * sign * miss), weighted_products(x, copies * small / (1 + small) ** 2))
 
 
 def truncated_negative_binomial(y: np.ndarray, x: np.ndarray, point: np.ndarray) -> Evaluation:
@@ -44,76 +44,10 @@ def truncated_negative_binomial(y: np.ndarray, x: np.ndarray, point: np.ndarray)
     mean_size = -common + lift * u_mean * share - bend * u_mean * u_size
     size_size = common - size * inverses + size**2 * squares + lift * (u_size - u_mean * share) - bend * u_size**2
     cross = (x.T @ mean_size)[:, None]
-    information = np.block([[_weighted_products(x, mean_mean), cross], [cross.T, size_size.sum()]])
+    information = np.block([[weighted_products(x, mean_mean), cross], [cross.T, size_size.sum()]])
     return Evaluation(value.sum(), np.append(x.T @ by_mean, by_size.sum()), information)
 
 
-def efron_block(time: np.ndarray, event: np.ndarray, x: np.ndarray, point: np.ndarray, later: np.ndarray) -> Evaluation:
-    """The Cox partial likelihood of the events in one block of times, whose rows come latest first.
-
-    ``x`` starts with a column of ones, and ``later`` is the sum of ``exp(predictor) * outer(x, x)`` over the
-    rows that outlast the block.
-    """
-    is_new_time = np.append(True, time[1:] != time[:-1])
-    starts, step = np.flatnonzero(is_new_time), is_new_time.cumsum() - 1
-    risk = np.exp(x[:, 1:] @ point)
-    dying = np.add.reduceat(x * (risk * event)[:, None], starts)
-    leaving = np.add.reduceat(x * (risk * (1 - event))[:, None], starts)
-    leaving[1:] += dying[:-1]
-    ties, surviving_hazard, dying_hazard = _efron_ties(
-        np.add.reduceat(event, starts), dying, later[0] + leaving.cumsum(axis=0)
-    )
-
-    # A row is in the risk set of every time up to its own, so its products count with the hazard summed so far.
-    survived = np.append(surviving_hazard[::-1].cumsum()[::-1], 0)
-    hazard = survived[step + 1] + np.where(event == 1, dying_hazard[step], surviving_hazard[step])
-    products = _weighted_products(x, risk * hazard) + survived[0] * later
-    observed = event @ x[:, 1:]
-    return Evaluation(ties.value + observed @ point, ties.score + observed, ties.information + products[1:, 1:])
-
-
-def risk_sums(event: np.ndarray, x: np.ndarray, point: np.ndarray) -> np.ndarray:
-    """The sum of ``x`` over the events, stacked on the sum of ``exp(predictor) * outer(x, x)`` over all rows."""
-    return np.vstack([event @ x, _weighted_products(x, np.exp(x[:, 1:] @ point))])
-
-
-def efron_from_sums(event_sums: np.ndarray, dying: np.ndarray, surviving: np.ndarray, point: np.ndarray) -> Evaluation:
-    """The Cox partial likelihood of the events at some times, from sums alone.
-
-    Per time, ``event_sums`` is the sum of ``x`` over its events. ``dying`` and ``surviving`` are the sums of
-    ``exp(predictor) * outer(x, x)`` over those events and over the rest of the risk set.
-    """
-    ties, surviving_hazard, dying_hazard = _efron_ties(event_sums[:, 0], dying[:, 0], surviving[:, 0])
-    products = np.tensordot(surviving_hazard, surviving, 1) + np.tensordot(dying_hazard, dying, 1)
-    observed = event_sums[:, 1:].sum(axis=0)
-    return Evaluation(ties.value + observed @ point, ties.score + observed, ties.information + products[1:, 1:])
-
-
-def _efron_ties(
-    events: np.ndarray, dying: np.ndarray, surviving: np.ndarray
-) -> tuple[Evaluation, np.ndarray, np.ndarray]:
-    """Efron's denominators at each time, in constant work however many events tie.
-
-    ``dying`` and ``surviving`` hold per time the sums of ``exp(predictor) * x`` over its events and over
-    the rest of its risk set. The information lacks the second moments of those two sets; the other two
-    results are the factors with which each time's second moments belong in it.
-    """
-    surviving_hazard, dying_hazard = np.zeros(len(events)), np.zeros(len(events))
-    any_event = events > 0
-    events, dying, surviving = events[any_event], dying[any_event], surviving[any_event]
-    # The j-th of d denominators is unit * (base + j), and the mean of x under it is centre + pull / (base + j).
-    unit, centre = dying[:, 0] / events, dying[:, 1:] / dying[:, :1]
-    base = surviving[:, 0] / unit
-    pull = surviving[:, 1:] / unit[:, None] - base[:, None] * centre
-    logs, inverses, squares = rising_sums(base + 1, events)
-    mixed = (centre.T * inverses) @ pull
-    mean_products = _weighted_products(centre, events) + mixed + mixed.T + _weighted_products(pull, squares)
-    surviving_hazard[any_event] = inverses / unit
-    dying_hazard[any_event] = (events - base * inverses) / dying[:, 0]
-    value, score = -(events @ np.log(unit) + logs.sum()), -(events @ centre + inverses @ pull)
-    return Evaluation(value, score, -mean_products), surviving_hazard, dying_hazard
-
-
 def rising_sums(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sums of ``log(z)``, ``1 / z`` and ``1 / z**2`` over the ``count`` values ``z = first, first + 1, ...``.
 
@@ -136,5 +70,6 @@ def rising_sums(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.nd
     return logs, inverses, squares
 
 
-def _weighted_products(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def weighted_products(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weighted sum of the rows' outer products."""
     return (x.T * weights) @ x

@@ -44,7 +44,7 @@ def logistic_regression(
             for side in (-1, 1)
             if term in profile
         }
-        limits = {key: reach and key[2] * reach for key, reach in solve_together(searches, evaluate).items()}
+        limits = {key: key[2] * reach for key, reach in solve_together(searches, evaluate).items()}
 
     fits = {}
     for model, scaled in rows.scaled.items():

@@ -2,9 +2,13 @@
 
 A search is a generator: it yields the coefficients at which it needs the likelihood and is sent an
 ``Evaluation``. ``solve_together`` advances any number of searches in step, so dozens of fits and
-profile limits cost as many Spark jobs as the slowest of them alone. Terms are standardized.
+profile limits cost as many Spark jobs as the slowest of them alone.
+
+Terms are standardized so that typical rows differ by about 1, while single rows may lie any distance out. A search
+therefore ends only on what it finds, never after a number of steps: such a row takes a few more per power of ten.
 """
 
+import math
 from collections.abc import Callable, Generator, Hashable, Mapping
 from typing import NamedTuple, TypeVar
 
@@ -14,12 +18,12 @@ from wardlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_STEPS = 100
-MAX_HALVINGS = 30
 STEP_TOLERANCE = 1e-7
-
-# With less information per row than this in some direction, the likelihood has no unique finite maximum:
-# either terms are collinear, or a coefficient is running off to infinity.
+# The relative change per step below which the information counts as steady.
+STEADY = 1e-3
+# The relative rounding noise of a sum over all rows.
+NOISE = 1e-13
+# With less information per row than this, a coefficient is running off to infinity.
 FLAT = 1e-11
 
 
@@ -76,64 +80,107 @@ def solve(search: Search[R], evaluate: Callable[[np.ndarray], Evaluation]) -> R:
 def maximise(start: np.ndarray, rows: float) -> Search[Optimum | None]:
     """Find the unique finite maximum of a likelihood over ``rows`` rows, or None if it has none.
 
-    Where the maximum is known to exist, ``rows=0`` turns the test for flatness off.
+    It has none if a coefficient diverges, or if terms are collinear at the top. Where the maximum is known to exist,
+    ``rows=0`` turns both tests off.
     """
     point, current = start, (yield start)
-    for _ in range(MAX_STEPS):
-        if current is None or not _is_finite(current):
-            return None
-        curvatures, axes = np.linalg.eigh(current.information)
-        if np.abs(curvatures).min() <= FLAT * rows:
+    if not _is_finite(current):
+        return None
+    stride, before, idle_steps, variances = _Stride(), None, 0, np.zeros(len(point))
+    while True:
+        covariance, is_regular = invert(current.information)
+        diverging, variances = is_regular and (covariance.diagonal() > 1.1 * variances).any(), covariance.diagonal()
+        if is_regular and variances.max() * FLAT * rows >= 1:
             return None
-        # Taking curvatures by size keeps the step uphill where the likelihood isn't concave.
-        covariance = (axes / np.abs(curvatures)) @ axes.T
         step = covariance @ current.score
-        if (np.abs(step) < STEP_TOLERANCE * np.maximum(1, np.abs(point))).all():
-            return Optimum(point + step, current.value, covariance) if curvatures.min() > 0 else None
-        point, current = yield from _advance(point, step, current.value)
-    return None
+        # A far-out row keeps the steps tiny until it is fitted, but its information keeps changing meanwhile.
+        steady = before and np.allclose(current.information.diagonal(), before.information.diagonal(), STEADY, 0)
+        in_vain = steady and current.value <= before.value + _noise(before.value)
+        idle_steps = idle_steps + 1 if in_vain and not diverging and not stride.shortened else 0
+        if steady and (idle_steps > 2 or (np.abs(step) < STEP_TOLERANCE * np.maximum(1, np.abs(point))).all()):
+            return Optimum(point + step, current.value, covariance) if is_regular or not rows else None
+        before = current
+        point, current = yield from stride.advance(point, step, current.value)
+        if current is None:
+            return Optimum(point, before.value, covariance) if not rows else None
 
 
-def profile_limit(optimum: Optimum, contrast: np.ndarray, drop: float) -> Search[float | None]:
+def profile_limit(optimum: Optimum, contrast: np.ndarray, drop: float) -> Search[float]:
     """The greatest ``contrast @ point`` at which the log-likelihood is within ``drop`` of its maximum.
 
     Each step solves that problem for the local quadratic model, which moves the coefficient and refits
-    the others at once (Venzon and Moolgavkar, 1988).
+    the others at once (Venzon and Moolgavkar, 1988). How far a step may overshoot shrinks, which rules out cycles.
     """
-    target, point = optimum.value - drop, optimum.point
+    target, point, overshoot, stride = optimum.value - drop, optimum.point, drop, _Stride()
     scale = np.abs(contrast) @ np.maximum(1, np.abs(point))
-    current = Evaluation(optimum.value, np.zeros_like(point), np.linalg.inv(optimum.covariance))
-    for _ in range(MAX_STEPS):
-        if current is None:
-            return None
-        curvatures, axes = np.linalg.eigh(current.information)
-        covariance = (axes / np.maximum(curvatures, FLAT)) @ axes.T
-        to_peak, outward = covariance @ current.score, covariance @ contrast
+    value, score, covariance = optimum.value, np.zeros_like(point), optimum.covariance
+    while True:
+        to_peak, outward = covariance @ score, covariance @ contrast
         variance = contrast @ outward
         refit = to_peak - outward * (contrast @ to_peak) / variance
-        room = current.value + current.score @ to_peak / 2 - target
-        if current.score @ refit > drop / 4:
-            step, floor = refit, current.value
+        room = value + score @ to_peak / 2 - target
+        if score @ refit > drop / 4:
+            step, floor = refit, value
         elif room < 0:
-            step, floor = to_peak, current.value
+            step, floor = to_peak, value
         else:
-            step, floor = to_peak + outward * np.sqrt(2 * room / variance), min(current.value, target - drop)
+            step, floor = to_peak + outward * np.sqrt(2 * room / variance), min(value, target - overshoot)
             # The other coefficients may still drift along a flat direction without moving the limit.
-            if abs(contrast @ step) < STEP_TOLERANCE * scale and current.score @ refit < STEP_TOLERANCE:
+            settled = abs(contrast @ step) < STEP_TOLERANCE * scale and score @ refit < STEP_TOLERANCE
+            if settled and (abs(value - target) < STEADY + _noise(target) or _is_lost(step, point)):
                 return float(contrast @ (point + step))
-        point, current = yield from _advance(point, step, floor)
-    return None
-
-
-def _advance(point: np.ndarray, step: np.ndarray, floor: float) -> Search[tuple[np.ndarray, Evaluation | None]]:
-    """Take the step, shortened until the log-likelihood is at least ``floor``."""
-    step = step * min(1, (5 + np.abs(point).max()) / np.abs(step).max())
-    for _ in range(MAX_HALVINGS):
-        trial = yield point + step
-        if _is_finite(trial) and trial.value >= floor - 1e-11 * (1 + abs(floor)):
-            return point + step, trial
-        step = step / 2
-    return point, None
+        point, current = yield from stride.advance(point, step, floor)
+        if current is None:
+            return float(contrast @ point)
+        overshoot *= 0.7 if current.value < target else 1
+        value, score, covariance = current.value, current.score, invert(current.information, least=FLAT)[0]
+
+
+def invert(information: np.ndarray, least: float = 0.0) -> tuple[np.ndarray, bool]:
+    """An inverse that gives uphill steps, and whether the matrix is positive definite, whatever the terms' scales.
+
+    Directions without information are left out, unless ``least`` lends them some.
+    """
+    information = information + least * np.eye(len(information))
+    sizes = np.sqrt(np.abs(information.diagonal()))
+    sizes[sizes < 1e-150] = 1
+    curvatures, axes = np.linalg.eigh(information / np.outer(sizes, sizes))
+    # Taking curvatures by size keeps the step uphill where the likelihood isn't concave.
+    steepness = np.maximum(np.abs(curvatures), least)
+    informative = steepness > NOISE
+    axes = axes[:, informative] / sizes[:, None]
+    return (axes / steepness[informative]) @ axes.T, bool(curvatures.min() > 10 * NOISE)
+
+
+class _Stride:
+    """Takes steps no longer than a few times the last one that had to be shortened."""
+
+    def __init__(self) -> None:
+        self._longest, self.shortened = math.inf, False
+
+    def advance(
+        self, point: np.ndarray, step: np.ndarray, floor: float
+    ) -> Search[tuple[np.ndarray, Evaluation | None]]:
+        """Take the step, shortened until the log-likelihood is at least ``floor``; None if no step is short enough."""
+        length, longest = float(np.abs(step).max()), min(self._longest, 5 + np.abs(point).max())
+        share = longest / length if length > longest else 1.0
+        while share == 1 or not _is_lost(share * step, point):
+            trial = yield point + share * step
+            if _is_finite(trial) and trial.value >= floor - 100 * _noise(floor):
+                self.shortened = share < 1
+                self._longest = 8 * share * length if self.shortened else math.inf
+                return point + share * step, trial
+            share /= 2
+        return point, None
+
+
+def _is_lost(step: np.ndarray, point: np.ndarray) -> bool:
+    """Whether a step changes every coefficient by no more than rounding does."""
+    return bool((np.abs(step) <= NOISE * np.abs(point)).all())
+
+
+def _noise(value: float) -> float:
+    return NOISE * (1 + abs(value))
 
 
 def _is_finite(evaluation: Evaluation) -> bool:

@@ -26,6 +26,10 @@ MAX_COLLECTED_SUMS = 64
 
 DOUBLES = "doubles BINARY"
 
+_SUMS_PER_COLUMN = 5
+# Beyond this distance squares would overflow. A row's pull on a fit reaches its limit, to the last digit, long before.
+FARTHEST = 1e60
+
 Likelihood = Callable[[np.ndarray, np.ndarray, np.ndarray], Evaluation]
 
 
@@ -38,23 +42,37 @@ class Scaled(NamedTuple):
     centres: np.ndarray
     scales: np.ndarray
 
+    @staticmethod
+    def sums(values: np.ndarray) -> np.ndarray:
+        """What the complete rows of one matrix add to the sums of ``from_sums``."""
+        n, totals, locations, varied, log_spreads = sums = np.zeros((_SUMS_PER_COLUMN, len(values)))
+        for number, column in enumerate(values if values.size else ()):
+            median = np.median(column)
+            n[number], totals[number], locations[number] = len(column), column.sum(), len(column) * np.arcsinh(median)
+            if len(distances := np.abs(column[column != median] - median)):
+                varied[number], log_spreads[number] = len(distances), len(distances) * np.median(np.log(distances))
+        return sums.ravel()
+
     @classmethod
     def from_sums(cls, columns: list[int], sums: np.ndarray) -> "Scaled":
-        """Standardize by mean and standard deviation. A fit doesn't depend on their precision, only its steps do."""
-        n, totals, squares = sums.reshape(3, -1)
-        means = totals / np.maximum(n, 1)
-        # Below this floor a variance is rounding noise, and dividing by it would make a constant look variable.
-        variances = np.maximum(squares / np.maximum(n, 1) - means**2, 1e-14 * means**2)
-        scales = np.sqrt(np.where(variances > 0, variances, 1))
-        return cls(columns, int(n[0]), float(totals[0]), means[1:], scales[1:])
+        """Standardize by the median and the typical distance of other values from it, which is 1 for a flag.
+
+        Both are averaged over the matrices on a logarithmic scale, so that no absurd value can dominate them. A fit
+        doesn't depend on their precision, only its steps do.
+        """
+        n, totals, locations, varied, log_spreads = sums.reshape(_SUMS_PER_COLUMN, -1)
+        centres, scales = np.sinh(locations / np.maximum(n, 1)), np.exp(log_spreads / np.maximum(varied, 1))
+        return cls(columns, int(n[0]), float(totals[0]), centres[1:], scales[1:])
+
+    def standardized(self, terms: np.ndarray) -> np.ndarray:
+        """The terms, one row per row, on their standard scales."""
+        return ((terms - self.centres) / self.scales).clip(-FARTHEST, FARTHEST)
 
     def arrays(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The outcome, and the standardized terms after a column of ones."""
         values = _complete(matrix, self.columns).T
         outcome = values[:, 0].copy()
-        values[:, 0] = 1
-        values[:, 1:] -= self.centres
-        values[:, 1:] /= self.scales
+        values[:, 0], values[:, 1:] = 1, self.standardized(values[:, 1:])
         return outcome, values
 
     def unscaling(self) -> np.ndarray:
@@ -79,12 +97,10 @@ class ModelRows:
         """The complete rows of every formula, measured in one pass."""
         columns = self._columns
 
-        def moments(matrix: np.ndarray) -> Iterator[np.ndarray]:
-            for own in columns.values():
-                values = _complete(matrix, own)
-                yield from ((values**power).sum(axis=1) for power in range(3))
+        def measures(matrix: np.ndarray) -> Iterator[np.ndarray]:
+            return (Scaled.sums(_complete(matrix, own)) for own in columns.values())
 
-        sums = self._total(moments, [3 * len(own) for own in columns.values()])
+        sums = self.total(measures, [_SUMS_PER_COLUMN * len(own) for own in columns.values()])
         return {model: Scaled.from_sums(columns[model], own) for model, own in zip(columns, sums)}
 
     def evaluate(self, likelihood: Likelihood, points: Mapping[tuple, np.ndarray]) -> dict[tuple, Evaluation]:
@@ -95,10 +111,10 @@ class ModelRows:
             arrays = {model: own.arrays(matrix) for model, own in scaled.items()}
             return [likelihood(*arrays[key[0]], point).packed() for key, point in points.items()]
 
-        sums = self._total(evaluations, [1 + len(point) + len(point) ** 2 for point in points.values()])
+        sums = self.total(evaluations, [1 + len(point) + len(point) ** 2 for point in points.values()])
         return dict(zip(points, map(Evaluation.unpack, sums)))
 
-    def _total(self, vectors: Callable[[np.ndarray], Iterable[np.ndarray]], lengths: list[int]) -> list[np.ndarray]:
+    def total(self, vectors: Callable[[np.ndarray], Iterable[np.ndarray]], lengths: list[int]) -> list[np.ndarray]:
         """Add up what ``vectors`` gives for each matrix, and cut the total into parts of the given lengths."""
         shape = self._shape
 

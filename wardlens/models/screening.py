@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wardlens.functions.distributions import wald_effect
-from wardlens.functions.expressions import aliased, quoted
+from wardlens.functions.expressions import aliased, literal, quoted
 from wardlens.models.likelihoods import logistic
 from wardlens.models.newton import Evaluation, Optimum, maximise, solve, solve_together
-from wardlens.models.passes import cached
-from wardlens.operators.skew import block_rows
+from wardlens.models.passes import FARTHEST, cached
+from wardlens.operators.joins import salted_join
+from wardlens.operators.skew import array_rows
 from wardlens.session import ship_with_tasks
 from wardlens.sources.literals import literal_frame
 from wardlens.sources.scratch import pin
@@ -35,15 +36,19 @@ def univariate_odds_ratios(df: DataFrame, key: str, value: str, outcome: str) ->
         "n_events": "sum(IF(y = 1, copies, 0))",
         "converged": f"coalesce({overlap}, false)",
         "n_cells": "count(*)",
-        "centre": "percentile_approx(x, 0.5, 100)",
-        "scale": "stddev_pop(x)",
+        "quartiles": "percentile_approx(x, array(0.25, 0.5, 0.75), 100)",
+        "half_range": "max(x) / 2 - min(x) / 2",
     }
-    keys = pin(cells.groupBy(key).agg(*aliased(measures)))
-    fits_in_task = f"n_cells <= {block_rows(df.sparkSession, cells.count())}"
+    # The nearer quartile gives the scale, so that absurd values on one side have no say in it.
+    nearer = "least(nullif(quartiles[1] - quartiles[0], 0), nullif(quartiles[2] - quartiles[1], 0), half_range)"
+    keys = cells.groupBy(key).agg(*aliased(measures))
+    keys = pin(keys.selectExpr("*", "quartiles[1] AS centre", f"{nearer} AS scale"))
+    fits_in_task = f"n_cells <= {array_rows(df.sparkSession, cells.count())}"
     small, large = keys.where(f"converged AND {fits_in_task}"), keys.where(f"converged AND NOT {fits_in_task}")
 
     def standardized(chosen: DataFrame) -> DataFrame:
-        return cells.join(chosen, key).selectExpr(quoted(key), "(x - centre) / scale AS x", "y", "copies")
+        x = f"greatest(least((x - centre) / scale, {literal(FARTHEST)}), {literal(-FARTHEST)}) AS x"
+        return salted_join(cells, chosen, [key]).selectExpr(quoted(key), x, "y", "copies")
 
     slopes = _fit_in_tasks(standardized(small), key)
     if large_keys := [row[key] for row in large.select(key).collect()]:
@@ -79,9 +84,8 @@ def _fit_in_passes(cells: DataFrame, key: str, keys: list) -> DataFrame:
     def evaluate(points: dict[object, np.ndarray]) -> dict[object, Evaluation]:
         coefficients = [(name, *point.tolist()) for name, point in points.items()]
         lines = literal_frame(cells.sparkSession, coefficients, _keyed_doubles(cells, key, "intercept", "slope"))
-        # A large key fills more than a block, so there are at most MAX_BLOCKS lines to broadcast.
         totals = (
-            cells.join(F.broadcast(lines), key)
+            cells.join(lines, key)
             .selectExpr("*", "(2 * y - 1) * (intercept + slope * x) AS margin")
             .selectExpr("*", "exp(-abs(margin)) AS small")
             .groupBy(key)

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 
 from wardlens.functions.expressions import as_columns, literal
+from wardlens.functions.numbers import is_finite
 from wardlens.models.design import Formula
 from wardlens.models.effects import INTERCEPT
 from wardlens.models.logistic import fitted_probability, logistic_regression
@@ -38,9 +39,6 @@ INPUTS = (
 RANGE_QUANTILES = {"low": 0.002, "fill": 0.5, "high": 0.998}
 RIDGE = 10.0
 
-# No input can truly be this large, so such a value counts as missing.
-ABSURD = 10**6
-
 MODEL_SCHEMA = "input STRING, low DOUBLE, fill DOUBLE, high DOUBLE, coefficient DOUBLE, missing_coefficient DOUBLE"
 
 
@@ -70,18 +68,15 @@ def prediction_inputs(tables: Tables) -> DataFrame:
 
 def train(stays: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
     """The model table learned from these stays. With no stays, every coefficient is 0."""
-    values = to_long(stays, [], inputs).where(f"abs(value) < {ABSURD}")
+    values = to_long(stays, [], inputs).where(is_finite("value"))
     ranges = numeric_summary(value_counts(values), ["variable"], RANGE_QUANTILES)
     known = sorted(Input(*row) for row in ranges.select("variable", *RANGE_QUANTILES).collect())
     terms = _terms(known)
-    formula = Formula("death_icu", list(terms))
-    estimates = logistic_regression(
-        stays.withColumns(terms), {"death_icu": formula}, ridge=RIDGE
-    )["death_icu"].estimates
+    fits = logistic_regression(stays.withColumns(terms), {"death": Formula("death_icu", list(terms))}, ridge=RIDGE)
+    estimates = fits["death"].estimates
     rows = [
-        row._replace(
-            coefficient=estimates[row.input], missing_coefficient=estimates[f"{row.input}_missing"]
-        ) for row in known
+        row._replace(coefficient=estimates[row.input], missing_coefficient=estimates[f"{row.input}_missing"])
+        for row in known
     ]
     intercept = Input(INTERCEPT, None, None, None, estimates.get(INTERCEPT, 0.0))
     return literal_frame(stays.sparkSession, [intercept, *rows], MODEL_SCHEMA)
@@ -102,7 +97,7 @@ def score(stays: DataFrame, model: DataFrame) -> DataFrame:
 def _terms(inputs: Sequence[Input]) -> dict[str, Column]:
     terms = {}
     for row in inputs:
-        known = f"abs({row.input}) < {ABSURD}"
+        known = is_finite(row.input)
         filled = f"IF({known}, {row.input}, {literal(row.fill)})"
         terms[row.input] = f"least(greatest({filled}, {literal(row.low)}), {literal(row.high)})"
         terms[f"{row.input}_missing"] = f"IF({known}, 0, 1)"

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.numbers import checked_bigint
 from wardlens.functions.times import parse_time
+from wardlens.operators.concordance import COUNTS
 from wardlens.plans.cohort.columns import IDS, SEVERITY_SCORES
 from wardlens.plans.concepts.stays import with_icu_outcome
 from wardlens.plans.population import prediction, profiles, screens
@@ -60,7 +62,8 @@ def survival_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each severity score ranks the time to death in the ICU."""
-    return screens.severity_concordance(_outcomes(spark, data_dir))
+    ranked = screens.severity_concordance(_outcomes(spark, data_dir))
+    return ranked.withColumns({name: checked_bigint(name) for name in COUNTS})
 
 
 def icu_mortality_prediction(

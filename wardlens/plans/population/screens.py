@@ -68,7 +68,7 @@ def survival_by_diagnosis(outcomes: DataFrame, diagnoses: DataFrame, days: Seque
 
 
 def severity_concordance(outcomes: DataFrame, scores: Sequence[str] = SEVERITY_SCORES) -> DataFrame:
-    """Per score, how often the stay that dies first has the higher one."""
+    """Per score, how often the stay that dies first has the higher one. The counts of pairs are decimals."""
     timed = outcomes.where("los_icu >= 0")
     pairs = concordance(to_long(timed, ["los_icu", "death_icu"], scores), "los_icu", "death_icu", "value", ["variable"])
     return (
@@ -77,7 +77,7 @@ def severity_concordance(outcomes: DataFrame, scores: Sequence[str] = SEVERITY_S
         .selectExpr(
             "variable AS score",
             "n_rows - n_missing AS n_stays",
-            *(f"try_cast(coalesce({name}, 0) AS BIGINT) AS {name}" for name in COUNTS),
+            *(f"coalesce({name}, 0) AS {name}" for name in COUNTS),
             "concordance",
         )
     )
