@@ -1,16 +1,36 @@
 """What the ingestion jobs store, and how they behave when repeated or stopped. All records are made up."""
 
+import os
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, expected, hour, rows_of, source_frame, source_rows, write_sources
+from tests.support import (
+    assert_same_rows,
+    expected,
+    hour,
+    rows_of,
+    source_frame,
+    source_rows,
+    write_sources,
+    written_rows,
+)
 from wardlens.plans.cohort import reviews
+from wardlens.plans.concepts.gases import arterial_gases
 from wardlens.plans.ingest import gas_refresh, lab_feed, queries, snapshot
 from wardlens.sources.schemas import SCHEMAS
 from wardlens.sources.store import Store
 from wardlens.sources.tables import SchemaError, read_tables
 
 
+def spoil(file: Path) -> None:
+    """Made-up damage that keeps a file's size and time, so that only a job which reads it again would notice."""
+    before = file.stat()
+    file.write_bytes(b"?" * before.st_size)
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def test_a_second_snapshot_replaces_the_first_and_changes_no_value(spark, awkward_folder, tmp_path):
     for _ in range(2):
         queries.source_extract(spark, awkward_folder, tmp_path)
@@ -54,6 +74,7 @@ def test_lab_feed_sets_malformed_records_aside_and_loads_nothing_twice(spark, tm
     header = "row_id,subject_id,itemid,charttime,value,valuenum,storetime"
     (tmp_path / "feed" / "first.csv").write_text("\n".join([header, good, *malformed, good]))
     lab_feed.load_lab_feed(Store(spark, tmp_path / "out"), str(tmp_path / "feed"))
+    spoil(tmp_path / "feed" / "first.csv")
     (tmp_path / "feed" / "second.csv").write_text("\n".join([header, good, '2,5,50821,NA,"",1.5,NA']))
 
     store = Store(spark, tmp_path / "out")
@@ -101,6 +122,30 @@ def test_refresh_resumes_at_the_first_load_not_applied(spark, awkward_folder, tm
     assert_same_rows(delivered_again, expected("arterial_gases", awkward_folder))
 
 
+def test_refresh_reads_only_new_files_writes_only_changes_and_follows_the_stays(spark, tmp_path):
+    def result(patient, hours, **content):
+        return {"subject_id": patient, "charttime": hour(hours), "itemid": 50800, "value": "ART", **content}
+
+    def refresh(new_results, patient_of_stay) -> int:
+        if new_results:
+            pq.write_table(source_rows("labevents", new_results), feed / f"{len(delivered)}.parquet")
+        delivered.extend(new_results)
+        stays = source_frame(spark, "icustays", [{"icustay_id": n, "subject_id": p} for n, p in patient_of_stay.items()])
+        before = written_rows(out / gas_refresh.GAS_TABLE)
+        stored = gas_refresh.refresh_gases(Store(spark, out), stays, str(feed))
+        assert_same_rows(stored, arterial_gases(stays, source_frame(spark, "labevents", delivered)))
+        for file in feed.iterdir():
+            spoil(file)
+        return written_rows(out / gas_refresh.GAS_TABLE) - before
+
+    feed, out, delivered = tmp_path / "feed", tmp_path / "out", []
+    feed.mkdir()
+    assert refresh([result(patient, hours) for patient in (1, 2) for hours in (0, 9000, patient)], {1: 1, 2: 2}) == 6
+    assert refresh([result(1, 0)], {1: 1, 2: 2}) == 0
+    assert refresh([result(1, 9000, itemid=50821, valuenum=90)], {1: 1, 2: 2}) == 1
+    assert refresh([], {2: 1, 3: 2}) == 3 + 4 + 3
+
+
 def test_review_batches_may_come_in_any_order_and_twice(spark, awkward_folder, tmp_path):
     (typed,) = read_tables(spark, awkward_folder, "chart_reviews")
     for batch in (2, 0, 2, 1):

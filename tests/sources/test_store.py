@@ -2,10 +2,11 @@ import random
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import rows_of, written_rows
 from wardlens.sources import store as store_module
 from wardlens.sources.literals import literal_frame
 from wardlens.sources.store import DELETED, Store
+from wardlens.sources.text_files import read_csv, write_csv
 
 
 def test_a_stopped_commit_changes_no_table(spark, tmp_path):
@@ -54,10 +55,32 @@ def test_merges_behave_like_a_dictionary_across_compactions(spark, tmp_path, mon
         model = {key: value for key, value in model.items() if (key, step, True) not in changes}
 
         with Store(spark, tmp_path).commit(f"step {step}") as commit:
-            merged = commit.merge(
-                "table", literal_frame(spark, changes, f"key INT, value INT, {DELETED} BOOLEAN"), ["key"]
-            )
+            commit.merge("table", literal_frame(spark, changes, f"key INT, value INT, {DELETED} BOOLEAN"), ["key"])
 
-        assert rows_of(merged) == rows_of(Store(spark, tmp_path).read("table"))
+        merged = Store(spark, tmp_path).read("table")
         assert set(rows_of(merged)) == set(model.items()) and merged.count() == len(model)
     assert len(Store(spark, tmp_path).superseded("table")) == 8
+
+
+def test_compaction_and_reads_keep_to_the_touched_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 1)
+    store = Store(spark, tmp_path)
+    for start, end, deleted in ((0, 1000, False), (250, 251, False), (900, 1000, True)):
+        with store.commit("merge") as commit:
+            changes = spark.range(start, end).selectExpr("id", f"{start} AS value", f"{deleted} AS {DELETED}")
+            commit.merge("table", changes, ["id"], part="id DIV 100")
+
+    assert written_rows(tmp_path) == 1000 + 1 + 100
+    assert rows_of(store.read("table")) == [(key, 250 * (key == 250)) for key in range(900)]
+    assert rows_of(store.read("table", near=spark.range(299, 301)), "id") == [(key,) for key in range(200, 400)]
+    assert [folder.rpartition(".")[2] for folder in store.superseded("table")] == ["whole/_part=2", "whole/_part=9", "changed"]
+
+
+def test_a_folder_name_may_hold_wildcards(spark, tmp_path):
+    store = Store(spark, tmp_path / "res[1] {a,b} *?")
+    with store.commit("all kinds") as commit:
+        commit.replace("plain", spark.range(2))
+        commit.merge("keyed", spark.range(2), ["id"])
+        write_csv(spark.range(2), commit.folder("export"))
+    tables = store.read("plain"), store.read("keyed"), read_csv(spark, store.location("export"), "id LONG")
+    assert [rows_of(table) for table in tables] == [[(0,), (1,)]] * 3

@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, expected, hour, rows_of, source_frame, source_rows
+from tests.support import assert_same_rows, expected, hour, rows_of, source_frame, source_rows, written_rows
 from wardlens.sources import store as store_module
 from wardlens.sources.store import Store
-from wardlens.streaming import infection, oxygen, ventilation
+from wardlens.streaming import exposure, infection, oxygen, ventilation
 from wardlens.streaming.feeds import read_feed
 
 
@@ -67,11 +67,37 @@ def test_late_samples_reweigh_and_remove_a_stay(spark, feeds):
             [(1, 1, 150, "hyper"), other],
         ),
         ([result(5, 6, 100), result(6, 6, "ART"), result(1, 8, 150)], [(1, 2, 112.5, "normo"), other]),
-        ([result(7, 6, "VEN"), result(8, 8, "MIX")], [other]),
+        ([result(9, 9000, 80), result(10, 9000, "ART")], [(1, 3, 112.5, "normo"), other]),
+        ([result(7, 6, "VEN"), result(8, 8, "MIX")], [(1, 1, 80, "normo"), other]),
+        ([result(11, 9000, "VEN")], [other]),
     ):
         feeds.deliver("labevents", delivery)
-        store = feeds.run(oxygen.track_first_day_exposure, feeds.stream("labevents"), stays)
-        assert rows_of(store.read(oxygen.EXPOSURE_TABLE)) == exposures
+        store = feeds.run(exposure.track_first_day_exposure, feeds.stream("labevents"), stays)
+        assert rows_of(exposure.current_exposure(store)) == exposures
+
+
+def test_a_batch_costs_the_same_after_ten_times_the_history(spark, tmp_path_factory, monkeypatch):
+    stays = source_frame(spark, "icustays", [{"icustay_id": 1, "subject_id": 1, "intime": hour(0)}])
+    read, costs, rows_read = Store.read, [], []
+
+    def counted(*arguments):
+        rows = read(*arguments)
+        rows_read.append(sum(pq.read_metadata(file).num_rows for file in rows.inputFiles()))
+        return rows
+
+    for days in (200, 2000):
+        feeds = Feeds(spark, tmp_path_factory.mktemp("history"))
+        feeds.deliver("labevents", [result(n, 6 * (n // 2), ("ART", 100)[n % 2]) for n in range(8 * days)])
+        feeds.run(exposure.track_first_day_exposure, feeds.stream("labevents"), stays)
+        before = written_rows(feeds.folder / "out")
+        feeds.deliver("labevents", [result(-1, 6, 190)])
+        with monkeypatch.context() as patched:
+            patched.setattr(Store, "read", counted)
+            store = feeds.run(exposure.track_first_day_exposure, feeds.stream("labevents"), stays)
+        assert rows_of(exposure.current_exposure(store)) == [(1, 4 * days, 130, "hyper")]
+        costs.append((sum(rows_read), written_rows(feeds.folder / "out") - before))
+        rows_read.clear()
+    assert costs[0] == costs[1] and costs[0][0] < 800 and costs[0][1] == 2
 
 
 @pytest.mark.parametrize("committed", [False, True], ids=["before the commit", "after the commit"])

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from wardlens.operators.skew import BLOCK_ROWS_SETTING
 from wardlens.plans.catalog import QUERIES
 from wardlens.plans.plain_sql import plain_sql
-from wardlens.sources.schemas import SCHEMAS
+from wardlens.sources.schemas import ALL_SCHEMAS, SCHEMAS
 
 START = datetime(2207, 3, 7, 20, 0)
 
@@ -37,17 +37,17 @@ def hour(hours: float | None) -> datetime | None:
 
 def source_rows(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of a source table; the columns that a row leaves out are null."""
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(ALL_SCHEMAS[name])))
 
 
 def source_frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
-    return spark.createDataFrame(source_rows(name, rows), StructType.fromDDL(SCHEMAS[name]))
+    return spark.createDataFrame(source_rows(name, rows), StructType.fromDDL(ALL_SCHEMAS[name]))
 
 
 def write_sources(folder: Path, rows: Mapping[str, Iterable[Mapping]]) -> str:
     """A folder with all source tables, empty unless rows are given."""
     folder.mkdir(exist_ok=True)
-    for name in SCHEMAS:
+    for name in ALL_SCHEMAS:
         pq.write_table(source_rows(name, rows.get(name, ())), folder / f"{name}.parquet")
     return str(folder)
 
@@ -71,6 +71,11 @@ def run_queries(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[
         return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
 
 
+def written_rows(folder: Path) -> int:
+    """The rows of all Parquet files under a folder, whether current or not."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """A small frame's rows as sorted tuples, nulls first."""
     rows = map(tuple, (df.select(*columns) if columns else df).collect())

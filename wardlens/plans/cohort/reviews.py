@@ -8,7 +8,7 @@ from wardlens.plans.cohort.columns import IDS
 from wardlens.plans.cohort.rules import IN_SHOCK
 from wardlens.plans.concepts.stays import join_stays
 from wardlens.sources.schemas import INFECTION_SOURCES
-from wardlens.sources.store import Store
+from wardlens.sources.store import Store, parts_by_hash
 
 CURRENT_TABLE, INVALID_TABLE = "review_merge", "invalid_reviews"
 
@@ -53,7 +53,7 @@ def merge_reviews(store: Store, batch: DataFrame, label: str = "reviews") -> Non
     contenders = batch
     if store.exists(CURRENT_TABLE):
         touched = batch.select("icustay_id").distinct()
-        contenders = batch.unionByName(store.read(CURRENT_TABLE).join(touched, "icustay_id", "left_semi"))
+        contenders = batch.unionByName(store.read(CURRENT_TABLE, near=batch).join(touched, "icustay_id", "left_semi"))
     with store.commit(label) as commit:
-        commit.merge(CURRENT_TABLE, current_reviews(contenders), ["icustay_id"])
+        commit.merge(CURRENT_TABLE, current_reviews(contenders), ["icustay_id"], parts_by_hash("icustay_id"))
         commit.merge(INVALID_TABLE, invalid_reviews(batch).dropDuplicates(["review_id"]), ["review_id"])

@@ -1,51 +1,112 @@
 """Keeping the stored arterial gases current as loads of laboratory results arrive.
 
 A late result can complete any earlier panel, so the panels of all specimens are stored beside the gases.
-A panel holds only maxima, which is why loads may overlap, repeat and come in any order.
+A panel holds only maxima, which is why loads may overlap, repeat and come in any order. Both tables are kept by
+period, so a load reads the periods that it touches and writes the rows that it changes.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.times import parse_time
+from wardlens.functions.expressions import all_of
 from wardlens.operators.joins import null_safe_join
 from wardlens.operators.skew import plan_split
-from wardlens.plans.concepts.gases import IS_ARTERIAL, PANEL_KEY, attach_to_stays, full_panels
+from wardlens.plans.concepts.gases import ARTERIAL, IS_ARTERIAL, PANEL_KEY, attach_to_stays, full_panels
 from wardlens.session import run_together
+from wardlens.sources.files import verbatim
+from wardlens.sources.literals import literal_frame
+from wardlens.sources.loads import Delivery, loads_at
+from wardlens.sources.schemas import SCHEMAS
 from wardlens.sources.scratch import pin
-from wardlens.sources.store import DELETED, Store
+from wardlens.sources.store import DELETED, Store, parts_by_time
+
+GAS_TABLE, PANEL_TABLE, STAY_TABLE = "arterial_gases", "gas_panels", "gas_stays"
+GAS_KEY, STAY_KEY = ("icustay_id", "charttime"), ("icustay_id", "subject_id")
+
 
-GAS_TABLE, PANEL_TABLE = "arterial_gases", "gas_panels"
-GAS_KEY = ("icustay_id", "charttime")
+def refresh_gases(store: Store, stays: DataFrame, path: str, cuts: Sequence[str] = ()) -> DataFrame:
+    """Follow any change of the stays, and apply the result files under ``path`` that are new.
+
+    Their rows come in loads cut at these release times. A stopped run resumes with the first load not yet applied.
+    """
+    spark, schema = store.spark, SCHEMAS["labevents"]
+    follow_stays(store, stays)
+    nothing = literal_frame(spark, [], schema)
+    for label in loads_at(nothing, "storetime", cuts):
+        delivery = Delivery(store, path, label)
+        if delivery.paths or not store.exists(PANEL_TABLE):
+            results = spark.read.schema(schema).parquet(*map(verbatim, delivery.paths)) if delivery.paths else nothing
+            _merge_results(store, stays, loads_at(results, "storetime", cuts)[label], label, delivery)
+    return store.read(GAS_TABLE)
 
 
 def apply_load(store: Store, stays: DataFrame, results: DataFrame, label: str) -> bool:
-    """Insert, update and delete the gases that a load touches, unless a load with this label is already applied."""
-    if label in store.labels():
-        return False
-    panels = full_panels(results)
-    if store.exists(PANEL_TABLE):
-        panels = _completed(pin(panels), store.read(PANEL_TABLE))
-    panels = pin(panels)
-    decided = panels.where("specimen_rank IS NOT NULL").withColumn(DELETED, ~F.expr(IS_ARTERIAL))
-    gases = attach_to_stays(decided, stays, plan_split(decided, ["subject_id"], "charttime"), carry=[DELETED])
+    """Like ``refresh_gases`` for results from any source. A load whose label is already applied is skipped."""
+    follow_stays(store, stays)
+    if is_new := label not in store.labels():
+        _merge_results(store, stays, results, label)
+    return is_new
+
+
+def follow_stays(store: Store, stays: DataFrame) -> None:
+    """Give the stored panels to the stays that are new, and take them from those that are gone."""
+    if not store.exists(STAY_TABLE):
+        return
+    now, before = stays.selectExpr(*STAY_KEY, "true AS now"), store.read(STAY_TABLE).selectExpr("*", "true AS before")
+    moves = now.join(before, list(STAY_KEY), "full").where("NOT now <=> before")
+    moves = pin(moves.selectExpr(*STAY_KEY, f"now IS NULL AS {DELETED}"))
+    if moves.isEmpty():
+        return
+    gases = pin(_attached(store.read(PANEL_TABLE).where(IS_ARTERIAL), moves))
+    # A stay that changes its patient may lose and gain a gas at the same time.
+    gained = gases.where(f"NOT {DELETED}")
+    lost = null_safe_join(gases.where(DELETED), gained.select(*GAS_KEY), GAS_KEY, "left_anti")
+    with store.commit("stays") as commit:
+        commit.merge(GAS_TABLE, gained.unionByName(lost), GAS_KEY)
+        commit.merge(STAY_TABLE, moves, STAY_KEY)
+
+
+def _merge_results(
+    store: Store, stays: DataFrame, results: DataFrame, label: str, delivery: Delivery | None = None
+) -> None:
+    is_first = not store.exists(PANEL_TABLE)
+    arrived = pin(full_panels(results))
+    if is_first:
+        panels = arrived.withColumn("was_arterial", F.lit(False))
+    else:
+        panels = _completed(arrived, store.read(PANEL_TABLE, near=arrived))
+    gases = _attached(panels.where(f"{IS_ARTERIAL} OR was_arterial").withColumn(DELETED, ~F.expr(IS_ARTERIAL)), stays)
+    period = parts_by_time(store.spark, "charttime")
     with store.commit(label) as commit:
-        merges = {
-            PANEL_TABLE: lambda: commit.merge(PANEL_TABLE, panels, ["charttime", "subject_id"]),
-            GAS_TABLE: lambda: commit.merge(GAS_TABLE, gases, GAS_KEY),
+        writes = {
+            PANEL_TABLE: partial(commit.merge, PANEL_TABLE, panels.drop("was_arterial"), PANEL_KEY, period),
+            GAS_TABLE: partial(commit.merge, GAS_TABLE, gases, GAS_KEY, period),
         }
-        run_together(store.spark, merges)
-    return True
+        if is_first:
+            writes[STAY_TABLE] = partial(commit.merge, STAY_TABLE, stays.select(*STAY_KEY), STAY_KEY)
+        if delivery:
+            writes["files"] = partial(delivery.record, commit)
+        run_together(store.spark, writes)
+
+
+def _attached(panels: DataFrame, stays: DataFrame) -> DataFrame:
+    return attach_to_stays(panels, stays, plan_split(panels, ["subject_id"], "charttime"), carry=[DELETED])
 
 
 def _completed(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arrived panels, with what was already known of them."""
+    """The arrived panels that are new or change, with what was already known of them."""
     values = [name for name in arrived.columns if name not in PANEL_KEY]
-    # A load concerns recent times, and the stored panels are sorted by time, so most of them are never read.
-    first, last = arrived.selectExpr("STRING(min(charttime))", "STRING(max(charttime))").first()
-    time = F.col("charttime")
-    recent = stored.where(time.between(parse_time(F.lit(first)), parse_time(F.lit(last))) | time.isNull())
-    touched = null_safe_join(recent, arrived.select(*PANEL_KEY), PANEL_KEY, "left_semi")
-    known = touched.selectExpr(*PANEL_KEY, *(f"{name} AS known_{name}" for name in values))
-    greatest = (f"greatest({name}, known_{name}) AS {name}" for name in values)
-    return null_safe_join(arrived, known, PANEL_KEY, "left").selectExpr(*PANEL_KEY, *greatest)
+    touched = null_safe_join(stored, arrived.select(*PANEL_KEY), PANEL_KEY, "left_semi")
+    known = touched.selectExpr(*PANEL_KEY, "true AS is_known", *(f"{name} AS known_{name}" for name in values))
+    unchanged = all_of(f"greatest({name}, known_{name}) <=> known_{name}" for name in values)
+    merged = null_safe_join(arrived, known, PANEL_KEY, "left").selectExpr(
+        *PANEL_KEY,
+        *(f"greatest({name}, known_{name}) AS {name}" for name in values),
+        f"known_specimen_rank <=> {ARTERIAL} AS was_arterial",
+        f"is_known IS NULL OR NOT ({unchanged}) AS changes",
+    )
+    # Filtering before the checkpoint would have the optimizer derive a constraint for every subset of the columns.
+    return pin(merged).where("changes").drop("changes")

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from wardlens.session import run_together
+from wardlens.sources.literals import literal_frame
+from wardlens.sources.loads import Delivery
 from wardlens.sources.schemas import SCHEMAS
 from wardlens.sources.scratch import pin
-from wardlens.sources.store import Store
+from wardlens.sources.store import Store, parts_by_time
 from wardlens.sources.text_files import read_csv
 
 RESULTS_TABLE, MALFORMED_TABLE = "labevents", "malformed_labevents"
@@ -12,27 +15,32 @@ REQUIRED = ("row_id", "subject_id", "itemid")
 
 
 def load_lab_feed(store: Store, path: str, line_separator: str = "\n") -> DataFrame:
-    """Add the files' results that aren't stored yet, set malformed records aside, and return the stored table.
+    """Add the results of the files that aren't loaded yet, set malformed records aside, and return the stored table.
 
-    Loading the same files again adds nothing to either table.
+    A result that is delivered again has the same time of sampling, so only the stored periods that the new files
+    touch are searched for it.
     """
-    parsed = read_csv(
-        store.spark, path, SCHEMAS["labevents"], malformed_column="unparsed", line_separator=line_separator
-    )
+    spark, schema, delivery = store.spark, SCHEMAS["labevents"], Delivery(store, path, "lab feed")
+    if not delivery.paths:
+        return store.read(RESULTS_TABLE) if store.exists(RESULTS_TABLE) else literal_frame(spark, [], schema)
+    parsed = read_csv(spark, delivery.paths, schema, malformed_column="unparsed", line_separator=line_separator)
     columns = parsed.drop("unparsed").columns
     missing = " ".join(f"WHEN {name} IS NULL THEN '{name} is missing'" for name in REQUIRED)
     reason = f"CASE WHEN unparsed IS NOT NULL THEN 'a field does not fit its type' {missing} END AS reason"
     records = pin(parsed).selectExpr("*", reason)
 
-    results = records.where("reason IS NULL").select(*columns).dropDuplicates(["row_id"])
+    wellformed = records.where("reason IS NULL").select(*columns)
+    results = wellformed.dropDuplicates(["row_id"])
+    if store.exists(RESULTS_TABLE):
+        results = results.join(store.read(RESULTS_TABLE, near=wellformed), "row_id", "left_anti")
     malformed = records.where("reason IS NOT NULL").selectExpr(
         f"coalesce(unparsed, to_json(struct({', '.join(columns)}))) AS record", "reason"
     )
     with store.commit("lab feed") as commit:
-        commit.append(RESULTS_TABLE, _not_stored(store, RESULTS_TABLE, results, "row_id"))
-        commit.append(MALFORMED_TABLE, _not_stored(store, MALFORMED_TABLE, malformed.distinct(), "record"))
+        writes = {
+            "results": lambda: commit.merge(RESULTS_TABLE, results, ["row_id"], parts_by_time(spark, "charttime")),
+            "malformed": lambda: commit.merge(MALFORMED_TABLE, malformed.distinct(), ["record"]),
+            "files": lambda: delivery.record(commit),
+        }
+        run_together(spark, writes)
     return store.read(RESULTS_TABLE)
-
-
-def _not_stored(store: Store, name: str, rows: DataFrame, key: str) -> DataFrame:
-    return rows.join(store.read(name), key, "left_anti") if store.exists(name) else rows

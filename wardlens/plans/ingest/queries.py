@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.plans.ingest import gas_refresh, snapshot, validation
-from wardlens.sources.files import fingerprint
-from wardlens.sources.loads import loads_at
 from wardlens.sources.store import Store
 from wardlens.sources.tables import Tables, read_tables, table_path
 
@@ -29,10 +27,6 @@ def source_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
 def arterial_gases_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cuts: Sequence[str] = ("2213-01-01", "2214-01-01")
 ) -> DataFrame:
-    """Bring the stored gases up to date with all results, in loads cut at these release times; resumes after a stop."""
-    stays, labevents = read_tables(spark, data_dir, "icustays", "labevents")
-    store = Store(spark, out_dir)
-    delivery = fingerprint(spark, [table_path(data_dir, "labevents")])
-    for label, results in loads_at(labevents, "storetime", cuts).items():
-        gas_refresh.apply_load(store, stays, results, f"{delivery} {label}")
-    return store.read(gas_refresh.GAS_TABLE)
+    """Bring the stored gases up to date with new result files and stays, in loads cut at these release times."""
+    (stays,) = read_tables(spark, data_dir, "icustays")
+    return gas_refresh.refresh_gases(Store(spark, out_dir), stays, table_path(data_dir, "labevents"), cuts)

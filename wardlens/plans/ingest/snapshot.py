@@ -31,7 +31,8 @@ def snapshot_profile(store: Store) -> DataFrame:
 
 
 def sql_query(store: Store, text: str) -> DataFrame:
-    """Run SQL on a store. Each table whose name occurs in the text becomes a temporary view of that name."""
+    """Run SQL on a store. Each table whose name occurs in the text becomes a read-only view of that name."""
     for name in set(re.findall(r"\w+", text.lower())).intersection(store.names()):
-        store.read(name).createOrReplaceTempView(name)
+        # Spark would insert into a view of bare files, but not into a projection of them.
+        store.read(name).select("*").createOrReplaceTempView(name)
     return store.spark.sql(text)

@@ -1,9 +1,10 @@
 """The few file-system calls that the jobs need, on any file system that Spark can reach."""
 
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _open(spark: SparkSession, path: str):
@@ -11,9 +12,14 @@ def _open(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def verbatim(path: str) -> str:
+    """A path as Spark's readers need it, which would take some of its characters for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names of a folder's entries, last first, fetched only as far as they are read; none if it doesn't exist."""
-    file_system, pattern = _open(spark, f"{folder}/*")
+    file_system, pattern = _open(spark, f"{verbatim(folder)}/*")
     for entry in reversed(file_system.globStatus(pattern)):
         yield entry.getPath().getName()
 
@@ -24,8 +30,35 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file."""
+    file_system, location = _open(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    file_system, location = _open(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def list_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The ``path`` of each data file under the paths, and a ``version`` that changes when it is rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(map(verbatim, paths)))
+    return files.selectExpr("path", "xxhash64(path, length, modificationTime) AS version")
+
+
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     """A short text that changes when a file under the paths is added, removed or rewritten."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    listing = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    listing = list_files(spark, paths).selectExpr("count(*)", "bit_xor(version)").first()
     return hashlib.sha256(repr(tuple(listing)).encode()).hexdigest()[:12]

@@ -1,4 +1,4 @@
-"""Cutting a table's backlog into loads, so that an incremental job can catch up in resumable steps."""
+"""Cutting a backlog into loads, and recording their files, so that an incremental job reads each only once."""
 
 from collections.abc import Sequence
 from itertools import pairwise
@@ -6,6 +6,28 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.sources.files import list_files
+from wardlens.sources.literals import literal_frame
+from wardlens.sources.store import Commit, Store
+
+APPLIED_FILES = "applied_files"
+
+
+class Delivery:
+    """The files under a path that a named load hasn't applied to a store yet. A rewritten file is new again."""
+
+    def __init__(self, store: Store, path: str, load: str):
+        files = list_files(store.spark, [path]).withColumn("load", F.lit(load))
+        if store.exists(APPLIED_FILES):
+            files = files.join(store.read(APPLIED_FILES), files.columns, "left_anti")
+        new = files.collect()
+        self._record = literal_frame(store.spark, new, files.schema)
+        self.paths: list[str] = sorted(file.path for file in new)
+
+    def record(self, commit: Commit) -> None:
+        """Mark the files as applied, in the commit that holds their effect."""
+        commit.merge(APPLIED_FILES, self._record, ["load", "path"])
+
 
 def loads_at(df: DataFrame, column: str, cuts: Sequence[object]) -> dict[str, DataFrame]:
     """All rows in consecutive ranges of a column, by label. Each cut opens a load, and nulls come in the last."""

@@ -1,4 +1,4 @@
-"""The declared columns of the twelve source tables."""
+"""The declared columns of the twelve source tables, and of the four more that the severity scores need."""
 
 # Where a chart review found the infection: lungs, urinary or genital tract, nervous system, gut,
 # bones, ear-nose-throat, heart, skin, and elsewhere or unknown.
@@ -47,3 +47,14 @@ SCHEMAS = {
         "not_sepsis INT, " + ", ".join(f"{source} INT" for source in INFECTION_SOURCES)
     ),
 }
+
+SCORE_SCHEMAS = {
+    "labevents_extra": SCHEMAS["labevents"],
+    "chartevents_extra": SCHEMAS["chartevents"],
+    "admission_flags": "hadm_id BIGINT, surgical INT, aids INT",
+    "score_rules": (
+        "rule_id BIGINT, score STRING, variable STRING, points INT, "
+        "conditions ARRAY<STRUCT<input: STRING, low: DOUBLE, high: DOUBLE>>"
+    ),
+}
+ALL_SCHEMAS = SCHEMAS | SCORE_SCHEMAS

@@ -4,32 +4,63 @@ A job writes new folders ``<root>/<table>/<version>.<kind>`` and then creates on
 ``<root>/_commits/<version>/<label>``. Readers see only versions with a marker, so a job may stop at
 any point without leaving a partial table or tables of mixed age. Nothing is overwritten or deleted;
 ``Store.superseded`` lists what a retention policy may remove. One job writes to a store at a time.
+
+A keyed table is kept in parts, such as periods of time. Merges write only their changes, and now and then rewrite the
+parts that these touched. A note in the last such version says which folder holds each part.
 """
 
+import json
+import math
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlens.functions.expressions import one_of
 from wardlens.operators.joins import null_safe_join
 from wardlens.session import run_together
-from wardlens.sources.files import create_marker, names_descending
-from wardlens.sources.scratch import new_folder
+from wardlens.sources.files import create_marker, names_descending, read_note, verbatim, write_note
+from wardlens.sources.literals import literal_frame
+from wardlens.sources.scratch import new_folder, pin
 
 DELETED = "_deleted"
 
-# After this many sets of changes a keyed table is rewritten whole, which keeps reading it cheap.
+# After this many sets of changes the parts that they touch are rewritten, which keeps reading a keyed table cheap.
 MAX_CHANGE_SETS = 16
+ROWS_PER_WRITER = 5_000_000
+
+# How many days a part by time spans. A table keeps the length that it was created with.
+PART_DAYS_SETTING = "spark.wardlens.daysPerPart"
+DEFAULT_PART_DAYS = 64
 
-_COMMITS = "_commits"
+_COMMITS, _LAYOUT, _PART = "_commits", "_layout.json", "_part"
 _WHOLE, _ADDED, _CHANGED = "whole", "added", "changed"
 
 
+class _Layout(NamedTuple):
+    """Of a keyed table: the SQL that numbers a row's part, its columns, and the version folder of each part."""
+
+    part: str
+    schema: dict
+    folders: dict[str, str]
+
+
+def parts_by_time(spark: SparkSession, time: str) -> str:
+    """SQL that cuts a keyed table into periods of a time column."""
+    return f"floor(unix_date(DATE({time})) / {int(spark.conf.get(PART_DAYS_SETTING, str(DEFAULT_PART_DAYS)))})"
+
+
+def parts_by_hash(key: str, parts: int = 32) -> str:
+    """SQL that cuts a keyed table into even parts by a column."""
+    return f"pmod(hash({key}), {parts})"
+
+
 class Store:
     """The committed tables under ``root``, which defaults to a new folder in ``spark.checkpoint.dir``."""
 
@@ -72,17 +103,46 @@ class Store:
             raise KeyError(f"No table {name} in {self.root}")
         return folders[0]
 
-    def read(self, name: str) -> DataFrame:
-        """A table's current rows."""
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A table's current rows; of a keyed one, if asked, only the parts in which the rows ``near`` would lie."""
         folders = self._current(name) or [self.location(name)]
-        change_sets = [folder for folder in folders if folder.endswith(_CHANGED)]
-        rows = self._scan(*(folder for folder in folders if folder not in change_sets))
-        return _apply_changes(rows, [self._scan(folder) for folder in change_sets])
+        if (layout := self._layout(folders[0])) is None:
+            return self._scan(*folders)
+        return self._read_parts(name, layout, None if near is None else _parts_of(_with_part(near, layout)))
 
     def superseded(self, name: str) -> list[str]:
         """A table's older versions and failed attempts. Ask while no job writes: a pending commit looks failed."""
-        folders = [f"{self.root}/{name}/{entry}" for entry in self._entries(name)]
-        return sorted(set(folders) - set(self._current(name)))
+        current, unused = self._current(name), []
+        layout = self._layout(current[0]) if current else None
+        for entry in self._entries(name):
+            folder = f"{self.root}/{name}/{entry}"
+            if layout and entry in layout.folders.values():
+                parts = (part for part in self._entries(f"{name}/{entry}") if part.startswith(f"{_PART}="))
+                unused += [f"{folder}/{part}" for part in parts if layout.folders.get(part.split("=")[1]) != entry]
+            elif folder not in current:
+                unused.append(folder)
+        return sorted(unused)
+
+    def _layout(self, folder: str) -> _Layout | None:
+        note = read_note(self.spark, f"{folder}/{_LAYOUT}")
+        return None if note is None else _Layout(**json.loads(note))
+
+    def _change_sets(self, name: str) -> list[DataFrame]:
+        return [self._scan(folder) for folder in self._current(name) if folder.endswith(_CHANGED)]
+
+    def _read_parts(self, name: str, layout: _Layout, parts: Collection[int] | None) -> DataFrame:
+        wanted = "true" if parts is None else one_of(_PART, parts)
+        change_sets = [changes.where(wanted) for changes in self._change_sets(name)]
+        return _apply_changes(self._scan_parts(name, layout, parts), change_sets)
+
+    def _scan_parts(self, name: str, layout: _Layout, parts: Collection[int] | None) -> DataFrame:
+        schema = StructType.fromJson(layout.schema)
+        paths = [
+            verbatim(f"{self.root}/{name}/{entry}/{_PART}={part}")
+            for part, entry in layout.folders.items()
+            if parts is None or int(part) in parts
+        ]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_frame(self.spark, [], schema)
 
     def _entries(self, folder: str) -> Iterator[str]:
         return names_descending(self.spark, f"{self.root}/{folder}")
@@ -110,7 +170,7 @@ class Store:
 
     def _scan(self, *folders: str) -> DataFrame:
         known = self._schemas.get(folders[0])
-        return (self.spark.read.schema(known) if known else self.spark.read).parquet(*folders)
+        return (self.spark.read.schema(known) if known else self.spark.read).parquet(*map(verbatim, folders))
 
 
 class Commit:
@@ -140,22 +200,53 @@ class Commit:
         """Add rows to a table, and return the written copy of them."""
         return self._store._write(self.folder(name, _ADDED), df)
 
-    def merge(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    def merge(self, name: str, changes: DataFrame, key: Sequence[str], part: str = "0") -> None:
         """Insert or update one row per key; delete the keys whose optional ``DELETED`` column is true.
 
-        Only the changes are written, and readers apply them. Files are sorted by key, so that a filter on
-        its first column can skip most of each. Returns the table as it will be.
+        ``part`` is SQL of a whole number that never changes for a key, and is used when the table is created.
         """
+        store = self._store
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         changes = changes.withColumn(DELETED, deleted).withMetadata(DELETED, {"key": list(key)})
-        changes = changes.sortWithinPartitions(*key)
-        stored_folders = len(self._store._current(name))
-        if not stored_folders:
-            return self.replace(name, changes.where(f"NOT {DELETED}").drop(DELETED))
-        stored = self._store.read(name)
-        if stored_folders > MAX_CHANGE_SETS:
-            return self.replace(name, _apply_changes(stored, [changes]).sortWithinPartitions(*key))
-        return _apply_changes(stored, [self._store._write(self.folder(name, _CHANGED), changes)])
+        folders = store._current(name)
+        layout = store._layout(folders[0]) if folders else None
+        if layout is None:
+            rows = _apply_changes(store.read(name), [changes]) if folders else changes.where(f"NOT {DELETED}")
+            rows = rows.drop(DELETED)
+            self._rewrite(name, rows, key, _Layout(part, rows.schema.toNullable().jsonValue(), {}))
+        elif len(folders) <= MAX_CHANGE_SETS:
+            store._write(self.folder(name, _CHANGED), _with_part(changes, layout).sortWithinPartitions(_PART, *key))
+        else:
+            changes = pin(_with_part(changes, layout))
+            touched = _parts_of(reduce(DataFrame.unionByName, store._change_sets(name), changes))
+            untouched = {part: entry for part, entry in layout.folders.items() if int(part) not in touched}
+            rows = _apply_changes(store._read_parts(name, layout, touched), [changes])
+            self._rewrite(name, rows, key, layout._replace(folders=untouched))
+
+    def _rewrite(self, name: str, rows: DataFrame, key: Sequence[str], kept: _Layout) -> None:
+        """Write whole parts, sorted by key, and the note that lists them together with the parts that are kept."""
+        spark, rows = self._store.spark, pin(_with_part(rows, kept))
+        sizes = _parts_of(rows)
+        writers = max(spark.sparkContext.defaultParallelism, math.ceil(sum(sizes.values()) / ROWS_PER_WRITER))
+        ordered = rows.repartitionByRange(writers, _PART, *key).sortWithinPartitions(_PART, *key)
+        ordered.write.partitionBy(_PART).parquet(self.folder(name))
+        folders = kept.folders | {str(part): f"{self._version}.{_WHOLE}" for part in sizes}
+        write_note(spark, f"{self.folder(name)}/{_LAYOUT}", json.dumps(kept._replace(folders=folders)._asdict()))
+
+
+def with_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows as a merge of these changes, which have a ``DELETED`` column, leaves them."""
+    untouched = null_safe_join(rows, changes.select(*key), key, "left_anti")
+    return untouched.unionByName(changes.where(f"NOT {DELETED}").select(*rows.columns))
+
+
+def _with_part(rows: DataFrame, layout: _Layout) -> DataFrame:
+    return rows.withColumn(_PART, F.expr(f"coalesce(BIGINT({layout.part}), 0)"))
+
+
+def _parts_of(rows: DataFrame) -> dict[int, int]:
+    """The number of rows in each part."""
+    return dict(rows.groupBy(_PART).count().collect())
 
 
 def _apply_changes(rows: DataFrame, change_sets: Sequence[DataFrame]) -> DataFrame:
@@ -163,10 +254,9 @@ def _apply_changes(rows: DataFrame, change_sets: Sequence[DataFrame]) -> DataFra
         return rows
     key = change_sets[-1].schema[DELETED].metadata["key"]
     numbered = [changes.withColumn("_set", F.lit(number)) for number, changes in enumerate(change_sets)]
-    changes = latest = reduce(DataFrame.unionByName, numbered)
+    latest = reduce(DataFrame.unionByName, numbered)
     if len(change_sets) > 1:
         # A key occurs once per set, so its window holds at most MAX_CHANGE_SETS rows.
         newest_first = Window.partitionBy(*key).orderBy(F.desc("_set"))
-        latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-    untouched = null_safe_join(rows, changes.select(*key), key, "left_anti")
-    return untouched.unionByName(latest.where(f"NOT {DELETED}").select(*rows.columns))
+        latest = latest.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+    return with_changes(rows, latest, key)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlens.session import run_together
+from wardlens.sources.files import verbatim
 from wardlens.sources.jdbc import read_jdbc
-from wardlens.sources.schemas import SCHEMAS
+from wardlens.sources.schemas import ALL_SCHEMAS, SCHEMAS
 
 
 class SchemaError(ValueError):
@@ -37,8 +38,8 @@ class Tables:
         """Tables kept as ``<folder>/<name>.parquet``, each a file or a folder of files."""
         return cls(
             spark,
-            scan=lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)),
-            stored_schema=lambda name: spark.read.parquet(table_path(folder, name)).schema,
+            scan=lambda name: spark.read.schema(ALL_SCHEMAS[name]).parquet(verbatim(table_path(folder, name))),
+            stored_schema=lambda name: spark.read.parquet(verbatim(table_path(folder, name))).schema,
         )
 
     @classmethod
@@ -87,4 +88,4 @@ def table_path(folder: str, name: str) -> str:
 
 
 def _declared(name: str) -> StructType:
-    return StructType.fromDDL(SCHEMAS[name])
+    return StructType.fromDDL(ALL_SCHEMAS[name])

@@ -1,9 +1,13 @@
 """CSV and id lists, for exchange with statistics packages and spreadsheets."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from wardlens.sources.files import verbatim
+
 # A header line, NA for null, doubled quotes, and times to the microsecond without a zone.
 CSV_DIALECT = {
     "header": True,
@@ -35,7 +39,7 @@ def write_csv(df: DataFrame, path: str, escape_na: bool = False) -> None:
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | Sequence[str],
     schema: str | StructType | None = None,
     escape_na: bool = False,
     malformed_column: str | None = None,
@@ -45,6 +49,7 @@ def read_csv(
 
     A record that doesn't fit stops the job, unless ``malformed_column`` names a column to hold its text.
     """
+    path = [verbatim(one) for one in ([path] if isinstance(path, str) else path)]
     reader = spark.read.options(**CSV_DIALECT).options(multiLine=True, lineSep=line_separator, mode="FAILFAST")
     if schema is None:
         schema = _inferred_schema(spark, path, line_separator)
@@ -56,7 +61,7 @@ def read_csv(
     return _rewrite_text(df, r"\A\\(\\*NA)\z", "$1") if escape_na else df
 
 
-def _inferred_schema(spark: SparkSession, path: str, line_separator: str) -> StructType:
+def _inferred_schema(spark: SparkSession, path: list[str], line_separator: str) -> StructType:
     guessed = spark.read.options(**CSV_DIALECT).csv(path, multiLine=True, lineSep=line_separator, inferSchema=True)
     zoned = [name for name, kind in guessed.dtypes if kind == "timestamp"]
     return guessed.withColumns({name: guessed[name].cast("timestamp_ntz") for name in zoned}).schema
@@ -72,6 +77,16 @@ def write_id_list(ids: DataFrame, column: str, path: str) -> None:
     ids.select(F.col(column).cast("string")).dropna().write.text(path)
 
 
+def read_list_entries(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """Each line of a hand-kept list that isn't blank, without outer spaces, as ``entry``; and as ``column``, its id.
+
+    Lines end at LF or CR LF. The id is null unless the entry is digits, perhaps after a minus, that fit 64 bits.
+    """
+    lines = spark.read.text(verbatim(path), lineSep="\n")
+    entries = lines.select(F.trim(F.regexp_replace("value", r"\r\z", "")).alias("entry")).where("entry != ''")
+    return entries.withColumn(column, F.when(F.col("entry").rlike(r"\A-?[0-9]+\z"), F.col("entry").try_cast("bigint")))
+
+
 def read_id_list(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """The ids of a hand-kept list, one per line. Spaces are trimmed; blank and non-numeric lines are skipped."""
-    return spark.read.text(path).select(F.trim("value").try_cast("bigint").alias(column)).dropna()
+    """The ids among the ``read_list_entries``."""
+    return read_list_entries(spark, path, column).select(column).dropna()

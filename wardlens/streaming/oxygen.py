@@ -1,4 +1,4 @@
-"""Blood gases, oxygen exposure and daily oxygen ranges from the stream of laboratory results."""
+"""Blood gases and daily oxygen ranges from the stream of laboratory results."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,16 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.functions.expressions import aliased
 from wardlens.functions.numbers import is_finite
-from wardlens.plans.cohort.exposure import OXYGEN_CLASSES, oxygen_class, stay_exposure
-from wardlens.plans.concepts.gases import GAS_ITEMS, IS_ARTERIAL, IS_GAS_ITEM, PANEL_KEY, gas_panels, panel_values
-from wardlens.plans.concepts.stays import for_every_stay
-from wardlens.sources.scratch import pin
-from wardlens.sources.store import DELETED, Commit, Store
+from wardlens.plans.cohort.exposure import OXYGEN_CLASSES, oxygen_class
+from wardlens.plans.concepts.gases import GAS_ITEMS, IS_ARTERIAL, IS_GAS_ITEM, PANEL_KEY, panel_values
+from wardlens.sources.store import DELETED, Commit, Store, parts_by_time
 from wardlens.streaming.feeds import maintain
 
 PANEL_TABLE = "arterial_panels"
-SAMPLE_TABLE = "po2_samples"
-EXPOSURE_TABLE = "first_day_exposure"
 DAILY_TABLE = "daily_po2"
 
 
@@ -27,33 +23,11 @@ def track_gas_panels(labevents: DataFrame, store: Store, every: str | None = Non
     )
 
     def apply(updated: DataFrame, commit: Commit) -> None:
-        commit.merge(PANEL_TABLE, _as_changes(updated), PANEL_KEY)
+        commit.merge(PANEL_TABLE, as_changes(updated), PANEL_KEY, parts_by_time(store.spark, "charttime"))
 
     return maintain(panels, store, PANEL_TABLE, apply, every)
 
 
-def track_first_day_exposure(
-    labevents: DataFrame, stays: DataFrame, store: Store, every: str | None = None
-) -> StreamingQuery:
-    """Keep the time-weighted oxygen pressure and class of every stay that has a sample.
-
-    A late sample changes its successor's weight, so the stays of each patient in a batch are recomputed
-    from that patient's stored samples.
-    """
-
-    def apply(updated: DataFrame, commit: Commit) -> None:
-        changes = pin(_as_changes(updated.where("po2 IS NOT NULL")))
-        samples = commit.merge(SAMPLE_TABLE, changes, PANEL_KEY)
-        patients = changes.select("subject_id").distinct()
-        touched = stays.join(patients, "subject_id", "left_semi")
-        exposure = stay_exposure(touched, pin(samples.join(patients, "subject_id", "left_semi")))
-        commit.merge(
-            EXPOSURE_TABLE, for_every_stay(touched, exposure).withColumn(DELETED, F.isnull("n_samples")), ["icustay_id"]
-        )
-
-    return maintain(gas_panels(labevents.where("charttime IS NOT NULL"), ["po2"]), store, EXPOSURE_TABLE, apply, every)
-
-
 def track_daily_po2(labevents: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep per calendar day the number of low, normal and high oxygen pressures of any specimen, and their mean."""
     usable = f"itemid = {GAS_ITEMS['po2']} AND charttime IS NOT NULL AND valuenum >= 0 AND {is_finite('valuenum')}"
@@ -70,6 +44,6 @@ def track_daily_po2(labevents: DataFrame, store: Store, every: str | None = None
     )
 
 
-def _as_changes(panels: DataFrame) -> DataFrame:
+def as_changes(panels: DataFrame) -> DataFrame:
     """Arterial panels as rows to store, and those that another specimen has overruled as rows to delete."""
     return panels.where("specimen_rank IS NOT NULL").withColumn(DELETED, ~F.expr(IS_ARTERIAL)).drop("specimen_rank")

@@ -8,7 +8,7 @@ from wardlens.functions.flags import flag
 from wardlens.plans.cohort.rules import VENTILATION_HOURS
 from wardlens.plans.concepts.therapy import therapy_episodes, usable_records
 from wardlens.sources.scratch import pin
-from wardlens.sources.store import DELETED, Commit, Store
+from wardlens.sources.store import DELETED, Commit, Store, parts_by_hash
 from wardlens.streaming.feeds import maintain
 
 EPISODE_TABLE = "ventilation_episodes"
@@ -23,9 +23,10 @@ def track_ventilation_episodes(therapyevents: DataFrame, store: Store, every: st
 
     def apply(records: DataFrame, commit: Commit) -> None:
         if not store.exists(EPISODE_TABLE):
-            commit.merge(EPISODE_TABLE, _episodes(records), EPISODE_KEY)
+            commit.merge(EPISODE_TABLE, _episodes(records), EPISODE_KEY, parts_by_hash("icustay_id"))
             return
-        known = pin(store.read(EPISODE_TABLE).join(records.select("icustay_id").distinct(), "icustay_id", "left_semi"))
+        touched = records.select("icustay_id").distinct()
+        known = pin(store.read(EPISODE_TABLE, near=records).join(touched, "icustay_id", "left_semi"))
         as_records = known.selectExpr(*EPISODE_KEY, "endtime", "'ventilation' AS therapy")
         merged = _episodes(records.unionByName(as_records, allowMissingColumns=True))
         changes = merged.join(known.selectExpr(*EPISODE_KEY, "endtime AS known_end"), EPISODE_KEY, "full")
