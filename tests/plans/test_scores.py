@@ -11,6 +11,31 @@ from wardlens.plans.concepts import queries
 from wardlens.plans.concepts.gases import GAS_ITEMS
 from wardlens.plans.concepts.labs import LAB_ITEMS
 
+# Made-up rules: score, variable, points, and ranges of inputs.
+RULES = [
+    ("sapsii", "heart_rate", 11, [("chart:heart_rate", None, 40)]),
+    ("sapsii", "heart_rate", 4, [("chart:heart_rate", 120, None)]),
+    ("sapsii", "systolic_bp", 13, [("chart:systolic_bp", None, 70)]),
+    ("sapsii", "systolic_bp", 5, [("chart:systolic_bp", 70, 100)]),
+    ("sapsii", "oxygenation", 11, [("vent_firstday", 1, 2), ("gas:pao2fio2", 75, 76)]),
+    ("sapsii", "admission", 8, [("surgical", 1, 2), ("elective", 0, 1)]),
+    ("sapsii", "admission", 6, [("surgical", 0, 1)]),
+    ("sapsii", "chronic_disease", 9, [("metastatic_cancer", 1, 2)]),
+    ("sapsii", "chronic_disease", 17, [("aids", None, None)]),
+    ("sapsii", "coma", 26, [("gcs_min", 5, 6), ("admission_age", 76, 77)]),
+    ("apsiii", "glucose", 0, [("lab:50931", 60, 200)]),
+    ("apsiii", "glucose", 5, [("lab:50809", 350, None)]),
+    ("apsiii", "urea", 7, [("lab:51006", 20, 40)]),
+    ("apsiii", "urea", 12, [("lab:51006", 80, None)]),
+    ("apsiii", "creatinine", 10, [("lab:50912", 1.5, None), ("urine_total", 300, 301), ("renal_failure", 0, 1)]),
+    ("apsiii", "acid_base", 3, [("gas:ph", None, 7.3), ("gas:pco2", None, 50)]),
+    ("apsiii", "acid_base", 12, [("gas:ph", None, 7.3), ("gas:pco2", 50, None)]),
+    ("apsiii", "coma", 33, [("chart:gcs_eye", None, 2), ("chart:gcs_motor", 3, 5), ("chart:gcs_verbal", None, 2)]),
+    ("apsiii", "unusable", 1, None),
+    ("apsiii", "unusable", 1, [(None, None, None), ("gcs_min", None, None)]),
+    ("apsiii", "unusable", 1, [("lab:unknown", None, None)]),
+]
+
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
@@ -24,12 +49,15 @@ def folder(tmp_path_factory):
     }
     charted |= {"gcs_eye": [1], "gcs_verbal": [1], "gcs_motor": [3], "fio2": [80]}
     tests = {"sodium": [130, 146], "creatinine": [2.0], "bilirubin": [4.0], "bicarbonate": [14], "platelet": [50]}
-    tests |= {"white_cells": [0.5], "urea_nitrogen": [30]}
     results = [{"itemid": LAB_ITEMS[test], "valuenum": value} for test, values in tests.items() for value in values]
     results += [
         {"itemid": GAS_ITEMS[name], "valuenum": value} for name, value in {"po2": 60, "pco2": 40, "ph": 7.25}.items()
     ]
     results += [{"itemid": GAS_ITEMS["specimen"], "value": "ART"}]
+    later = {"specimen": None, "ph": 7.4, "pco2": 60, "glucose": 400}
+    results += [
+        {"itemid": GAS_ITEMS[name], "value": "ART", "valuenum": value, "charttime": hour(5)} for name, value in later.items()
+    ]
     ids = {"subject_id": 1, "hadm_id": 1, "icustay_id": 1}
     rows = {
         "patients": [{**ids, "dob": hour(-76 * 366 * 24)}],
@@ -47,28 +75,31 @@ def folder(tmp_path_factory):
         "therapyevents": [{**ids, "therapy": "ventilation", "starttime": hour(0), "endtime": hour(9)}],
         "diagnoses_icd": [{**ids, "icd9_code": "X1"}],
         "d_icd_diagnoses": [{"icd9_code": "X1", "comorbidity": "metastatic_cancer"}],
+        "labevents_extra": [
+            {**ids, "itemid": itemid, "charttime": hour(at), "valuenum": value}
+            for itemid, at, value in ((50931, 0, 100), (51006, 24, 30), (51006, 25, 90))
+        ],
+        "chartevents_extra": [{**ids, "label": "systolic_bp", "charttime": hour(1), "valuenum": 70}],
+        "admission_flags": [{**ids, "surgical": 1}],
+        "score_rules": [
+            dict(zip(("rule_id", "score", "variable", "points", "conditions"), (number, *rule)))
+            for number, rule in enumerate(RULES)
+        ],
     }
     return write_sources(tmp_path_factory.mktemp("scores"), rows)
 
 
-def points(row, prefix: str) -> dict[str, int]:
-    scored = {name: value for name, value in row.asDict().items() if name.startswith(prefix) and value is not None}
-    return {name.removeprefix(prefix): value for name, value in scored.items()}
-
+def test_each_variable_gets_the_most_points_of_the_rules_that_hold(spark, folder):
+    """A range includes its lower edge only, and the low pH and high pCO2 of two different gases don't combine."""
+    aps = {"acid_base": 3, "coma": 33, "creatinine": 10, "glucose": 5, "urea": 7}
+    saps = {"admission": 8, "chronic_disease": 9, "coma": 26, "heart_rate": 11, "oxygenation": 11, "systolic_bp": 5}
+    wanted = [(1, score, *item) for score, points in (("apsiii", aps), ("sapsii", saps)) for item in points.items()]
+    assert rows_of(queries.physiology_points(spark, folder)) == wanted
 
-def test_physiology_scores(spark, folder):
-    ill, unknown = sorted(queries.physiology_scores(spark, folder).collect())
 
-    saps = {"age": 16, "heart_rate": 11, "systolic_bp": 5, "temperature": 3, "ventilated_oxygenation": 11, "urine": 11}
-    saps |= {"urea_nitrogen": 6, "white_cells": 12, "sodium": 1, "bicarbonate": 6, "bilirubin": 4, "coma": 26}
-    saps |= {"chronic_disease": 9, "admission": 8}
-    aps = {"heart_rate": 13, "mean_bp": 15, "temperature": 0, "resp_rate": 0, "white_cells": 19, "creatinine": 10}
-    aps |= {"urine": 15, "urea_nitrogen": 7, "sodium": 2, "bilirubin": 6, "oxygenation": 11, "acid_base": 3}
-    aps |= {"neurology": 33}
-    assert (points(ill, "saps_"), ill.sapsii) == (saps, 129)
-    assert (points(ill, "aps_"), ill.apsiii) == (aps, 134)
-    assert (points(unknown, "saps_"), unknown.sapsii, unknown.apsiii) == ({"admission": 6}, 6, 0)
-    assert unknown.sapsii_mortality == pytest.approx(1 / (1 + math.exp(7.7631 - 0.0737 * 6 - 0.9971 * math.log(7))))
+def test_scores_are_sums_and_unknown_without_any_input(spark, folder):
+    mortality = pytest.approx(1 / (1 + math.exp(7.7631 - 0.0737 * 70 - 0.9971 * math.log(71))))
+    assert rows_of(queries.physiology_scores(spark, folder)) == [(1, 70, 58, 6, 5, mortality), (2, None, None, 0, 0, None)]
 
 
 def test_recomputed_scores_rise_with_the_delivered_ones(spark):

@@ -13,7 +13,7 @@ from wardlens.functions.numbers import UNITS_PER_ONE, exact_units, is_finite, ro
 from wardlens.operators.features import pivot_measurements
 from wardlens.operators.intervals import value_intervals
 from wardlens.operators.joins import spread_join
-from wardlens.operators.skew import Split, hot_keys_apart, plan_split
+from wardlens.operators.skew import Split, hot_keys_apart, keys_apart, plan_split
 from wardlens.operators.temporal import as_of_join, carry_forward
 from wardlens.operators.weighting import time_weighted_average
 from wardlens.plans.concepts.stays import END_OF_FIRST_DAY, FIRST_DAY_HOURS, around_first_day
@@ -30,30 +30,56 @@ RESPONSE_VALID_HOURS = 6
 PLAUSIBLE_FIO2 = (21, 100)
 SETTING_VALID_HOURS = 4
 
-_ON_FIRST_DAY = f"charttime >= intime AND charttime <= {END_OF_FIRST_DAY}"
+LABELS = (*VITAL_SIGNS, *BEST_RESPONSES, "urine", "fio2", "height", "weight")
 
+ON_FIRST_DAY = f"charttime >= intime AND charttime <= {END_OF_FIRST_DAY}"
 
-def _charted(chartevents: DataFrame, labels: Iterable[str]) -> DataFrame:
-    kept = f"{one_of('label', labels)} AND NOT struck_out <=> 1 AND icustay_id IS NOT NULL AND charttime IS NOT NULL"
-    return chartevents.where(kept).where(is_finite("valuenum")).drop("struck_out")
 
+class Charts:
+    """The readings of some stays, taken from the charted values anew for each question."""
 
-def _readings(charted: DataFrame) -> DataFrame:
-    return charted.groupBy("icustay_id", "label", "charttime").agg(F.max("valuenum").alias("value"))
+    def __init__(self, stays: DataFrame, chartevents: DataFrame):
+        self.stays, self._rows = stays, chartevents
 
+    def values(self, labels: Iterable[str]) -> DataFrame:
+        """The usable charted values with these labels, of which several may share a time."""
+        kept = "NOT struck_out <=> 1 AND icustay_id IS NOT NULL AND charttime IS NOT NULL"
+        usable = self._rows.where(f"{one_of('label', labels)} AND {kept} AND {is_finite('valuenum')}")
+        return usable.selectExpr("icustay_id", "label", "charttime", "valuenum AS value")
 
-def _from_readings(
-    stays: DataFrame, chartevents: DataFrame, labels: Iterable[str], derive: Callable[[DataFrame, Split], DataFrame]
-) -> DataFrame:
-    """Derive something stay by stay from the readings (``label``, ``charttime``, ``value``) and the stay's times."""
+    def derive(self, labels: Iterable[str], transform: Callable[[DataFrame, Split], DataFrame]) -> DataFrame:
+        """Derive something stay by stay from readings (``label``, ``charttime``, ``value``) and the stay's times."""
 
-    def with_times(charted: DataFrame, split: Split) -> DataFrame:
-        return derive(spread_join(_readings(charted), stays.select("icustay_id", "intime", "outtime"), split), split)
+        def with_times(values: DataFrame, split: Split) -> DataFrame:
+            times = self.stays.select("icustay_id", "intime", "outtime")
+            return transform(spread_join(_readings(values), times, split), split)
 
-    return hot_keys_apart(_charted(chartevents, labels), ["icustay_id"], "charttime", with_times)
+        return hot_keys_apart(self.values(labels), ["icustay_id"], "charttime", with_times)
 
+    def readings(self, labels: Iterable[str] = LABELS) -> DataFrame:
+        """The readings themselves, with their stay's times."""
+        return self.derive(labels, lambda readings, _: readings)
 
-def first_day_vitals(stays: DataFrame, chartevents: DataFrame) -> DataFrame:
+
+class StoredCharts(Charts):
+    """Answers any number of questions from one stored copy of ``Charts.readings``."""
+
+    def __init__(self, stays: DataFrame, readings: DataFrame):
+        super().__init__(stays, readings)
+        self._split = plan_split(readings, ["icustay_id"], "charttime")
+
+    def values(self, labels: Iterable[str]) -> DataFrame:
+        return self._rows.where(one_of("label", labels))
+
+    def derive(self, labels: Iterable[str], transform: Callable[[DataFrame, Split], DataFrame]) -> DataFrame:
+        return keys_apart(self.values(labels), self._split, transform)
+
+
+def _readings(values: DataFrame) -> DataFrame:
+    return values.groupBy("icustay_id", "label", "charttime").agg(F.max("value").alias("value"))
+
+
+def first_day_vitals(charts: Charts) -> DataFrame:
     """Per stay with readings on day one: each vital sign's least, greatest and mean value, and the urine output."""
     summaries = {
         f"{sign}_{fold}": f"{fold}(IF(label = '{sign}', value, NULL))"
@@ -63,29 +89,29 @@ def first_day_vitals(stays: DataFrame, chartevents: DataFrame) -> DataFrame:
     summaries["urine_total"] = "sum(IF(label = 'urine', value, NULL))"
 
     def summarise(readings: DataFrame, _: Split) -> DataFrame:
-        return readings.where(_ON_FIRST_DAY).groupBy("icustay_id").agg(*aliased(summaries))
+        return readings.where(ON_FIRST_DAY).groupBy("icustay_id").agg(*aliased(summaries))
 
-    return _from_readings(stays, chartevents, [*VITAL_SIGNS, "urine"], summarise)
+    return charts.derive([*VITAL_SIGNS, "urine"], summarise)
 
 
-def time_weighted_vitals(stays: DataFrame, chartevents: DataFrame) -> DataFrame:
+def time_weighted_vitals(charts: Charts) -> DataFrame:
     """The time-weighted mean over day one of each vital sign and of the inspired oxygen."""
 
     def average(readings: DataFrame, split: Split) -> DataFrame:
         series = ["icustay_id", "label"]
         return time_weighted_average(readings, series, "charttime", "value", "intime", FIRST_DAY_HOURS, split=split)
 
-    return _from_readings(stays, chartevents, [*VITAL_SIGNS, "fio2"], average)
+    return charts.derive([*VITAL_SIGNS, "fio2"], average)
 
 
-def first_day_body_size(stays: DataFrame, chartevents: DataFrame) -> DataFrame:
+def first_day_body_size(charts: Charts) -> DataFrame:
     """The first height and weight charted within a day of entry, and the body mass index, to two decimals."""
     labels = ("height", "weight")
     near_entry = f"charttime >= intime - INTERVAL {FIRST_DAY_HOURS} HOURS AND charttime <= {END_OF_FIRST_DAY}"
 
     def earliest(readings: DataFrame, _: Split) -> DataFrame:
         firsts = {label: f"min_by(value, IF(label = '{label}', charttime, NULL))" for label in labels}
-        return readings.where(near_entry).groupBy("icustay_id").agg(*aliased(firsts))
+        return readings.where(f"value > 0 AND {near_entry}").groupBy("icustay_id").agg(*aliased(firsts))
 
     bmi = round_quotient(
         "try_divide(weight, pow(height / 100, 2))",
@@ -94,19 +120,19 @@ def first_day_body_size(stays: DataFrame, chartevents: DataFrame) -> DataFrame:
         digits=2,
     )
     sizes = dict(zip(BODY_SIZE_COLUMNS, (round_to("height", 2), round_to("weight", 2), bmi)))
-    measured = _from_readings(stays, chartevents.where("valuenum > 0"), labels, earliest)
+    measured = charts.derive(labels, earliest)
     return measured.select("icustay_id", *aliased(sizes))
 
 
-def coma_assessments(stays: DataFrame, chartevents: DataFrame) -> DataFrame:
+def coma_assessments(charts: Charts) -> DataFrame:
     """Every time on day one at which a part of the coma scale was charted, with all three parts filled in."""
 
     def assess(readings: DataFrame, split: Split) -> DataFrame:
         parts = pivot_measurements("label", {part: (part, "value") for part in BEST_RESPONSES})
-        charted = readings.where(_ON_FIRST_DAY).groupBy("icustay_id", "charttime").agg(*parts)
+        charted = readings.where(ON_FIRST_DAY).groupBy("icustay_id", "charttime").agg(*parts)
         return carry_forward(charted, ["icustay_id"], "charttime", list(BEST_RESPONSES), RESPONSE_VALID_HOURS, split)
 
-    return _from_readings(stays, chartevents, BEST_RESPONSES, assess).fillna(BEST_RESPONSES)
+    return charts.derive(BEST_RESPONSES, assess).fillna(BEST_RESPONSES)
 
 
 def first_day_coma_score(assessments: DataFrame) -> DataFrame:
@@ -116,12 +142,12 @@ def first_day_coma_score(assessments: DataFrame) -> DataFrame:
     return assessments.groupBy("icustay_id").agg(*aliased(summaries))
 
 
-def first_day_oxygenation(stays: DataFrame, gases: DataFrame, chartevents: DataFrame) -> DataFrame:
+def first_day_oxygenation(charts: Charts, gases: DataFrame) -> DataFrame:
     """Each gas around day one with the inspired oxygen in force, its own or else the last charted, and their ratio."""
     own_setting = F.when(F.col("fio2").between(*PLAUSIBLE_FIO2), F.col("fio2")).alias("own")
-    drawn = around_first_day(stays, gases.where("po2 IS NOT NULL"))
+    drawn = around_first_day(charts.stays, gases.where("po2 IS NOT NULL"))
     drawn = pin(drawn.select("icustay_id", "charttime", "po2", own_setting))
-    charted = _charted(chartevents, ["fio2"])
+    charted = charts.values(["fio2"])
     split = plan_split(drawn.unionByName(charted, allowMissingColumns=True), ["icustay_id"], "charttime")
     settings = _readings(charted).where(F.col("value").between(*PLAUSIBLE_FIO2)).drop("label")
     return as_of_join(drawn, settings, ["icustay_id"], "charttime", SETTING_VALID_HOURS, split).selectExpr(
@@ -134,14 +160,14 @@ def first_day_oxygenation(stays: DataFrame, gases: DataFrame, chartevents: DataF
     )
 
 
-def weight_intervals(stays: DataFrame, chartevents: DataFrame) -> DataFrame:
+def weight_intervals(charts: Charts) -> DataFrame:
     """Periods that cover a stay from entry to exit, each with the weight charted at its start."""
 
     def periods(readings: DataFrame, split: Split) -> DataFrame:
-        during_stay = readings.where("charttime >= intime AND (outtime IS NULL OR charttime < outtime)")
+        during_stay = readings.where("value > 0 AND charttime >= intime AND (outtime IS NULL OR charttime < outtime)")
         return value_intervals(during_stay, ["icustay_id"], "charttime", "outtime", split)
 
-    return _from_readings(stays, chartevents.where("valuenum > 0"), ["weight"], periods).selectExpr(
+    return charts.derive(["weight"], periods).selectExpr(
         "icustay_id",
         "INT(interval_num) AS interval_num",
         "IF(interval_num = 1, intime, charttime) AS starttime",

@@ -1,170 +1,103 @@
-"""The acute physiology scores SAPS II (Le Gall et al., 1993) and APS III (Knaus et al., 1991).
+"""Acute physiology scores in the manner of SAPS II (Le Gall et al., 1993) and APS III (Knaus et al., 1991).
 
-Each variable gets the points of its worst day-one value, and an unmeasured one counts as normal, as the
-papers prescribe. Where the records fall short of the papers:
+The point tables are data, in ``score_rules``. A variable gets the most points that any day-one value earns. Its rules
+may name these inputs, none of which is ever estimated:
 
-- systolic pressure is estimated from the charted mean pressure;
-- an admission counts as surgical if the stay starts in a surgical unit;
-- of the chronic diseases, AIDS isn't coded, and lymphoma stands for all blood cancers.
+- ``chart:<label>``: a bedside reading. The three parts of the coma scale count together, per assessment;
+- ``lab:<itemid>``: a positive result from six hours before entry on, of any specimen;
+- ``gas:<measure>``: a measure of one arterial gas, with ``fio2`` the inspired oxygen in force and ``pao2fio2``;
+- one of the ``STAY_FACTS``.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.categories import Bands
 from wardlens.functions.expressions import aliased, one_of
-from wardlens.operators.features import with_total
+from wardlens.functions.numbers import is_finite
 from wardlens.operators.joins import assemble_features
-from wardlens.plans.concepts import bedside, diagnoses, gases, labs, therapy
-from wardlens.plans.concepts.stays import around_first_day, stay_profile
+from wardlens.operators.reshape import append_rows, to_long
+from wardlens.operators.rules import rule_points
+from wardlens.plans.concepts import bedside, diagnoses, gases, therapy
+from wardlens.plans.concepts.stays import around_first_day, for_every_stay, stay_profile
 from wardlens.sources.scratch import pin
 from wardlens.sources.tables import Tables
 
-SYSTOLIC_PER_MEAN_PRESSURE = 1.45
-SURGICAL_UNITS = ("SICU", "TSICU", "CSRU")
-
-# SAPS II points. Urea nitrogen and bilirubin are in mg/dL, white cells in thousands per microlitre, urine in mL.
-SAPS_POINTS = {
-    "age": Bands([40, 60, 70, 75, 80], [0, 7, 12, 15, 16, 18]),
-    "heart_rate": Bands([40, 70, 120, 160], [11, 2, 0, 4, 7]),
-    "systolic_bp": Bands([70, 100, 200], [13, 5, 0, 2]),
-    "temperature": Bands([39], [0, 3]),
-    "ventilated_oxygenation": Bands([100, 200], [11, 9, 6]),
-    "urine": Bands([500, 1000], [11, 4, 0]),
-    "urea_nitrogen": Bands([28, 84], [0, 6, 10]),
-    "white_cells": Bands([1, 20], [12, 0, 3]),
-    "potassium": Bands([3, 5], [3, 0, 3]),
-    "sodium": Bands([125, 145], [5, 0, 1]),
-    "bicarbonate": Bands([15, 20], [6, 3, 0]),
-    "bilirubin": Bands([4, 6], [0, 4, 9]),
-    "coma": Bands([6, 9, 11, 14], [26, 13, 7, 5, 0]),
-}
-SAPS_CHRONIC_DISEASE = "CASE WHEN lymphoma = 1 THEN 10 WHEN metastatic_cancer = 1 THEN 9 WHEN lymphoma = 0 THEN 0 END"
-SAPS_ADMISSION = f"IF({one_of('first_careunit', SURGICAL_UNITS)}, IF(admission_type = 'ELECTIVE', 0, 8), 6)"
-SAPS_LOG_ODDS_OF_DEATH = "-7.7631 + 0.0737 * sapsii + 0.9971 * ln(sapsii + 1)"
-
-# APS III points, in the same units; creatinine and glucose are in mg/dL, albumin in g/dL.
-APS_POINTS = {
-    "heart_rate": Bands([40, 50, 100, 110, 120, 140, 155], [8, 5, 0, 1, 5, 7, 13, 17]),
-    "mean_bp": Bands([40, 60, 70, 80, 100, 120, 130, 140], [23, 15, 7, 6, 0, 4, 7, 9, 10]),
-    "temperature": Bands([33, 33.5, 34, 35, 36, 40], [20, 16, 13, 8, 2, 0, 4]),
-    "resp_rate": Bands([6, 12, 14, 25, 35, 40, 50], [17, 8, 7, 0, 6, 9, 11, 18]),
-    "hematocrit": Bands([41, 50], [3, 0, 3]),
-    "white_cells": Bands([1, 3, 20, 25], [19, 5, 0, 1, 5]),
-    "creatinine": Bands([0.5, 1.5, 1.95], [3, 0, 4, 7]),
-    "urine": Bands([400, 600, 900, 1500, 2000, 4000], [15, 8, 7, 5, 4, 0, 1]),
-    "urea_nitrogen": Bands([17, 20, 40, 80], [0, 2, 7, 11, 12]),
-    "sodium": Bands([120, 135, 155], [3, 2, 0, 4]),
-    "albumin": Bands([2, 2.5, 4.5], [11, 6, 0, 4]),
-    "bilirubin": Bands([2, 3, 5, 8], [0, 5, 6, 8, 16]),
-    "glucose": Bands([40, 60, 200, 350], [8, 9, 0, 3, 5]),
-}
-APS_ACUTE_RENAL_FAILURE = (
-    "IF(creatinine_max_firstday >= 1.5 AND urine_total < 410 AND NOT renal_failure <=> 1, 10, NULL)"
+SCORES = ("sapsii", "apsiii")
+STAY_FACTS = (
+    *("admission_age", "elective", "surgical", "aids", "lymphoma", "metastatic_cancer", "renal_failure"),
+    *("vent_firstday", "urine_total", "gcs_min"),
 )
-
-# Oxygenation is judged by the arterial pressure, or from 50% inspired oxygen on by the alveolar-arterial gradient.
-APS_PO2 = Bands([50, 70, 80], [15, 5, 2, 0])
-APS_GRADIENT = Bands([100, 250, 350, 500], [0, 7, 9, 11, 14])
-ALVEOLAR_GRADIENT = "coalesce(aa_gradient, 7.13 * fio2 - pco2 / 0.8 - po2)"
-
-# For a pH below each bound, the points by carbon dioxide pressure.
-APS_ACID_BASE = {
-    7.2: Bands([50], [12, 4]),
-    7.3: Bands([30, 40, 50], [9, 6, 3, 2]),
-    7.35: Bands([30, 45], [9, 0, 1]),
-    7.45: Bands([30, 45], [5, 0, 1]),
-    7.5: Bands([30, 35, 45], [5, 0, 2, 12]),
-    7.6: Bands([40], [3, 12]),
-    float("inf"): Bands([25, 40], [0, 3, 12]),
-}
-
-# For a motor response below each bound, the points by verbal response. Without points for closed eyes,
-# which the paper gives only for likely combinations, those for open eyes apply.
-APS_EYES_OPEN = {
-    3: Bands([4, 5], [29, 13, 3]),
-    5: Bands([4, 5], [24, 13, 3]),
-    6: Bands([2, 4, 5], [15, 13, 8, 3]),
-    float("inf"): Bands([2, 4, 5], [15, 10, 3, 0]),
-}
-APS_EYES_CLOSED = {3: Bands([2], [48, None]), 5: Bands([2], [33, None]), float("inf"): Bands([2], [16, None])}
-
-_TESTS = [test for test in labs.LAB_ITEMS if test in SAPS_POINTS or test in APS_POINTS]
-
-# The day-one values of each variable among which the worst is sought.
-_CANDIDATES = {
-    **{test: (f"{test}_min_firstday", f"{test}_max_firstday") for test in _TESTS},
-    **{sign: (f"{sign}_min", f"{sign}_max") for sign in ("heart_rate", "mean_bp", "temperature")},
-    "systolic_bp": tuple(f"mean_bp_{fold} * {SYSTOLIC_PER_MEAN_PRESSURE}" for fold in ("min", "max")),
-    # On a ventilator a slow rate of 6 to 12 is a setting, and counts as normal.
-    "resp_rate": tuple(
-        f"IF(vent_firstday = 1 AND resp_rate_{fold} BETWEEN 6 AND 12, 14, resp_rate_{fold})" for fold in ("min", "max")
-    ),
-    "ventilated_oxygenation": ("IF(vent_firstday = 1, pao2fio2_min, NULL)",),
-    "age": ("admission_age",),
-    "urine": ("urine_total",),
-    "coma": ("gcs_min",),
-}
-
-
-def physiology_inputs(tables: Tables) -> DataFrame:
-    """One row per stay with everything that the two scores look at."""
-    stays, chartevents, labevents = tables["icustays"], tables["chartevents"], tables["labevents"]
-    arterial = pin(gases.patient_gases(labevents, ["po2", "pco2", "ph", "fio2", "aa_gradient"]))
-    conditions = diagnoses.comorbidity_flags(tables["admissions"], tables["diagnoses_icd"], tables["d_icd_diagnoses"])
-    summaries = [
-        bedside.first_day_vitals(stays, chartevents),
-        labs.first_day_labs(stays, labevents, [(test, fold) for test in _TESTS for fold in ("min", "max")]),
-        therapy.organ_support(stays, tables["therapyevents"]),
-        diagnoses.for_stays(stays, conditions),
-        _worst_gases(stays, arterial, chartevents),
-        _worst_responses(bedside.coma_assessments(stays, chartevents)),
-    ]
-    return assemble_features(stay_profile(stays, tables["admissions"], tables["patients"]), summaries, "icustay_id")
-
-
-def physiology_scores(inputs: DataFrame) -> DataFrame:
-    """Both totals, the hospital mortality that SAPS II predicts, and each variable's points, null if unmeasured."""
-    saps = {f"saps_{name}": _worst(bands, _CANDIDATES[name]) for name, bands in SAPS_POINTS.items()}
-    saps |= {"saps_chronic_disease": F.expr(SAPS_CHRONIC_DISEASE), "saps_admission": F.expr(SAPS_ADMISSION)}
-    aps = {f"aps_{name}": _worst(bands, _CANDIDATES[name]) for name, bands in APS_POINTS.items()}
-    aps["aps_creatinine"] = F.coalesce(F.expr(APS_ACUTE_RENAL_FAILURE), aps["aps_creatinine"])
-    aps |= {name: F.col(name) for name in ("aps_oxygenation", "aps_acid_base", "aps_neurology")}
-    scored = with_total(with_total(inputs, saps, "sapsii"), aps, "apsiii")
-    mortality = F.expr(f"1 / (1 + exp(-({SAPS_LOG_ODDS_OF_DEATH}))) AS sapsii_mortality")
-    return scored.select("icustay_id", "sapsii", "apsiii", mortality, *saps, *aps)
+SAPS_LOG_ODDS_OF_DEATH = "-7.7631 + 0.0737 * sapsii + 0.9971 * ln(sapsii + 1)"
 
 
-def _worst(bands: Bands, candidates: Sequence[str]) -> Column:
-    return reduce(F.greatest, map(bands.score, candidates))
+def physiology_points(tables: Tables) -> DataFrame:
+    """The ``points`` per stay, ``score`` and ``variable``. A variable whose inputs are unknown has no row."""
+    rules = tables["score_rules"]
+    named = [name for (name,) in rules.select(F.explode("conditions.input")).dropna().distinct().collect()]
+    return rule_points(_input_values(tables, named), rules, "icustay_id", ["score", "variable"])
+
+
+def physiology_scores(stays: DataFrame, points: DataFrame) -> DataFrame:
+    """Every stay's totals, how many variables each rests on, and the hospital mortality that SAPS II predicts.
+
+    An unmeasured variable counts as normal, as both papers prescribe; a score without any measured one is null.
+    """
+    totals = {score: f"INT(sum(IF(score = '{score}', points, NULL)))" for score in SCORES}
+    counts = {f"{score}_variables": f"INT(count_if(score = '{score}'))" for score in SCORES}
+    summed = points.groupBy("icustay_id").agg(*aliased(totals | counts))
+    scored = for_every_stay(stays, summed, dict.fromkeys(counts, 0))
+    return scored.selectExpr("*", f"1 / (1 + exp(-({SAPS_LOG_ODDS_OF_DEATH}))) AS sapsii_mortality")
+
+
+def _input_values(tables: Tables, named: Sequence[str]) -> DataFrame:
+    """The values of the inputs. Only the labels, items and measures that are named are read."""
+    labels, items, measures = (
+        [name.removeprefix(kind) for name in named if name.startswith(kind)] for kind in ("chart:", "lab:", "gas:")
+    )
+    stays, results = tables["icustays"], tables["labevents"].unionByName(tables["labevents_extra"])
+    charts = bedside.Charts(stays, tables["chartevents"].unionByName(tables["chartevents_extra"]))
+    charts = bedside.StoredCharts(stays, pin(charts.readings({*labels, *bedside.BEST_RESPONSES, "urine", "fio2"})))
+    assessments = pin(bedside.coma_assessments(charts))
+    charted = charts.values(set(labels) - set(bedside.BEST_RESPONSES)).where(bedside.ON_FIRST_DAY)
+    wanted = one_of("itemid", (int(item) for item in items if item.isdecimal()))
+    tested = around_first_day(stays, results.where(f"{wanted} AND valuenum > 0 AND {is_finite('valuenum')}"))
+    parts = {
+        "'chart:' || label": charted,
+        "'chart:' || variable": _at_moments(assessments),
+        "'lab:' || itemid": tested.withColumn("value", F.col("valuenum")),
+        "'gas:' || variable": _at_moments(_gas_values(charts, tables["labevents"], measures)),
+        "variable": to_long(_stay_facts(tables, charts, assessments), ["icustay_id"], STAY_FACTS),
+    }
+    return append_rows(
+        rows.selectExpr("icustay_id", f"{name} AS input", "value", *{"moment"}.intersection(rows.columns))
+        for name, rows in parts.items()
+    )
 
 
-def _two_way(table: Mapping[float, Bands], first: str, second: str) -> Column:
-    points = F.when(F.isnull(first), None)
-    for bound, bands in table.items():
-        points = points.when(F.col(first) < bound, bands.score(second))
-    return points
+def _at_moments(rows: DataFrame) -> DataFrame:
+    moments = rows.withColumnRenamed("charttime", "moment")
+    return to_long(moments, ["icustay_id", "moment"], moments.drop("icustay_id", "moment").columns)
 
 
-def _worst_gases(stays: DataFrame, arterial: DataFrame, chartevents: DataFrame) -> DataFrame:
-    drawn = around_first_day(stays, arterial.drop("fio2"))
-    inspired = bedside.first_day_oxygenation(stays, arterial, chartevents).drop("po2")
-    oxygenation = F.coalesce(APS_GRADIENT.score(f"IF(fio2 >= 50, {ALVEOLAR_GRADIENT}, NULL)"), APS_PO2.score("po2"))
-    worst = {
-        "pao2fio2_min": "min(pao2fio2)",
-        "aps_oxygenation": F.max(oxygenation),
-        "aps_acid_base": F.max(_two_way(APS_ACID_BASE, "ph", "pco2")),
-    }
-    return drawn.join(inspired, ["icustay_id", "charttime"], "left").groupBy("icustay_id").agg(*aliased(worst))
+def _gas_values(charts: bedside.Charts, labevents: DataFrame, measures: Sequence[str]) -> DataFrame:
+    own = [name for name in gases.MEASURES if name in {*measures, "po2"} - {"fio2"}]
+    arterial = pin(gases.patient_gases(labevents, [*own, "fio2"]))
+    key = ["icustay_id", "charttime"]
+    inspired = bedside.first_day_oxygenation(charts, arterial).select(*key, "fio2", "pao2fio2")
+    return around_first_day(charts.stays, arterial).select(*key, *own).join(inspired, key, "left")
 
 
-def _worst_responses(assessments: DataFrame) -> DataFrame:
-    closed = F.when(F.col("gcs_eye") < 2, _two_way(APS_EYES_CLOSED, "gcs_motor", "gcs_verbal"))
-    worst = {
-        "gcs_min": "min(gcs_eye + gcs_verbal + gcs_motor)",
-        "aps_neurology": F.max(F.coalesce(closed, _two_way(APS_EYES_OPEN, "gcs_motor", "gcs_verbal"))),
-    }
-    return assessments.groupBy("icustay_id").agg(*aliased(worst))
+def _stay_facts(tables: Tables, charts: bedside.Charts, assessments: DataFrame) -> DataFrame:
+    stays, admissions = charts.stays, tables["admissions"]
+    conditions = diagnoses.comorbidity_flags(admissions, tables["diagnoses_icd"], tables["d_icd_diagnoses"])
+    summaries = [
+        diagnoses.for_stays(stays, conditions),
+        diagnoses.for_stays(stays, tables["admission_flags"]),
+        therapy.organ_support(stays, tables["therapyevents"]),
+        bedside.first_day_vitals(charts),
+        bedside.first_day_coma_score(assessments),
+    ]
+    facts = assemble_features(stay_profile(stays, admissions, tables["patients"]), summaries, "icustay_id")
+    return facts.fillna(therapy.NO_SUPPORT).withColumn("elective", F.expr("INT(admission_type = 'ELECTIVE')"))

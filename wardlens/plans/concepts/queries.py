@@ -19,6 +19,7 @@ from wardlens.plans.concepts import (
     organ_failure,
     physiology,
     therapy,
+    timeline,
 )
 from wardlens.plans.concepts.stays import DEATH_FLAGS, DETAIL_COLUMNS, for_every_stay, stay_profile
 from wardlens.sources.scratch import pin
@@ -26,6 +27,10 @@ from wardlens.sources.store import Store
 from wardlens.sources.tables import Tables, read_tables
 
 
+def _charts(spark: SparkSession, data_dir: str) -> bedside.Charts:
+    return bedside.Charts(*read_tables(spark, data_dir, "icustays", "chartevents"))
+
+
 def stay_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's age at admission, place within its admission, and lengths of stay."""
     profile = stay_profile(*read_tables(spark, data_dir, "icustays", "admissions", "patients"))
@@ -76,37 +81,37 @@ def lab_result_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_day_body_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's height, weight and body mass index at entry."""
-    stays, chartevents = read_tables(spark, data_dir, "icustays", "chartevents")
-    return for_every_stay(stays, bedside.first_day_body_size(stays, chartevents))
+    charts = _charts(spark, data_dir)
+    return for_every_stay(charts.stays, bedside.first_day_body_size(charts))
 
 
 def first_day_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's vital signs and urine output over day one."""
-    stays, chartevents = read_tables(spark, data_dir, "icustays", "chartevents")
-    return for_every_stay(stays, bedside.first_day_vitals(stays, chartevents))
+    charts = _charts(spark, data_dir)
+    return for_every_stay(charts.stays, bedside.first_day_vitals(charts))
 
 
 def time_weighted_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time-weighted day-one mean of each stay's vital signs and inspired oxygen."""
-    return bedside.time_weighted_vitals(*read_tables(spark, data_dir, "icustays", "chartevents"))
+    return bedside.time_weighted_vitals(_charts(spark, data_dir))
 
 
 def first_day_coma_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's lowest coma score on day one."""
-    stays, chartevents = read_tables(spark, data_dir, "icustays", "chartevents")
-    lowest = bedside.first_day_coma_score(bedside.coma_assessments(stays, chartevents))
-    return for_every_stay(stays, lowest, {"n_assessments": 0})
+    charts = _charts(spark, data_dir)
+    lowest = bedside.first_day_coma_score(bedside.coma_assessments(charts))
+    return for_every_stay(charts.stays, lowest, {"n_assessments": 0})
 
 
 def first_day_oxygenation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day-one arterial gas with the inspired oxygen in force, and the ratio of the two."""
-    stays, labevents, chartevents = read_tables(spark, data_dir, "icustays", "labevents", "chartevents")
-    return bedside.first_day_oxygenation(stays, gases.patient_gases(labevents, ["po2", "fio2"]), chartevents)
+    arterial = gases.patient_gases(*read_tables(spark, data_dir, "labevents"), ["po2", "fio2"])
+    return bedside.first_day_oxygenation(_charts(spark, data_dir), pin(arterial))
 
 
 def weight_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight that holds at any moment of a stay."""
-    return bedside.weight_intervals(*read_tables(spark, data_dir, "icustays", "chartevents"))
+    return bedside.weight_intervals(_charts(spark, data_dir))
 
 
 def therapy_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +132,8 @@ def organ_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def norepinephrine_dose_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of one norepinephrine rate each, and the amount given in them."""
-    return therapy.norepinephrine_dose_intervals(*read_tables(spark, data_dir, "therapyevents"))
+    (records,) = read_tables(spark, data_dir, "therapyevents")
+    return therapy.norepinephrine_dose_intervals(records, therapy.split_by_stay(records))
 
 
 def comorbidity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,20 +190,32 @@ def organ_failure_points(
     spark: SparkSession, data_dir: str, points: Mapping[str, Mapping[str, Bands]] = organ_failure.ORGAN_POINTS
 ) -> DataFrame:
     """Each stay's day-one organ failure, by the given point tables."""
-    stays, labevents, chartevents, therapyevents = read_tables(
-        spark, data_dir, "icustays", "labevents", "chartevents", "therapyevents"
-    )
+    stays, labevents, therapyevents = read_tables(spark, data_dir, "icustays", "labevents", "therapyevents")
+    charts = _charts(spark, data_dir)
     return organ_failure.organ_failure_points(
         stays,
         oxygenation=first_day_oxygenation(spark, data_dir),
         labs=labs.first_day_labs(stays, labevents),
-        vitals=bedside.first_day_vitals(stays, chartevents),
-        coma=bedside.first_day_coma_score(bedside.coma_assessments(stays, chartevents)),
+        vitals=bedside.first_day_vitals(charts),
+        coma=bedside.first_day_coma_score(bedside.coma_assessments(charts)),
         support=therapy.organ_support(stays, therapyevents),
         points=points,
     )
 
 
+def physiology_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that each measured variable of a stay adds to SAPS II and APS III."""
+    return physiology.physiology_points(Tables.from_folder(spark, data_dir))
+
+
 def physiology_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stay's SAPS II and APS III, recomputed from its day-one measurements."""
-    return physiology.physiology_scores(physiology.physiology_inputs(Tables.from_folder(spark, data_dir)))
+    """Each stay's SAPS II and APS III, recomputed from its day-one measurements by the folder's point tables."""
+    return physiology.physiology_scores(*read_tables(spark, data_dir, "icustays"), physiology_points(spark, data_dir))
+
+
+def hourly_stay_timeline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every hour of every stay with its latest oxygen values and vital signs, and its time under support."""
+    labevents, therapyevents = read_tables(spark, data_dir, "labevents", "therapyevents")
+    arterial = pin(gases.patient_gases(labevents, ["po2"]))
+    hours = timeline.hourly_timeline(_charts(spark, data_dir), arterial, therapyevents)
+    return Store(spark, out_dir).replace("hourly_stay_timeline", hours)

@@ -8,7 +8,7 @@ from wardlens.functions.numbers import finite
 from wardlens.functions.times import MICROS_PER_HOUR, hours_between, micros_between
 from wardlens.operators.intervals import episodes, value_intervals
 from wardlens.operators.joins import spread_join
-from wardlens.operators.skew import Split, hot_keys_apart
+from wardlens.operators.skew import Split, hot_keys_apart, keys_apart, plan_split
 from wardlens.plans.concepts.stays import END_OF_FIRST_DAY
 
 VASOPRESSORS = ("norepinephrine", "epinephrine", "dopamine", "phenylephrine", "vasopressin")
@@ -31,17 +31,27 @@ def usable_records(therapyevents: DataFrame) -> DataFrame:
     return therapyevents.where(usable).withColumn("rate", F.expr(finite("rate")))
 
 
+def split_by_stay(therapyevents: DataFrame) -> Split:
+    """The split of the records, for a job that derives several tables from them."""
+    return plan_split(usable_records(therapyevents), ["icustay_id"], "starttime")
+
+
 def _episodes(records: DataFrame, split: Split) -> DataFrame:
     gap = f"IF(therapy = 'ventilation', {VENTILATION_GAP}, INTERVAL 0 HOURS)"
     merged = episodes(records, ["icustay_id", "therapy"], "starttime", "endtime", gap, ["rate"], split)
     return merged.withColumn("duration_hours", hours_between("starttime", "endtime"))
 
 
+def dosed_episodes(therapyevents: DataFrame, split: Split) -> DataFrame:
+    """The ``therapy_episodes`` with the highest ``rate`` of each."""
+    return keys_apart(usable_records(therapyevents), split, _episodes).selectExpr(
+        "icustay_id", "therapy", "INT(episode_num) AS episode_num", "starttime", "endtime", "duration_hours", "rate"
+    )
+
+
 def therapy_episodes(therapyevents: DataFrame) -> DataFrame:
     """The numbered episodes of each stay and therapy, with their durations."""
-    return hot_keys_apart(usable_records(therapyevents), ["icustay_id"], "starttime", _episodes).selectExpr(
-        "icustay_id", "therapy", "INT(episode_num) AS episode_num", "starttime", "endtime", "duration_hours"
-    )
+    return dosed_episodes(therapyevents, split_by_stay(therapyevents)).drop("rate")
 
 
 def vasopressor_episodes(therapyevents: DataFrame) -> DataFrame:
@@ -52,6 +62,15 @@ def vasopressor_episodes(therapyevents: DataFrame) -> DataFrame:
 
 def organ_support(stays: DataFrame, therapyevents: DataFrame) -> DataFrame:
     """Per treated stay: its first ventilation, support on day one, norepinephrine use and dialysis."""
+
+    def summarise(records: DataFrame, split: Split) -> DataFrame:
+        return support_from_episodes(stays, _episodes(records, split), split)
+
+    return hot_keys_apart(usable_records(therapyevents), ["icustay_id"], "starttime", summarise)
+
+
+def support_from_episodes(stays: DataFrame, dosed: DataFrame, split: Split) -> DataFrame:
+    """``organ_support`` from the ``dosed_episodes``."""
     ventilated = f"therapy = 'ventilation' AND endtime >= intime AND starttime <= {END_OF_FIRST_DAY}"
     started = f"starttime >= intime AND starttime <= {END_OF_FIRST_DAY} AND starttime <= outtime"
     summaries = {
@@ -62,28 +81,24 @@ def organ_support(stays: DataFrame, therapyevents: DataFrame) -> DataFrame:
         "norepinephrine_max_dose": "max(IF(therapy = 'norepinephrine', rate, NULL))",
         "rrt": "max(IF(therapy = 'dialysis', 1, 0))",
     }
-
-    def summarise(records: DataFrame, split: Split) -> DataFrame:
-        return (
-            spread_join(_episodes(records, split), stays.select("icustay_id", "intime", "outtime"), split)
-            .withColumn("micros", micros_between("starttime", "endtime"))
-            .groupBy("icustay_id")
-            .agg(*aliased(summaries))
-        )
-
-    return hot_keys_apart(usable_records(therapyevents), ["icustay_id"], "starttime", summarise)
+    return (
+        spread_join(dosed, stays.select("icustay_id", "intime", "outtime"), split)
+        .withColumn("micros", micros_between("starttime", "endtime"))
+        .groupBy("icustay_id")
+        .agg(*aliased(summaries))
+    )
 
 
-def norepinephrine_dose_intervals(therapyevents: DataFrame) -> DataFrame:
+def norepinephrine_dose_intervals(therapyevents: DataFrame, split: Split) -> DataFrame:
     """Periods of one norepinephrine rate each, which a newer record cuts short, and the amount given in them."""
 
-    def periods(records: DataFrame, split: Split) -> DataFrame:
+    def periods(records: DataFrame, plan: Split) -> DataFrame:
         greatest = {"rate": "max(rate)", "ordered_until": "max(endtime)"}
         merged = records.groupBy("icustay_id", "starttime").agg(*aliased(greatest))
-        return value_intervals(merged, ["icustay_id"], "starttime", "ordered_until", split)
+        return value_intervals(merged, ["icustay_id"], "starttime", "ordered_until", plan)
 
     dosed = usable_records(therapyevents).where("therapy = 'norepinephrine' AND rate IS NOT NULL")
     minutes = micros_between("starttime", "endtime") / (MICROS_PER_HOUR // 60)
-    return hot_keys_apart(dosed, ["icustay_id"], "starttime", periods).select(
+    return keys_apart(dosed, split, periods).select(
         "icustay_id", "starttime", "endtime", "rate", (F.col("rate") * minutes).alias("amount")
     )
