@@ -210,6 +210,20 @@ class _Records:
                 route=self.usually("IV", "PO/NG", "iv", "IV ", None, odds=0.2),
             )
 
+    def loose_notes(self) -> None:
+        """Notes that repeat each other, or that only their date ties to a stay."""
+        for stay in self.tables["icustays"] * 4:
+            midnight = stay["intime"].replace(hour=0, minute=0)
+            self.add(
+                "noteevents",
+                row_id=next(self.ids),
+                subject_id=stay["subject_id"],
+                hadm_id=self.pick([stay["hadm_id"], None, None]),
+                chartdate=self.near(self.pick([midnight, stay["outtime"] or midnight]), (-24, 0, 0, 24)),
+                category=self.pick(["Nursing", None]),
+                text=self.pick(ODD_TEXTS[:5]),
+            )
+
 
 def awkward_records(patients: int = 400, seed: int = 0) -> dict[str, list[dict]]:
     """The rows of all source tables, in random order."""
@@ -223,4 +237,5 @@ def awkward_records(patients: int = 400, seed: int = 0) -> dict[str, list[dict]]
         records.patient(admissions=1, stays=2, bulk=25)
     for _ in range(patients):
         records.patient(records.usually(1, 0, 2, odds=0.2), records.usually(1, 0, 3, odds=0.15), bulk=1)
+    records.loose_notes()
     return {name: records.random.sample(rows, len(rows)) for name, rows in records.tables.items()}

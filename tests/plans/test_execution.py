@@ -4,13 +4,17 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.support import assert_same_rows, expected
 from wardlens.models import passes
 from wardlens.models.design import Formula
 from wardlens.models.logistic import logistic_regression
 from wardlens.plans.catalog import QUERIES
+from wardlens.plans.cohort.selection import select_cohorts
 from wardlens.session import settings_applied
+from wardlens.sources.store import Store
+from wardlens.sources.tables import Tables, read_tables
 
 
 @pytest.fixture
@@ -61,6 +65,18 @@ def test_tables_that_a_question_does_not_need_may_be_absent(spark, awkward_folde
     assert_same_rows(QUERIES["table_biology"](spark, str(tmp_path)), expected("table_biology", awkward_folder))
 
 
+def test_selection_reads_each_event_table_at_most_three_times(spark, awkward_folder, tmp_path):
+    scans = {name: spark.sparkContext.accumulator(0) for name in ("labevents", "chartevents", "therapyevents")}
+
+    def counted(name: str) -> DataFrame:
+        (table,), tally = read_tables(spark, awkward_folder, name), scans.get(name)
+        return table.mapInArrow(lambda batches: tally.add(1) or batches, table.schema) if tally else table
+
+    with Store(spark, tmp_path).commit("selection") as commit:
+        select_cohorts(Tables(spark, counted), commit)
+    assert {name: tally.value for name, tally in scans.items()} == {"labevents": 3, "chartevents": 2, "therapyevents": 3}
+
+
 def test_a_fit_survives_the_loss_of_its_cached_rows(spark, monkeypatch):
     rows, formulas = spark.range(500).selectExpr("id", "INT(id % 7 < id / 100) AS y"), {"y": Formula("y", ["id"])}
     undisturbed, evaluate = logistic_regression(rows, formulas)["y"], passes.ModelRows.evaluate

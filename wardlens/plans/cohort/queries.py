@@ -1,26 +1,37 @@
 """Cohort selection and exposure on a folder of source tables.
 
 A query with an ``out_dir`` stores its tables there, by default in a new folder under ``spark.checkpoint.dir``.
+An ``exclusion_file`` lists the patients to leave out, one id per line, in place of the chart reviews' verdicts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.plans.cohort import exposure, reviews, rules, selection, sensitivity
+from wardlens.plans.cohort import exposure, packets, reviews, rules, selection, sensitivity
 from wardlens.plans.cohort.columns import ANALYSIS_OVERVIEW, COHORT_OVERVIEW, FEATURE_COLUMNS, FEATURE_OVERVIEW, IDS
 from wardlens.plans.cohort.study import Study
 from wardlens.plans.concepts.gases import arterial_gases
+from wardlens.plans.ingest.snapshot import sql_query
 from wardlens.sources.loads import loads_by_size
 from wardlens.sources.scratch import pin
 from wardlens.sources.store import Store
 from wardlens.sources.tables import Tables, read_tables
+from wardlens.sources.text_files import write_csv
+
+SHOCK_OXYGEN_EXTRACT = """
+    SELECT icustay_id, charttime, STRING(charttime) AS charttime_text, po2
+    FROM sepsis_gases JOIN sepsis_cohort USING (icustay_id)
+    WHERE sepsis_cohort.flag_shock = 1 AND po2 IS NOT NULL AND charttime >= intime
+"""
 
 
-def cohort_selection_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cohort_selection_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, exclusion_file: str | None = None
+) -> DataFrame:
     """Store every table of cohort selection in one commit, and count the rows and stays of the main ones."""
     tables, store = Tables.from_folder(spark, data_dir), Store(spark, out_dir)
     tables.check()
     with store.commit("cohort_selection") as commit:
-        selection.select_cohorts(tables, commit)
+        selection.select_cohorts(tables, commit, exclusion_file)
     return store.read("cohort_selection_run")
 
 
@@ -47,6 +58,28 @@ def sepsis_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return cohort.select(*COHORT_OVERVIEW)
 
 
+def cohort_sql_extract(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, question: str = SHOCK_OXYGEN_EXTRACT
+) -> DataFrame:
+    """Store the septic stays and their gases, and answer SQL on them: by default, the oxygen pressures in shock."""
+    study, store = Study.from_folder(spark, data_dir), Store(spark, out_dir)
+    with store.commit("sepsis tables") as commit:
+        septic = commit.replace("sepsis_cohort", study.sepsis_cohort())
+        commit.replace("sepsis_gases", arterial_gases(septic, study.tables["labevents"], carry=["flag_shock"]))
+    return sql_query(store, question)
+
+
+def review_packets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the notes of each eligible septic-shock stay as one dossier, and export the stays that need a verdict."""
+    study = Study.from_folder(spark, data_dir)
+    stays = pin(study.shock_stays(packets.STAY_COLUMNS))
+    with Store(spark, out_dir).commit(packets.PACKET_TABLE) as commit:
+        gathered = packets.review_packets(stays, study.tables["noteevents"], study.reviews)
+        stored = commit.replace(packets.PACKET_TABLE, gathered)
+        write_csv(stored.where(packets.NEEDS_VERDICT).select(*IDS, "status"), commit.folder(packets.WORKLIST))
+    return stored
+
+
 def infection_source_template(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the blank form for recording the infection source of each eligible septic-shock stay."""
     template = reviews.source_template(Study.from_folder(spark, data_dir).features(IDS))
@@ -61,25 +94,29 @@ def review_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return store.read(reviews.CURRENT_TABLE)
 
 
-def shock_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def shock_cohort(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, exclusion_file: str | None = None
+) -> DataFrame:
     """Export the septic-shock stays of the patients who aren't on the exclusion list, and show the main columns."""
     store = Store(spark, out_dir)
-    _export_shock_cohort(Study.from_folder(spark, data_dir), store)
+    _export_shock_cohort(Study.from_folder(spark, data_dir), store, exclusion_file)
     return selection.read_exported_cohort(store, selection.SHOCK_EXPORT).select(*COHORT_OVERVIEW)
 
 
-def analysis_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def analysis_cohort(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, exclusion_file: str | None = None
+) -> DataFrame:
     """Export the shock cohort, run the exposure job on the export, and show the main columns of the saved cohort."""
     study, store = Study.from_folder(spark, data_dir), Store(spark, out_dir)
-    _export_shock_cohort(study, store)
+    _export_shock_cohort(study, store, exclusion_file)
     with store.commit("analysis_cohort") as commit:
         selection.save_analysis_cohort(store, commit, study.gases, "subject_id")
     return store.read("analysis_cohort").select(*ANALYSIS_OVERVIEW)
 
 
-def _export_shock_cohort(study: Study, store: Store) -> None:
+def _export_shock_cohort(study: Study, store: Store, exclusion_file: str | None) -> None:
     with store.commit("shock_cohort") as commit:
-        excluded = selection.keep_exclusion_list(commit, study.excluded_patients)
+        excluded = selection.keep_exclusion_list(commit, study.excluded_patients, exclusion_file)
         selection.export_cohort(commit, selection.SHOCK_EXPORT, study.shock_cohort(excluded=excluded))
 
 

@@ -1,11 +1,12 @@
 """The cohort selection job, which stores every derived table, and the exposure job, which follows it."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from wardlens.operators.joins import assemble_features, spread_join
-from wardlens.operators.kinds import declare_kinds
+from wardlens.operators.kinds import category_levels, declare_kinds
 from wardlens.operators.reshape import append_rows
 from wardlens.operators.skew import plan_split
 from wardlens.plans.cohort import exposure, reviews, rules
@@ -58,20 +59,19 @@ COHORT_TABLES = (
 Builders = Mapping[str, Callable[[], DataFrame]]
 
 
-def select_cohorts(tables: Tables, commit: Commit) -> None:
+def select_cohorts(tables: Tables, commit: Commit, exclusion_file: str | None = None) -> None:
     """Write the concepts, the feature table, both cohorts with their CSV exports, and the attrition funnel.
 
     Tables are written in waves. Those of one wave are built at the same time, from the stored copies of earlier ones.
+    The first condenses the large event tables, so that the concepts needn't read them again.
     """
     stays = tables["icustays"]
-    arterial = pin(gases.patient_gases(tables["labevents"], [*gas_history.HISTORY_MEASURES, "fio2"]))
-    stored = commit.replace_all(_concepts(tables, arterial))
-
-    groups = diagnoses.for_stays(stays, diagnoses.comorbidity_groups(stored["comorbidity_flags"]))
-    stored["comorbidity_groups"] = commit.replace("comorbidity_groups", groups)
+    stored = commit.replace_all(_from_sources(tables))
+    arterial = stored["patient_gases"]
+    stored |= commit.replace_all(_concepts(stays, stored))
     stored |= commit.replace_all(_stay_tables(stays, stored))
 
-    excluded = keep_exclusion_list(commit, reviews.excluded_patients(stored[reviews.CURRENT_TABLE]))
+    excluded = keep_exclusion_list(commit, reviews.excluded_patients(stored[reviews.CURRENT_TABLE]), exclusion_file)
     ruled_out = reviews.ruled_out_stays(stays, excluded)
     stored |= commit.replace_all(_sepsis_tables(stored, arterial, ruled_out))
     stored["shock_cohort"] = commit.replace("shock_cohort", rules.shock_cohort(stored["sepsis_cohort"], ruled_out))
@@ -89,37 +89,59 @@ def _table_sizes(stored: Mapping[str, DataFrame]) -> DataFrame:
     return append_rows(stored[name].selectExpr(f"'{name}' AS table_name", *counts) for name in COHORT_TABLES)
 
 
-def _concepts(tables: Tables, arterial: DataFrame) -> Builders:
-    stays, labevents, chartevents = tables["icustays"], tables["labevents"], tables["chartevents"]
-    treatments, codes, dictionary = tables["therapyevents"], tables["diagnoses_icd"], tables["d_icd_diagnoses"]
-    profile = stay_profile(stays, tables["admissions"], tables["patients"])
-    evidence = infection.suspected_infection(stays, tables["microbiologyevents"], tables["prescriptions"])
+def _from_sources(tables: Tables) -> Builders:
+    stays, labevents, treatments = tables["icustays"], tables["labevents"], tables["therapyevents"]
+    codes, dictionary, by_stay = tables["diagnoses_icd"], tables["d_icd_diagnoses"], therapy.split_by_stay(treatments)
+
+    def evidence() -> DataFrame:
+        return infection.suspected_infection(stays, tables["microbiologyevents"], tables["prescriptions"])
+
     return {
-        "arterial_gases": lambda: gases.arterial_gases(stays, labevents),
-        "first_day_oxygenation": lambda: bedside.first_day_oxygenation(stays, arterial, chartevents),
-        "first_day_gases": lambda: for_every_stay(stays, gas_history.first_day_gases(stays, arterial)),
+        "patient_gases": lambda: gases.full_panels(labevents).where(gases.IS_ARTERIAL).drop("specimen_rank"),
+        "stay_readings": bedside.Charts(stays, tables["chartevents"]).readings,
+        "dosed_episodes": lambda: therapy.dosed_episodes(treatments, by_stay),
+        "diagnosis_categories": lambda: diagnoses.diagnosis_categories(codes, dictionary),
+        "stay_profile": lambda: stay_profile(stays, tables["admissions"], tables["patients"]),
         "first_day_labs": lambda: for_every_stay(stays, labs.first_day_labs(stays, labevents)),
-        "first_day_body_size": lambda: for_every_stay(stays, bedside.first_day_body_size(stays, chartevents)),
-        "first_day_vitals": lambda: for_every_stay(stays, bedside.first_day_vitals(stays, chartevents)),
-        "first_day_coma_score": lambda: for_every_stay(
-            stays, bedside.first_day_coma_score(bedside.coma_assessments(stays, chartevents)), {"n_assessments": 0}
-        ),
-        "weight_intervals": lambda: bedside.weight_intervals(stays, chartevents),
-        "therapy_episodes": lambda: therapy.therapy_episodes(treatments),
-        "organ_support": lambda: for_every_stay(stays, therapy.organ_support(stays, treatments), therapy.NO_SUPPORT),
-        "norepinephrine_dose_intervals": lambda: therapy.norepinephrine_dose_intervals(treatments),
-        "suspected_infection": lambda: for_every_stay(stays, evidence, infection.NO_INFECTION),
-        "stay_details": lambda: profile.select("icustay_id", "subject_id", "hadm_id", *DETAIL_COLUMNS),
-        "mortality_flags": lambda: profile.select("icustay_id", "death", *DEATH_FLAGS),
+        "suspected_infection": lambda: for_every_stay(stays, evidence(), infection.NO_INFECTION),
         "comorbidity_flags": lambda: diagnoses.comorbidity_flags(tables["admissions"], codes, dictionary),
+        "norepinephrine_dose_intervals": lambda: therapy.norepinephrine_dose_intervals(treatments, by_stay),
         "hospital_infection_flags": lambda: diagnoses.for_stays(stays, diagnoses.hospital_infection_flags(codes)),
-        "diagnosis_categories": lambda: diagnoses.diagnosis_categories(codes, dictionary),
         "echo_report_fields": lambda: notes.echo_report_fields(tables["noteevents"]),
         reviews.CURRENT_TABLE: lambda: reviews.current_reviews(tables["chart_reviews"]),
         reviews.INVALID_TABLE: lambda: reviews.invalid_reviews(tables["chart_reviews"]),
     }
 
 
+def _concepts(stays: DataFrame, stored: Mapping[str, DataFrame]) -> Builders:
+    arterial, episodes, profile = stored["patient_gases"], stored["dosed_episodes"], stored["stay_profile"]
+    charts, conditions = bedside.StoredCharts(stays, stored["stay_readings"]), stored["comorbidity_flags"]
+
+    def stay_gases() -> DataFrame:
+        return gases.attach_to_stays(arterial, stays, plan_split(arterial, ["subject_id"], "charttime"))
+
+    def support() -> DataFrame:
+        return therapy.support_from_episodes(stays, episodes, plan_split(episodes, ["icustay_id"], "starttime"))
+
+    def coma() -> DataFrame:
+        return bedside.first_day_coma_score(bedside.coma_assessments(charts))
+
+    return {
+        "first_day_oxygenation": lambda: bedside.first_day_oxygenation(charts, arterial),
+        "arterial_gases": stay_gases,
+        "first_day_gases": lambda: for_every_stay(stays, gas_history.first_day_gases(stays, arterial)),
+        "first_day_coma_score": lambda: for_every_stay(stays, coma(), {"n_assessments": 0}),
+        "first_day_body_size": lambda: for_every_stay(stays, bedside.first_day_body_size(charts)),
+        "first_day_vitals": lambda: for_every_stay(stays, bedside.first_day_vitals(charts)),
+        "organ_support": lambda: for_every_stay(stays, support(), therapy.NO_SUPPORT),
+        "weight_intervals": lambda: bedside.weight_intervals(charts),
+        "comorbidity_groups": lambda: diagnoses.for_stays(stays, diagnoses.comorbidity_groups(conditions)),
+        "therapy_episodes": lambda: episodes.drop("rate"),
+        "stay_details": lambda: profile.select("icustay_id", "subject_id", "hadm_id", *DETAIL_COLUMNS),
+        "mortality_flags": lambda: profile.select("icustay_id", "death", *DEATH_FLAGS),
+    }
+
+
 def _stay_tables(stays: DataFrame, stored: Mapping[str, DataFrame]) -> Builders:
     facts = assemble_features(stays, (stored[name] for name in FEATURE_INPUTS), "icustay_id")
     flagged = rules.with_flags(facts.withColumnRenamed("infection", "flag_infection"))
@@ -160,8 +182,13 @@ def cohort_gases(stay_gases: DataFrame, cohort: DataFrame) -> DataFrame:
     return flagged.select(*stay_gases.columns, "flag_shock")
 
 
-def keep_exclusion_list(commit: Commit, patients: DataFrame) -> DataFrame:
-    """Write the excluded patients as the text list that clinicians check, and return what it says."""
+def keep_exclusion_list(commit: Commit, patients: DataFrame, exclusion_file: str | None = None) -> DataFrame:
+    """Write the excluded patients as the text list that clinicians check, and return what it says.
+
+    A hand-kept ``exclusion_file`` takes the place of the patients given.
+    """
+    if exclusion_file:
+        patients = read_id_list(patients.sparkSession, exclusion_file, "subject_id").distinct()
     write_id_list(patients, "subject_id", commit.folder(EXCLUSION_LIST))
     return read_id_list(patients.sparkSession, commit.folder(EXCLUSION_LIST), "subject_id")
 
@@ -177,21 +204,20 @@ def read_exported_cohort(store: Store, name: str) -> DataFrame:
 
 
 def with_kinds(cohort: DataFrame) -> DataFrame:
-    """Declare the analysis columns continuous or categorical, with the levels present."""
+    """Declare the analysis columns continuous or categorical, with their baselines."""
     return declare_kinds(cohort, CONTINUOUS_COLUMNS, CATEGORICAL_COLUMNS, {"hypero2": exposure.GROUPS[0]})
 
 
 def save_analysis_cohort(store: Store, commit: Commit, oxygen: DataFrame, key: str) -> None:
     """Add exposure to the exported shock cohort, and save it typed: whole, and with only the compared groups.
 
-    ``oxygen`` holds the arterial gases per ``key``, which is the patient or the stay.
+    ``oxygen`` holds the arterial gases per ``key``, which is the patient or the stay. The levels of each
+    copy's categories are saved beside it, as ``<name>_levels``.
     """
     cohort = read_exported_cohort(store, SHOCK_EXPORT)
     exposed = assemble_features(cohort, [exposure.stay_exposure(cohort, oxygen, key)], "icustay_id")
     exposed = pin(exposure.with_report_labels(exposed).select(*ANALYSIS_COLUMNS))
-    commit.replace_all(
-        {
-            "exposure_cohort": lambda: with_kinds(exposed),
-            "analysis_cohort": lambda: with_kinds(exposed.where(exposure.IN_A_GROUP)),
-        }
-    )
+    copies = {"exposure_cohort": exposed, "analysis_cohort": exposed.where(exposure.IN_A_GROUP)}
+    typed = run_together(store.spark, {name: partial(with_kinds, rows) for name, rows in copies.items()})
+    levels = {f"{name}_levels": partial(category_levels, rows) for name, rows in typed.items()}
+    commit.replace_all(levels | {name: partial(typed.get, name) for name in typed})

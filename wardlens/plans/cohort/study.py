@@ -89,7 +89,10 @@ class Study:
 
     def shock_cohort(self, columns: Sequence[str] = COHORT_COLUMNS, excluded: DataFrame | None = None) -> DataFrame:
         """The chosen columns of the eligible septic-shock stays, without the patients that chart review ruled out."""
-        excluded = self.excluded_patients if excluded is None else excluded
+        return self.shock_stays(columns, self.excluded_patients if excluded is None else excluded)
+
+    def shock_stays(self, columns: Sequence[str], excluded: DataFrame | None = None) -> DataFrame:
+        """The chosen columns of the eligible septic-shock stays, whatever chart review says."""
         candidates = self.candidates(f"{rules.SEPSIS} AND {rules.ON_VASOPRESSORS}", excluded)
         return self.described(candidates, columns).where(rules.IN_SHOCK).select(*columns)
 
@@ -117,6 +120,9 @@ class Study:
         tables = self.tables
         extremes = [extreme for name, extreme in labs.LAB_COLUMNS.items() if name in columns]
 
+        def body_size() -> DataFrame:
+            return bedside.first_day_body_size(bedside.Charts(stays, tables["chartevents"]))
+
         def comorbidities() -> DataFrame:
             flags = diagnoses.comorbidity_flags(
                 tables["admissions"], tables["diagnoses_icd"], tables["d_icd_diagnoses"]
@@ -129,7 +135,7 @@ class Study:
         suppliers = {
             ("abg_count",): lambda: self._gas_summary(stays, columns),
             tuple(labs.LAB_COLUMNS): lambda: labs.first_day_labs(stays, tables["labevents"], extremes),
-            bedside.BODY_SIZE_COLUMNS: lambda: bedside.first_day_body_size(stays, tables["chartevents"]),
+            bedside.BODY_SIZE_COLUMNS: body_size,
             tuple(diagnoses.COMORBIDITY_GROUPS): comorbidities,
             tuple(diagnoses.HOSPITAL_INFECTIONS): hospital_infections,
             INFECTION_SOURCES: lambda: self.reviews.select("icustay_id", *INFECTION_SOURCES),

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,8 @@ from wardlens.sources.text_files import read_id_list
 log = logging.getLogger(__name__)
 
 
-def _select(tables: Tables, store: Store, commit: Commit) -> None:
-    selection.select_cohorts(tables, commit)
+def _select(tables: Tables, store: Store, commit: Commit, exclusion_file: str | None = None) -> None:
+    selection.select_cohorts(tables, commit, exclusion_file)
 
 
 def _expose(tables: Tables, store: Store, commit: Commit) -> None:
@@ -60,16 +61,20 @@ STAGES: dict[str, Callable[[Tables, Store, Commit], None]] = {
 }
 
 
-def study_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def study_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, exclusion_file: str | None = None
+) -> DataFrame:
     """Run the stages that ``out_dir`` still lacks, and return the mortality of each exposure group.
 
     Each stage is one commit, labelled with a fingerprint of the source files. A restart goes on after the
-    last commit, or from the beginning if the sources have changed since.
+    last commit, or from the beginning if the sources have changed since. A hand-kept ``exclusion_file`` counts
+    as a source, and takes the place of the chart reviews' verdicts.
     """
     tables, store = Tables.from_folder(spark, data_dir), Store(spark, out_dir)
     tables.check()
-    sources = fingerprint(spark, (table_path(data_dir, name) for name in SCHEMAS))
-    stages = {f"{name} of {sources}": stage for name, stage in STAGES.items()}
+    sources = fingerprint(spark, filter(None, [*(table_path(data_dir, name) for name in SCHEMAS), exclusion_file]))
+    chosen = STAGES | {"cohort_selection_run": partial(_select, exclusion_file=exclusion_file)}
+    stages = {f"{name} of {sources}": stage for name, stage in chosen.items()}
     last_commit = next(reversed(store.labels()), None)
     finished = list(stages).index(last_commit) + 1 if last_commit in stages else 0
     for label, stage in list(stages.items())[finished:]:
