@@ -7,12 +7,12 @@ from tests import textbook
 from tests.models.test_counts import assert_maximises_truncated_likelihood
 from tests.models.test_cox import assert_matches_efron
 from tests.support import data_folder, expected, run_queries
-from wardlens.plans.analysis.adjusted import TERM_LABELS, TERMS
+from wardlens.plans.analysis.adjusted import TERMS
 
 FITTED = """
     mortality_models mortality_model_fit mortality_effect_table fitted_icu_risk risk_exposure_curve
     cutoff_sweep_adjusted crude_odds_ratios crude_effect_table stay_length_models stay_length_model_fit
-    cox_model cox_model_tests cox_effect_table propensity_balance
+    cox_model cox_model_tests cox_effect_table propensity_balance proportional_hazards_check
 """.split()
 
 
@@ -69,10 +69,12 @@ def test_mortality_model_fit(result, folder, design, x):
 
 def test_mortality_effect_table(result, design, x):
     rows = sorted(result("mortality_effect_table").collect())
-    assert [row[:3] for row in rows] == [
-        (place, 11 - place, label) for place, label in enumerate(TERM_LABELS.values(), 1)
-    ]
-    for row in rows:
+    labels = ["Hyperoxemia", "SOFA score", "Hepatic comorbidity", "Cancer", "Serum lactate", "pH", "Bicarbonate"]
+    labels += ["Bilirubin", "Creatinine", "Other/unknown infection source"]
+    assert [row[:3] for row in rows] == [(place, 11 - place, label) for place, label in enumerate(labels, 1)]
+    estimates, errors, _ = textbook.logistic_fit(x, design.death_icu.to_numpy())
+    for row, estimate, error in zip(rows, estimates[1:], errors[1:]):
+        assert (row.ratio, row.p_value) == (np.exp(estimate).round(2), round(textbook.two_sided_p(estimate / error), 3))
         limits = np.exp(textbook.profile_limits(x, design.death_icu.to_numpy(), row.position))
         assert row.ci_95 == "[{}-{}]".format(
             *(np.format_float_positional(limit.round(2), trim="-") for limit in limits)
@@ -127,6 +129,9 @@ def test_stay_length_models(result, design, x):
         days, estimates = np.floor(design[summary.outcome][used]), fit.estimate.to_numpy()
         assert set(fit.n) == {summary.n} == {used.sum()}
         assert_maximises_truncated_likelihood(x[used], days, estimates, fit.std_error.to_numpy())
+        margin = 1.959964 * fit.std_error.to_numpy()
+        assert np.log([fit.low, fit.ratio, fit.high]) == pytest.approx(estimates + np.outer([-1, 0, 1], margin))
+        assert list(fit.p_value) == pytest.approx([textbook.two_sided_p(z) for z in estimates / fit.std_error])
         assert summary.aic == pytest.approx(24 - 2 * textbook.truncated_negbin_log_likelihood(x[used], days, estimates))
 
 
@@ -138,6 +143,14 @@ def test_cox_model(result, design, x):
     assert [row.ratio for row in sorted(result("cox_effect_table").collect())] == list(fit.ratio.round(2))
 
 
+def test_proportional_hazards_check(result):
+    *single, overall = result("proportional_hazards_check").collect()
+    assert [row[:2] for row in (*single, overall)] == [*((term, 1) for term in TERMS), ("global", 10)]
+    for row in single:
+        assert 0 < row.statistic < overall.statistic
+        assert row.p_value == pytest.approx(textbook.two_sided_p(row.statistic**0.5))
+
+
 def test_propensity_balance(result, design, x):
     hyper, covariates = x[:, 1] == 1, np.delete(x, 1, axis=1)
     propensity = 1 / (1 + np.exp(-covariates @ textbook.logistic_fit(covariates, x[:, 1])[0]))

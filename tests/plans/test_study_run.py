@@ -77,8 +77,9 @@ def test_saved_cohorts_keep_kinds_and_levels(store):
     for name, groups in (("exposure_cohort", ["normo", "hyper", "hypo"]), ("analysis_cohort", ["normo", "hyper"])):
         cohort = store.read(name)
         assert len(select_columns(cohort, CONTINUOUS)) == len(select_columns(cohort, CATEGORICAL)) == 32
-        assert cohort.schema["hypero2"].metadata == {"kind": CATEGORICAL, "levels": groups, "baseline": "normo"}
-        assert cohort.schema["first_wardid"].metadata["levels"] == [7, 12, 52]
+        assert cohort.schema["hypero2"].metadata == {"kind": CATEGORICAL, "baseline": "normo"}
+        levels = store.read(f"{name}_levels").orderBy("position").toPandas().groupby("variable").level.agg(list)
+        assert (len(levels), levels.hypero2, levels.first_wardid) == (32, groups, ["7", "12", "52"])
 
 
 def test_template_is_stored_in_patient_order(store):
@@ -101,7 +102,11 @@ def test_headline_effects_repeat_the_rows_of_their_analyses(store):
 def test_report_prints_every_manuscript_table(store, capsys):
     cli.main(["report", "--out", store.root])
     printed = capsys.readouterr().out
-    assert printed.count("|label") == 14 and printed.count("|Hyperoxemia") == 6
+    assert printed.count("## ") == 14 and printed.count("| Hyperoxemia") == 6
+    assert "| **Primary outcome** |  |  |  |\n| Death in the ICU | " in printed
+    hazard = store.read("cox_model").where("term = 'hypero2_bin'").first()
+    limits = f"[{round(hazard.low, 2):g}-{round(hazard.high, 2):g}]"
+    assert f"| Hyperoxemia | {hazard.ratio:.2f} | {limits} | {hazard.p_value:.5f} |" in printed
 
 
 def test_changed_sources_replace_every_table(spark, store, tmp_path):

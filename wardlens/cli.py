@@ -9,18 +9,20 @@ from pyspark.sql import SparkSession
 
 from wardlens.plans.analysis.report import printed_report
 from wardlens.plans.catalog import QUERIES
+from wardlens.plans.cohort.exclusions import select_under_exclusions
+from wardlens.plans.cohort.study import Study
 from wardlens.plans.ingest.lab_feed import load_lab_feed
 from wardlens.plans.ingest.snapshot import sql_query
 from wardlens.session import build_session
 from wardlens.sources.store import Store
 from wardlens.sources.tables import read_tables, table_path
-from wardlens.streaming import infection, oxygen, ventilation
+from wardlens.streaming import exposure, infection, oxygen, ventilation
 from wardlens.streaming.feeds import read_feed
 
 # Each streaming job, with the tables that it reads as feeds and those that it reads as fixed.
 STREAMS = {
     "gas_panels": (oxygen.track_gas_panels, ["labevents"], []),
-    "first_day_exposure": (oxygen.track_first_day_exposure, ["labevents"], ["icustays"]),
+    "first_day_exposure": (exposure.track_first_day_exposure, ["labevents"], ["icustays"]),
     "daily_po2": (oxygen.track_daily_po2, ["labevents"], []),
     "ventilation_episodes": (ventilation.track_ventilation_episodes, ["therapyevents"], []),
     "infection_signals": (infection.track_infection_signals, ["microbiologyevents", "prescriptions"], []),
@@ -54,6 +56,10 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("query", choices=QUERIES, metavar="query")
     run.add_argument("data_dir", help="the folder that holds <table>.parquet")
+    run.add_argument("--exclusions", help="a text file of patient ids, for the queries that take an exclusion file")
+    exclude = command("exclude", _exclude)
+    exclude.add_argument("data_dir", help="the folder that holds <table>.parquet")
+    exclude.add_argument("path", help="a text file with one patient id per line")
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("data_dir", help="the folder in whose <table>.parquet subfolders files arrive")
@@ -69,13 +75,23 @@ def _parser() -> argparse.ArgumentParser:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a query and store its result."""
     query = QUERIES[arguments.query]
-    if "out_dir" in inspect.signature(query).parameters:
-        result = query(spark, arguments.data_dir, arguments.out)
+    parameters = inspect.signature(query).parameters
+    options = {"exclusion_file": arguments.exclusions} if arguments.exclusions else {}
+    if not options.keys() <= parameters.keys():
+        raise SystemExit(f"{arguments.query} takes no exclusion file")
+    if "out_dir" in parameters:
+        result = query(spark, arguments.data_dir, arguments.out, **options)
     else:
         result = Store(spark, arguments.out).replace(arguments.query, query(spark, arguments.data_dir))
     result.show(arguments.rows, truncate=False)
 
 
+def _exclude(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Select the shock cohort under a hand-kept exclusion file, and show what each entry did."""
+    study, store = Study.from_folder(spark, arguments.data_dir), Store(spark, arguments.out)
+    select_under_exclusions(study, store, arguments.path).show(arguments.rows, truncate=False)
+
+
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Bring a streamed table up to date, resuming where the last run stopped."""
     track, feeds, fixed = STREAMS[arguments.job]
@@ -96,7 +112,5 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Print the manuscript tables of a finished study."""
-    for name, table in printed_report(Store(spark, arguments.out)).items():
-        print(name)
-        table.drop("position", "plot_position").show(arguments.rows, truncate=False)
+    """Print the manuscript tables of a finished study as Markdown."""
+    print(printed_report(Store(spark, arguments.out)))

@@ -30,10 +30,10 @@ def table_one(
     categorical: Sequence[str] = (),
     normal: Collection[str] = (),
     baselines: Mapping[str, str] | None = None,
-    overall: bool = True,
+    overall: str | None = OVERALL,
     smd: bool = False,
 ) -> DataFrame:
-    """Describe the rows in each of the ``groups`` of the text column ``by``, and overall, in long form.
+    """Describe the rows in each of the ``groups`` of the text column ``by``, and all as ``overall``, in long form.
 
     Every ``stratum`` has a row for the variable ``n``, its size. A continuous variable has ``n``, ``median``,
     ``q1``, ``q3`` and a rank test; one that is also ``normal`` has ``mean``, ``sd`` and an F test instead.
@@ -43,13 +43,15 @@ def table_one(
     """
     rows = df.withColumn("group", F.col(by)).where(one_of("group", groups))
     strata = {group: f"group = {literal(group)}" for group in groups}
+    if overall in strata:
+        raise ValueError(f"A group is named {overall!r}, so give the overall stratum another name")
     if overall:
-        strata[OVERALL] = "true"
+        strata[overall] = "true"
     numeric = [name for name, kind in rows.dtypes if name in categorical and kind != "string"]
 
     parts = {"sizes": lambda: _sizes(rows, strata)}
     if continuous:
-        parts["continuous"] = lambda: _continuous_rows(rows, continuous, strata, normal)
+        parts["continuous"] = lambda: _continuous_rows(rows, continuous, strata, normal, overall)
     if categorical:
         parts["categorical"] = lambda: _categorical_rows(rows, categorical, strata, numeric, baselines or {})
     table = append_rows(run_together(df.sparkSession, parts).values())
@@ -67,14 +69,14 @@ def _sizes(rows: DataFrame, strata: Mapping[str, str]) -> DataFrame:
 
 
 def _continuous_rows(
-    rows: DataFrame, variables: Sequence[str], strata: Mapping[str, str], normal: Collection[str]
+    rows: DataFrame, variables: Sequence[str], strata: Mapping[str, str], normal: Collection[str], overall: str | None
 ) -> DataFrame:
     counts = value_counts(to_long(rows, ["group"], variables))
     split, is_normal = plan_split(counts, ["variable"], "value"), one_of("variable", normal)
     tests = kruskal_wallis(counts.where(f"NOT {is_normal}"), ["variable"], split)
     if normal:
         tests = tests.unionByName(anova(counts.where(is_normal), ["variable"], split))
-    stratum = f"explode(array({literal(OVERALL)}, group))" if OVERALL in strata else "group"
+    stratum = f"explode(array({literal(overall)}, group))" if overall else "group"
     summary = numeric_summary(counts.selectExpr("*", f"{stratum} AS stratum"), ["variable", "stratum"], split=split)
     return (
         literal_frame(rows.sparkSession, product(variables, strata), "variable STRING, stratum STRING")

@@ -4,12 +4,13 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.functions.expressions import one_of
+from wardlens.functions.expressions import as_columns, one_of
 from wardlens.functions.flags import flag, threshold_flags
 from wardlens.models.counts import truncated_negbin
-from wardlens.models.cox import CoxFit, cox_regression, cox_summary
+from wardlens.models.cox import CoxFit, cox_regression, cox_summary, proportional_hazards_test
 from wardlens.models.design import Formula, design_matrix
 from wardlens.models.effects import INTERCEPT, Fit, coefficient_table, effect_table
+from wardlens.models.imputation import impute, pool
 from wardlens.models.loess import loess
 from wardlens.models.logistic import fit_statistics, fitted_probability, logistic_regression
 from wardlens.operators.compare import standardized_difference
@@ -40,16 +41,18 @@ TERM_LABELS = {EXPOSURE: "Hyperoxemia", **{FLAG_TERMS.get(name, name): label for
 TERMS = tuple(TERM_LABELS)
 COVARIATE_TERMS = TERMS[1:]
 
+IMPUTATIONS = 20
+
 # The cohort columns that the models read.
 MODEL_COLUMNS = (*COVARIATES, *DEATH_FLAGS, *LENGTHS_OF_STAY)
 
 
-def model_design_matrix(cohort: DataFrame) -> DataFrame:
-    """The complete cases with their ten terms, exposure and outcomes."""
+def model_design_matrix(cohort: DataFrame, complete_only: bool = True) -> DataFrame:
+    """The stays, by default only the complete cases, with their ten terms, exposure and outcomes."""
     carried = ["twavg_po2", *DEATH_FLAGS, *LENGTHS_OF_STAY]
     exposed = cohort.withColumn(EXPOSURE, flag(EXPOSED))
     levels = dict.fromkeys(FLAG_TERMS, (0, 1))
-    design = design_matrix(exposed, [EXPOSURE, *COVARIATES], levels, keep=["icustay_id", *carried])
+    design = design_matrix(exposed, [EXPOSURE, *COVARIATES], levels, ["icustay_id", *carried], complete_only)
     return design.select("icustay_id", *TERMS, *carried)
 
 
@@ -126,6 +129,28 @@ def cox_model_tests(design: DataFrame, fit: CoxFit) -> DataFrame:
     return cox_summary(design, "los_icu", "death_icu", fit)
 
 
+def proportional_hazards_check(design: DataFrame, fit: CoxFit) -> DataFrame:
+    """Whether the effect of each term, or of any, changes over the stay."""
+    return proportional_hazards_test(design, "los_icu", "death_icu", fit)
+
+
+def imputed_cohorts(cohort: DataFrame, copies: int = IMPUTATIONS) -> DataFrame:
+    """Copies of all stays whose missing terms are drawn, given the other terms and death in the ICU."""
+    design, flags = model_design_matrix(cohort, complete_only=False), (EXPOSURE, *FLAG_TERMS.values(), "death_icu")
+    return impute(design, "icustay_id", [*TERMS, "death_icu"], flags, copies)
+
+
+def pooled_exposure_effect(imputed: DataFrame, copies: int = IMPUTATIONS) -> DataFrame:
+    """The adjusted log odds ratio of ICU death in each of the ``imputed_cohorts``, and pooled as ``imputation`` 0."""
+    outcomes = {f"death_{copy}": f"IF(imputation = {copy}, death_icu, NULL)" for copy in range(1, copies + 1)}
+    fits = fit_mortality(imputed.withColumns(as_columns(outcomes)), list(outcomes), profile=())
+    effects = [(fit.estimates.get(EXPOSURE), fit.std_errors.get(EXPOSURE)) for fit in fits.values()]
+    sizes = imputed.where("imputation = 1").selectExpr("count(*)", "count_if(size(imputed) > 0)").first()
+    rows = [(copy, *sizes, *effect) for copy, effect in enumerate([pool(*zip(*effects)), *effects])]
+    schema = "imputation INT, n BIGINT, n_incomplete BIGINT, estimate DOUBLE, std_error DOUBLE"
+    return literal_frame(imputed.sparkSession, rows, schema)
+
+
 def cutoff_sweep_adjusted(design: DataFrame, cutoffs: Sequence[int] = CUTOFFS) -> DataFrame:
     """The adjusted odds ratio of ICU death for an oxygen pressure above each cutoff."""
     above = {f"above_{cutoff}": exposed for cutoff, exposed in threshold_flags("twavg_po2", cutoffs).items()}

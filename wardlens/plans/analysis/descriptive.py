@@ -9,7 +9,7 @@ from wardlens.operators.compare import anova, chi_square, kruskal_wallis
 from wardlens.operators.quantiles import value_counts
 from wardlens.operators.reshape import append_rows, to_long
 from wardlens.operators.skew import plan_split
-from wardlens.operators.table_one import table_one
+from wardlens.operators.table_one import OVERALL, table_one
 from wardlens.plans.cohort.columns import CATEGORICAL_COLUMNS, CONTINUOUS_COLUMNS, LENGTHS_OF_STAY, NOREPINEPHRINE
 from wardlens.plans.cohort.exposure import GROUPS
 from wardlens.plans.concepts.diagnoses import COMORBIDITY_GROUPS
@@ -28,7 +28,7 @@ class Layout(NamedTuple):
     normal: tuple[str, ...] = ()
     by: str = "hypero2"
     groups: tuple[str, str] = GROUPS
-    overall: bool = True
+    overall: str | None = OVERALL
     smd: bool = False
 
 
@@ -58,7 +58,7 @@ SURVIVORS = Layout(
 OUTCOMES = Layout(
     continuous=(*LENGTHS_OF_STAY, *NOREPINEPHRINE),
     categorical=(*DEATH_FLAGS, "noso_vap", "noso_urinary", "noso_cvc_other"),
-    overall=False,
+    overall=None,
     smd=True,
 )
 LAYOUTS = {

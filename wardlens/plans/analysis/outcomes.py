@@ -69,6 +69,20 @@ def _write_tables(cohort: DataFrame, design: DataFrame, commit: Commit) -> dict[
     )
 
 
+def effect_analyses(cohort: DataFrame) -> dict[str, DataFrame]:
+    """Only the tables in ``MEASURES``, fitted at the same time on one cohort."""
+    spark, design = cohort.sparkSession, adjusted.model_design_matrix(cohort)
+    analyses = {
+        "crude_odds_ratios": lambda: crude.crude_odds_ratios(cohort),
+        "mortality_models": lambda: adjusted.mortality_models(spark, adjusted.fit_mortality(design)),
+        "stay_length_models": lambda: adjusted.stay_length_models(spark, adjusted.fit_stay_lengths(design)),
+        "cox_model": lambda: adjusted.cox_model(spark, adjusted.fit_hazard(design)),
+        "cutoff_sweep_crude": lambda: crude.cutoff_sweep_crude(cohort),
+        "cutoff_sweep_adjusted": lambda: adjusted.cutoff_sweep_adjusted(design),
+    }
+    return run_together(spark, analyses)
+
+
 def exposure_effects(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of the tables in ``MEASURES`` that concern the exposure, side by side."""
     implied = {"outcome": "'death_icu'", "cutoff": str(HIGH_OXYGEN), "term": f"'{adjusted.EXPOSURE}'"}

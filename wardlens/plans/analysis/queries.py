@@ -4,6 +4,7 @@ A query with an ``out_dir`` stores its tables there, by default in a new folder
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from wardlens.plans.cohort.columns import ANALYSIS_COLUMNS, CONTINUOUS_COLUMNS,
 from wardlens.plans.cohort.selection import with_kinds
 from wardlens.plans.cohort.study import Study
 from wardlens.plans.concepts.stays import DEATH_FLAGS
+from wardlens.session import run_together
+from wardlens.sources.scratch import pin
 from wardlens.sources.store import Store
 from wardlens.sources.tables import read_tables
 
@@ -90,7 +93,7 @@ def table_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_demographics_printed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demographics table as manuscript text, with the strata side by side."""
-    return report.printed_table(table_demographics(spark, data_dir), descriptive.DEMOGRAPHICS)
+    return report.printed_table("table_demographics", table_demographics(spark, data_dir))
 
 
 def table_infection_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +116,24 @@ def table_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table(spark, data_dir, descriptive.OUTCOMES)
 
 
+def report_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the five descriptive tables as manuscript text, in rows and as a Markdown document."""
+    cohort = _cohort(spark, data_dir, ANALYSIS_COLUMNS)
+
+    def describe(layout: descriptive.Layout) -> DataFrame:
+        return pin(descriptive.descriptive_table(cohort, layout))
+
+    tables = run_together(spark, {name: partial(describe, layout) for name, layout in descriptive.LAYOUTS.items()})
+    rows = report.descriptive_report(tables)
+    return report.store_report(Store(spark, out_dir), "report_tables", rows, report.descriptive_pages)
+
+
+def report_effect_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the nine effect tables in their printed order and rounding, in rows and as a Markdown document."""
+    rows = report.effect_report(outcomes.effect_analyses(_cohort(spark, data_dir, adjusted.MODEL_COLUMNS)))
+    return report.store_report(Store(spark, out_dir), "report_effect_tables", rows, report.effect_pages)
+
+
 def group_comparison_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square, Kruskal-Wallis and F tests of every variable between the exposure groups."""
     return descriptive.group_comparison_tests(_cohort(spark, data_dir, ANALYSIS_COLUMNS))
@@ -219,6 +240,18 @@ def cox_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjusted.cox_model_tests(design, adjusted.fit_hazard(design))
 
 
+def proportional_hazards_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each term's hazard ratio stays the same over the ICU stay, as the model assumes."""
+    design = _design(spark, data_dir)
+    return adjusted.proportional_hazards_check(design, adjusted.fit_hazard(design))
+
+
+def multiple_imputation_effect(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store twenty completed copies of the cohort, and pool their adjusted effects of high oxygen on ICU death."""
+    copies = adjusted.imputed_cohorts(_cohort(spark, data_dir, adjusted.MODEL_COLUMNS))
+    return adjusted.pooled_exposure_effect(Store(spark, out_dir).replace("imputed_cohorts", copies))
+
+
 def propensity_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Covariates and mortality by exposure group, before and after inverse-probability weighting."""
     return adjusted.propensity_balance(_design(spark, data_dir))

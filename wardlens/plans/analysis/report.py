@@ -1,103 +1,166 @@
 """The results as they go into a manuscript: labelled, ordered and rounded."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator, Mapping
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.categories import recode
-from wardlens.functions.expressions import literal
-from wardlens.models.effects import effect_table
-from wardlens.operators.table_one import OVERALL, print_form
-from wardlens.plans.analysis.adjusted import TERM_LABELS
+from wardlens.functions.numbers import round_to
+from wardlens.functions.text import format_interval
+from wardlens.models.counts import LOG_SIZE
+from wardlens.models.effects import INTERCEPT, effect_table
+from wardlens.operators.reshape import append_rows
+from wardlens.operators.table_one import print_form
+from wardlens.plans.analysis.adjusted import EXPOSURE, TERM_LABELS
+from wardlens.plans.analysis.captions import HEADINGS, LABELS, OUTLINES
 from wardlens.plans.analysis.crude import CUTOFFS
-from wardlens.plans.analysis.descriptive import LAYOUTS, Layout
+from wardlens.plans.analysis.descriptive import LAYOUTS
 from wardlens.plans.cohort.columns import LENGTHS_OF_STAY
 from wardlens.plans.concepts.stays import DEATH_FLAGS
+from wardlens.sources.files import write_note
+from wardlens.sources.literals import literal_frame
+from wardlens.sources.markdown import PrintedTable, to_markdown
 from wardlens.sources.store import Store
 
-LABELS = {
-    "n": "Stays",
-    "admission_age": "Age, years",
-    "gender": "Sex",
-    "bmi_firstday": "Body mass index, kg/m2",
-    "sapsii": "SAPS II",
-    "sofa": "SOFA score",
-    "first_careunit": "First care unit",
-    "admission_type": "Type of admission",
-    "comorbidity_cardio": "Heart disease",
-    "comorbidity_vascular": "Vascular disease",
-    "comorbidity_neuro": "Neurological disease",
-    "comorbidity_pneumo": "Lung disease",
-    "comorbidity_metabolic": "Metabolic disease",
-    "comorbidity_renal": "Kidney failure",
-    "comorbidity_liver": "Liver disease",
-    "comorbidity_cancer": "Cancer",
-    "source_pulm": "Infection of the lungs",
-    "source_urogyn": "Infection of the urinary or genital tract",
-    "source_neuro": "Infection of the nervous system",
-    "source_dig": "Infection of the gut",
-    "source_ost": "Infection of bones or joints",
-    "source_ent": "Infection of ear, nose or throat",
-    "source_card": "Infection of the heart",
-    "source_skin": "Infection of the skin",
-    "source_other": "Infection elsewhere or of unknown source",
-    "hypero2": "Oxygen exposure",
-    "twavg_po2": "PaO2, time-weighted mean, mmHg",
-    "first_po2": "PaO2, first, mmHg",
-    "avg_24_po2": "PaO2, mean, mmHg",
-    "min_24_po2": "PaO2, lowest, mmHg",
-    "max_24_po2": "PaO2, highest, mmHg",
-    "lactate_max_firstday": "Lactate, highest, mmol/L",
-    "pco2_max_firstday": "PaCO2, highest, mmHg",
-    "ph_min_firstday": "pH, lowest",
-    "albumin_min_firstday": "Albumin, lowest, g/dL",
-    "bicarbonate_min_firstday": "Bicarbonate, lowest, mmol/L",
-    "bilirubin_max_firstday": "Bilirubin, highest, mg/dL",
-    "creatinine_max_firstday": "Creatinine, highest, mg/dL",
-    "chloride_max_firstday": "Chloride, highest, mmol/L",
-    "sodium_max_firstday": "Sodium, highest, mmol/L",
-    "potassium_max_firstday": "Potassium, highest, mmol/L",
-    "hematocrit_min_firstday": "Hematocrit, lowest, %",
-    "hemoglobin_min_firstday": "Hemoglobin, lowest, g/dL",
-    "platelet_min_firstday": "Platelets, lowest, 10^9/L",
-    "ptt_min_firstday": "Partial thromboplastin time, lowest",
-    "norepinephrine_max_dose": "Norepinephrine, highest rate, mcg/kg/min",
-    "norepinephrine_duration": "Norepinephrine, hours",
-    "death_icu": "Death in the ICU",
-    "death_hosp": "Death in hospital",
-    "death_thirtydays": "Death within 30 days",
-    "los_icu": "Days in the ICU",
-    "los_hospital": "Days in hospital",
-    "noso_vap": "Pneumonia from the ventilator",
-    "noso_urinary": "Infection from a urinary catheter",
-    "noso_cvc_other": "Infection from a central line",
-}
-
-
-def printed_table(table: DataFrame, layout: Layout) -> DataFrame:
-    """A descriptive table with its strata side by side, and each variable's ``position`` and ``label``."""
-    variables = ("n", *layout.continuous, *layout.categorical)
-    printed = print_form(table, [OVERALL, *layout.groups] if layout.overall else layout.groups)
-    return printed.select(
-        F.array_position(F.lit(list(variables)), F.col("variable")).cast("int").alias("position"),
-        recode("variable", {name: LABELS[name] for name in variables}).alias("label"),
-        *printed.drop("variable").columns,
+DOCUMENT = "report.md"
+
+Pages = Callable[[DataFrame], Iterator[PrintedTable]]
+
+_CELLS = ("overall", "first_group", "second_group")
+
+
+class EffectTable(NamedTuple):
+    """A printed table of one analysis: the label of each outcome and term in order, and the decimals of its numbers."""
+
+    analysis: str
+    caption: str
+    rows: Mapping[tuple[str, str], str]
+    digits: int = 2
+    p_digits: int | None = 5
+
+
+def _terms(outcome: str, *constants: str) -> dict[tuple[str, str], str]:
+    labels = {INTERCEPT: "Intercept", LOG_SIZE: "Size of the count model", **TERM_LABELS}
+    return {(outcome, term): labels[term] for term in (*constants, *TERM_LABELS)}
+
+
+_OUTCOMES = {(outcome, EXPOSURE): LABELS[outcome] for outcome in (*DEATH_FLAGS, *LENGTHS_OF_STAY)}
+_CUTOFFS = {("death_icu", f"hypero2_{cutoff}"): f"Time-weighted PaO2 above {cutoff} mmHg" for cutoff in CUTOFFS}
+
+EFFECT_TABLES = (
+    EffectTable("crude_odds_ratios", "Unadjusted odds ratios of high oxygen", _OUTCOMES, p_digits=None),
+    EffectTable("mortality_models", f"{LABELS['death_icu']}: odds ratios", _terms("death_icu"), p_digits=3),
+    *(
+        EffectTable("mortality_models", f"{LABELS[outcome]}: odds ratios", _terms(outcome, INTERCEPT))
+        for outcome in ("death_hosp", "death_thirtydays")
+    ),
+    *(
+        EffectTable("stay_length_models", f"{LABELS[days]}: mean ratios", _terms(days, INTERCEPT, LOG_SIZE), p_digits=3)
+        for days in LENGTHS_OF_STAY
+    ),
+    EffectTable("cox_model", f"{LABELS['death_icu']}: hazard ratios", _terms("death_icu")),
+    EffectTable("cutoff_sweep_crude", "Other cutoffs: unadjusted odds ratios of ICU death", _CUTOFFS, 3, 3),
+    EffectTable("cutoff_sweep_adjusted", "Other cutoffs: adjusted odds ratios of ICU death", _CUTOFFS),
+)
+
+
+def printed_table(name: str, table: DataFrame) -> DataFrame:
+    """A descriptive table with its strata side by side, and each row's ``position``, ``section`` and ``label``."""
+    variables = [(None, "n"), *((title, variable) for title, own in OUTLINES[name].sections for variable in own)]
+    outline = [(place, title, variable, LABELS[variable]) for place, (title, variable) in enumerate(variables)]
+    outline = literal_frame(table.sparkSession, outline, "place INT, section STRING, variable STRING, label STRING")
+    strata = list(_cells(name))
+    position = F.row_number().over(Window.orderBy("place", "level")).alias("position")
+    printed = print_form(table, strata).join(outline, "variable")
+    return printed.select(position, "section", "variable", "level", "label", *strata, "p")
+
+
+def descriptive_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``printed_table`` of each of the five descriptive tables, under common names for their strata."""
+    stacked = append_rows(
+        printed_table(name, tables[name]).withColumnsRenamed(_cells(name)).withColumn("table_name", F.lit(name))
+        for name in LAYOUTS
     )
+    return stacked.select("table_name", *stacked.drop("table_name").columns)
+
+
+def effect_report(analyses: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all ``EFFECT_TABLES``, rounded as they are printed. A failed fit keeps its rows, without numbers."""
+    return append_rows(_rounded_effects(table, analyses[table.analysis]) for table in EFFECT_TABLES)
 
 
 def crude_effect_table(odds_ratios: DataFrame) -> DataFrame:
-    return effect_table(odds_ratios, {name: LABELS[name] for name in (*DEATH_FLAGS, *LENGTHS_OF_STAY)}, "outcome")
-
-
-def printed_report(store: Store) -> dict[str, DataFrame]:
-    """Every table of the manuscript by name, in reading order, from the stored results of the outcome analysis."""
-    report = {name: printed_table(store.read(name), layout) for name, layout in LAYOUTS.items()}
-    report["crude_odds_ratios"] = crude_effect_table(store.read("crude_odds_ratios"))
-    for models, outcomes in (("mortality_models", DEATH_FLAGS), ("stay_length_models", LENGTHS_OF_STAY)):
-        for outcome in outcomes:
-            terms = store.read(models).where(f"outcome = {literal(outcome)}")
-            report[f"model_of_{outcome}"] = effect_table(terms, TERM_LABELS)
-    report["cox_model"] = effect_table(store.read("cox_model"), TERM_LABELS)
-    cutoffs = {cutoff: f"Time-weighted PaO2 above {cutoff} mmHg" for cutoff in CUTOFFS}
-    for sweep in ("cutoff_sweep_crude", "cutoff_sweep_adjusted"):
-        report[sweep] = effect_table(store.read(sweep), cutoffs, "cutoff")
-    return {name: table.orderBy(*table.columns[:3]) for name, table in report.items()}
+    """The unadjusted odds ratios, labelled and rounded for a forest plot."""
+    return effect_table(odds_ratios, {outcome: label for (outcome, _), label in _OUTCOMES.items()}, "outcome")
+
+
+def descriptive_pages(report: DataFrame) -> Iterator[PrintedTable]:
+    """A ``descriptive_report`` ready for print."""
+    rows = report.orderBy("position").collect()
+    for name in LAYOUTS:
+        shown = {cell: HEADINGS[stratum] for stratum, cell in _cells(name).items()}
+        lines = [
+            (row.section, _row_label(row.label, row.level), *(row[cell] for cell in shown), row.p)
+            for row in rows
+            if row.table_name == name
+        ]
+        yield PrintedTable(OUTLINES[name].caption, ["", *shown.values(), "p"], lines)
+
+
+def effect_pages(report: DataFrame) -> Iterator[PrintedTable]:
+    """An ``effect_report`` ready for print. A p-value that rounds to 0 is shown as less than its last digit."""
+    rows = {row[:3]: row for row in report.collect()}
+    for table in EFFECT_TABLES:
+        lines = []
+        for key, label in table.rows.items():
+            ratio, limits, p_value = rows[table.analysis, *key][-3:]
+            p = _fixed(p_value, table.p_digits)
+            lines.append((None, label, _fixed(ratio, table.digits), limits, f"<{p[:-1]}1" if p_value == 0 else p))
+        yield PrintedTable(table.caption, ["", "Ratio", "95% CI", "p"], lines)
+
+
+def store_report(store: Store, name: str, report: DataFrame, pages: Pages) -> DataFrame:
+    """Replace a report's table, and its readable form ``<name>_md``, in one commit."""
+    with store.commit(name) as commit:
+        stored = commit.replace(name, report)
+        write_note(store.spark, f"{commit.folder(f'{name}_md')}/{DOCUMENT}", to_markdown(pages(stored)))
+    return stored
+
+
+def printed_report(store: Store) -> str:
+    """All tables of the manuscript as Markdown, from the stored results of the outcome analysis."""
+    stored = {name: store.read(name) for name in {*LAYOUTS, *(table.analysis for table in EFFECT_TABLES)}}
+    return to_markdown([*descriptive_pages(descriptive_report(stored)), *effect_pages(effect_report(stored))])
+
+
+def _cells(name: str) -> dict[str, str]:
+    """The common column name of each stratum that a descriptive table has."""
+    layout = LAYOUTS[name]
+    return {stratum: cell for stratum, cell in zip([layout.overall, *layout.groups], _CELLS) if stratum}
+
+
+def _rounded_effects(table: EffectTable, effects: DataFrame) -> DataFrame:
+    term = "'hypero2_' || cutoff" if "cutoff" in effects.columns else f"'{EXPOSURE}'"
+    implied = {"outcome": F.lit("death_icu"), "term": F.expr(term)}
+    effects = effects.withColumns({name: value for name, value in implied.items() if name not in effects.columns})
+    places = {" ".join(key): place for place, key in enumerate(table.rows, 1)}
+    p_value = round_to("p_value", table.p_digits, half_even=True) if table.p_digits else F.lit(None).cast("double")
+    return effects.select(
+        F.lit(table.analysis).alias("analysis"),
+        "outcome",
+        "term",
+        recode("outcome || ' ' || term", places, keep_unmatched=False).alias("position"),
+        round_to("ratio", table.digits, half_even=True).alias("ratio"),
+        format_interval("low", "high", table.digits).alias("ci_95"),
+        p_value.alias("p_value"),
+    ).where("position IS NOT NULL")
+
+
+def _row_label(label: str, level: str | None) -> str:
+    return label if level in (None, "1") else f"{label} ({level})"
+
+
+def _fixed(number: float | None, digits: int) -> str | None:
+    return None if number is None else f"{number:.{digits}f}"
