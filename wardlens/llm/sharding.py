@@ -30,7 +30,7 @@ def assign_shards(
     group_col: str | None = None,
     tokens_col: str | None = None,
     carry: Sequence[str] = (),
-    priorities: tuple[float, float, float] = (8.0, 1.0, 1.0),
+    priorities: tuple[float, float, float] = (64.0, 1.0, 1.0),
     groups_per_lane: int = 2048,
 ) -> DataFrame:
     """One row per input row: its id, the ``carry`` columns, ``size``, ``n_tokens``, ``shard`` and ``slot``.
