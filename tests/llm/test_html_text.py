@@ -35,6 +35,10 @@ PAGES = {
         f"<nav>{LINKS}</nav><div><h1>Title</h1><div><p>{A}<p>{B}</div><div><a href=/x>Win</a></div><div><p>{C}<p>{D}</div></div>",
         ["Title", A, B, C, D],
     ),
+    "sections of unequal density": (
+        f"<nav>{LINKS * 3}</nav><main><section><p>{A}<p>{B}<p>{C}</section><section><h2>End</h2><p>{D}</section>",
+        [A, B, C, "End", D],
+    ),
     "a layout table within a form": (
         f"<form><table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{A}<br><br>{B}<tr><td>© us</table></form>",
         ["Title", A, B],

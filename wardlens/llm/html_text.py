@@ -60,14 +60,16 @@ def composite_density(chars: int, tags: int, link_chars: int, links: int, page_l
 
 
 class DensityTree:
-    """Counts and densities by element. Furniture counts towards the page's share of links, but is never content."""
+    """Counts and densities by element. Furniture counts towards the density of the page, but is never content."""
 
     def __init__(self, elements: list[Element], texts: list[tuple[int, str | None]]):
         self._elements = elements
         own = [0] * len(elements)
         for number, text in texts:
             own[number] += len(text.strip()) if text else 0
-        link_share = sum(size for size, element in zip(own, elements) if element.in_link) / max(sum(own), 1)
+        in_links = sum(size for size, element in zip(own, elements) if element.in_link)
+        link_share, n_links = in_links / max(sum(own), 1), sum(element.tag == "a" for element in elements)
+        self._page_density = composite_density(sum(own), len(elements), in_links, n_links, link_share)
         self._readable = self._outside_furniture(self._totals(own))
         own = [size * readable for size, readable in zip(own, self._readable)]
         linked = [size * element.in_link for size, element in zip(own, elements)]
@@ -99,7 +101,7 @@ class DensityTree:
         while path[-1]:
             path.append(elements[path[-1]].parent)
         densest = next((number for number in path if elements[number].tag == "article"), path[0])
-        threshold = min(self.density[number] for number in path)
+        threshold = min(self._page_density, *(self.density[number] for number in path))
         with_paragraphs = {element.parent for element in elements if element.tag == "p"}
 
         kept, reached = [densest == 0], [True]
