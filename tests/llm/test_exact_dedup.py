@@ -38,7 +38,7 @@ def test_odd_rows_with_a_full_and_a_roomy_filter(spark, max_filter_bytes):
 
 def test_dropping_keeps_all_columns(spark):
     docs = documents(spark, [(number, "same" if number % 3 else str(number)) for number in range(300)])
-    assert_same_rows(drop_exact_duplicates(docs).drop("odd.name"), docs.where("doc_id % 3 = 0 OR doc_id = 299").drop("odd.name"))
+    assert rows_of(drop_exact_duplicates(docs)) == rows_of(docs.where("doc_id % 3 = 0 OR doc_id = 299"))
 
 
 def test_filter_holds_every_repeat_and_few_unique_rows(spark):

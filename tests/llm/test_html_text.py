@@ -23,16 +23,18 @@ PAGES = {
         ["Title", A, "Short.", B],
     ),
     "comments longer than the article": (
-        f"<main><article><p>{A}</p></article><section id='userComments'><article><p>{B}<p>{C}<p>{D}</article></section></main>",
+        f"<main><article><p>{A}</p></article><section id='userComments'><article><p>{B}<p>{C}<p>{D}</section></main>",
         [A],
     ),
     "furniture inside the article": (
-        f"<article><header><h1>Title</h1><span>by us</span></header><p>{A}</p><div class='ad-slot'>Buy</div><ul>{LINKS}</ul>"
+        f"<article><header><h1>Title</h1><span>by us</span></header><p>{A}</p>"
+        f"<div class='ad-slot'>Buy</div><ul>{LINKS}</ul>"
         f"<aside>More</aside><form><label>Mail</label></form><p hidden>x</p><p style='display: none'>y<p>{B}</article>",
         ["Title", A, B],
     ),
     "an article in two sections": (
-        f"<nav>{LINKS}</nav><div><h1>Title</h1><div><p>{A}<p>{B}</div><div><a href=/x>Win</a></div><div><p>{C}<p>{D}</div></div>",
+        f"<nav>{LINKS}</nav><div><h1>Title</h1><div><p>{A}<p>{B}</div>"
+        f"<div><a href=/x>Win</a></div><div><p>{C}<p>{D}</div></div>",
         ["Title", A, B, C, D],
     ),
     "sections of unequal density": (
@@ -44,7 +46,8 @@ PAGES = {
         ["Title", A, B],
     ),
     "lists, quotes and tables": (
-        f"<div class='post has-sidebar'><p>{A}<ul><li>one<li>two</ul><blockquote>so</blockquote><table><tr><td>1<td>2</table>"
+        f"<div class='post has-sidebar'><p>{A}<ul><li>one<li>two</ul>"
+        "<blockquote>so</blockquote><table><tr><td>1<td>2</table>"
         f"<h2 id='comments-on-it'>Part</h2><pre>a\n  b</pre></div><div class='sidebar'><p>{B}<p>{C}</div>",
         [A, "one", "two", "so", "1", "2", "Part", "a b"],
     ),

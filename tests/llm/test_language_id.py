@@ -24,7 +24,9 @@ def textbook_probability(counts: Counter, gram: str) -> float:
     following = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
     once, twice = (list(counts.values()).count(times) for times in (1, 2))
     discount = (once + 1) / (once + 2 * twice + 2)
-    return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following) if following else lower
+    if not following:
+        return lower
+    return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following)
 
 
 def test_cross_entropy_follows_the_textbook_recursion():
@@ -59,7 +61,8 @@ def test_a_language_that_was_not_learned_is_rejected(spark):
 
 def test_odd_rows(spark):
     learned = [(n, prose(n, 60, letters), letters) for n in range(80) for letters in ("abcde", "vwxyz")]
-    odd = [(1, None), (2, ""), (3, "12 ?!"), (4, "dab"), (4, "dab"), (None, prose(0, 300_000, "vwxyz")), (5, "яйцо " * 9)]
+    odd = [(1, None), (2, ""), (3, "12 ?!"), (4, "dab"), (4, "dab"), (5, "яйцо " * 9)]
+    odd.append((None, prose(0, 300_000, "vwxyz")))
     identifier = fit_language_identifier(documents(spark, [*learned, *odd, (6, None, "abcde"), (7, "...", "dots")]))
     judged = rows_of(identify_languages(documents(spark, odd), identifier), "doc_id", "rejected", "lang_pred", "key")
     assert judged[:-1] == [

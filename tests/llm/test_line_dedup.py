@@ -42,9 +42,10 @@ def test_odd_rows(spark):
 
 def test_threshold_is_exact_where_sketches_are_not(spark):
     spreads = range(100, 900, 5)
-    rows = [(site, "\n".join(f"on {spread}" for spread in spreads if site < spread), None, f"s{site}") for site in range(900)]
+    texts = ["\n".join(f"on {spread}" for spread in spreads if site < spread) for site in range(900)]
+    rows = [(site, text, None, f"s{site}") for site, text in enumerate(texts)]
     cleaned = remove_boilerplate_lines(documents(spark, rows), min_sites=400, sketch_bits=7)
-    assert cleaned.where("doc_id = 0").first().text.split("\n") == [f"on {spread}" for spread in spreads if spread < 400]
+    assert cleaned.where("doc_id = 0").first().text.split("\n") == [f"on {spread}" for spread in range(100, 400, 5)]
 
 
 def test_empty_table(spark):

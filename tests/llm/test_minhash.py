@@ -29,7 +29,8 @@ def smallest_reachable(nodes, links) -> dict[int, int]:
 
 def by_all_pairs(rows, size: int) -> list[tuple]:
     words = {doc_id: tuple(text.encode().lower().split()) for doc_id, text in rows}
-    sets = {key: {own[start : start + size] for start in range(max(len(own) - size + 1, bool(own)))} for key, own in words.items()}
+    starts = {key: range(max(len(own) - size + 1, bool(own))) for key, own in words.items()}
+    sets = {key: {own[start : start + size] for start in starts[key]} for key, own in words.items()}
     overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
     links = [(a, b) for a, b, shared in overlaps if shared and 5 * shared >= 4 * (len(sets[a]) + len(sets[b]) - shared)]
     return sorted((key, len(sets[key]), root, key == root) for key, root in smallest_reachable(sets, links).items())
@@ -55,7 +56,7 @@ def test_large_families_around_the_threshold_lose_no_link_in_small_blocks(spark)
 
 def test_odd_rows(spark):
     long = prose(1, 150_000)
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS "), (5, "two\tWORDS "), (None, "two words")]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), *[(5, "two\tWORDS ")] * 2, (None, "two words")]
     rows += [(6, "É"), (6, "É"), (7, "é"), (8, long), (9, f"{long} more")]
     # Ten and eleven share four of five shingles, just enough; twelve has five of seven with eleven.
     rows += [(10, "a b c d e f g h"), (11, "a b c d e f g h i"), (12, "a b c d e f g h i j k")]
@@ -84,6 +85,8 @@ def test_estimates_are_corrected_for_chance_agreement(bits):
 
 def test_components_of_a_chain_and_a_hub_that_span_many_tasks(spark):
     nodes = random.Random(5).sample(range(-500, 500), 300)
-    links = [*zip(nodes[:99], nodes[1:100]), *((nodes[100], node) for node in nodes[101:250]), *zip(nodes[250::2], nodes[251::2])]
+    chain, hub = zip(nodes[:99], nodes[1:100]), ((nodes[100], node) for node in nodes[101:250])
+    links = [*chain, *hub, *zip(nodes[250::2], nodes[251::2])]
     found = connected_components(literal_frame(spark, links, "id long, root long"), links_per_task=40)
-    assert rows_of(found) == sorted((node, root) for node, root in smallest_reachable(nodes, links).items() if node != root)
+    roots = smallest_reachable(nodes, links)
+    assert rows_of(found) == sorted((node, root) for node, root in roots.items() if node != root)

@@ -69,7 +69,8 @@ def test_query_places_every_id_once_in_order_with_little_padding(spark):
 @pytest.mark.parametrize(("costs", "lengths"), [(CutCosts(1, 50, 1), [10, 8]), (CutCosts(50, 50, 1), [6, 6, 6])])
 def test_penalties_are_weighed_against_padding(spark, costs, lengths):
     docs = documents(spark, [(number, "one two three. four") for number in range(3)])
-    assert [row.n_tokens for row in pack_documents(docs, TOKENIZER, 10, costs=costs).orderBy("sequence_id").collect()] == lengths
+    packed = pack_documents(docs, TOKENIZER, 10, costs=costs)
+    assert rows_of(packed, "sequence_id", "n_tokens") == list(enumerate(lengths))
 
 
 def test_odd_rows_over_many_ranges_and_stretches(spark, monkeypatch):
@@ -77,7 +78,7 @@ def test_odd_rows_over_many_ranges_and_stretches(spark, monkeypatch):
     rows = [(None, "first"), (-5, None), (0, ""), (1, "twice"), (1, "twice"), (2, "endless " * 100_000)]
     rows += [(number, prose(number, number % 40)) for number in range(3, 200)]
     packed = [
-        pack_documents(documents(spark, rows, partitions), TOKENIZER, 64, docs_per_range=32).orderBy("sequence_id").collect()
+        sorted(pack_documents(documents(spark, rows, partitions), TOKENIZER, 64, docs_per_range=32).collect())
         for partitions in (1, 4)
     ]
     assert packed[0] == packed[1] and len({row.sequence_id for row in packed[0]}) == len(packed[0])

@@ -58,7 +58,8 @@ def test_decoding_odd_ids():
 
 
 def test_odd_rows(spark):
-    rows = [(None, "no id"), (1, None), (2, ""), (3, " "), (3, " "), (4, "a" * 100_000), (5, " " * 999 + prose(1, 60_000))]
+    rows = [(None, "no id"), (1, None), (2, ""), (3, " "), (3, " ")]
+    rows += [(4, "a" * 100_000), (5, " " * 999 + prose(1, 60_000))]
     decoded = decode_pieces(encode_pieces(documents(spark, rows), MODEL), MODEL)
     wanted = [(doc_id, text, None if text is None else LIBRARY.encode(text), "extra") for doc_id, text in rows]
     assert rows_of(decoded, "doc_id", "text", "ids", "id") == wanted

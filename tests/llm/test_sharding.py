@@ -22,7 +22,8 @@ def test_an_item_goes_where_its_own_dimension_has_most_room():
 def test_query_balances_all_three_loads_and_keeps_copies_together(spark):
     placed = queries.balanced_shards(spark, data_folder("sf0.1")).toPandas().sort_values("doc_id")
     placed["text"] = [row["text"].encode() for row in sorted(stored(scale="sf0.1"), key=lambda row: row["doc_id"])]
-    assert (placed["size"] == placed.text.map(len) + 8).all() and (placed.text_crc32 == placed.text.map(zlib.crc32)).all()
+    assert (placed["size"] == placed.text.map(len) + 8).all()
+    assert (placed.text_crc32 == placed.text.map(zlib.crc32)).all()
     assert placed.groupby("text").shard.nunique().max() == 1
     assert_gapless(placed)
     loads = placed.groupby("shard").agg({"size": "sum", "n_tokens": "sum", "slot": "count"})

@@ -35,7 +35,8 @@ def by_counting_windows(texts: list[bytes], length: int) -> list[tuple[bytes, in
 @given(st.lists(st.binary(max_size=20) | st.text("ab", max_size=60).map(str.encode), min_size=1))
 def test_suffix_arrays_are_sorted(texts):
     data, offsets = byte_view(pa.array(texts))
-    wanted = [offset + start for text, offset in zip(texts, offsets) for start in sorted(range(len(text)), key=lambda at: text[at:])]
+    suffixes = [sorted((text[start:], start) for start in range(len(text))) for text in texts]
+    wanted = [offset + start for own, offset in zip(suffixes, offsets) for _, start in own]
     assert suffix_arrays(data, offsets).tolist() == wanted
 
 
@@ -53,7 +54,8 @@ def test_query_matches_counting_all_windows(spark):
 def test_hot_passages_and_periodic_texts(spark, monkeypatch, length, passages_per_key):
     monkeypatch.setattr(repeats, "PASSAGE_BYTES_AT_ONCE", 2000)
     draw, common = random.Random(length), prose(0, 20)
-    texts = [prose(n, 6) + common[draw.randrange(60) :][: draw.randint(10, 70)] + prose(-n, 3, "xy") for n in range(1, 300)]
+    excerpts = [common[draw.randrange(60) :][: draw.randint(10, 70)] for _ in range(299)]
+    texts = [prose(n, 6) + excerpt + prose(n, 3, "xy") for n, excerpt in enumerate(excerpts, 1)]
     texts += ["".join(draw.choices("01", k=200)) for _ in range(20)] + [prose(7, 30)] * 100
     texts += ["q" * length, "r" * (length + 1), "st" * (length // 2 + 1), "uvw" * 500, f"<{prose(8, 9, 'yz') * 2}>"]
     docs = documents(spark, enumerate(texts))

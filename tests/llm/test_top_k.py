@@ -29,7 +29,8 @@ def test_blocks_give_the_brute_force_answer_with_many_ties(spark):
     for query in range(0, 900, 20):
         ranked = sorted((-score, item) for item, score in enumerate((matrix @ matrix[query]).tolist()) if item != query)
         wanted += [(query, rank, item, -score) for rank, (score, item) in enumerate(ranked[:4], 1)]
-    assert rows_of(top_inner_products(items.where("vec_id % 20 = 0"), items, 4, query_block=16, item_block=400)) == wanted
+    found = top_inner_products(items.where("vec_id % 20 = 0"), items, 4, query_block=16, item_block=400)
+    assert rows_of(found) == wanted
 
 
 def test_bounds_spare_most_exact_products(monkeypatch):
@@ -56,7 +57,8 @@ def test_odd_rows(spark):
 
 def test_huge_integers_stay_exact_or_saturate(spark):
     items = vectors(spark, [(1, [2**40, 1]), (2, [2**40, 0]), (3, [2**20, 1])])
-    assert rows_of(top_inner_products(items.where("vec_id = 1"), items, 2)) == [(1, 1, 2, 2**63 - 1), (1, 2, 3, 2**60 + 1)]
+    found = top_inner_products(items.where("vec_id = 1"), items, 2)
+    assert rows_of(found) == [(1, 1, 2, 2**63 - 1), (1, 2, 3, 2**60 + 1)]
 
 
 @pytest.mark.parametrize("empty", [0, 1])
