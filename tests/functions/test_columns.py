@@ -18,7 +18,7 @@ from wardlens.functions.flags import (
     threshold_flags,
     time_proximity,
 )
-from wardlens.functions.numbers import finite, round_quotient, round_to
+from wardlens.functions.numbers import checked_bigint, finite, round_quotient, round_to
 from wardlens.functions.text import format_count, format_interval, format_number, format_p_value
 from wardlens.functions.times import days_between, hours_between, micros_between, parse_time, shift_time
 
@@ -147,3 +147,10 @@ def test_tails_at_the_sizes_of_huge_tables(evaluate):
     assert evaluate(chi_square_p("x", "1"), [60.0, 1e300, math.inf, None]) == [0, 0, 0, None]
     tails = evaluate(f_p("x", "1", "50000000000"), [1.0, 3.841459, 1e9, None])
     assert tails == pytest.approx([0.3173105, 0.05, 0, None], abs=1e-5)
+
+
+def test_a_count_beyond_bigint_is_an_error_and_never_null(spark):
+    counts = spark.sql(f"SELECT {2**63 - 1}BD AS fits, {2**63}BD AS huge")
+    assert counts.select(checked_bigint("fits")).first()[0] == 2**63 - 1
+    with pytest.raises(Exception, match="huge doesn't fit"):
+        counts.select(checked_bigint("huge")).first()

@@ -67,7 +67,8 @@ def tied_study() -> pd.DataFrame:
     random = np.random.default_rng(8)
     dose, arm = random.normal(3, 1, 200), random.integers(0, 2, 200)
     time = (1 + random.weibull(1 + arm) * 9 * np.exp(-0.3 * dose)).round()
-    return pd.DataFrame({"dose": dose, "arm": arm, "time": time + 0.5 * (dose > 4), "event": random.integers(0, 2, 200)})
+    time += 0.5 * (dose > 4)
+    return pd.DataFrame({"dose": dose, "arm": arm, "time": time, "event": random.integers(0, 2, 200)})
 
 
 def test_an_absurd_value_in_the_earliest_death_changes_no_estimate(spark, either_path):
@@ -89,9 +90,14 @@ def test_proportional_hazards_are_tested_by_the_score_of_the_larger_model(spark,
         return np.hstack([x, x * (1 - survival)])
 
     log_likelihood = partial(textbook.efron_log_likelihood, enlarged, time, event)
-    score, information = textbook.derivatives(log_likelihood, np.array([*fit.estimates.values(), 0, 0]), np.eye(4) / 1e3)
+    at_fit = np.array([*fit.estimates.values(), 0, 0])
+    score, information = textbook.derivatives(log_likelihood, at_fit, np.eye(4) / 1e3)
+
+    def statistic(used: list[int]) -> float:
+        return score[used] @ np.linalg.solve(information[np.ix_(used, used)], score[used])
+
     wanted = [
-        (term, len(used) - 2, pytest.approx(score[used] @ np.linalg.solve(information[used][:, used], score[used]), 1e-4))
+        (term, len(used) - 2, pytest.approx(statistic(used), rel=1e-4))
         for term, used in (("dose", [0, 1, 2]), ("arm", [0, 1, 3]), ("global", [0, 1, 2, 3]))
     ]
     tests = proportional_hazards_test(spark.createDataFrame(rows), "time", "event", fit).collect()
@@ -102,4 +108,5 @@ def test_proportional_hazards_are_tested_by_the_score_of_the_larger_model(spark,
 def test_events_at_a_single_time_say_nothing_about_change_over_time(spark):
     rows = spark.createDataFrame(tied_study().assign(time=3.0))
     fit = cox_regression(rows, "time", "event", ["dose"])
-    assert fit.converged and {row.statistic for row in proportional_hazards_test(rows, "time", "event", fit).collect()} == {None}
+    tests = proportional_hazards_test(rows, "time", "event", fit).collect()
+    assert fit.converged and {row.statistic for row in tests} == {None}

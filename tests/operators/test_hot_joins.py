@@ -27,7 +27,8 @@ def shuffled(spark):
 
 @pytest.fixture
 def events(spark):
-    return spark.range(ROWS).selectExpr("IF(id % 3 = 0, 0, id % 500) AS key", f"{MIDNIGHT} + id * INTERVAL 1 SECOND AS at")
+    key, time = "IF(id % 3 = 0, 0, id % 500)", f"{MIDNIGHT} + id * INTERVAL 1 SECOND"
+    return spark.range(ROWS).selectExpr(f"{key} AS key", f"{time} AS at")
 
 
 def assert_spread_and_equal(joined, plain):

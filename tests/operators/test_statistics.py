@@ -151,3 +151,11 @@ def test_log_rank(endings, either_path):
     assert first == pytest.approx((0, 5, 4, 3.022222, 1.514321, 0.631339, 0.426865), abs=1e-6)
     assert second == pytest.approx((1, 5, 3, 3.977778, 1.514321, 0.631339, 0.426865), abs=1e-6)
     assert empty == (2, 0, 0, 0, 0, None, None)
+
+
+def test_a_group_may_be_named_all_if_the_overall_stratum_is_not(spark):
+    rows = spark.createDataFrame([("all", 1.0), ("none", 2.0), ("none", 6.0)], "dose STRING, age DOUBLE")
+    with pytest.raises(ValueError, match="overall"):
+        table_one(rows, "dose", ["all", "none"], ["age"])
+    table = table_one(rows, "dose", ["all", "none"], ["age"], overall="both").where("variable = 'age'")
+    assert rows_of(table, "stratum", "median") == [("all", 1), ("both", 2), ("none", 4)]

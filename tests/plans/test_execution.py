@@ -74,7 +74,7 @@ def test_selection_reads_each_event_table_at_most_three_times(spark, awkward_fol
 
     with Store(spark, tmp_path).commit("selection") as commit:
         select_cohorts(Tables(spark, counted), commit)
-    assert {name: tally.value for name, tally in scans.items()} == {"labevents": 3, "chartevents": 2, "therapyevents": 3}
+    assert [tally.value for tally in scans.values()] == [3, 2, 3]
 
 
 def test_a_fit_survives_the_loss_of_its_cached_rows(spark, monkeypatch):

@@ -104,7 +104,8 @@ def folder(tmp_path_factory):
         ward.add("diagnoses_icd", n, icd9_code=code)
     ward.add("chart_reviews", 11, not_sepsis=0, source_pulm=1)
     ward.add("chart_reviews", 12, not_sepsis=0, source_pulm=0)
-    for at, hadm_id, text in ((None, 11, "undated"), (4, 11, "seen"), (4, None, "seen"), (-20, None, "in"), (52, None, "out")):
+    notes = (None, 11, "undated"), (4, 11, "seen"), (4, None, "seen"), (-20, None, "in"), (52, None, "out")
+    for at, hadm_id, text in notes:
         ward.add("noteevents", 11, hadm_id=hadm_id, chartdate=hour(at), text=text)
     return write_sources(tmp_path_factory.mktemp("ward"), ward.tables)
 
@@ -168,13 +169,18 @@ def test_the_last_hour_of_a_stay_ends_at_its_exit(result):
 def test_comorbidities(result):
     flags = result("comorbidity_flags", "hadm_id IN (9, 10, 11)", "hadm_id lymphoma liver_disease")
     assert flags == [(9, 1, 0), (10, None, None), (11, 0, 1)]
-    groups = result("comorbidity_groups", "icustay_id IN (9, 10, 11)", "icustay_id comorbidity_cancer comorbidity_liver")
+    columns = "icustay_id comorbidity_cancer comorbidity_liver"
+    groups = result("comorbidity_groups", "icustay_id IN (9, 10, 11)", columns)
     assert groups == [(9, 1, 0), (10, 0, None), (11, 0, 1)]
 
 
 def test_diagnoses_are_counted_by_row_for_the_cohort_only(result):
     ranked = result("top_diagnoses", "true", "position icd9_code short_title label")
-    assert ranked == [(1, "A", "liver_disease", "3 (50)"), (2, "99731", None, "1 (16.7)"), (3, "B", "lymphoma", "1 (16.7)")]
+    assert ranked == [
+        (1, "A", "liver_disease", "3 (50)"),
+        (2, "99731", None, "1 (16.7)"),
+        (3, "B", "lymphoma", "1 (16.7)"),
+    ]
 
 
 def test_counting_only_antibiotics_halves_the_odds_ratio(result):
@@ -242,7 +248,7 @@ def test_every_entry_of_an_exclusion_file_is_accounted_for(spark, folder, tmp_pa
 
 
 def test_an_analyst_may_ask_any_question_but_change_nothing(spark, folder):
-    question = "SELECT flag_shock, count(*) FROM sepsis_gases JOIN sepsis_cohort USING (icustay_id, flag_shock) GROUP BY 1"
+    question = "SELECT c.flag_shock, count(*) FROM sepsis_gases JOIN sepsis_cohort c USING (icustay_id) GROUP BY 1"
     assert rows_of(queries.cohort_sql_extract(spark, folder, question=question)) == [(0, 1), (1, 6)]
     with pytest.raises(AnalysisException):
         spark.sql("INSERT INTO sepsis_gases SELECT * FROM sepsis_gases")

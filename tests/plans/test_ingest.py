@@ -130,7 +130,7 @@ def test_refresh_reads_only_new_files_writes_only_changes_and_follows_the_stays(
         if new_results:
             pq.write_table(source_rows("labevents", new_results), feed / f"{len(delivered)}.parquet")
         delivered.extend(new_results)
-        stays = source_frame(spark, "icustays", [{"icustay_id": n, "subject_id": p} for n, p in patient_of_stay.items()])
+        stays = spark.createDataFrame(list(patient_of_stay.items()), "icustay_id LONG, subject_id LONG")
         before = written_rows(out / gas_refresh.GAS_TABLE)
         stored = gas_refresh.refresh_gases(Store(spark, out), stays, str(feed))
         assert_same_rows(stored, arterial_gases(stays, source_frame(spark, "labevents", delivered)))

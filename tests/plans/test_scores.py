@@ -56,7 +56,8 @@ def folder(tmp_path_factory):
     results += [{"itemid": GAS_ITEMS["specimen"], "value": "ART"}]
     later = {"specimen": None, "ph": 7.4, "pco2": 60, "glucose": 400}
     results += [
-        {"itemid": GAS_ITEMS[name], "value": "ART", "valuenum": value, "charttime": hour(5)} for name, value in later.items()
+        {"itemid": GAS_ITEMS[name], "value": "ART", "valuenum": value, "charttime": hour(5)}
+        for name, value in later.items()
     ]
     ids = {"subject_id": 1, "hadm_id": 1, "icustay_id": 1}
     rows = {
@@ -99,7 +100,8 @@ def test_each_variable_gets_the_most_points_of_the_rules_that_hold(spark, folder
 
 def test_scores_are_sums_and_unknown_without_any_input(spark, folder):
     mortality = pytest.approx(1 / (1 + math.exp(7.7631 - 0.0737 * 70 - 0.9971 * math.log(71))))
-    assert rows_of(queries.physiology_scores(spark, folder)) == [(1, 70, 58, 6, 5, mortality), (2, None, None, 0, 0, None)]
+    scores = queries.physiology_scores(spark, folder)
+    assert rows_of(scores) == [(1, 70, 58, 6, 5, mortality), (2, None, None, 0, 0, None)]
 
 
 def test_recomputed_scores_rise_with_the_delivered_ones(spark):

@@ -73,7 +73,8 @@ def test_compaction_and_reads_keep_to_the_touched_parts(spark, tmp_path, monkeyp
     assert written_rows(tmp_path) == 1000 + 1 + 100
     assert rows_of(store.read("table")) == [(key, 250 * (key == 250)) for key in range(900)]
     assert rows_of(store.read("table", near=spark.range(299, 301)), "id") == [(key,) for key in range(200, 400)]
-    assert [folder.rpartition(".")[2] for folder in store.superseded("table")] == ["whole/_part=2", "whole/_part=9", "changed"]
+    unused = [folder.rpartition(".")[2] for folder in store.superseded("table")]
+    assert unused == ["whole/_part=2", "whole/_part=9", "changed"]
 
 
 def test_a_folder_name_may_hold_wildcards(spark, tmp_path):

@@ -11,6 +11,7 @@ from wardlens.operators.features import pivot_measurements
 from wardlens.operators.joins import null_safe_join, spread_join
 from wardlens.operators.skew import Split, plan_split
 from wardlens.plans.concepts.stays import around_first_day
+from wardlens.sources.scratch import pin
 
 # The laboratory's item codes for the parts of a blood gas. Item 50817 belongs to a panel but isn't reported.
 GAS_ITEMS = {
@@ -81,7 +82,7 @@ def full_panels(labevents: DataFrame, texts: Sequence[str] = ("comments",)) -> D
 
 def first_day_panels(stays: DataFrame, labevents: DataFrame) -> DataFrame:
     """Every stay's blood gases around day one, of any specimen or none."""
-    panels = full_panels(labevents.where("charttime IS NOT NULL"), ["specimen", "comments"])
+    panels = pin(full_panels(labevents.where("charttime IS NOT NULL"), ["specimen", "comments"]))
     return around_first_day(stays, panels).select("subject_id", "icustay_id", "charttime", *GAS_ITEMS)
 
 

@@ -197,7 +197,7 @@ class Commit:
         return run_together(self._store.spark, {name: partial(write, name) for name in builders})
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to a table, and return the written copy of them."""
+        """Add rows to a table that isn't keyed, and return the written copy of them."""
         return self._store._write(self.folder(name, _ADDED), df)
 
     def merge(self, name: str, changes: DataFrame, key: Sequence[str], part: str = "0") -> None:
