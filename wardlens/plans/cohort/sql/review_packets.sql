@@ -12,9 +12,9 @@ WITH notes AS (
 ), verdicts AS (
     SELECT icustay_id,
            CASE WHEN not_sepsis = 1 THEN 'ruled_out'
-                WHEN not_sepsis IS NULL OR greatest(*COLUMNS('^source_')) IS DISTINCT FROM 1 THEN 'incomplete'
+                WHEN not_sepsis IS NULL OR any_source IS DISTINCT FROM 1 THEN 'incomplete'
                 ELSE 'done' END AS status
-    FROM review_merge
+    FROM (SELECT *, greatest(*COLUMNS('^source_')) AS any_source FROM review_merge)
 )
 SELECT subject_id, icustay_id, hadm_id, coalesce(status, 'open') AS status, coalesce(n_notes, 0) AS n_notes, note_ids, dossier
 FROM infection_source_template LEFT JOIN verdicts USING (icustay_id) LEFT JOIN dossiers USING (icustay_id)

@@ -14,7 +14,7 @@ from wardlens.plans.concepts.therapy import VASOPRESSORS, therapy_episodes
 from wardlens.sources.scratch import pin
 
 CHARTED = ("fio2", "spo2", "heart_rate", "mean_bp")
-SUPPORT = {"vent_hours": ("ventilation",), "vaso_hours": VASOPRESSORS}
+SUPPORT = {"vent_hours": "ventilation", "vaso_hours": "vasopressor"}
 
 # A long period is listed this many hours at a time.
 _HOURS_PER_STRETCH = 4096
@@ -43,7 +43,7 @@ def hourly_timeline(charts: Charts, gases: DataFrame, therapyevents: DataFrame)
     ]
     per_hour = {
         **{name: f"max(IF(label = '{name}', struct(charttime, value), NULL))" for name in measures},
-        **{name: f"sum(IF(therapy = '{name}', micros, 0)) / {MICROS_PER_HOUR}" for name in SUPPORT},
+        **{name: f"sum(IF(therapy = '{kind}', micros, 0)) / {MICROS_PER_HOUR}" for name, kind in SUPPORT.items()},
     }
     hours = pin(append_rows(parts).groupBy("icustay_id", "intime", "hour").agg(*aliased(per_hour)))
     return scan(hours, ["icustay_id"], "hour", {name: through(F.max, name) for name in measures}).selectExpr(
@@ -58,9 +58,9 @@ def hourly_timeline(charts: Charts, gases: DataFrame, therapyevents: DataFrame)
 
 
 def _supported_hours(stays: DataFrame, therapyevents: DataFrame) -> DataFrame:
-    """Records are merged under the name of their kind of support, so that overlapping drugs count once."""
-    kinds = " ".join(f"WHEN {one_of('therapy', therapies)} THEN '{name}'" for name, therapies in SUPPORT.items())
-    episodes = therapy_episodes(therapyevents.withColumn("therapy", F.expr(f"CASE {kinds} END")))
+    """All vasopressors are merged as one therapy, so that overlapping drugs count once."""
+    records = therapyevents.where(one_of("therapy", ("ventilation", *VASOPRESSORS)))
+    episodes = therapy_episodes(records.replace(dict.fromkeys(VASOPRESSORS, "vasopressor"), subset="therapy"))
     timed = salted_join(episodes, stays, ["icustay_id"])
     return _each_hour(timed, "greatest(starttime, intime)", "least(endtime, outtime)")
 
