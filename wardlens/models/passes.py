@@ -61,7 +61,8 @@ class Scaled(NamedTuple):
         doesn't depend on their precision, only its steps do.
         """
         n, totals, locations, varied, log_spreads = sums.reshape(_SUMS_PER_COLUMN, -1)
-        centres, scales = np.sinh(locations / np.maximum(n, 1)), np.exp(log_spreads / np.maximum(varied, 1))
+        centres = np.sinh(locations / np.maximum(n, 1))
+        scales = np.where(varied > 0, np.exp(log_spreads / np.maximum(varied, 1)), np.maximum(np.abs(centres), 1))
         return cls(columns, int(n[0]), float(totals[0]), centres[1:], scales[1:])
 
     def standardized(self, terms: np.ndarray) -> np.ndarray:
