@@ -78,7 +78,7 @@ def test_saved_cohorts_keep_kinds_and_levels(store):
         cohort = store.read(name)
         assert len(select_columns(cohort, CONTINUOUS)) == len(select_columns(cohort, CATEGORICAL)) == 32
         assert cohort.schema["hypero2"].metadata == {"kind": CATEGORICAL, "baseline": "normo"}
-        levels = store.read(f"{name}_levels").orderBy("position").toPandas().groupby("variable").level.agg(list)
+        levels = store.read(f"{name}_levels").orderBy("position").toPandas().groupby("variable")["level"].agg(list)
         assert (len(levels), levels.hypero2, levels.first_wardid) == (32, groups, ["7", "12", "52"])
 
 

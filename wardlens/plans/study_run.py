@@ -59,6 +59,8 @@ STAGES: dict[str, Callable[[Tables, Store, Commit], None]] = {
     "outcome_analysis_run": _analyse,
     "top_diagnoses": _rank_diagnoses,
 }
+# The stages from this place on read only what the earlier ones stored, and so run at the same time.
+FIRST_INDEPENDENT = 2
 
 
 def study_run(
@@ -74,11 +76,10 @@ def study_run(
     tables.check()
     sources = fingerprint(spark, filter(None, [*(table_path(data_dir, name) for name in SCHEMAS), exclusion_file]))
     chosen = STAGES | {"cohort_selection_run": partial(_select, exclusion_file=exclusion_file)}
-    stages = {f"{name} of {sources}": stage for name, stage in chosen.items()}
-    last_commit = next(reversed(store.labels()), None)
-    finished = list(stages).index(last_commit) + 1 if last_commit in stages else 0
-    for label, stage in list(stages.items())[finished:]:
-        log.info("Running %s", label)
-        with store.commit(label) as commit:
-            stage(tables, store, commit)
+    stages = {f"{name} of {sources}": partial(stage, tables, store) for name, stage in chosen.items()}
+    labels, last_commit = list(stages), next(reversed(store.labels()), None)
+    finished = labels.index(last_commit) + 1 if last_commit in stages else 0
+    for wave in filter(None, [*zip(labels[finished:FIRST_INDEPENDENT]), labels[max(finished, FIRST_INDEPENDENT) :]]):
+        log.info("Running %s", ", ".join(wave))
+        store.commit_together({label: stages[label] for label in wave})
     return exploration.mortality_by_group(store.read("analysis_cohort"))

@@ -51,10 +51,15 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def run_together(spark: SparkSession, jobs: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Submit independent jobs at once, so that one job's last tasks don't leave the cluster idle."""
+    return dict(results_in_order(spark, jobs))
+
+
+def results_in_order(spark: SparkSession, jobs: Mapping[K, Callable[[], T]]) -> Iterator[tuple[K, T]]:
+    """Like ``run_together``, but give each result as soon as it and all earlier ones are there."""
     inherit_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = {name: pool.submit(inherit_job_group(job)) for name, job in jobs.items()}
-        return {name: job.result() for name, job in running.items()}
+        yield from ((name, job.result()) for name, job in running.items())
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from wardlens.functions.expressions import one_of
 from wardlens.operators.joins import null_safe_join
-from wardlens.session import run_together
+from wardlens.session import results_in_order, run_together
 from wardlens.sources.files import create_marker, names_descending, read_note, verbatim, write_note
 from wardlens.sources.literals import literal_frame
 from wardlens.sources.scratch import new_folder, pin
@@ -73,10 +73,16 @@ class Store:
     @contextmanager
     def commit(self, label: str) -> Iterator["Commit"]:
         """Publish everything written inside the block, if the block finishes."""
-        last_number, _ = next(self._entries(_COMMITS), "0-").split("-")
-        version = f"{int(last_number) + 1:08d}-{uuid.uuid4().hex[:8]}"
+        (version,) = self._new_versions(1)
         yield Commit(self, version)
-        create_marker(self.spark, f"{self.root}/{_COMMITS}/{version}/{quote(label, safe='')}")
+        self._publish(version, label)
+
+    def commit_together(self, jobs: Mapping[str, Callable[["Commit"], object]]) -> None:
+        """Run independent jobs at once, each in a commit under its label. None is published before an earlier one."""
+        versions = dict(zip(jobs, self._new_versions(len(jobs))))
+        running = {label: partial(job, Commit(self, versions[label])) for label, job in jobs.items()}
+        for label, _ in results_in_order(self.spark, running):
+            self._publish(versions[label], label)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Replace one table in a commit of its own, and return the stored copy."""
@@ -123,6 +129,13 @@ class Store:
                 unused.append(folder)
         return sorted(unused)
 
+    def _new_versions(self, count: int) -> list[str]:
+        last_number, _ = next(self._entries(_COMMITS), "0-").split("-")
+        return [f"{int(last_number) + step:08d}-{uuid.uuid4().hex[:8]}" for step in range(1, count + 1)]
+
+    def _publish(self, version: str, label: str) -> None:
+        create_marker(self.spark, f"{self.root}/{_COMMITS}/{version}/{quote(label, safe='')}")
+
     def _layout(self, folder: str) -> _Layout | None:
         note = read_note(self.spark, f"{folder}/{_LAYOUT}")
         return None if note is None else _Layout(**json.loads(note))
