@@ -26,6 +26,10 @@ PAGES = {
         f"<main><article><p>{A}</p></article><section id='userComments'><article><p>{B}<p>{C}<p>{D}</section></main>",
         [A],
     ),
+    "unmarked comments under a short article": (
+        f"<div><h1>Title</h1><p>{A}</div><div>" + f"<div><a href=/u>ann</a><p>{B[:150]}</div>" * 12,
+        ["Title", A],
+    ),
     "furniture inside the article": (
         f"<article><header><h1>Title</h1><span>by us</span></header><p>{A}</p>"
         f"<div class='ad-slot'>Buy</div><ul>{LINKS}</ul>"
@@ -56,6 +60,11 @@ PAGES = {
         "<script>w('</p>')</script> 1 < 2<style>p{}</style>",
         ["a&b <i> café! unbroken link 1 < 2"],
     ),
+    "a wrapper named after its layout": (
+        f"<div class='sidebar-left'><article><p>{A}<p>{B}</article><div class='sidebar'>{C}</div></div>",
+        [A, B],
+    ),
+    "an endless number": (f"<p>&#{'9' * 5000};", ["\ufffd"]),
     "only furniture": (f"<nav>{LINKS}</nav><footer>{A}</footer>", []),
     "no markup": ("just  words", ["just words"]),
     "very deep nesting": ("<div><span>" * 20_000 + A, [A]),

@@ -30,6 +30,7 @@ FURNITURE_WORDS = _names(
     nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar
     signup social sponsor sponsored subscribe toolbar widget"""
 )
+COMMENT_WORDS = _names("comment comments replies reply")
 # Classes that only describe the state or the topic of their element.
 MODIFIER = re.compile(r"(?<![a-z])(?:category|has|is|no|tag|with|without)[-_]\S*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -62,8 +63,8 @@ class Element:
 def parse(html: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
     """The elements, of which number 0 is the body, and the texts with their elements. None separates blocks."""
     reader = _Reader()
-    # Browsers read a marked section as a comment, while some versions of the parser raise an error.
-    reader.feed(html.replace("<![", "<!-["))
+    # The parser may raise an error on a marked section or an endless number, so both are put as browsers read them.
+    reader.feed(re.sub(r"&#[0-9]{100,};?", "\ufffd", html.replace("<![", "<!-[")))
     reader.close()
     reader.close_down_to(0)
     return reader.elements, reader.texts

@@ -4,6 +4,7 @@ After Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011)
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -12,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.batches import text_chunks
-from wardlens.llm.dom import BLOCKS, HEADINGS, Element, parse
+from wardlens.llm.dom import BLOCKS, COMMENT_WORDS, HEADINGS, Element, parse
 from wardlens.llm.frames import text_column
 
 # Blocks that are a part of running text, and so never a whole article.
 PARTS = HEADINGS | {"blockquote", "dd", "dl", "figure", "li", "ol", "p", "pre", "table", "tbody", "thead", "tr", "ul"}
-# The density sum of an ``article`` element counts so many times.
+# The density sum counts so many times for an ``article`` element, or one that holds a title and paragraphs.
 ARTICLE_WEIGHT = 4
 # An unnamed block continues the article if its density sum is at least this part of the densest one's.
 CONTINUATION_SHARE = 0.3
@@ -74,6 +75,7 @@ class DensityTree:
         own = [size * readable for size, readable in zip(own, self._readable)]
         linked = [size * element.in_link for size, element in zip(own, elements)]
         tags = [element.tag if readable else None for element, readable in zip(elements, self._readable)]
+        self._children = Counter((element.parent, tag) for element, tag in zip(elements, tags))
         self._chars, self._link_chars = self._totals(own), self._totals(linked)
         self._links = self._totals(tag == "a" for tag in tags)
         # Emphasis and other inline markup doesn't make a text any less dense.
@@ -102,20 +104,21 @@ class DensityTree:
             path.append(elements[path[-1]].parent)
         densest = next((number for number in path if elements[number].tag == "article"), path[0])
         threshold = min(self._page_density, *(self.density[number] for number in path))
-        with_paragraphs = {element.parent for element in elements if element.tag == "p"}
 
         kept, reached = [densest == 0], [True]
         for number, element in enumerate(elements[1:], 1):
             reached.append(reached[element.parent] and self.density[number] >= threshold)
-            continues = reached[number] and self._continues(densest, number, number in with_paragraphs)
+            continues = reached[number] and self._continues(densest, number)
             inside = kept[element.parent] or continues or self._accompanies(densest, number)
             kept.append(number == densest or (inside and not self._is_link_list(number)))
         return [keep and readable for keep, readable in zip(kept, self._readable)]
 
     def _weighted_sum(self, number: int) -> float:
-        return self.density_sum[number] * (ARTICLE_WEIGHT if self._elements[number].tag == "article" else 1)
+        is_titled = self._children[number, "h1"] and self._children[number, "p"] and number > 0
+        is_article = is_titled or self._elements[number].tag == "article"
+        return self.density_sum[number] * (ARTICLE_WEIGHT if is_article else 1)
 
-    def _continues(self, densest: int, number: int, has_paragraphs: bool) -> bool:
+    def _continues(self, densest: int, number: int) -> bool:
         """Whether an element is another section of the kind that the densest one is."""
         model, element = self._elements[densest], self._elements[number]
         if (element.tag, element.classes) != (model.tag, model.classes) or number < densest < element.end:
@@ -123,7 +126,8 @@ class DensityTree:
         named_alike = element.tag == "section" or (element.classes and element.tag != "article")
         if named_alike and element.parent == model.parent:
             return True
-        return has_paragraphs and self.density_sum[number] >= CONTINUATION_SHARE * self.density_sum[densest]
+        is_substantial = self.density_sum[number] >= CONTINUATION_SHARE * self.density_sum[densest]
+        return is_substantial and self._children[number, "p"] > 1
 
     def _accompanies(self, densest: int, number: int) -> bool:
         """Whether an element is the title or running text right beside the densest one, too short to be dense."""
@@ -149,11 +153,20 @@ class DensityTree:
     def _outside_furniture(self, chars: list[int]) -> list[bool]:
         """Markup is believed, unless it names a wrapper around the page or the title within an article."""
         elements = self._elements
-        mains, titles = (self._totals(element.tag == tag for element in elements) for tag in ("main", "h1"))
+        mains, titles, articles, paragraphs = (
+            self._totals(element.tag == tag for element in elements) for tag in ("main", "h1", "article", "p")
+        )
+
+        def wraps_page(number: int, element: Element) -> bool:
+            if element.tag in ("aside", "footer", "header", "nav") or 2 * chars[number] <= chars[0]:
+                return mains[number] > 0
+            has_every_article = 0 < articles[0] == articles[number] and not element.furniture & COMMENT_WORDS
+            is_page_form = element.tag == "form" and element.parent == 0 and paragraphs[number] == paragraphs[0] > 1
+            return bool(mains[number] or titles[number] or has_every_article or is_page_form)
+
         reasons, in_article, in_heading = [frozenset()], [False], [False]
         for number, element in enumerate(elements[1:], 1):
-            wraps_page = mains[number] or (titles[number] and 2 * chars[number] > chars[0])
-            believed = frozenset() if wraps_page and element.tag != "header" else element.furniture
+            believed = frozenset() if element.furniture and wraps_page(number, element) else element.furniture
             reasons.append(reasons[element.parent] | believed)
             in_article.append(in_article[element.parent] or element.tag in ("article", "main"))
             in_heading.append(in_heading[element.parent] or element.tag in HEADINGS)
