@@ -20,6 +20,7 @@ from wardlens.llm.batches import (
     as_binaries,
     as_lists,
     byte_view,
+    flags,
     list_sizes,
     offsets_of,
     ranges,
@@ -29,10 +30,11 @@ from wardlens.llm.batches import (
 )
 from wardlens.llm.frames import DOCUMENT, bundle, column, document_key, share, unbundle
 from wardlens.llm.passages import LEVELS, PassageCutter, uncut
-from wardlens.llm.repeats import PASSAGE_BYTES_AT_ONCE, find_repeats, is_surplus, occurrences, spans_of
+from wardlens.llm.repeats import find_repeats, is_surplus, occurrences, spans_of
 
 SAMPLE_HITS = 8
 MAX_CROWDED_KEYS = 1 << 20
+TEXT_BYTES_AT_ONCE = 2 << 20
 
 _SPAN = "document long, digest int, start int, size int"
 _PLACE = f"{_SPAN}, key long, periodic boolean"
@@ -64,13 +66,14 @@ def remove_repeated_substrings(
     texts = rows.drop("carried")
     crowded = share(docs, _crowded_keys(texts, min_bytes, passages_per_key))
 
-    places = texts.mapInArrow(partial(_locate, min_bytes, crowded), f"{_PLACE}, known boolean, again boolean")
+    findings = "surplus boolean, known boolean, again boolean"
+    places = texts.mapInArrow(partial(_locate, min_bytes, crowded), f"{_PLACE}, {findings}")
     # One row of a key per batch is enough to tell other batches about it, so the rest needn't pile up in its task.
     company = F.count("*").over(Window.partitionBy("key", F.when(F.col("again"), F.hash(*DOCUMENT, "start"))))
-    candidates = places.withColumn("company", company).where("known OR periodic OR company > 1")
+    candidates = places.withColumn("company", company).where("surplus OR known OR periodic OR company > 1")
 
     # Both joins read all of ``rows``, so Spark shuffles the texts once and uses them twice.
-    wanted = rows.join(_per_document(candidates, "start", "size", "key", "periodic"), list(DOCUMENT))
+    wanted = rows.join(_per_document(candidates, "start", "size", "key", "periodic", "surplus"), list(DOCUMENT))
     passages = wanted.mapInArrow(_fetch, f"{_PLACE}, text binary").repartition("key").sortWithinPartitions("key")
     repeats = passages.mapInArrow(partial(find_repeats, min_bytes), _SPAN)
     marked = rows.join(_per_document(repeats, "start", "size"), list(DOCUMENT), "left")
@@ -81,8 +84,9 @@ def remove_repeated_substrings(
 
 
 def _per_document(rows: DataFrame, *fields: str) -> DataFrame:
-    """The rows of each document as the array ``places``, which its length bounds."""
-    return rows.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(F.collect_set(F.struct(*fields)).alias("places"))
+    """The rows of each document as the array ``places``, which its length bounds. Sorted, so that retries agree."""
+    places = F.sort_array(F.collect_set(F.struct(*fields)))
+    return rows.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(places.alias("places"))
 
 
 def _crowded_keys(texts: DataFrame, length: int, passages_per_key: int) -> np.ndarray:
@@ -105,20 +109,25 @@ def _locate(length: int, crowded: Broadcast, batches: Iterator[pa.RecordBatch])
     """The place and key of every passage, whether its batch shows the key to repeat, and whether it came before."""
     cutter = PassageCutter(length)
     for batch in filter(len, batches):
-        found = []
-        for passages in map(uncut, row_chunks([batch])):
-            for level in range(LEVELS):
-                passages = cutter.cut(passages, level)
-                keys = passages["key"].to_numpy()
-                is_crowded = crowded.value.searchsorted(keys, "right") > crowded.value.searchsorted(keys)
-                deeper = is_crowded & (level < LEVELS - 1)
-                found.append(spans_of(passages, "key", "periodic").filter(~deeper))
-                passages = passages.filter(deeper)
-        places = pa.concat_batches(found)
+        chunks = map(uncut, row_chunks([batch], TEXT_BYTES_AT_ONCE))
+        places = pa.concat_batches([part for texts in chunks for part in _places(cutter, crowded.value, texts)])
         earlier, total = occurrences(places["key"])
         yield places.append_column("known", pa.array(total > 1)).append_column("again", pa.array(earlier > 0))
 
 
+def _places(cutter: PassageCutter, crowded: np.ndarray, passages: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut passages until their keys aren't crowded. ``surplus`` copies are repeats already, and stay whole."""
+    for level in range(LEVELS):
+        passages = cutter.cut(passages, level)
+        keys = passages["key"].to_numpy()
+        deeper = (crowded.searchsorted(keys, "right") > crowded.searchsorted(keys)) & (level < LEVELS - 1)
+        surplus = np.zeros(len(passages), bool)
+        surplus[deeper] = is_surplus(passages["text"].filter(deeper))
+        deeper &= ~surplus
+        yield spans_of(passages, "key", "periodic").append_column("surplus", pa.array(surplus)).filter(~deeper)
+        passages = passages.filter(deeper)
+
+
 def _placed_in(rows: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where each of the rows' ``places`` starts and ends among the bytes of all their texts, and its row."""
     places, owners = rows["places"].flatten(), np.arange(len(rows)).repeat(list_sizes(rows["places"]))
@@ -128,12 +137,13 @@ def _placed_in(rows: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, n
 
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of each wanted passage. Surplus copies travel without text, under keys that scatter them."""
-    for rows in row_chunks(batches, PASSAGE_BYTES_AT_ONCE):
+    for rows in row_chunks(batches, TEXT_BYTES_AT_ONCE):
         data, offsets = byte_view(rows["text"])
         starts, ends, owners = _placed_in(rows, offsets)
         places, texts = rows["places"].flatten(), substrings(data, starts, ends)
         columns = {name: rows[name].take(owners) for name in DOCUMENT} | dict(zip(places.type.names, places.flatten()))
-        surplus = is_surplus(texts)
+        surplus = flags(columns.pop("surplus"))
+        surplus[~surplus] = is_surplus(texts.filter(~surplus))
         columns["key"] = np.where(surplus, columns["document"].to_numpy(), columns["key"].to_numpy())
         yield pa.record_batch({**columns, "text": pc.if_else(surplus, None, texts)})
 
