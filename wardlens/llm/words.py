@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from wardlens.llm.batches import as_binaries, as_lists, text_chunks
 
-POOL_BYTES = 32 << 20
+POOL_BYTES = 16 << 20
 WORD_BYTES_AT_ONCE = 1 << 18
 
 # Gives the words of some texts in a row, and the offsets at which each text's words start and end.
@@ -53,6 +53,8 @@ def encode_by_word(chunks: Iterable[pa.Array], split: Splitter, encode: WordEnco
 
 def _encode_pool(pool: list[tuple[pa.Array, np.ndarray]], encode: WordEncoder) -> Iterator[pa.ListArray]:
     coded = pa.chunked_array([words for words, _ in pool], pa.string()).dictionary_encode().combine_chunks()
+    # The hash table just freed is a task's largest allocation, and the encoder can't reuse Arrow's memory.
+    pa.default_memory_pool().release_unused()
     parts = [encode(words) for words in text_chunks([coded.dictionary], WORD_BYTES_AT_ONCE)]
     known = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
     done = 0
