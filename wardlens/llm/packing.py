@@ -63,9 +63,12 @@ def pack_documents(
     ends_sentence = np.pad(encoder.ends_sentence(), (0, max(0, end_id + 1 - encoder.size)))
     id_type = np.min_scalar_type(len(ends_sentence) - 1)
     rows = docs.select(id_column(id_col), text_column(text_col))
-    shared = share(docs, (definition, _range_starts(rows, docs_per_range)))
+    range_starts = _range_starts(rows, docs_per_range)
+    shared, n_ranges = share(docs, (definition, range_starts)), len(range_starts) + 1
     encoded = rows.mapInArrow(partial(_encode, shared, end_id, id_type), "range long, id long, ids binary")
-    ordered = encoded.repartition("range").sortWithinPartitions("id", "ids")
+    tasks = min(n_ranges, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = encoded.repartitionById(tasks, F.expr(f"INT(range * {tasks} DIV {n_ranges})"))
+    ordered = dealt.sortWithinPartitions("id", "ids")
     schema = f"sequence_id long, n_tokens long, ids binary, pieces array<struct<{_PIECE}>>"
     return ordered.mapInArrow(partial(_pack, window, costs, ends_sentence, id_type), schema)
 
