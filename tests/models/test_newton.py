@@ -105,3 +105,24 @@ def test_a_far_row_on_the_other_side_holds_its_slope_at_zero(distance):
     evaluate = partial(likelihoods.logistic, np.append(y, 0), np.vstack([x, [1, 0, distance]]))
     optimum = solve(maximise(np.zeros(3), 301), evaluate)
     assert optimum.point == pytest.approx([*textbook.logistic_fit(x[:, :2], y)[0], 0], abs=1e-6)
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_terms_that_are_both_collinear_and_separating_end_the_search(seed):
+    x, _ = small_study(seed)
+    x, y, passes = np.column_stack([x, x[:, 1] + x[:, 2]]), (x[:, 3] > 0).astype(float), []
+    assert not solve(maximise(np.zeros(6), len(y)), lambda at: passes.append(at) or likelihoods.logistic(y, x, at))
+    assert len(passes) < 50
+
+
+def test_a_far_row_whose_count_of_one_is_certain_changes_nothing():
+    random = np.random.default_rng(7)
+    x = textbook.with_intercept(random.normal(size=400))
+    y = 1.0 + random.negative_binomial(2, 2 / (2 + np.exp(x @ [1.5, -0.5])))
+
+    def fit(counts: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        with np.errstate(all="ignore"):
+            search = maximise(np.array([1.0, 0, 0]), len(counts))
+            return solve(search, partial(likelihoods.truncated_negative_binomial, counts, terms)).point
+
+    assert fit(np.append(y, 1), np.vstack([x, [1, 1e12]])) == pytest.approx(fit(y, x))

@@ -43,6 +43,12 @@ def truncated_negative_binomial(y: np.ndarray, x: np.ndarray, point: np.ndarray)
     mean_mean = common + lift * u_mean * rest - bend * u_mean**2
     mean_size = -common + lift * u_mean * share - bend * u_mean * u_size
     size_size = common - size * inverses + size**2 * squares + lift * (u_size - u_mean * share) - bend * u_size**2
+
+    # Under a vanishing mean a count of 1 is all but certain. The terms above then cancel, so the leading one is used.
+    by_dispersion, doubt = mean / (2 * size), mean * (1 + 1 / size) / 2
+    exact = value, by_mean, by_size, mean_mean, mean_size, size_size
+    leading = -doubt, -doubt, by_dispersion, doubt, -by_dispersion, by_dispersion
+    value, by_mean, by_size, mean_mean, mean_size, size_size = np.where((y == 1) & (doubt < 1e-7), leading, exact)
     cross = (x.T @ mean_size)[:, None]
     information = np.block([[weighted_products(x, mean_mean), cross], [cross.T, size_size.sum()]])
     return Evaluation(value.sum(), np.append(x.T @ by_mean, by_size.sum()), information)

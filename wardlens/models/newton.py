@@ -5,7 +5,7 @@ A search is a generator: it yields the coefficients at which it needs the likeli
 profile limits cost as many Spark jobs as the slowest of them alone.
 
 Terms are standardized so that typical rows differ by about 1, while single rows may lie any distance out. A search
-therefore ends only on what it finds, never after a number of steps: such a row takes a few more per power of ten.
+therefore goes on for as long as it gains: such a row takes a few more steps per power of ten.
 """
 
 import math
@@ -24,7 +24,9 @@ STEADY = 1e-3
 # The relative rounding noise of a sum over all rows.
 NOISE = 1e-13
 # With less information per row than this, a coefficient is running off to infinity.
-FLAT = 1e-11
+FLAT = 1e-12
+# More steps without any gain than the farthest row can take mean that rounding noise is all that moves a search.
+FRUITLESS_STEPS = 400
 
 
 class Evaluation(NamedTuple):
@@ -87,10 +89,11 @@ def maximise(start: np.ndarray, rows: float) -> Search[Optimum | None]:
     if not _is_finite(current):
         return None
     stride, before, idle_steps, variances = _Stride(), None, 0, np.zeros(len(point))
+    best, fruitless = current.value, 0
     while True:
         covariance, is_regular = invert(current.information)
         diverging, variances = is_regular and (covariance.diagonal() > 1.1 * variances).any(), covariance.diagonal()
-        if is_regular and variances.max() * FLAT * rows >= 1:
+        if variances.max() * FLAT * rows >= 1:
             return None
         step = covariance @ current.score
         # A far-out row keeps the steps tiny until it is fitted, but its information keeps changing meanwhile.
@@ -99,9 +102,10 @@ def maximise(start: np.ndarray, rows: float) -> Search[Optimum | None]:
         idle_steps = idle_steps + 1 if in_vain and not diverging and not stride.shortened else 0
         if steady and (idle_steps > 2 or (np.abs(step) < STEP_TOLERANCE * np.maximum(1, np.abs(point))).all()):
             return Optimum(point + step, current.value, covariance) if is_regular or not rows else None
-        before = current
+        before, best = current, max(best, current.value)
         point, current = yield from stride.advance(point, step, current.value)
-        if current is None:
+        fruitless = fruitless + 1 if current and current.value <= best + _noise(best) else 0
+        if current is None or fruitless > FRUITLESS_STEPS:
             return Optimum(point, before.value, covariance) if not rows else None
 
 
@@ -114,6 +118,7 @@ def profile_limit(optimum: Optimum, contrast: np.ndarray, drop: float) -> Search
     target, point, overshoot, stride = optimum.value - drop, optimum.point, drop, _Stride()
     scale = np.abs(contrast) @ np.maximum(1, np.abs(point))
     value, score, covariance = optimum.value, np.zeros_like(point), optimum.covariance
+    reached, fruitless = contrast @ point, 0
     while True:
         to_peak, outward = covariance @ score, covariance @ contrast
         variance = contrast @ outward
@@ -130,8 +135,10 @@ def profile_limit(optimum: Optimum, contrast: np.ndarray, drop: float) -> Search
             if settled and (abs(value - target) < STEADY + _noise(target) or _is_lost(step, point)):
                 return float(contrast @ (point + step))
         point, current = yield from stride.advance(point, step, floor)
-        if current is None:
+        fruitless = 0 if contrast @ point > reached + STEP_TOLERANCE * scale else fruitless + 1
+        if current is None or fruitless > FRUITLESS_STEPS:
             return float(contrast @ point)
+        reached = max(reached, contrast @ point)
         overshoot *= 0.7 if current.value < target else 1
         value, score, covariance = current.value, current.score, invert(current.information, least=FLAT)[0]
 
