@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pytest
 
 from tests.llm.corpora import documents, prose, stored
 from tests.support import data_folder, rows_of
@@ -41,9 +42,23 @@ def test_a_hot_group_fills_one_shard_and_the_others_level(spark):
     assert len(others) == 7 and others.max() / others.min() < 1.05
 
 
-def test_odd_rows(spark):
+def test_query_stays_level_when_a_third_of_the_rows_are_one_text(spark, tmp_path):
+    rows = [(number, prose(number // 3 + 1, 30 + number // 3 % 50)) for number in range(6000) if number % 3]
+    rows += [(number, prose(0, 50)) for number in range(0, 6000, 3)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    placed = queries.balanced_shards(spark, str(tmp_path)).toPandas()
+    assert sorted(placed.doc_id) == list(range(6000))
+    assert_gapless(placed)
+    loads = placed.groupby("shard").agg({"size": "sum", "n_tokens": "sum", "slot": "count"})
+    assert len(loads) == 24 and (loads.max() / loads.min() < 1.05).all()
+    pairs = placed[placed.doc_id % 3 > 0]
+    assert pairs.groupby(pairs.doc_id // 3).shard.nunique().max() == 1
+
+
+@pytest.mark.parametrize("max_overfill", [None, 0.1])
+def test_odd_rows(spark, max_overfill):
     rows = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (None, "é"), (4, "word " * 400_000)]
-    placed = assign_shards(documents(spark, rows), 3, carry=["group", "size"])
+    placed = assign_shards(documents(spark, rows), 3, carry=["group", "size"], max_overfill=max_overfill)
     assert rows_of(placed, "doc_id", "size", "n_tokens", "group") == [
         (None, 10, 1, "extra"),
         (1, 8, 0, "extra"),
@@ -53,7 +68,7 @@ def test_odd_rows(spark):
         (4, 2_000_008, 400_000, "extra"),
     ]
     assert_gapless(placed.toPandas())
-    assert assign_shards(documents(spark, []), 3).collect() == []
+    assert assign_shards(documents(spark, []), 3, max_overfill=max_overfill).collect() == []
 
 
 def test_written_shards_hold_every_row_and_whole_groups(spark, tmp_path):

@@ -49,9 +49,12 @@ def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The place of every document in 24 shards of near equal bytes. Equal texts share a shard."""
-    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    placed = assign_shards(read_table(spark, sf_dir).withColumn("text_crc32", checksum), 24, carry=["text_crc32"])
+    """The place of every document in 24 shards of near equal bytes.
+
+    Equal texts share a shard, unless they are so many that they would overfill it by more than a tenth.
+    """
+    docs = read_table(spark, sf_dir).withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
+    placed = assign_shards(docs, 24, carry=["text_crc32"], max_overfill=0.1)
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "n_tokens")
 

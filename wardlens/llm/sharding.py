@@ -32,6 +32,7 @@ def assign_shards(
     carry: Sequence[str] = (),
     priorities: tuple[float, float, float] = (64.0, 1.0, 1.0),
     groups_per_lane: int = 2048,
+    max_overfill: float | None = None,
 ) -> DataFrame:
     """One row per input row: its id, the ``carry`` columns, ``size``, ``n_tokens``, ``shard`` and ``slot``.
 
@@ -40,6 +41,9 @@ def assign_shards(
     by ``priorities``; ties go to the first shard. A group that exceeds a fair share overfills its shard, and the other
     shards level among themselves. Slots number a shard's rows from 0 in a fixed pseudo-random order.
 
+    Where level shards matter more than whole groups, give ``max_overfill``. A hot group, which has more rows than there
+    are shards and exceeds a fair share of the bytes by more than this fraction, is then cut by id into small groups.
+
     ``size`` is the text's UTF-8 bytes plus 8 for the id. Tokens are words unless ``tokens_col`` counts them. A null
     text is empty, a null count 0, and null groups are one group. Repeated rows and null ids get slots like any other.
     An empty table stays empty.
@@ -49,6 +53,8 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
+    if max_overfill is not None and max_overfill < 0:
+        raise ValueError("max_overfill can't be negative")
     names = list(dict.fromkeys([id_col, *carry]))
     text = F.coalesce(column(text_col).cast("string"), F.lit(""))
     tokens = column(tokens_col) if tokens_col else F.arrow_udf(_count_words, "long")(text)
@@ -61,7 +67,11 @@ def assign_shards(
         bundle(names),
     )
     rows = pin(salted(rows, "id"))
-    groups = pin(rows.groupBy("group").agg(*(F.sum(load).alias(load) for load in LOADS), salts_seen()))
+    groups = _loads_by_group(rows)
+    if max_overfill is not None and (hot := _hot_groups(groups, shards, max_overfill)):
+        part = F.xxhash64("group", F.pmod(F.hash("id"), F.lit(PARTS_PER_BIN * shards)))
+        rows = rows.withColumn("group", F.when(F.col("group").isin(hot), part).otherwise(F.col("group")))
+        groups = _loads_by_group(rows)
     places = _place_groups(groups, shards, np.array(priorities), groups_per_lane)
     placed = _with_slots(pin(salted_join(rows, places, ["group"])), shards)
     outputs = {"size": "bytes", "n_tokens": "tokens", "shard": "shard", "slot": "slot"}
@@ -84,6 +94,17 @@ def place_by_dot_product(items: np.ndarray, room: np.ndarray, priorities: np.nda
     return bins
 
 
+def _loads_by_group(rows: DataFrame) -> DataFrame:
+    return pin(rows.groupBy("group").agg(*(F.sum(load).alias(load) for load in LOADS), salts_seen()))
+
+
+def _hot_groups(groups: DataFrame, shards: int, max_overfill: float) -> list[int]:
+    """Each exceeds a fair share, so there are fewer of them than shards."""
+    fair_share = (groups.agg(F.sum("bytes")).first()[0] or 0) / shards
+    hot = groups.where((F.col("rows") > shards) & (F.col("bytes") > (1 + max_overfill) * fair_share))
+    return [group for (group,) in hot.select("group").collect()]
+
+
 def _place_groups(groups: DataFrame, shards: int, priorities: np.ndarray, groups_per_lane: int) -> DataFrame:
     """The shard of each group. Loads are measured as shares of their totals."""
     count, *sums = groups.agg(F.count("*"), *map(F.sum, LOADS)).first()
