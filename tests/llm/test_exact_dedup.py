@@ -7,6 +7,7 @@ from tests.llm.corpora import by_sql, documents, prose
 from tests.support import assert_same_rows, data_folder, rows_of
 from wardlens.llm import exact_dedup, queries
 from wardlens.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
+from wardlens.session import settings_applied
 
 
 def test_query_matches_sql(spark):
@@ -50,5 +51,18 @@ def test_filter_holds_every_repeat_and_few_unique_rows(spark):
     assert suspected[:100].all() and suspected[100:].mean() < 0.02
 
 
+def test_filter_stays_selective_with_fifty_times_the_rows_that_it_has_room_for(spark):
+    digests = pa.array([hashlib.sha256(b"%d" % number).digest() for number in [*range(200_000), *range(1000)]])
+    words, layers = exact_dedup._filter_shape(len(digests), 8000)
+    rows = spark.createDataFrame(pa.table({"digest": digests})).repartition(5)
+    # Small batches make a slice's parts arrive in several of them.
+    with settings_applied(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
+        twice = exact_dedup._filter_of_repeats(rows, words, layers)
+    index, bits = exact_dedup._positions(digests[:200_000], words)
+    suspected = twice[index] & bits == bits
+    assert twice.nbytes == 8000
+    assert suspected[:1000].all() and suspected[1000:].mean() < 0.002
+
+
 def test_empty_table(spark):
     assert mark_exact_duplicates(documents(spark, [])).collect() == []

@@ -1,6 +1,7 @@
 """Exact duplicates, found with two passes over a Bloom filter so that unique documents are never shuffled."""
 
 import hashlib
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -18,8 +19,9 @@ ROWS_PER_WORD = 4
 BITS_PER_HASH = 5
 SLICE_WORDS = 1 << 8
 MAX_FILTER_BYTES = 256 << 20
+MERGED_BYTES_AT_ONCE = 16 << 20
 
-_WORD = np.dtype([("index", "<u4"), ("once", "<u8"), ("twice", "<u8")])
+_WORD = np.dtype([("index", "<i8"), ("once", "<u8"), ("twice", "<u8")])
 
 
 def mark_exact_duplicates(
@@ -36,14 +38,14 @@ def mark_exact_duplicates(
 
     The first pass builds a Bloom filter of the hashes that were seen twice. In the second, rows that miss it are
     unique for certain and pass straight through; only the others are grouped. The filter takes two bytes per row up
-    to ``max_filter_bytes``, which bounds what is collected and broadcast. Beyond that, more unique rows are grouped
-    needlessly, and the result is the same.
+    to ``max_filter_bytes``, which bounds what is collected and broadcast. Beyond that it is built in layers and folded,
+    so that only repeated texts fill it. The fuller it is, the more unique rows are grouped, with the same result.
     """
     names = list(dict.fromkeys([id_col, *carry]))
     digest = F.arrow_udf(_digests, "binary")(column(text_col).cast("string"))
     rows = pin(docs.select(id_column(id_col), digest.alias("digest"), bundle(names)))
-    words = max(1, min(rows.count() // ROWS_PER_WORD, max_filter_bytes // 8))
-    seen_twice = share(docs, _filter_of_repeats(rows.select("digest"), words))
+    words, layers = _filter_shape(rows.count(), max_filter_bytes)
+    seen_twice = share(docs, _filter_of_repeats(rows.select("digest"), words, layers))
 
     @F.arrow_udf("boolean")
     def may_repeat(digests: pa.Array) -> pa.Array:
@@ -74,10 +76,18 @@ def _group(suspects: DataFrame) -> DataFrame:
     return salted_join(suspects, groups, ["digest"]).withColumn("kept", kept).drop("salt")
 
 
-def _filter_of_repeats(digests: DataFrame, words: int) -> np.ndarray:
-    """The bits that at least two rows set. Tasks send the words that they touch, and each slice is merged apart."""
-    parts = digests.mapInArrow(partial(_touched_words, words), "slice long, words binary")
-    merged = parts.repartition("slice").mapInArrow(_merged_slices, "slice long, twice binary")
+def _filter_shape(rows: int, max_bytes: int) -> tuple[int, int]:
+    """Words and layers. Chance meetings in a word grow with the square of its rows, and so the layers do too."""
+    wanted = max(1, rows // ROWS_PER_WORD)
+    words = min(wanted, max(1, max_bytes // 8))
+    return words, math.ceil((wanted / words) ** 2)
+
+
+def _filter_of_repeats(digests: DataFrame, words: int, layers: int = 1) -> np.ndarray:
+    """The bits that two rows of one layer set. Tasks send the words that they touch, and each slice is merged apart."""
+    parts = digests.mapInArrow(partial(_touched_words, words, layers), "slice long, words binary")
+    ordered = parts.repartition("slice").sortWithinPartitions("slice")
+    merged = ordered.mapInArrow(partial(_merged_slices, layers), "slice long, twice binary")
     slices = np.zeros((words // SLICE_WORDS + 1, SLICE_WORDS), np.uint64)
     for number, twice in merged.collect():
         slices[number] = np.frombuffer(twice, np.uint64)
@@ -90,9 +100,14 @@ def _digests(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([hashlib.sha256(text).digest() for text in normalised], pa.binary())
 
 
+def _quarters(digests: pa.Array) -> np.ndarray:
+    """Four independent 64-bit hashes, each for all digests."""
+    return byte_view(digests)[0].view("<u8").reshape(-1, 4).T
+
+
 def _positions(digests: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Each hash's word of the filter, and its bits in that word."""
-    first, second = byte_view(digests)[0].view("<u8").reshape(-1, 4).T[:2]
+    first, second = _quarters(digests)[:2]
     bits = [np.uint64(1) << ((second >> 6 * number) & 63) for number in range(BITS_PER_HASH)]
     return first % words, np.bitwise_or.reduce(bits)
 
@@ -111,22 +126,33 @@ def _combine(words: np.ndarray) -> np.ndarray:
         words = words[~odd]
 
 
-def _touched_words(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _touched_words(words: int, layers: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The layers of a word have consecutive indexes, and so lie in one slice. Untouched ones take no room."""
     for batch in batches:
         touched = np.zeros(len(batch), _WORD)
-        touched["index"], touched["once"] = _positions(batch["digest"], words)
+        word, touched["once"] = _positions(batch["digest"], words)
+        touched["index"] = word * layers + _quarters(batch["digest"])[2] % layers
         touched = _combine(touched)
-        slices = touched["index"].astype(np.int64) // SLICE_WORDS
+        slices = touched["index"] // (SLICE_WORDS * layers)
         starts, _ = runs(slices)
         packed = as_binaries(touched.view(np.uint8), np.append(starts, len(touched)) * _WORD.itemsize)
         yield pa.record_batch({"slice": slices[starts], "words": packed})
 
 
-def _merged_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words = np.empty(0, _WORD)
-    for parts in text_chunks((batch["words"] for batch in batches), 16 << 20):
-        words = _combine(np.concatenate((words, byte_view(parts)[0].view(_WORD))))
-    numbers, rows = np.unique(words["index"].astype(np.int64) // SLICE_WORDS, return_inverse=True)
+def _merged_slices(layers: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts arrive in the order of their slices, so only the last slice needs to be held."""
+    held, span = np.empty(0, _WORD), SLICE_WORDS * layers
+    for parts in text_chunks((batch["words"] for batch in batches), MERGED_BYTES_AT_ONCE):
+        words = _combine(np.concatenate((held, byte_view(parts)[0].view(_WORD))))
+        complete, held = np.split(words, [words["index"].searchsorted(words["index"][-1] // span * span)])
+        yield _folded(complete, layers)
+    yield _folded(held, layers)
+
+
+def _folded(words: np.ndarray, layers: int) -> pa.RecordBatch:
+    """Whole slices, with the bits that are set twice in any layer."""
+    slice_of, places = np.divmod(words["index"] // layers, SLICE_WORDS)
+    numbers, rows = np.unique(slice_of, return_inverse=True)
     slices = np.zeros((len(numbers), SLICE_WORDS), np.uint64)
-    slices[rows, words["index"] % SLICE_WORDS] = words["twice"]
-    yield pa.record_batch({"slice": numbers, "twice": pa.array([row.tobytes() for row in slices], pa.binary())})
+    np.bitwise_or.at(slices, (rows, places), words["twice"])
+    return pa.record_batch({"slice": numbers, "twice": pa.array([row.tobytes() for row in slices], pa.binary())})
