@@ -5,7 +5,7 @@ import pytest
 from tests.support import hour, rows_of
 from wardlens.operators.intervals import episodes, value_intervals
 from wardlens.operators.temporal import as_of_join, condensed_join, interval_join
-from wardlens.operators.weighting import time_weighted_average
+from wardlens.operators.weighting import rounded_weighted_mean, time_weighted_average
 
 
 def timed(spark, rows, schema):
@@ -133,3 +133,10 @@ def test_each_sample_covers_the_time_before_it(spark, close_tail, means):
     samples = timed(spark, rows, "key INT, anchor TIMESTAMP_NTZ, time TIMESTAMP_NTZ, value INT")
     averages = time_weighted_average(samples, ["key"], "time", "value", "anchor", close_tail=close_tail)
     assert [mean for _, mean in rows_of(averages, "key", "weighted_mean")] == pytest.approx(means)
+
+
+def test_absurd_values_count_where_a_mean_lies_on_a_half(spark):
+    rows = [(1, 1e10, 1), (1, 5.0, 999), (2, 1e10, 1), (2, 15.0, 999), (3, 2.0**90, 2**30), (4, 1e300, 1)]
+    means = spark.createDataFrame(rows, "key INT, value DOUBLE, weight BIGINT").groupBy("key")
+    wanted = [(1, 10_000_005.00), (2, 10_000_014.98), (3, 2.0**90), (4, 1e300)]
+    assert rows_of(means.agg(rounded_weighted_mean("value", "weight", 2))) == wanted

@@ -34,8 +34,10 @@ def round_to(value: ColumnLike, digits: int, half_even: bool = False) -> Column:
 
 
 def exact_units(value: str) -> str:
-    """SQL text of a measured value as a whole number of billionths, whose sums and products are exact."""
-    return f"CAST(try_cast(rint(({value}) * {UNITS_PER_ONE}D) AS BIGINT) AS DECIMAL(19, 0))"
+    """SQL text of a measured value as a whole number of billionths, whose sums and products are exact to 38 digits."""
+    units = f"rint(({value}) * {UNITS_PER_ONE}D)"
+    # The direct cast goes through text, and so is left to the few values that don't fit a BIGINT.
+    return f"coalesce(CAST(try_cast({units} AS BIGINT) AS DECIMAL(38, 0)), try_cast({units} AS DECIMAL(38, 0)))"
 
 
 def round_quotient(quotient: str, numerator: str, denominator: str, digits: int, half_even: bool = False) -> Column:

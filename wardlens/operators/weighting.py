@@ -51,7 +51,7 @@ def weighted_mean(value: str, weight: str) -> str:
 
 def rounded_weighted_mean(value: str, weight: str, digits: int) -> Column:
     """``weighted_mean`` under whole-number weights, rounded exactly, halves to even."""
-    product = f"{exact_units(quoted(value))} * CAST({quoted(weight)} AS DECIMAL(18, 0))"
+    product = f"try_multiply({exact_units(quoted(value))}, CAST({quoted(weight)} AS DECIMAL(18, 0)))"
     numerator = f"try_sum({product}) FILTER (WHERE {quoted(weight)} != 0)"
     denominator = f"CAST(sum({quoted(weight)}) AS DECIMAL(19, 0)) * {UNITS_PER_ONE}"
     return round_quotient(weighted_mean(value, weight), numerator, denominator, digits, half_even=True)

@@ -115,8 +115,8 @@ def first_day_body_size(charts: Charts) -> DataFrame:
 
     bmi = round_quotient(
         "try_divide(weight, pow(height / 100, 2))",
-        numerator=f"{exact_units('weight')} * {100**2 * UNITS_PER_ONE}",
-        denominator=f"{exact_units('height')} * {exact_units('height')}",
+        numerator=f"try_multiply({exact_units('weight')}, {100**2 * UNITS_PER_ONE})",
+        denominator=f"try_multiply({exact_units('height')}, {exact_units('height')})",
         digits=2,
     )
     sizes = dict(zip(BODY_SIZE_COLUMNS, (round_to("height", 2), round_to("weight", 2), bmi)))
