@@ -1,6 +1,7 @@
 import html
 import math
 import re
+import time
 
 import pytest
 from hypothesis import given
@@ -64,6 +65,20 @@ PAGES = {
         f"<div class='sidebar-left'><article><p>{A}<p>{B}</article><div class='sidebar'>{C}</div></div>",
         [A, B],
     ),
+    "comments marked only as inner articles": (
+        f"<article><h1>Title</h1><p>{A}</p><section><article><p>{B}<p>{C}</article><article><p>{D}</section></article>",
+        ["Title", A],
+    ),
+    "an article that only wraps another": (f"<article><article><p>{A}<p>{B}</article></article>", [A, B]),
+    "names written as one word": (
+        f"<article class='commentary'><p>{A}<ol class='commentlist'><li>{B}</ol><div id='cookiebar'>Accept</div>"
+        f"<div role='alert'>Offline</div><div class='leftsidebar'>More</div><div class='textbox'>{C}</div></article>",
+        [A, C],
+    ),
+    "search and fallbacks": (f"<main><search>Find</search><p>{A}</p><noframes>Old</noframes><datalist>x</main>", [A]),
+    "broken off in a tag": (f"<article><p>{A} <a hre", [A]),
+    "broken off in a comment": (f"<article><p>{A}<!-- <p>draft", [A]),
+    "broken off in the text": (f"<article><p>{A} R&D", [f"{A} R&D"]),
     "an endless number": (f"<p>&#{'9' * 5000};", ["\ufffd"]),
     "only furniture": (f"<nav>{LINKS}</nav><footer>{A}</footer>", []),
     "no markup": ("just  words", ["just words"]),
@@ -77,6 +92,12 @@ def test_layouts(name):
     assert main_text(page) == "\n".join(blocks)
 
 
+def test_stray_end_tags_in_deep_nesting_take_linear_time():
+    started = time.process_time()
+    assert main_text("<i><div>" + "<b>" * 30_000 + "</i>" * 30_000 + A) == A
+    assert time.process_time() - started < 15
+
+
 def test_composite_density_by_hand():
     base = math.log(200 / 150 * 50 + 0.25 * 200 + math.e)
     assert composite_density(200, 8, 50, 2, 0.25) == pytest.approx(25 * math.log(16) / math.log(base))

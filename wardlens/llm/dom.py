@@ -1,7 +1,7 @@
 """A forgiving reading of HTML into a flat tree, with the page furniture that its markup names set apart."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -15,25 +15,31 @@ def _names(text: str) -> frozenset[str]:
 VOID = _names("area base br col embed hr img input link meta param source track wbr")
 BLOCKS = _names(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody td
-    tfoot th thead tr ul"""
+    footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre search section summary table
+    tbody td tfoot th thead tr ul"""
 )
-UNREAD = _names("audio button canvas iframe noscript object script select style svg template textarea title video")
-FURNITURE = _names("aside dialog footer form header menu nav")
+UNREAD = _names(
+    "audio button canvas datalist iframe noframes noscript object script select style svg template textarea title video"
+)
+FURNITURE = _names("aside dialog footer form header menu nav search")
 HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 STRUCTURAL = BLOCKS | UNREAD
 
 # Words in a class, id or ARIA role that name something other than the article.
 FURNITURE_WORDS = _names(
-    """ad ads adsense advert advertisement advertising adverts alertdialog banner breadcrumb breadcrumbs comment
+    """ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu menubar modal
     nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar
     signup social sponsor sponsored subscribe toolbar widget"""
 )
 COMMENT_WORDS = _names("comment comments replies reply")
+# A place or a shape that is written together with such a word, as in "leftsidebar" or "commentlist".
+AFFIX = re.compile(r"^(?:bottom|left|main|right|site|top)|(?:area|bar|block|box|form|list|slot)$")
 # Classes that only describe the state or the topic of their element.
 MODIFIER = re.compile(r"(?<![a-z])(?:category|has|is|no|tag|with|without)[-_]\S*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A tag or a comment in which a page breaks off.
+UNFINISHED = re.compile(r"<[A-Za-z/!?][^>]*|<!--(?!-?>|.*--!>).*", re.DOTALL)
 
 # The open elements that a start tag closes, and those beyond which it doesn't look for them.
 IMPLIED_ENDS = {
@@ -65,7 +71,8 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
     reader = _Reader()
     # The parser may raise an error on a marked section or an endless number, so both are put as browsers read them.
     reader.feed(re.sub(r"&#[0-9]{100,};?", "\ufffd", html.replace("<![", "<!-[")))
-    reader.close()
+    if not UNFINISHED.fullmatch(reader.rawdata):
+        reader.close()
     reader.close_down_to(0)
     return reader.elements, reader.texts
 
@@ -75,7 +82,9 @@ class _Reader(HTMLParser):
         super().__init__()
         self.elements = [Element("body")]
         self.texts: list[tuple[int, str | None]] = []
-        self._open, self._open_tags = [0], Counter()
+        # The depths at which each tag is open, so that no end tag has to search through all open elements.
+        self._open, self._depths = [0], defaultdict(list, body=[0])
+        self._articles_with_text = set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
@@ -90,16 +99,23 @@ class _Reader(HTMLParser):
         if tag in VOID:
             return
         named = {name: value or "" for name, value in attrs}
+        furniture = frozenset() if self._depths["pre"] or self._depths["code"] else _furniture(tag, named)
+        if tag in ("article", "p") and (depth := self._innermost(("article",))):
+            # HTML marks a reader's comment as an article within the one that it answers.
+            if tag == "p":
+                self._articles_with_text.add(self._open[depth])
+            elif self._open[depth] in self._articles_with_text:
+                furniture |= {"comment"}
         element = Element(
             tag=tag,
             classes=named.get("class", ""),
             parent=self._open[-1],
             in_link=parent.in_link or (tag == "a" and "href" in named),
             unread=parent.unread or tag in UNREAD or _is_hidden(named),
-            furniture=frozenset() if self._open_tags["pre"] or self._open_tags["code"] else _furniture(tag, named),
+            furniture=furniture,
         )
+        self._depths[tag].append(len(self._open))
         self._open.append(len(self.elements))
-        self._open_tags[tag] += 1
         self.elements.append(element)
 
     def handle_endtag(self, tag: str) -> None:
@@ -116,20 +132,20 @@ class _Reader(HTMLParser):
             number = self._open.pop()
             element = self.elements[number]
             element.end = len(self.elements)
-            self._open_tags[element.tag] -= 1
+            self._depths[element.tag].pop()
             if element.tag in BLOCKS and not element.unread:
                 self.texts.append((number, None))
 
     def _close_nearest(self, tags: Collection[str], barriers: Collection[str]) -> bool:
-        if any(self._open_tags.get(tag) for tag in tags):
-            for depth in range(len(self._open) - 1, 0, -1):
-                tag = self.elements[self._open[depth]].tag
-                if tag in tags:
-                    self.close_down_to(depth)
-                    return True
-                if tag in barriers:
-                    break
-        return False
+        depth = self._innermost(tags)
+        if not depth or (depth < len(self._open) - 1 and self._innermost(barriers) > depth):
+            return False
+        self.close_down_to(depth)
+        return True
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        """The depth of the last open element with one of these tags, or 0."""
+        return max([depths[-1] for depths in map(self._depths.get, tags) if depths], default=0)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -143,5 +159,8 @@ def _furniture(tag: str, attributes: dict[str, str]) -> frozenset[str]:
         # The id of a heading is usually made from its words.
         telling = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
         label = MODIFIER.sub("", " ".join(attributes.get(name, "") for name in telling))
-        reasons |= FURNITURE_WORDS.intersection(map(str.lower, re.findall(r"[A-Z]?[a-z]+|[A-Z]+", label)))
+        words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", label)
+        reasons |= FURNITURE_WORDS.intersection(
+            form for word in map(str.lower, words) for form in (word, AFFIX.sub("", word, count=1))
+        )
     return reasons
