@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.expressions import aliased, one_of
 from wardlens.functions.times import MICROS_PER_HOUR, micros_between
 from wardlens.operators.joins import salted_join
-from wardlens.operators.ordered import scan, through
+from wardlens.operators.ordered import following, scan, through
 from wardlens.operators.reshape import append_rows
 from wardlens.operators.temporal import within_join
 from wardlens.plans.concepts.bedside import Charts
@@ -23,8 +23,8 @@ _HOURS_PER_STRETCH = 4096
 def hourly_timeline(charts: Charts, gases: DataFrame, therapyevents: DataFrame) -> DataFrame:
     """One row for each hour that begins during a stay. The last ends at exit; a stay without an exit has none.
 
-    A value is the latest between entry and the end of the hour, however old. Events are reduced to one row per
-    hour before any is carried forward.
+    A value is the latest between entry and the end of the hour, however old. Only the hours in which something
+    changes are shuffled and sorted; those between them are filled in last.
     """
     stays = charts.stays.where("outtime > intime").select("icustay_id", "subject_id", "intime", "outtime")
     times, measures = stays.drop("subject_id"), ("po2", *CHARTED)
@@ -36,46 +36,54 @@ def hourly_timeline(charts: Charts, gases: DataFrame, therapyevents: DataFrame)
         ]
     )
     values = values.where("charttime >= intime AND charttime < outtime").withColumn("at", _since_entry("charttime"))
-    parts = [
-        _each_hour(times, "intime", "outtime"),
-        values.withColumn("hour", F.expr(f"at DIV {MICROS_PER_HOUR}")),
-        _supported_hours(times, therapyevents),
-    ]
-    per_hour = {
-        **{name: f"max(IF(label = '{name}', struct(charttime, value), NULL))" for name in measures},
-        **{name: f"sum(IF(therapy = '{kind}', micros, 0)) / {MICROS_PER_HOUR}" for name, kind in SUPPORT.items()},
+    events = append_rows([times.selectExpr("*", "0L AS at"), values, _support_edges(times, therapyevents)])
+    events = events.withColumn("length", _since_entry("outtime")).selectExpr(
+        "*", f"at DIV {MICROS_PER_HOUR} AS changed_hour", f"(length - 1) DIV {MICROS_PER_HOUR} AS last_hour"
+    )
+    per_hour = {name: f"max(IF(label = '{name}', struct(charttime, value), NULL))" for name in measures}
+    covered = []
+    for name, kind in SUPPORT.items():
+        # An edge counts from the start of its hour, which is then corrected by the time before the edge.
+        per_hour[kind] = f"sum(IF(therapy = '{kind}', step, 0))"
+        per_hour[f"{kind}_excess"] = f"sum(IF(therapy = '{kind}', step * (at % {MICROS_PER_HOUR}), 0))"
+        micros = f"{kind} * {MICROS_PER_HOUR} - IF(hour = changed_hour, {kind}_excess, 0)"
+        covered.append(f"({micros}) / {MICROS_PER_HOUR} AS {name}")
+    changes = events.where("changed_hour <= last_hour").groupBy("icustay_id", "intime", "last_hour", "changed_hour")
+    in_force = {
+        **{name: through(F.max, name) for name in measures},
+        **{kind: through(F.sum, kind) for kind in SUPPORT.values()},
+        "next_change": following("changed_hour"),
     }
-    hours = pin(append_rows(parts).groupBy("icustay_id", "intime", "hour").agg(*aliased(per_hour)))
-    return scan(hours, ["icustay_id"], "hour", {name: through(F.max, name) for name in measures}).selectExpr(
+    states = scan(pin(changes.agg(*aliased(per_hour))), ["icustay_id"], "changed_hour", in_force)
+    return _each_hour(states, "changed_hour", "coalesce(next_change - 1, last_hour)").selectExpr(
         "icustay_id",
         "INT(hour) AS hour",
         "intime + hour * INTERVAL 1 HOUR AS hour_start",
         "po2.value AS po2",
         "po2.charttime AS po2_time",
         *(f"{name}.value AS {name}" for name in CHARTED),
-        *SUPPORT,
+        *covered,
     )
 
 
-def _supported_hours(stays: DataFrame, therapyevents: DataFrame) -> DataFrame:
-    """All vasopressors are merged as one therapy, so that overlapping drugs count once."""
+def _support_edges(stays: DataFrame, therapyevents: DataFrame) -> DataFrame:
+    """A ``step`` of 1 where an episode opens within its stay, and of -1 where it closes, ``at`` that time since entry.
+
+    All vasopressors are merged as one therapy, so that overlapping drugs count once.
+    """
     records = therapyevents.where(one_of("therapy", ("ventilation", *VASOPRESSORS)))
     episodes = therapy_episodes(records.replace(dict.fromkeys(VASOPRESSORS, "vasopressor"), subset="therapy"))
     timed = salted_join(episodes, stays, ["icustay_id"])
-    return _each_hour(timed, "greatest(starttime, intime)", "least(endtime, outtime)")
+    ends = {"opens": _since_entry("greatest(starttime, intime)"), "closes": _since_entry("least(endtime, outtime)")}
+    during_stay = timed.withColumns(ends).where("opens < closes")
+    return during_stay.selectExpr(*stays.columns, "therapy", "stack(2, opens, 1, closes, -1) AS (at, step)")
 
 
-def _each_hour(periods: DataFrame, start: str, end: str) -> DataFrame:
-    """One row per ``hour`` of its stay that a period covers, with the ``micros`` that it covers of it."""
-    hour, stretch = MICROS_PER_HOUR, _HOURS_PER_STRETCH
-    return (
-        periods.withColumns({"opens": _since_entry(start), "closes": _since_entry(end)})
-        .where("opens < closes")
-        .selectExpr("*", f"(closes - 1) DIV {hour} AS last_hour")
-        .selectExpr("*", f"explode(sequence(opens DIV {hour}, last_hour, {stretch})) AS first_hour")
-        .selectExpr("*", f"explode(sequence(first_hour, least(first_hour + {stretch - 1}, last_hour))) AS hour")
-        .selectExpr("*", f"least(closes, (hour + 1) * {hour}) - greatest(opens, hour * {hour}) AS micros")
-    )
+def _each_hour(periods: DataFrame, first: str, last: str) -> DataFrame:
+    """One row per ``hour`` from a period's first to its last."""
+    stretches = periods.selectExpr("*", f"explode(sequence({first}, {last}, {_HOURS_PER_STRETCH})) AS stretch")
+    hours = f"sequence(stretch, least(stretch + {_HOURS_PER_STRETCH - 1}, {last}))"
+    return stretches.selectExpr("*", f"explode({hours}) AS hour")
 
 
 def _since_entry(time: str) -> Column:
