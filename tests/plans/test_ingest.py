@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import (
     assert_same_rows,
@@ -22,6 +23,7 @@ from wardlens.plans.ingest import gas_refresh, lab_feed, queries, snapshot
 from wardlens.sources.schemas import SCHEMAS
 from wardlens.sources.store import Store
 from wardlens.sources.tables import SchemaError, read_tables
+from wardlens.sources.text_files import write_csv
 
 
 def spoil(file: Path) -> None:
@@ -160,3 +162,21 @@ def test_review_batches_may_come_in_any_order_and_twice(spark, awkward_folder, t
         for row in typed.collect()
     }
     assert rows_of(store.read(reviews.INVALID_TABLE), "review_id", "reason") == sorted(s for s in slips.items() if s[1])
+
+
+def test_a_compressed_lab_feed_is_loaded_with_one_shuffle(spark, tmp_path, monkeypatch, capsys):
+    results = [{"row_id": n % 40, "subject_id": 1, "itemid": 1, "charttime": hour(500 * n)} for n in range(50)]
+    write_csv(source_frame(spark, "labevents", results), str(tmp_path / "feed"), compression="gzip")
+    assert {file.suffix for file in (tmp_path / "feed").glob("part-*")} == {".gz"}
+    write = DataFrameWriter.parquet
+
+    def explained(writer, path):
+        if f"/{lab_feed.RESULTS_TABLE}/" in path:
+            writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    monkeypatch.setattr("wardlens.sources.store.pin", lambda df: df)
+    loaded = lab_feed.load_lab_feed(Store(spark, tmp_path / "out"), str(tmp_path / "feed"))
+    assert rows_of(loaded, "row_id") == [(n,) for n in range(40)]
+    assert capsys.readouterr().out.count("Exchange") == 1

@@ -1,5 +1,7 @@
 """Loading the laboratory's CSV feed into a typed table."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from wardlens.session import run_together
@@ -13,12 +15,15 @@ from wardlens.sources.text_files import read_csv
 RESULTS_TABLE, MALFORMED_TABLE = "labevents", "malformed_labevents"
 REQUIRED = ("row_id", "subject_id", "itemid")
 
+# A task sorts its results twice, to drop copies and to store them by period, and should do so in memory.
+RESULTS_PER_TASK = 1_500_000
+
 
 def load_lab_feed(store: Store, path: str, line_separator: str = "\n") -> DataFrame:
     """Add the results of the files that aren't loaded yet, set malformed records aside, and return the stored table.
 
     A result that is delivered again has the same time of sampling, so only the stored periods that the new files
-    touch are searched for it.
+    touch are searched for it. One shuffle serves both for dropping copies and for writing.
     """
     spark, schema, delivery = store.spark, SCHEMAS["labevents"], Delivery(store, path, "lab feed")
     if not delivery.paths:
@@ -30,15 +35,19 @@ def load_lab_feed(store: Store, path: str, line_separator: str = "\n") -> DataFr
     records = pin(parsed).selectExpr("*", reason)
 
     wellformed = records.where("reason IS NULL").select(*columns)
-    results = wellformed.dropDuplicates(["row_id"])
     if store.exists(RESULTS_TABLE):
-        results = results.join(store.read(RESULTS_TABLE, near=wellformed), "row_id", "left_anti")
+        known = store.read(RESULTS_TABLE, near=wellformed)
+        results = wellformed.dropDuplicates(["row_id"]).join(known, "row_id", "left_anti")
+    else:
+        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(wellformed.count() / RESULTS_PER_TASK))
+        results = wellformed.repartitionByRange(tasks, "row_id").dropDuplicates(["row_id"])
     malformed = records.where("reason IS NOT NULL").selectExpr(
         f"coalesce(unparsed, to_json(struct({', '.join(columns)}))) AS record", "reason"
     )
+    periods = parts_by_time(spark, "charttime")
     with store.commit("lab feed") as commit:
         writes = {
-            "results": lambda: commit.merge(RESULTS_TABLE, results, ["row_id"], parts_by_time(spark, "charttime")),
+            "results": lambda: commit.merge(RESULTS_TABLE, results, ["row_id"], periods, placed=True),
             "malformed": lambda: commit.merge(MALFORMED_TABLE, malformed.distinct(), ["record"]),
             "files": lambda: delivery.record(commit),
         }

@@ -213,10 +213,12 @@ class Commit:
         """Add rows to a table that isn't keyed, and return the written copy of them."""
         return self._store._write(self.folder(name, _ADDED), df)
 
-    def merge(self, name: str, changes: DataFrame, key: Sequence[str], part: str = "0") -> None:
+    def merge(self, name: str, changes: DataFrame, key: Sequence[str], part: str = "0", placed: bool = False) -> None:
         """Insert or update one row per key; delete the keys whose optional ``DELETED`` column is true.
 
         ``part`` is SQL of a whole number that never changes for a key, and is used when the table is created.
+        Changes that are already ``placed`` in tasks of a fitting size create it without a shuffle, as one file per
+        task and part.
         """
         store = self._store
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
@@ -226,7 +228,8 @@ class Commit:
         if layout is None:
             rows = _apply_changes(store.read(name), [changes]) if folders else changes.where(f"NOT {DELETED}")
             rows = rows.drop(DELETED)
-            self._rewrite(name, rows, key, _Layout(part, rows.schema.toNullable().jsonValue(), {}))
+            empty = _Layout(part, rows.schema.toNullable().jsonValue(), {})
+            self._rewrite(name, rows, key, empty, placed and not folders)
         elif len(folders) <= MAX_CHANGE_SETS:
             store._write(self.folder(name, _CHANGED), _with_part(changes, layout).sortWithinPartitions(_PART, *key))
         else:
@@ -236,14 +239,16 @@ class Commit:
             rows = _apply_changes(store._read_parts(name, layout, touched), [changes])
             self._rewrite(name, rows, key, layout._replace(folders=untouched))
 
-    def _rewrite(self, name: str, rows: DataFrame, key: Sequence[str], kept: _Layout) -> None:
+    def _rewrite(self, name: str, rows: DataFrame, key: Sequence[str], kept: _Layout, placed: bool = False) -> None:
         """Write whole parts, sorted by key, and the note that lists them together with the parts that are kept."""
-        spark, rows = self._store.spark, pin(_with_part(rows, kept))
-        sizes = _parts_of(rows)
-        writers = max(spark.sparkContext.defaultParallelism, math.ceil(sum(sizes.values()) / ROWS_PER_WRITER))
-        ordered = rows.repartitionByRange(writers, _PART, *key).sortWithinPartitions(_PART, *key)
-        ordered.write.partitionBy(_PART).parquet(self.folder(name))
-        folders = kept.folders | {str(part): f"{self._version}.{_WHOLE}" for part in sizes}
+        spark, rows, entry = self._store.spark, _with_part(rows, kept), f"{self._version}.{_WHOLE}"
+        if not placed:
+            rows = pin(rows)
+            writers = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_WRITER))
+            rows = rows.repartitionByRange(writers, _PART, *key)
+        rows.sortWithinPartitions(_PART, *key).write.partitionBy(_PART).parquet(self.folder(name))
+        written = (part for part in self._store._entries(f"{name}/{entry}") if part.startswith(f"{_PART}="))
+        folders = kept.folders | {part.split("=")[1]: entry for part in written}
         write_note(spark, f"{self.folder(name)}/{_LAYOUT}", json.dumps(kept._replace(folders=folders)._asdict()))
 
 

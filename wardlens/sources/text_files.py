@@ -26,15 +26,16 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(df: DataFrame, path: str, escape_na: bool = False) -> None:
-    """Write a new folder of CSV files.
+def write_csv(df: DataFrame, path: str, escape_na: bool = False, compression: str | None = None) -> None:
+    """Write a new folder of CSV files, if asked under a ``compression`` such as gzip, which ``read_csv`` recognises.
 
     The text ``NA`` reads back as null unless both sides pass ``escape_na``, which puts a backslash
     before it in the file.
     """
     if escape_na:
         df = _rewrite_text(df, r"\A(\\*NA)\z", r"\\$1")
-    df.write.options(**CSV_DIALECT, timestampNTZFormat=TIME_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    writer = df.write.options(**CSV_DIALECT, timestampNTZFormat=TIME_FORMAT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(path, compression=compression)
 
 
 def read_csv(
