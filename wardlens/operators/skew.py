@@ -8,7 +8,7 @@ one derived from it.
 import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -27,6 +27,11 @@ DEFAULT_BLOCK_ROWS = 100_000
 # A block that a task holds in memory, where it can't spill, is never more than this many times that size.
 MAX_ARRAY_GROWTH = 5
 
+# Spark sizes tasks by compressed bytes, which take many times the room in the hash tables and sorts of a task. Steps
+# that hold their rows in several of these get as many tasks as it takes to have about this many rows in each.
+TASK_ROWS_SETTING = "spark.wardlens.rowsPerTask"
+DEFAULT_TASK_ROWS = 300_000
+
 MAX_BLOCKS = 16_384
 SAMPLES_PER_BLOCK = 60
 
@@ -35,7 +40,7 @@ SAMPLES_PER_BLOCK = 60
 class Split:
     """The hashes of the hot keys, the values of ``order`` at which their rows are cut, and each one's size in blocks.
 
-    A split without hot keys is false.
+    A split without hot keys is false. ``rows`` estimates the size of the frame that it was planned on.
     """
 
     keys: tuple[str, ...]
@@ -43,6 +48,7 @@ class Split:
     hot: tuple[int, ...] = ()
     cuts: tuple[float, ...] = ()
     sizes: tuple[int, ...] = ()
+    rows: int = field(default=0, compare=False)
 
     def __bool__(self) -> bool:
         return bool(self.hot)
@@ -104,7 +110,8 @@ def plan_split(df: DataFrame, keys: Sequence[str], order: str, total_rows: int |
     if total_rows is not None and total_rows <= block_rows(spark, total_rows):
         return Split(tuple(keys), order)
     hashes, positions, estimated_rows = _sample(df, keys, order, _most_blocks(spark))
-    return _cut(keys, order, hashes, positions, block_rows(spark, estimated_rows) / max(estimated_rows, 1))
+    split = _cut(keys, order, hashes, positions, block_rows(spark, estimated_rows) / max(estimated_rows, 1))
+    return replace(split, rows=estimated_rows)
 
 
 def plan_array_split(df: DataFrame, order: str, total_rows: int) -> Split:
@@ -150,10 +157,19 @@ def hot_keys_apart(
 
 def keys_apart(df: DataFrame, split: Split, transform: Callable[[DataFrame, Split], DataFrame]) -> DataFrame:
     """``hot_keys_apart`` under a split that is already planned."""
-    ordinary = transform(df.where(~split.is_hot()).repartition(*split.keys), Split(split.keys, split.order))
+    ordinary = transform(deal_out(df.where(~split.is_hot()), split.keys, split.rows), Split(split.keys, split.order))
     return ordinary.unionByName(transform(df.where(split.is_hot()), split)) if split else ordinary
 
 
+def deal_out(df: DataFrame, keys: Sequence[str], total_rows: int) -> DataFrame:
+    """Shuffle a frame of about ``total_rows`` by key. More rows make more tasks, not larger ones."""
+    spark = df.sparkSession
+    tasks = math.ceil(total_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    if tasks <= 1:
+        return df.repartition(*keys)
+    return df.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})" if keys else "0L"
 

@@ -56,9 +56,9 @@ def run_together(spark: SparkSession, jobs: Mapping[K, Callable[[], T]]) -> dict
 
 def results_in_order(spark: SparkSession, jobs: Mapping[K, Callable[[], T]]) -> Iterator[tuple[K, T]]:
     """Like ``run_together``, but give each result as soon as it and all earlier ones are there."""
-    inherit_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = {name: pool.submit(inherit_job_group(job)) for name, job in jobs.items()}
+        # Each job needs its own copy of the thread's properties, in which Spark keeps the id of the running query.
+        running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
         yield from ((name, job.result()) for name, job in running.items())
 
 
