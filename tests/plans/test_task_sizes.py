@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.plans.cohort.selection import cohort_gases
 from wardlens.plans.concepts import bedside
 from wardlens.session import settings_applied
 
@@ -38,3 +39,8 @@ def rows_per_task(df: DataFrame, rows: str = "1") -> list[int]:
 def test_readings_are_condensed_in_tasks_of_the_set_size(charts):
     sizes = rows_per_task(charts.readings())
     assert sum(sizes) == STAYS * ROWS_PER_STAY and max(sizes) < 2000
+
+
+def test_gases_meet_a_large_cohort_in_tasks_of_the_set_size(charts):
+    sizes = rows_per_task(cohort_gases(charts.values(["heart_rate"]), charts.stays.withColumn("flag_shock", F.lit(1))))
+    assert sum(sizes) == STAYS * ROWS_PER_STAY and max(sizes) < 2000

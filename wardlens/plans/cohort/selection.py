@@ -5,10 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wardlens.operators.joins import assemble_features, spread_join
+from wardlens.operators.joins import assemble_features, spread_join, will_be_broadcast
 from wardlens.operators.kinds import category_levels, declare_kinds
 from wardlens.operators.reshape import append_rows
-from wardlens.operators.skew import plan_split
+from wardlens.operators.skew import Split, keys_apart, plan_split
 from wardlens.plans.cohort import exposure, reviews, rules
 from wardlens.plans.cohort.columns import (
     ANALYSIS_COLUMNS,
@@ -177,9 +177,12 @@ def _sepsis_tables(stored: Mapping[str, DataFrame], arterial: DataFrame, ruled_o
 
 def cohort_gases(stay_gases: DataFrame, cohort: DataFrame) -> DataFrame:
     """The gases of a cohort's stays, with each stay's ``flag_shock``."""
-    split = plan_split(stay_gases, ["icustay_id"], "charttime")
-    flagged = spread_join(stay_gases, cohort.select("icustay_id", "flag_shock"), split)
-    return flagged.select(*stay_gases.columns, "flag_shock")
+    split, flags = plan_split(stay_gases, ["icustay_id"], "charttime"), cohort.select("icustay_id", "flag_shock")
+
+    def flagged(rows: DataFrame, plan: Split) -> DataFrame:
+        return spread_join(rows, flags, plan).select(*stay_gases.columns, "flag_shock")
+
+    return flagged(stay_gases, split) if will_be_broadcast(flags) else keys_apart(stay_gases, split, flagged)
 
 
 def keep_exclusion_list(commit: Commit, patients: DataFrame, exclusion_file: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from wardlens.functions.flags import any_of_flags
 from wardlens.operators.features import code_flags
 from wardlens.operators.joins import salted_join
 from wardlens.operators.reshape import append_rows
+from wardlens.operators.skew import hot_keys_apart
 from wardlens.plans.concepts.stays import join_stays
 
 # The study's comorbidity groups, each with the dictionary's conditions that belong to it.
@@ -78,7 +79,9 @@ def diagnosis_categories(diagnoses: DataFrame, dictionary: DataFrame) -> DataFra
         "n_admissions": "count(DISTINCT hadm_id)",
         "n_patients": "count(DISTINCT subject_id)",
     }
-    admissions, totals = grouped.fillna("unmapped", levels).withColumn("n", F.lit(1)), []
+    coded = grouped.fillna("unmapped", levels).select(*levels, "subject_id", "hadm_id")
+    admissions = hot_keys_apart(coded, ["hadm_id"], "subject_id", lambda rows, _: rows.withColumn("n", F.lit(1)))
+    totals = []
     for depth in (2, 1, 0):
         # Each depth is counted from one row per admission and group, derived from those of the depth below.
         admissions = admissions.groupBy(*levels[:depth], "subject_id", "hadm_id").agg(F.sum("n").alias("n"))
