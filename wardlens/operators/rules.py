@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.expressions import aliased
 from wardlens.operators.joins import salted_join
+from wardlens.operators.skew import Split, hot_keys_apart
+from wardlens.sources.scratch import pin
 
 
 def rule_points(values: DataFrame, rules: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
@@ -16,13 +18,19 @@ def rule_points(values: DataFrame, rules: DataFrame, key: str, by: Sequence[str]
     ``conditions``: ranges of an ``input`` from ``low`` up to but excluding ``high``, open where a bound is null. A rule
     holds if each of its conditions is met by some value, where values that have a moment must all have the same one.
     A rule without conditions never holds.
+
+    The values are shuffled by entity before they meet the rules, so that the groupings needn't shuffle the matches.
     """
     ranges = rules.selectExpr("rule_id", *by, "points", "size(conditions) AS needed", "posexplode(conditions)")
     ranges = ranges.selectExpr("* EXCEPT (col)", "col.*")
     inside = "(low IS NULL OR value >= low) AND (high IS NULL OR value < high)"
-    met = salted_join(values.where("value IS NOT NULL"), ranges, ["input"]).where(inside)
     rule = [key, *by, "rule_id", "points", "needed"]
-    at_once = met.groupBy(*rule, "moment").agg(F.count_distinct("pos").alias("met"))
     holds = "max(IF(moment IS NULL, met, 0)) + max(IF(moment IS NULL, 0, met)) >= needed"
-    holding = at_once.groupBy(*rule).agg(*aliased({"holds": holds})).where("holds")
-    return holding.groupBy(key, *by).agg(F.max("points").alias("points"))
+
+    def greatest_points(rows: DataFrame, _: Split) -> DataFrame:
+        met = salted_join(rows, ranges, ["input"]).where(inside)
+        at_once = met.groupBy(*rule, "moment").agg(F.count_distinct("pos").alias("met"))
+        holding = at_once.groupBy(*rule).agg(*aliased({"holds": holds})).where("holds")
+        return holding.groupBy(key, *by).agg(F.max("points").alias("points"))
+
+    return hot_keys_apart(pin(values.where("value IS NOT NULL")), [key], "value", greatest_points)
