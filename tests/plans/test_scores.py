@@ -116,3 +116,8 @@ def test_organ_failure_points_come_from_replaceable_tables(spark, folder):
     assert rows_of(queries.organ_failure_points(spark, folder)) == [(1, 4, 2, 2, 1, 4, 2, 15), (2, *[None] * 6, 0)]
     by_urine = {"renal": {"urine_total": Bands([200, 500], [4, 3, 0])}}
     assert rows_of(queries.organ_failure_points(spark, folder, by_urine)) == [(1, 3, 3), (2, None, 0)]
+
+
+def test_scoring_the_gathered_inputs_takes_one_shuffle(spark, folder, capsys):
+    queries.physiology_points(spark, folder).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
