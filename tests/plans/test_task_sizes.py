@@ -44,3 +44,8 @@ def test_readings_are_condensed_in_tasks_of_the_set_size(charts):
 def test_gases_meet_a_large_cohort_in_tasks_of_the_set_size(charts):
     sizes = rows_per_task(cohort_gases(charts.values(["heart_rate"]), charts.stays.withColumn("flag_shock", F.lit(1))))
     assert sum(sizes) == STAYS * ROWS_PER_STAY and max(sizes) < 2000
+
+
+def test_vital_signs_are_weighted_in_tasks_of_the_set_size(charts):
+    sizes = rows_per_task(bedside.time_weighted_vitals(charts), "n_samples")
+    assert sum(sizes) == STAYS * ROWS_PER_STAY and max(sizes) < 2000
