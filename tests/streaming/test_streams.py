@@ -76,6 +76,28 @@ def test_late_samples_reweigh_and_remove_a_stay(spark, feeds):
         assert rows_of(exposure.current_exposure(store)) == exposures
 
 
+@pytest.mark.parametrize("few_stays", [True, False], ids=["few stays", "too many stays to broadcast"])
+def test_the_next_first_sample_is_sought_among_the_patients_own(spark, feeds, monkeypatch, few_stays):
+    stays = source_frame(spark, "icustays", [{"icustay_id": n, "subject_id": n, "intime": hour(0)} for n in (1, 2)])
+    drawn = itertools.product((1, 2, 3), ("ART", 100), (1, 2))
+    feeds.deliver("labevents", [result(row_id, *row) for row_id, row in enumerate(drawn)])
+    feeds.run(exposure.track_first_day_exposure, feeds.stream("labevents"), stays)
+    feeds.deliver("labevents", [result(-1, 1, "VEN")])
+    condensed_join, searched = exposure.condensed_join, []
+
+    def watched(anchors, samples, *arguments):
+        searched.append(rows_of(samples, "subject_id"))
+        return condensed_join(anchors, samples, *arguments)
+
+    monkeypatch.setattr(exposure, "condensed_join", watched)
+    if not few_stays:
+        monkeypatch.setattr(exposure, "MAX_BROADCAST_STAYS", 0)
+    store = feeds.run(exposure.track_first_day_exposure, feeds.stream("labevents"), stays)
+
+    assert rows_of(exposure.current_exposure(store)) == [(1, 2, 100, "normo"), (2, 3, 100, "normo")]
+    assert searched[-1] == [(1,)] * 2 + [(2,)] * (0 if few_stays else 3)
+
+
 def test_a_batch_costs_the_same_after_ten_times_the_history(spark, tmp_path_factory, monkeypatch):
     stays = source_frame(spark, "icustays", [{"icustay_id": 1, "subject_id": 1, "intime": hour(0)}])
     read, costs, rows_read = Store.read, [], []

@@ -25,6 +25,9 @@ from wardlens.streaming.oxygen import as_changes
 SAMPLE_TABLE = "po2_samples"
 EXPOSURE_TABLE = "first_day_exposure"
 
+# The patient ids of up to this many stays are broadcast, so that other patients' samples are dropped before a shuffle.
+MAX_BROADCAST_STAYS = 500_000
+
 # What is kept per stay besides its id and entry. No sample lies after ``last_time``, though that one may be withdrawn.
 _SUMMARY = {"n_samples": "BIGINT", "first_time": "TIMESTAMP_NTZ", "last_time": "TIMESTAMP_NTZ", "twavg_po2": "DOUBLE"}
 
@@ -78,7 +81,11 @@ class _Batch:
     def _samples_between(self, stays: DataFrame, start: str, end: str) -> DataFrame:
         """The samples as the batch leaves them, complete at least between two times of each stay."""
         days = stays.selectExpr(f"explode(sequence(DATE({start}), DATE({end}))) AS charttime")
-        return with_changes(self._stored_samples(days), self._changes, PANEL_KEY)
+        stored, changes = self._stored_samples(days), self._changes
+        if stays.count() <= MAX_BROADCAST_STAYS:
+            patients = F.broadcast(stays.select("subject_id"))
+            stored, changes = (rows.join(patients, "subject_id", "left_semi") for rows in (stored, changes))
+        return with_changes(stored, changes, PANEL_KEY)
 
     def _effects(self, stays: DataFrame) -> DataFrame:
         """Per stay with a changed sample: how many it gains, when the earliest change is, and the new ones' times."""
