@@ -58,6 +58,17 @@ def test_late_results_complete_raise_and_withdraw_a_panel(feeds):
         assert rows_of(store.read(oxygen.PANEL_TABLE), "po2", "n_results") == panels
 
 
+def test_results_are_shuffled_without_the_values_that_no_panel_reports(spark, monkeypatch):
+    remark, sodium = result(3, 0, "a remark") | {"itemid": 50807}, result(4, 0, 140) | {"itemid": 50824}
+    rows = [result(1, 0, "ART"), result(2, 0, 90) | {"value": "90"}, remark, sodium]
+    results, shuffled = source_frame(spark, "labevents", rows), []
+    monkeypatch.setattr(type(results), "dropDuplicates", lambda frame, _: shuffled.append(frame) or frame)
+    monkeypatch.setattr(oxygen, "maintain", lambda panels, *_: panels)
+
+    assert rows_of(oxygen.track_gas_panels(results, Store(spark)), "po2", "n_results") == [(90, 4)]
+    assert rows_of(*shuffled, "value", "valuenum") == [(None, None), (None, None), (None, 90), ("ART", None)]
+
+
 def test_late_samples_reweigh_and_remove_a_stay(spark, feeds):
     stays = source_frame(spark, "icustays", [{"icustay_id": n, "subject_id": n, "intime": hour(0)} for n in (1, 2)])
     other = (2, 1, 60, "hypo")

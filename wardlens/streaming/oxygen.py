@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlens.functions.expressions import aliased
+from wardlens.functions.expressions import aliased, one_of
 from wardlens.functions.numbers import is_finite
 from wardlens.plans.cohort.exposure import OXYGEN_CLASSES, oxygen_class
 from wardlens.plans.concepts.gases import GAS_ITEMS, IS_ARTERIAL, IS_GAS_ITEM, PANEL_KEY, panel_values
@@ -14,12 +14,24 @@ from wardlens.streaming.feeds import maintain
 PANEL_TABLE = "arterial_panels"
 DAILY_TABLE = "daily_po2"
 
+MAIN_MEASURES = ("po2", "pco2", "ph", "lactate")
+
 
 def track_gas_panels(labevents: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep one row per arterial panel, with its four main measures and its number of distinct results."""
-    results = labevents.where(f"{IS_GAS_ITEM} AND charttime IS NOT NULL").dropDuplicates(["row_id"])
-    panels = results.groupBy(*PANEL_KEY).agg(
-        *panel_values(["po2", "pco2", "ph", "lactate"]), F.count("*").alias("n_results")
+    """Keep one row per arterial panel, with its four main measures and its number of distinct results.
+
+    Every result is counted, but only the specimen's text and the numbers of these measures are shuffled with it.
+    """
+    needed = {
+        "value": f"IF(itemid = {GAS_ITEMS['specimen']}, value, NULL)",
+        "valuenum": f"IF({one_of('itemid', (GAS_ITEMS[name] for name in MAIN_MEASURES))}, valuenum, NULL)",
+    }
+    panels = (
+        labevents.where(f"{IS_GAS_ITEM} AND charttime IS NOT NULL")
+        .select("row_id", *PANEL_KEY, "itemid", *aliased(needed))
+        .dropDuplicates(["row_id"])
+        .groupBy(*PANEL_KEY)
+        .agg(*panel_values(MAIN_MEASURES), F.count("*").alias("n_results"))
     )
 
     def apply(updated: DataFrame, commit: Commit) -> None:
